@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeloom.coverage.readings import FIELD_TYPES, group_label, hour_label, parse_readings
 from lakeloom.functions.numbers import round_half_away, to_number
 from lakeloom.operators.ranking import top_k
-from lakeloom.operators.sequences import max_before
+from lakeloom.operators.sequences import SLICE, max_before, with_quantile_slice
 from lakeloom.streaming.windows import closed_windows, window_end
 
 WINDOW = timedelta(minutes=2)
@@ -91,7 +91,8 @@ def late_records(
 
     Real batches advance it less often, so this is the most that ``lateness`` can cost.
     """
-    times = parse_readings(records, event_date, []).select("sequence_no", "event_time")
+    sliced = with_quantile_slice(records, "sequence_no")
+    times = parse_readings(sliced, event_date, []).select(SLICE, "sequence_no", "event_time")
     seen = max_before(times, "event_time", "sequence_no", "latest_seen")
     watermark = F.col("latest_seen") - lateness
     return seen.select(

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.encodings import json_struct
 from lakeloom.functions.numbers import to_number
 from lakeloom.functions.times import time_on_day
+from lakeloom.operators.payloads import is_json_object, json_field, with_json_fields
 from lakeloom.operators.projections import with_costly_columns
 from lakeloom.sources.datasets import Dataset
 
@@ -50,11 +50,11 @@ def parse_readings(
     date. Numbers arrive as quoted text, and one that is malformed spoils no other field.
     """
     wanted = dict.fromkeys(["hour", *fields])
-    parsed = with_costly_columns(records, _object=json_struct(F.col("payload"), wanted))
-    timed = with_costly_columns(parsed, event_time=time_on_day(F.col("_object.hour"), event_date))
+    parsed = with_json_fields(records, F.col("payload"), wanted)
+    timed = with_costly_columns(parsed, event_time=time_on_day(json_field("hour"), event_date))
     return timed.select(
         *(name for name in records.columns if name != "payload"),
-        F.col("_object").isNotNull().alias("is_object"),
+        is_json_object().alias("is_object"),
         "event_time",
         hour_label("event_time"),
         *(_typed(name).alias(name) for name in fields),
@@ -72,5 +72,5 @@ def group_label(field: str) -> Column:
 
 
 def _typed(field: str) -> Column:
-    text = F.col("_object")[field]
+    text = json_field(field)
     return to_number(text) if FIELD_TYPES[field] == "double" else text

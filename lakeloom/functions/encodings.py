@@ -7,46 +7,17 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BASE64_PATTERN = r"\A[A-Za-z0-9+/]*+={0,2}\z"
 # Possessive quantifiers keep these linear, and off the stack, however long a field is.
 _FIELD_AFTER_COMMA = r',((?:[^",]++|"[^"]*+"?+)*+)'
 _QUOTED_RUN = r'"((?:[^"]++|"")*+)"?+'
 
 
-def _sole_json_value(text: Column, data_type: str) -> Column:
-    """Parse text that holds one JSON value and nothing else.
-
-    ``from_json`` stops after the first value and would accept two records run together. Inside
-    brackets it has to read on, so trailing text makes the parse fail or the array longer.
-    """
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<{data_type}>", _STRICT_JSON)
-    sole = F.transform(F.array(values), lambda found: F.when(F.size(found) == 1, F.get(found, 0)))
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(sole, 0))
-
-
-def json_map(text: Column) -> Column:
-    """A JSON object as a map of text, which tells a null field from an absent one; else null."""
-    return _sole_json_value(text, "map<string,string>")
-
-
-def json_struct(text: Column, fields: Iterable[str]) -> Column:
-    """The named fields of a JSON object as text, skipping the others; null for anything else."""
-    members = ",".join(f"`{name}`:string" for name in fields)
-    return _sole_json_value(text, f"struct<{members}>")
-
-
 def json_of_text(values: Mapping[str, Column]) -> Column:
     """A JSON object in which every value is a string and null is empty text."""
     members = (F.coalesce(v.cast("string"), F.lit("")).alias(name) for name, v in values.items())
     return F.to_json(F.struct(*members))
 
 
-def from_base64(text: Column) -> Column:
-    """The bytes of standard, padded, unbroken base64; null for any other text."""
-    return F.when((F.octet_length(text) % 4 == 0) & text.rlike(_BASE64_PATTERN), F.unbase64(text))
-
-
 def to_base64(text: Column) -> Column:
     """Standard padded base64 of the text's UTF-8 bytes, without line breaks."""
     return F.replace(F.base64(text.cast("binary")), F.lit("\r\n"), F.lit(""))

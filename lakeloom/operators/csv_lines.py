@@ -62,10 +62,7 @@ class CsvLines:
 
     def files(self) -> DataFrame:
         """One row per file with its greatest ``modified_at`` and whether it ``has_text``."""
-        return self.lines.groupBy("file_path").agg(
-            F.max("modified_at").alias("modified_at"),
-            F.bool_or(F.col("line_text").isNotNull()).alias("has_text"),
-        )
+        return self.lines.groupBy("file_path").agg(*_file_facts())
 
     def headers(self) -> DataFrame:
         """The array of column names, ``header``, of each file that has one."""
@@ -73,50 +70,42 @@ class CsvLines:
         names = F.transform(split_csv(F.col("line_text")), unquote_csv)
         return first_lines.select("file_path", names.alias("header"))
 
-    def data_lines(self) -> DataFrame:
-        """The lines after the header that are not blank."""
-        return self.lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-
     def records(self, names: Sequence[str]) -> DataFrame:
         """The data lines, with the text under each of the header ``names`` as a column."""
-        places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in names))
-        layouts = self.headers().select("file_path", places.alias("_places"))
-        placed = self.join_files(self.data_lines(), layouts, "left")
-        split = with_costly_columns(placed, _fields=split_csv(F.col("line_text")))
-        fields = {
-            name: F.nullif(unquote_csv(F.get("_fields", F.get("_places", index))), F.lit(""))
-            for index, name in enumerate(names)
-        }
-        return split.withColumns(fields).drop("_places", "_fields")
+        return self._with_fields(self.lines.where(_is_data_line()), names)
 
-    def check(self, required: Mapping[str, FieldType]) -> DataFrame:
-        """Judge every file by its header and all of its data lines.
+    def check(self, types: Mapping[str, FieldType], required: Column) -> DataFrame:
+        """Judge every file by its header and all of its data lines, in one pass.
 
-        Gives ``data_rows``, the sorted arrays ``missing_columns`` and ``bad_columns`` (present, but
-        with a field that breaks its type), and ``admitted`` if both are empty.
+        ``required`` is the array of names that a file must have, which may depend on its path. To
+        the columns of :meth:`files` this adds ``data_rows``, the sorted arrays ``missing_columns``
+        and ``bad_columns`` (present, but with a field that breaks its type), and ``admitted`` if
+        both are empty.
         """
-        typed = sorted(name for name, kind in required.items() if kind is not FieldType.TEXT)
-        broken = (F.when(F.bool_or(required[name].rejects(F.col(name))), name) for name in typed)
+        typed = {name: kind for name, kind in types.items() if kind is not FieldType.TEXT}
+        is_data = _is_data_line()
+        broken = (
+            F.when(F.bool_or(is_data & kind.rejects(F.col(name))), name)
+            for name, kind in typed.items()
+        )
         contents = (
-            self.records(typed)
+            self._with_fields(self.lines, list(typed))
             .groupBy("file_path")
-            .agg(F.count("*").alias("data_rows"), F.array(*broken).alias("broken"))
-        )
-        missing = missing_columns(F.col("header"), required)
-        bad = F.array_except(F.array_compact(F.coalesce("broken", F.array())), missing)
-        return (
-            self.files()
-            .join(self.headers(), "file_path", "left")
-            .join(contents, "file_path", "left")
-            .select(
-                "file_path",
-                "modified_at",
-                F.zeroifnull("data_rows").alias("data_rows"),
-                missing.alias("missing_columns"),
-                bad.alias("bad_columns"),
+            .agg(
+                *_file_facts(),
+                F.count_if(is_data).alias("data_rows"),
+                F.array(*broken).alias("broken"),
             )
-            .withColumn("admitted", F.size("missing_columns") + F.size("bad_columns") == 0)
         )
+        missing = missing_columns(F.col("header"), required)
+        bad = F.sort_array(F.array_except(F.array_intersect("broken", required), missing))
+        verdict = {
+            "missing_columns": missing,
+            "bad_columns": bad,
+            "admitted": F.size(missing) + F.size(bad) == 0,
+        }
+        described = contents.join(self.headers(), "file_path", "left")
+        return described.withColumns(verdict).drop("header", "broken")
 
     def infer_schemas(self) -> DataFrame:
         """One row per header field of each file: its narrowest type and its empty fields.
@@ -124,7 +113,7 @@ class CsvLines:
         The type is the first of bigint, double, boolean, timestamp and string that fits every
         filled field of the column in that file.
         """
-        fields = self.data_lines().select(
+        fields = self.lines.where(_is_data_line()).select(
             "file_path", F.posexplode(split_csv(F.col("line_text"))).alias("place", "quoted")
         )
         texts = fields.withColumn("text", unquote_csv(F.col("quoted")))
@@ -154,6 +143,27 @@ class CsvLines:
             (data_lines - F.zeroifnull("filled")).alias("empty_fields"),
         )
 
+    def _with_fields(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
+        places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
+        layouts = self.headers().select("file_path", places.cast("array<int>").alias("_places"))
+        placed = self.join_files(lines, layouts, "left")
+        split = with_costly_columns(placed, _fields=split_csv(F.col("line_text")))
+        fields = {
+            name: F.nullif(unquote_csv(F.expr(f"get(_fields, _places[{index}])")), F.lit(""))
+            for index, name in enumerate(names)
+        }
+        return split.withColumns(fields).drop("_places", "_fields")
+
+
+def _is_data_line() -> Column:
+    """Whether a line comes after the header and is not blank."""
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+
+
+def _file_facts() -> list[Column]:
+    has_text = F.bool_or(F.col("line_text").isNotNull())
+    return [F.max("modified_at").alias("modified_at"), has_text.alias("has_text")]
+
 
 def _kind_of(text: Column) -> Column:
     """The narrowest type of one field."""

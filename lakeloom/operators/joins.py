@@ -21,7 +21,8 @@ def lookup_join(
     skips that shuffle for a lookup that was just grouped by the key. Passing the lookup's key
     through an identity expression hides that grouping and so keeps the split possible.
     """
-    return rows.join(lookup.withColumns({key: F.greatest(key, key) for key in on}), list(on), how)
+    regrouped = lookup.withColumns({key: F.greatest(key, F.lit(None)) for key in on})
+    return rows.join(regrouped, list(on), how)
 
 
 def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:

@@ -25,10 +25,16 @@ def fold_lifecycle(
     ``order`` is the order in which records apply, ``opens`` marks the opening records, and
     ``holds`` tells for each column whether an amending record sets it.
     """
-    latest = (
-        F.max_by(name, F.when(opens | held, order)).alias(name) for name, held in holds.items()
+    # Deciding first what each record sets keeps its raw fields out of the aggregate's sort.
+    decided = records.select(
+        key,
+        *holds,
+        order.alias("_order"),
+        opens.alias("_opens"),
+        *((opens | held).alias(f"_sets_{name}") for name, held in holds.items()),
     )
-    folded = records.groupBy(key).agg(F.bool_or(opens).alias("_opened"), *latest)
+    latest = (F.expr(f"max_by({name}, if(_sets_{name}, _order, NULL)) AS {name}") for name in holds)
+    folded = decided.groupBy(key).agg(F.bool_or("_opens").alias("_opened"), *latest)
     return folded.where("_opened").drop("_opened")
 
 

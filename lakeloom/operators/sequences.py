@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.plans.lineage import materialize
 
+SLICE = "_slice"
 # About twelve days. A slice holds at most one interval for each of its seconds.
 SECONDS_PER_SLICE = 2**20
 
@@ -31,51 +32,38 @@ def number_rows(
     sliced = materialize(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+        .withColumns({SLICE: F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
-    rows_before = F.sum("rows").over(Window.orderBy("_slice")) - F.col("rows")
+    sizes = sliced.groupBy(SLICE).agg(F.count("*").alias("rows"), F.min("_place").alias("first"))
+    rows_before = F.sum("rows").over(Window.orderBy(SLICE)) - F.col("rows")
     # One row per shuffle partition, whatever the size of the table.
-    shifts = sizes.select("_slice", (rows_before - F.col("first") + start).alias("_shift"))
+    shifts = sizes.select(SLICE, (rows_before - F.col("first") + start).alias("_shift"))
     number = F.col("_place") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(number.alias(name), *rows.columns)
+    return sliced.join(F.broadcast(shifts), SLICE).select(number.alias(name), *rows.columns)
 
 
-def max_before(rows: DataFrame, value: str, order: str, name: str) -> DataFrame:
-    """Add the greatest ``value`` among all rows with a smaller ``order``; null if there is none.
+def with_quantile_slice(rows: DataFrame, order: str) -> DataFrame:
+    """Add a :data:`SLICE` column that cuts a numeric, filled column into even ranges.
 
-    ``order`` must be numeric, filled and unique. It is cut at its quantiles, so the slices are even
-    however its values are spread.
+    Finding the cuts takes a pass over that column, so do this before any costly step.
     """
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     quantiles = rows.approxQuantile(order, [i / slices for i in range(1, slices)], 0.25 / slices)
     cuts = [float("-inf"), *sorted(set(quantiles) or {0.0}), float("inf")]
-    sliced = Bucketizer(splits=cuts, inputCol=order, outputCol="_slice").transform(rows)
-    return _max_before_in_slices(sliced, [], value, order, name)
+    return Bucketizer(splits=cuts, inputCol=order, outputCol=SLICE).transform(rows)
 
 
-def covered_seconds(
-    intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+def max_before(
+    sliced: DataFrame, value: str, order: str, name: str, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Per key, the time covered by at least one interval. Bounds are epoch seconds.
+    """Add the greatest ``value`` among the key's rows with a smaller ``order``, or null.
 
-    In order of their starts, each interval adds only what lies beyond the latest end before it.
+    ``order`` must be unique per key, and the rows need a :data:`SLICE` column that rises with it.
     """
-    longest = intervals.groupBy(*keys, start).agg(F.max(end).alias(end))
-    sliced = longest.withColumn("_slice", F.floor(F.col(start) / SECONDS_PER_SLICE))
-    reached = _max_before_in_slices(sliced, keys, end, start, "_reached")
-    added = F.greatest(F.col(end) - F.greatest(start, "_reached"), F.lit(0))
-    return reached.groupBy(*keys).agg(F.sum(added).alias(name))
-
-
-def _max_before_in_slices(
-    rows: DataFrame, keys: Sequence[str], value: str, order: str, name: str
-) -> DataFrame:
-    """The running maximum per key, for rows whose ``_slice`` column rises with ``order``."""
-    slice_keys = [*keys, "_slice"]
+    slice_keys = [*keys, SLICE]
     # A slice number that cannot be null keeps both uses below on one shared shuffle.
-    slice_number = F.coalesce(F.col("_slice").cast("bigint"), F.lit(0))
-    sliced = rows.withColumn("_slice", slice_number).repartition(*slice_keys)
+    slice_number = F.coalesce(F.col(SLICE).cast("bigint"), F.lit(0))
+    sliced = sliced.withColumn(SLICE, slice_number).repartition(*slice_keys)
 
     peaks = sliced.groupBy(*slice_keys).agg(F.max(value).alias(value), F.min(order).alias(order))
     earlier_slices = Window.partitionBy(*keys).orderBy(order).rowsBetween(*_EARLIER_ROWS)
@@ -86,5 +74,19 @@ def _max_before_in_slices(
         sliced.withColumn(name, F.max(value).over(own_slice))
         .join(carried, slice_keys, "left")
         .withColumn(name, F.greatest(name, "_carried"))
-        .drop("_slice", "_carried")
+        .drop(SLICE, "_carried")
     )
+
+
+def covered_seconds(
+    intervals: DataFrame, keys: Sequence[str], start: str, end: str, name: str
+) -> DataFrame:
+    """Per key, the time covered by at least one interval. Bounds are epoch seconds.
+
+    In order of their starts, each interval adds only what lies beyond the latest end before it.
+    """
+    longest = intervals.groupBy(*keys, start).agg(F.max(end).alias(end))
+    sliced = longest.withColumn(SLICE, F.floor(F.col(start) / SECONDS_PER_SLICE))
+    reached = max_before(sliced, end, start, "_reached", keys)
+    added = F.greatest(F.col(end) - F.greatest(start, "_reached"), F.lit(0))
+    return reached.groupBy(*keys).agg(F.sum(added).alias(name))

@@ -35,10 +35,9 @@ class FieldType(Enum):
         return text.isNotNull() & ~is_number(text) if self is FieldType.NUMBER else F.lit(False)
 
 
-def missing_columns(header: Column, required: Iterable[str]) -> Column:
-    """The sorted required names that an array of header names lacks; all if it is null."""
-    wanted = F.lit(sorted(required))
-    return F.coalesce(F.array_except(wanted, header), wanted)
+def missing_columns(header: Column, required: Column) -> Column:
+    """The sorted names of the array ``required`` that a header lacks; all if it is null."""
+    return F.sort_array(F.coalesce(F.array_except(required, header), required))
 
 
 def first_null(columns: Iterable[str]) -> Column:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,25 +54,8 @@ class ShopDataset:
     def csv_files(self, landed: CsvLines) -> CsvLines:
         return landed.where(self.owns_file() & is_csv())
 
-    def check(self, landed: CsvLines) -> DataFrame:
-        """The verdict on each CSV file. Its column lists are sorted and joined by commas."""
-        return (
-            self.csv_files(landed)
-            .check(self.required)
-            .select(
-                "file_path",
-                F.lit(self.name).alias("dataset"),
-                "data_rows",
-                F.array_join("missing_columns", ",").alias("missing_columns"),
-                F.array_join("bad_columns", ",").alias("bad_columns"),
-                "admitted",
-                "modified_at",
-            )
-        )
-
-    def admitted_records(self, landed: CsvLines, verdicts: DataFrame | None = None) -> DataFrame:
-        """The typed records of the files that pass the check, or that ``verdicts`` admit."""
-        verdicts = self.check(landed) if verdicts is None else verdicts
+    def admitted_records(self, landed: CsvLines, verdicts: DataFrame) -> DataFrame:
+        """The typed records of the files that ``verdicts`` admit."""
         texts = self.csv_files(landed).records(list(self.columns))
         admitted = landed.rows_of(texts, verdicts.where("admitted"))
         return convert_fields(admitted, self.required).select(*self.columns, *ORIGIN)
@@ -129,15 +114,20 @@ def dataset_name() -> Column:
 
 
 def check_files(landed: CsvLines) -> DataFrame:
-    """The verdicts on the CSV files of all datasets, in :data:`VERDICT_SCHEMA`."""
-    return union_by_name(dataset.check(landed) for dataset in DATASETS)
+    """The verdict on each CSV file of a dataset. Its lists are sorted and joined by commas."""
+    return _checked(landed.where(is_csv())).select(
+        "file_path",
+        "dataset",
+        "data_rows",
+        F.array_join("missing_columns", ",").alias("missing_columns"),
+        F.array_join("bad_columns", ",").alias("bad_columns"),
+        "admitted",
+        "modified_at",
+    )
 
 
 def readiness(landed: CsvLines) -> DataFrame:
     """Each day's files per dataset, and whether every dataset got one that was admitted."""
-    files = _dataset_files(landed).join(
-        check_files(landed).select("file_path", "admitted"), "file_path", "left"
-    )
 
     def tally(dataset: ShopDataset) -> Column:
         own = F.col("dataset") == dataset.name
@@ -145,19 +135,19 @@ def readiness(landed: CsvLines) -> DataFrame:
             F.lit(dataset.name).alias("dataset"),
             F.count_if(own).alias("files"),
             F.count_if(own & F.col("has_text")).alias("non_empty_files"),
-            F.count_if(own & F.col("admitted")).alias("admitted_files"),
+            F.count_if(own & is_csv() & F.col("admitted")).alias("admitted_files"),
         )
 
-    days = files.groupBy(F.to_date("modified_at").alias("delivery_date")).agg(
-        F.array(*map(tally, DATASETS)).alias("tallies")
-    )
+    deliveries = _checked(landed).groupBy(F.to_date("modified_at").alias("delivery_date"))
+    days = deliveries.agg(F.array(*map(tally, DATASETS)).alias("tallies"))
     allowed = F.array_min("tallies.admitted_files") > 0
     return days.select("delivery_date", F.inline("tallies"), allowed.alias("run_allowed"))
 
 
 def latest_files(landed: CsvLines) -> DataFrame:
     """The data lines of each dataset's most recently modified file, with their records' keys."""
-    newest = last_per_group(_dataset_files(landed), ["dataset"], ["modified_at", "file_path"])
+    files = _of_any_dataset(landed).files().withColumn("dataset", dataset_name())
+    newest = last_per_group(files.drop("has_text"), ["dataset"], ["modified_at", "file_path"])
     key = F.coalesce(*(F.when(dataset.owns_file(), F.col(dataset.key)) for dataset in DATASETS))
     records = landed.only(newest).records(sorted({dataset.key for dataset in DATASETS}))
     return records.select(
@@ -181,5 +171,13 @@ def order_times(landed: CsvLines) -> DataFrame:
     )
 
 
-def _dataset_files(landed: CsvLines) -> DataFrame:
-    return landed.files().withColumn("dataset", dataset_name()).where(F.col("dataset").isNotNull())
+def _of_any_dataset(landed: CsvLines) -> CsvLines:
+    return landed.where(reduce(or_, (dataset.owns_file() for dataset in DATASETS)))
+
+
+def _checked(landed: CsvLines) -> DataFrame:
+    """Check all datasets at once, which works because a column name has one type in all of them."""
+    types = {name: kind for dataset in DATASETS for name, kind in dataset.required.items()}
+    required = (F.when(each.owns_file(), F.lit(list(each.required))) for each in DATASETS)
+    checked = _of_any_dataset(landed).check(types, F.coalesce(*required))
+    return checked.withColumn("dataset", dataset_name())

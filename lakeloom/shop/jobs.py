@@ -16,7 +16,7 @@ from lakeloom.operators.validation import cast_or_reject
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.shop import kpis
-from lakeloom.shop.files import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS, TEXT
+from lakeloom.shop.files import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS, TEXT, check_files
 from lakeloom.shop.validation import ReadyArea, count_admitted, run_validation_job
 from lakeloom.sources.tables import BatchTable, KeyedTable, by_id_block, by_month
 
@@ -91,7 +91,8 @@ def put_latest_orders(landed: CsvLines, path: str) -> KeyedTable:
     table = KeyedTable(
         landed.lines.sparkSession, path, ORDERS.schema, [ORDERS.key], by_id_block(ORDERS.key)
     )
-    table.merge(ORDERS.admitted_records(landed), put_latest, order=ORIGIN)
+    verdicts = check_files(ORDERS.csv_files(landed))
+    table.merge(ORDERS.admitted_records(landed, verdicts), put_latest, order=ORIGIN)
     return table
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import key_set, lookup_join
+from lakeloom.operators.payloads import JSON_COLUMNS
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached, materialize
 from lakeloom.plans.metrics import write_measured
@@ -130,7 +131,7 @@ def run_metrics_job(
     starts = BatchTable(spark, f"{output}/first_starts", "trip_id string, first_start_no bigint")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(records.parse(batch).drop("payload", "fields")) as parsed:
+        with cached(records.parse(batch).drop("payload", *JSON_COLUMNS)) as parsed:
             earlier = None
             if batch_id > 0:
                 history = starts.read(F.col("batch_id") < batch_id)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.encodings import json_map
 from lakeloom.functions.labels import first_label
 from lakeloom.functions.numbers import is_number
 from lakeloom.operators.lifecycle import with_first_opening
-from lakeloom.operators.projections import with_costly_columns
+from lakeloom.operators.payloads import has_json_field, is_json_object, json_field, with_json_fields
 from lakeloom.sources.datasets import Dataset
 
 # ``sequence_no`` is the order of arrival over both streams.
@@ -18,6 +17,24 @@ RECORDS = Dataset(
 )
 START, END = "trip_start", "trip_end"
 
+# The fields of a trip with their types: first those that starts send, then those of ends.
+FIELD_TYPES = {
+    "pickup_location_id": "int",
+    "dropoff_location_id": "int",
+    "vendor_id": "int",
+    "pickup_datetime": "timestamp",
+    "estimated_dropoff_datetime": "timestamp",
+    "estimated_fare_amount": "decimal(18,2)",
+    "dropoff_datetime": "timestamp",
+    "rate_code": "string",
+    "passenger_count": "double",
+    "trip_distance": "double",
+    "fare_amount": "decimal(18,2)",
+    "tip_amount": "decimal(18,2)",
+    "total_amount": "decimal(18,2)",
+    "payment_type": "string",
+    "trip_type": "string",
+}
 # An end may leave these out, but those that it holds must be numbers.
 END_AMOUNTS = ("fare_amount", "tip_amount", "total_amount")
 OUTCOMES = ("applied", "skipped", "failed")
@@ -33,28 +50,19 @@ def is_start() -> Column:
     return F.col("stream_name") == START
 
 
-def field(name: str) -> Column:
-    """The text of a parsed record's field."""
-    return F.col("fields")[name]
-
-
-def holds(name: str) -> Column:
-    """Whether a parsed record has the field at all, be it as null."""
-    return F.map_contains_key("fields", name)
-
-
 def parse(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields``, its ``trip_id`` and its first ``fault``, null if it is valid."""
-    of_trips = records.where(F.col("stream_name").isin(START, END))
-    parsed = with_costly_columns(of_trips, fields=json_map(F.col("payload")))
-    trip_id = F.nullif(field("trip_id"), F.lit(""))
+    """Parse each record and add its ``trip_id`` and its first ``fault``, null if it is valid."""
+    trip_id = F.nullif(json_field("trip_id"), F.lit(""))
     faults = {
-        "not_an_object": F.col("fields").isNull(),
+        "not_an_object": ~is_json_object(),
         "trip_id": trip_id.isNull(),
-        "estimated_fare_amount": is_start() & ~is_number(field("estimated_fare_amount")),
-        **{name: ~is_start() & holds(name) & ~is_number(field(name)) for name in END_AMOUNTS},
+        "estimated_fare_amount": is_start() & ~is_number(json_field("estimated_fare_amount")),
     }
-    return with_costly_columns(parsed, trip_id=trip_id, fault=first_label(faults))
+    for amount in END_AMOUNTS:
+        faults[amount] = ~is_start() & ~is_number(json_field(amount)) & has_json_field(amount)
+    of_trips = records.where(F.col("stream_name").isin(START, END))
+    parsed = with_json_fields(of_trips, F.col("payload"), ["trip_id", *FIELD_TYPES])
+    return parsed.withColumns({"trip_id": trip_id, "fault": first_label(faults)})
 
 
 def valid(parsed: DataFrame) -> DataFrame:

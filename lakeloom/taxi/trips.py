@@ -12,26 +12,9 @@ from pyspark.sql import functions as F
 from lakeloom.functions.numbers import to_integer, to_number
 from lakeloom.functions.times import plain_time
 from lakeloom.operators.lifecycle import fold_lifecycle
-from lakeloom.taxi.records import START, field, holds, is_start, parse, valid
-
-# The fields of a trip with their types: first those that starts send, then those of ends.
-FIELD_TYPES = {
-    "pickup_location_id": "int",
-    "dropoff_location_id": "int",
-    "vendor_id": "int",
-    "pickup_datetime": "timestamp",
-    "estimated_dropoff_datetime": "timestamp",
-    "estimated_fare_amount": "decimal(18,2)",
-    "dropoff_datetime": "timestamp",
-    "rate_code": "string",
-    "passenger_count": "double",
-    "trip_distance": "double",
-    "fare_amount": "decimal(18,2)",
-    "tip_amount": "decimal(18,2)",
-    "total_amount": "decimal(18,2)",
-    "payment_type": "string",
-    "trip_type": "string",
-}
+from lakeloom.operators.payloads import has_json_field, json_field
+from lakeloom.taxi.records import FIELD_TYPES, START, is_start, parse, valid
+
 DETAIL_COLUMNS = ("trip_id", "status", *FIELD_TYPES)
 
 # Besides its details a trip keeps, for the reports, the date as it was sent and unrounded amounts,
@@ -100,14 +83,14 @@ def _convert(text: Column, data_type: str) -> Column:
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    columns = {name: _convert(field(name), data_type) for name, data_type in FIELD_TYPES.items()}
+    columns = {name: _convert(json_field(name), data_type) for name, data_type in FIELD_TYPES.items()}
     return records.withColumns(
         columns
         | {
             "status": F.when(is_start(), "STARTED").otherwise("COMPLETED"),
-            "pickup_date": F.left(field("pickup_datetime"), F.lit(10)),
-            "fare": to_number(field("fare_amount")),
-            "tip": to_number(field("tip_amount")),
+            "pickup_date": F.left(json_field("pickup_datetime"), F.lit(10)),
+            "fare": to_number(json_field("fare_amount")),
+            "tip": to_number(json_field("tip_amount")),
         }
     )
 
@@ -116,5 +99,5 @@ def _fold(typed: DataFrame, order: Column, *always_set: str) -> DataFrame:
     sources = {name: name for name in FIELD_TYPES}
     sources |= {"pickup_date": "pickup_datetime", "fare": "fare_amount", "tip": "tip_amount"}
     set_by_end = dict.fromkeys(["status", *always_set], F.lit(True))
-    set_by_end |= {name: holds(source) for name, source in sources.items()}
+    set_by_end |= {name: has_json_field(source) for name, source in sources.items()}
     return fold_lifecycle(typed, "trip_id", order, is_start(), set_by_end)

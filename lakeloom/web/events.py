@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.encodings import from_base64, json_map, quoted_csv_line, to_base64
+from lakeloom.functions.encodings import quoted_csv_line, to_base64
 from lakeloom.functions.labels import classify, first_label
 from lakeloom.functions.numbers import to_integer
-from lakeloom.operators.projections import with_costly_columns
+from lakeloom.operators.payloads import (
+    has_json_field,
+    is_json_object,
+    json_field,
+    with_base64_bytes,
+    with_json_fields,
+)
 from lakeloom.sources.datasets import Dataset
 
 # ``data`` is the base64 of a UTF-8 JSON object.
@@ -39,6 +45,7 @@ EVENT_COLUMNS = (
     "uri",
     "event_type",
 )
+DERIVED_COLUMNS = ("is_mobile", "traffic_source_category")
 INTEGER_COLUMNS = ("id", "user_id")
 EVENT_SCHEMA = ", ".join(
     f"{name} {'bigint' if name in INTEGER_COLUMNS else 'string'}" for name in EVENT_COLUMNS
@@ -48,19 +55,20 @@ DEAD_LETTER_SCHEMA = "record_id string, arrived_at timestamp, reason string, dat
 
 
 def decode(records: DataFrame) -> DataFrame:
-    """Add each record's ``fields`` and, if it cannot become an event, the first ``reason`` why."""
-    unwrapped = with_costly_columns(records, _text=from_base64(F.col("data")).cast("string"))
-    parsed = with_costly_columns(unwrapped, fields=json_map(F.try_validate_utf8("_text")))
+    """Parse each record and add, if it cannot become an event, the first ``reason`` why."""
+    unwrapped = with_base64_bytes(records, "_bytes", F.col("data"))
+    text = F.col("_bytes").cast("string")
+    sent = [name for name in EVENT_COLUMNS if name not in DERIVED_COLUMNS]
     # A null cannot be classified, whereas an absent field is simply empty.
     unclassifiable = _is_json_null("browser") | _is_json_null("traffic_source")
-    unparsed = F.col("fields").isNull()
     faults = {
-        "bad_base64": F.col("_text").isNull(),
-        "bad_utf8": unparsed & ~F.is_valid_utf8("_text"),
-        "not_an_object": unparsed,
+        "bad_base64": text.isNull(),
+        "bad_utf8": ~F.is_valid_utf8(text),
+        "not_an_object": ~is_json_object(),
         "null_field": unclassifiable,
     }
-    return parsed.withColumn("reason", first_label(faults)).drop("_text")
+    parsed = with_json_fields(unwrapped, text, sent)
+    return parsed.withColumn("reason", first_label(faults)).drop("_bytes")
 
 
 def event_texts(decoded: DataFrame, *keep: str) -> DataFrame:
@@ -96,11 +104,11 @@ def transform_records(records: DataFrame) -> DataFrame:
 
 
 def _is_json_null(name: str) -> Column:
-    return F.col("fields")[name].isNull() & F.map_contains_key("fields", name)
+    return json_field(name).isNull() & has_json_field(name)
 
 
 def _text_of(name: str) -> Column:
-    return F.coalesce(F.col("fields")[name], F.lit(""))
+    return F.coalesce(json_field(name), F.lit(""))
 
 
 def _enriched_fields() -> list[Column]:
