@@ -35,6 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Threads are cheap: keep all of them busy even when a shuffle is small.
+        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128KB"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -52,6 +54,10 @@ def build_session(
         .config("spark.ui.enabled", "false")
         # Recording the call site of every column expression makes wide plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A streaming job runs the same few hundred generated classes in every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Without this, a job that never ends would keep the checkpoint files of every batch.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
     if master:
