@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from lakeloom.apartments.schemas import (
     VIEWINGS,
 )
 from lakeloom.apartments.snapshots import last_seen, loads_of
-from lakeloom.apartments.warehouse import Warehouse
+from lakeloom.apartments.warehouse import Warehouse, run_warehouse_job
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import scratch_folder
 from lakeloom.sources.csv_files import load_csv, write_csv
@@ -30,17 +30,17 @@ _SOURCES = (LISTINGS, ATTRIBUTES, VIEWINGS)
 
 def apartment_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing fact after the whole warehouse load has run once for every snapshot."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "apartment_warehouse"))
+    output = scratch_folder(spark, "apartment_warehouse")
     for load_time, sources in _loads(spark, data_dir, *_SOURCES):
-        warehouse.load(sources, load_time)
-    return warehouse.fact.read()
+        run_warehouse_job(spark, sources, output, load_time)
+    return Warehouse(spark, output).fact.read()
 
 
 def apartment_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the extraction job lands per snapshot and table, and how its positions move."""
     output = scratch_folder(spark, "apartment_extracts")
     positions = extract_positions(spark, output)
-    load_types = {name: "incremental" if column else "full" for name, column in LOAD_COLUMNS.items()}
+    load_types = {name: "incremental" if LOAD_COLUMNS[name] else "full" for name in LOAD_COLUMNS}
     for load_time, sources in _loads(spark, data_dir, *_SOURCES):
         extracts = (
             partial(run_extract_job, source, name, load_types[name], output, load_time)
@@ -75,10 +75,12 @@ def raw_apartment_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_apartment_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw viewings after all incremental loads."""
-    warehouse = _scratch_warehouse(spark)
-    for load_time, sources in _loads(spark, data_dir, VIEWINGS):
-        warehouse.load_viewings(sources[VIEWINGS.name], load_time)
-    return warehouse.viewings.read().drop("loaded_at")
+    return _raw_viewings(_scratch_warehouse(spark), data_dir)
+
+
+def raw_viewings_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw viewings if every load looks two days back, which recovers most late ones."""
+    return _raw_viewings(_scratch_warehouse(spark, reports.LOOKBACK), data_dir)
 
 
 def dim_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +157,12 @@ def _loads(
     return loads_of({dataset.name: dataset.read(spark, data_dir) for dataset in datasets})
 
 
-def _scratch_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "apartment_warehouse"), land_extracts=False)
+def _scratch_warehouse(spark: SparkSession, lookback: timedelta = timedelta(0)) -> Warehouse:
+    root = scratch_folder(spark, "apartment_warehouse")
+    return Warehouse(spark, root, lookback, land_extracts=False)
+
+
+def _raw_viewings(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    for load_time, sources in _loads(warehouse.spark, data_dir, VIEWINGS):
+        warehouse.load_viewings(sources[VIEWINGS.name], load_time)
+    return warehouse.viewings.read().drop("loaded_at")

@@ -21,6 +21,7 @@ ATTRIBUTE_SCHEMA = f"id bigint, {DETAILS_SCHEMA}"
 _VISIT = "viewed_at timestamp, is_wishlisted string, call_to_action string"
 # The source calls the second column ``id``; loading by position renames it.
 VIEWING_SCHEMA = f"user_id bigint, apartment_id bigint, {_VISIT}"
+RAW_VIEWING_SCHEMA = f"{VIEWING_SCHEMA}, loaded_at timestamp"
 
 # Archives of the source tables. ``snapshot_date`` is the load that sees a row.
 LISTINGS = Dataset("apartments", f"{LISTING_SCHEMA}, snapshot_date date")
@@ -41,3 +42,4 @@ FACT_SCHEMA = (
     "is_wishlisted boolean, call_to_action string, price decimal(10,2), fee decimal(10,2), "
     "currency string"
 )
+REJECTED_SCHEMA = "apartment_id bigint, user_id bigint, viewed_at timestamp, reason string"

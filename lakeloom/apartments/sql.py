@@ -53,6 +53,19 @@ SELECT user_id, id AS apartment_id, viewed_at, is_wishlisted, call_to_action
 FROM ({_STORED_VIEWINGS})
 """
 
+RAW_VIEWINGS_WITH_LOOKBACK = f"""
+SELECT user_id, id AS apartment_id, viewed_at, is_wishlisted, call_to_action
+FROM (
+    SELECT *, id IS NULL OR user_id IS NULL OR viewed_at IS NULL AS keyless
+    FROM ({_POSITIONED_VIEWINGS})
+)
+WHERE load_position IS NULL OR viewed_at > load_position - to_hours(if(keyless, 0, 48))
+QUALIFY keyless OR row_number() OVER (
+    PARTITION BY id, user_id, viewed_at
+    ORDER BY snapshot_date DESC, is_wishlisted DESC NULLS LAST, call_to_action DESC NULLS LAST
+) = 1
+"""
+
 DIM_APARTMENTS = f"""
 SELECT a.id AS apartment_id, a.title, d.* EXCLUDE (id, fee)
 FROM ({RAW_APARTMENTS}) a JOIN ({RAW_APARTMENT_ATTRIBUTES}) d ON a.id = d.id
@@ -80,13 +93,15 @@ listings AS (
     QUALIFY row_number() OVER (PARTITION BY id, viewed_at ORDER BY load_date DESC, user_id) = 1
 )
 SELECT row_number() OVER (ORDER BY first_load, viewed_at, id) AS viewing_id, id AS apartment_id,
-       user_id, viewed_at, is_wishlisted = 'Y' AS is_wishlisted, call_to_action, price, fee, currency
+       user_id, viewed_at, is_wishlisted = 'Y' AS is_wishlisted, call_to_action,
+       price, fee, currency
 FROM staged
 """
 
 FACT_APARTMENT_VIEWINGS = f"""
 SELECT row_number() OVER (ORDER BY viewed_at, id, user_id) AS viewing_id, id AS apartment_id,
-       user_id, viewed_at, is_wishlisted = 'Y' AS is_wishlisted, call_to_action, price, fee, currency
+       user_id, viewed_at, is_wishlisted = 'Y' AS is_wishlisted, call_to_action,
+       price, fee, currency
 FROM (SELECT * FROM apartment_viewings QUALIFY {_IS_BEST_VERSION})
 JOIN ({_LAST_LISTINGS}) USING (id) JOIN ({RAW_APARTMENT_ATTRIBUTES}) USING (id)
 WHERE user_id IS NOT NULL AND viewed_at >= '1970-01-01'

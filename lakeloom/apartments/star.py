@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.apartments.schemas import DIM_APARTMENT_SCHEMA, FACT_SCHEMA
+from lakeloom.clock import EPOCH
 from lakeloom.operators.joins import lookup_join
 from lakeloom.operators.projections import all_present
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.operators.sequences import number_rows
 from lakeloom.sources.datasets import parse_schema
-from lakeloom.sources.extracts import EPOCH
 
 VIEWING_KEY = ("viewed_at", "apartment_id", "user_id")
 FACT_KEY = ("viewed_at", "apartment_id")
@@ -37,7 +37,7 @@ def distinct_viewings(viewings: DataFrame) -> DataFrame:
 
 
 def priced_viewings(
-    viewings: DataFrame, listings: DataFrame, attributes: DataFrame, since: datetime | None = None
+    viewings: DataFrame, listings: DataFrame, attributes: DataFrame, since: datetime = EPOCH
 ) -> DataFrame:
     """The viewings from ``since`` on whose apartment is fully known, with its present terms."""
     terms = (
@@ -45,7 +45,7 @@ def priced_viewings(
         .join(attributes.select("id", "fee"), "id")
         .withColumnRenamed("id", "apartment_id")
     )
-    recent = viewings.where(F.col("viewed_at") >= (since or EPOCH))
+    recent = viewings.where(F.col("viewed_at") >= since)
     return lookup_join(recent, terms, ["apartment_id"]).select(
         *VIEWING_KEY,
         (F.col("is_wishlisted") == "Y").alias("is_wishlisted"),

@@ -1,45 +1,83 @@
 """The warehouse load: source tables into a raw zone, and from there into a star schema.
 
 Every step is a merge that can be repeated, and saves its position only after it has succeeded. A
-load that fails is therefore simply run again with the same load time: finished steps are skipped
-and the rest is made up.
+load that fails is therefore simply run again: with the same load time its finished steps are
+skipped, and with a later one they go on from their positions.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.apartments import schemas, star
 from lakeloom.apartments.schemas import ATTRIBUTES, LISTINGS, VIEWINGS
+from lakeloom.clock import EPOCH, utc_or_now
 from lakeloom.operators.merges import insert_missing, merge_with_ids, replace_by_key
 from lakeloom.operators.projections import all_present
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.session import configure
+from lakeloom.sources.catalog import discover_partitions
 from lakeloom.sources.csv_files import load_csv
 from lakeloom.sources.datasets import parse_schema
 from lakeloom.sources.extracts import rows_after, take_extract
+from lakeloom.sources.partitions import Partitioning, by_day, by_id_block, by_month
 from lakeloom.sources.positions import Position, PositionTable
-from lakeloom.sources.snapshots import STAMP_FORMAT
-from lakeloom.sources.tables import BatchTable, KeyedTable, by_day, by_id_block
+from lakeloom.sources.tables import KeyedTable
 
 log = logging.getLogger(__name__)
 
 FACT = "fact_apartment_viewings"
 
 
+def run_warehouse_job(
+    spark: SparkSession,
+    sources: Mapping[str, DataFrame],
+    output: str,
+    load_time: datetime | None = None,
+    lookback: timedelta = timedelta(0),
+) -> Warehouse:
+    """Perform one whole load of the apartment warehouse from its three source tables.
+
+    ``sources`` has the tables by their names. Both zones and their typed tables are created in the
+    catalog if absent, so they can be queried as ``raw_zone.<name>`` and ``processed_zone.<name>``.
+    """
+    load_time = utc_or_now(load_time)
+    warehouse = Warehouse(spark, output, lookback)
+    run_together(
+        spark,
+        warehouse.declare_tables,
+        lambda: warehouse.load_listings(sources[LISTINGS.name], load_time),
+        lambda: warehouse.load_attributes(sources[ATTRIBUTES.name], load_time),
+        lambda: warehouse.load_viewings(sources[VIEWINGS.name], load_time),
+    )
+    warehouse.load_star_schema(load_time)
+    run_together(spark, *(partial(discover_partitions, spark, name) for name in warehouse.tables))
+    return warehouse
+
+
+class _Extract(NamedTuple):
+    """A source table's new rows, with its stored position and the one that follows them."""
+
+    rows: DataFrame
+    stored: Position
+    reached: Position
+
+
 class Warehouse:
     """The tables below ``root`` and the steps that keep them up to date.
 
-    ``lookback`` extracts that far behind each position again, to catch rows that were written late.
-    With ``land_extracts`` every extract is first landed as CSV. That reads a live database just
-    once; for files, which don't change under a load, it can be left out.
+    ``lookback`` goes that far behind each position again, to catch rows that were written late; the
+    fact's viewings of that span then get the present prices. With ``land_extracts`` every extract
+    is first landed as CSV. That reads a live database just once; for files, which don't change
+    under a load, it can be left out.
     """
 
     def __init__(
@@ -59,70 +97,57 @@ class Warehouse:
         self.listings = raw(LISTINGS.name, schemas.LISTING_SCHEMA, ["id"])
         self.attributes = raw(ATTRIBUTES.name, schemas.ATTRIBUTE_SCHEMA, ["id"])
         self.viewings = raw(
-            VIEWINGS.name, f"{schemas.VIEWING_SCHEMA}, loaded_at timestamp", star.VIEWING_KEY
+            VIEWINGS.name, schemas.RAW_VIEWING_SCHEMA, star.VIEWING_KEY, by_day("viewed_at")
         )
         self.dim_apartments = processed(
             "dim_apartments", schemas.DIM_APARTMENT_SCHEMA, ["apartment_id"]
         )
         self.dim_users = processed("dim_users", schemas.DIM_USER_SCHEMA, ["user_id"])
-        self.fact = processed(FACT, schemas.FACT_SCHEMA, star.FACT_KEY)
-        self.rejected_viewings = BatchTable(
-            spark,
-            f"{root}/processed_zone/rejected_viewings",
-            "apartment_id bigint, user_id bigint, viewed_at timestamp, reason string",
+        self.fact = processed(FACT, schemas.FACT_SCHEMA, star.FACT_KEY, by_day("viewed_at"))
+        self.rejected_viewings = processed(
+            "rejected_viewings", schemas.REJECTED_SCHEMA, star.FACT_KEY, by_month("viewed_at")
         )
         self.positions = PositionTable(spark, f"{root}/load_positions")
         self.positions.start(schemas.LOAD_COLUMNS | {FACT: "viewed_at"})
 
-    def load(self, sources: Mapping[str, DataFrame], load_time: datetime | None = None) -> None:
-        """Perform one whole load from the three source tables, given by their names."""
-        load_time = load_time or datetime.now(UTC)
-        run_together(
-            self.spark,
-            lambda: self.load_listings(sources[LISTINGS.name], load_time),
-            lambda: self.load_attributes(sources[ATTRIBUTES.name], load_time),
-            lambda: self.load_viewings(sources[VIEWINGS.name], load_time),
-        )
-        modelled = self.positions.get(FACT)
-        if not modelled.covers(load_time):
-            run_together(
-                self.spark,
-                self.merge_dim_apartments,
-                lambda: self.merge_dim_users(loaded_after=modelled.load_time),
-            )
-            self.positions.save(self._merge_fact(modelled, load_time))
-        self.declare_tables()
-
     def declare_tables(self) -> None:
-        """Create both zones and their typed tables in the catalog, with their present partitions."""
-        steps = (partial(table.register, name) for name, table in self.tables.items())
-        run_together(self.spark, *steps)
+        for name, table in self.tables.items():
+            table.declare(name)
 
     def load_listings(self, source: DataFrame, load_time: datetime) -> None:
         """Merge changed listings. The stored modification time is that of the load."""
-        if found := self._extract(LISTINGS.name, source, schemas.LISTING_SCHEMA, load_time):
-            extract, position = found
-            self.listings.merge(extract.withColumn("last_modified_timestamp", F.lit(load_time)))
-            self.positions.save(position)
+        if extract := self._extract(LISTINGS.name, source, schemas.LISTING_SCHEMA, load_time):
+            stamped = extract.rows.withColumn("last_modified_timestamp", F.lit(load_time))
+            self.listings.merge(stamped)
+            self.positions.save(extract.reached)
 
     def load_attributes(self, source: DataFrame, load_time: datetime) -> None:
         """Merge all listing details. Those that were deleted at the source stay."""
-        if found := self._extract(ATTRIBUTES.name, source, schemas.ATTRIBUTE_SCHEMA, load_time):
-            extract, position = found
-            self.attributes.merge(extract)
-            self.positions.save(position)
+        if extract := self._extract(ATTRIBUTES.name, source, schemas.ATTRIBUTE_SCHEMA, load_time):
+            self.attributes.merge(extract.rows)
+            self.positions.save(extract.reached)
 
     def load_viewings(self, source: DataFrame, load_time: datetime) -> None:
         """Merge new viewings. Those with a null in their key match nothing and are all stored."""
-        if found := self._extract(VIEWINGS.name, source, schemas.VIEWING_SCHEMA, load_time):
-            extract, position = found
+        if extract := self._extract(VIEWINGS.name, source, schemas.VIEWING_SCHEMA, load_time):
             # A look-back reads rows for a second time, which only a complete key can recognize.
-            unseen = rows_after(extract, "viewed_at", position.position_before)
+            unseen = rows_after(extract.rows, "viewed_at", extract.stored.position_after)
             keyless = unseen.where(~all_present(star.VIEWING_KEY))
-            rows = star.distinct_viewings(extract).unionByName(keyless)
+            rows = star.distinct_viewings(extract.rows).unionByName(keyless)
             stamped = rows.withColumn("loaded_at", F.lit(load_time))
-            self.viewings.merge(stamped, _replace_load, load_time=load_time)
-            self.positions.save(position)
+            self.viewings.merge(stamped, _merge_viewings, last_load=extract.stored.load_time)
+            self.positions.save(extract.reached)
+
+    def load_star_schema(self, load_time: datetime) -> None:
+        """Merge both dimensions from the raw zone, and then the fact."""
+        position = self.positions.get(FACT)
+        if not position.covers(load_time):
+            run_together(
+                self.spark,
+                self.merge_dim_apartments,
+                lambda: self.merge_dim_users(loaded_after=position.load_time),
+            )
+            self.positions.save(self._merge_fact(position, load_time))
 
     def merge_dim_apartments(self) -> None:
         self.dim_apartments.merge(star.dim_apartments(self.listings.read(), self.attributes.read()))
@@ -134,53 +159,63 @@ class Warehouse:
 
     def _merge_fact(self, position: Position, load_time: datetime) -> Position:
         """Merge the raw viewings from the fact's latest on, and set aside those that don't fit."""
+        since = self._resume_from(position) or EPOCH
         raw = self.viewings.read(), self.listings.read(), self.attributes.read()
-        priced = star.priced_viewings(*raw, since=position.position_after)
-        with cached(star.with_rejections(priced)) as judged:
+        with cached(star.with_rejections(star.priced_viewings(*raw, since))) as judged:
             accepted = judged.where(F.col("reason").isNull()).drop("reason")
-            (count, latest), (last_id,) = run_together(
+            rejected = judged.where(F.col("reason").isNotNull()).select(*star.VIEWING_KEY, "reason")
+            reached, (last_id,) = run_together(
                 self.spark,
-                accepted.agg(F.count("*"), F.max("viewed_at").cast("string")).first,
+                lambda: take_extract(accepted, position, load_time),
                 self.fact.read().agg(F.zeroifnull(F.max("viewing_id"))).first,
             )
+            numbering = {"id_column": "viewing_id", "next_id": last_id + 1}
             run_together(
                 self.spark,
-                lambda: self.fact.merge(
-                    accepted, merge_with_ids, id_column="viewing_id", next_id=last_id + 1
-                ),
-                lambda: self.rejected_viewings.write(
-                    int(load_time.strftime(STAMP_FORMAT)), judged.where(F.col("reason").isNotNull())
-                ),
+                lambda: self.fact.merge(accepted, merge_with_ids, **numbering),
+                lambda: self.rejected_viewings.merge(rejected),
             )
-        log.info("Merged %d viewing(s) into the fact", count)
-        reached = latest and datetime.fromisoformat(latest).replace(tzinfo=UTC)
-        return position.advanced(load_time, count, reached)
+        log.info("Merged %d viewing(s) into the fact", reached.rows_extracted)
+        return reached
 
     def _extract(
         self, name: str, source: DataFrame, schema: str, load_time: datetime
-    ) -> tuple[DataFrame, Position] | None:
-        """A table's new rows in ``schema`` and the position after them; None if the load is done."""
-        position = self.positions.get(name)
-        if position.covers(load_time):
+    ) -> _Extract | None:
+        """A table's new rows, loaded into ``schema`` by position; None if that load is done."""
+        stored = self.positions.get(name)
+        if stored.covers(load_time):
             return None
-        start = position.position_after and position.position_after - self.lookback
-        extract = rows_after(source, position.load_column, start)
+        rows = rows_after(source, stored.load_column, self._resume_from(stored))
         landing = f"{self.root}/landing/{name}" if self.land_extracts else None
-        position = take_extract(extract, position, load_time, landing)
-        log.info("Extracted %d row(s) of %s", position.rows_extracted, name)
+        reached = take_extract(rows, stored, load_time, landing)
+        log.info("Extracted %d row(s) of %s", reached.rows_extracted, name)
         if landing:
-            return load_csv(self.spark, landing, schema), position
-        return extract.toDF(*parse_schema(schema).names), position
+            return _Extract(load_csv(self.spark, landing, schema), stored, reached)
+        return _Extract(rows.toDF(*parse_schema(schema).names), stored, reached)
+
+    def _resume_from(self, position: Position) -> datetime | None:
+        return position.position_after and position.position_after - self.lookback
 
-    def _table(self, zone: str, name: str, schema: str, keys: Sequence[str]) -> KeyedTable:
-        partitioning = by_day("viewed_at") if "viewed_at" in keys else by_id_block(keys[0])
-        table = KeyedTable(self.spark, f"{self.root}/{zone}/{name}", schema, keys, partitioning)
+    def _table(
+        self,
+        zone: str,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        partitioning: Partitioning | None = None,
+    ) -> KeyedTable:
+        path = f"{self.root}/{zone}/{name}"
+        table = KeyedTable(self.spark, path, schema, keys, partitioning or by_id_block(keys[0]))
         self.tables[f"{zone}.{name}"] = table
         return table
 
 
-def _replace_load(
-    stored: DataFrame, loaded: DataFrame, keys: Sequence[str], load_time: datetime
+def _merge_viewings(
+    stored: DataFrame, loaded: DataFrame, keys: Sequence[str], last_load: datetime | None
 ) -> DataFrame:
-    """Replace by key, first dropping what an interrupted attempt at the same load has left."""
-    return replace_by_key(stored.where(F.col("loaded_at") != load_time), loaded, keys)
+    """Replace by key, first dropping the keyless rows stored since the ``last_load`` that finished.
+
+    An interrupted load has left those, and they are among the loaded rows again.
+    """
+    of_finished_load = F.col("loaded_at") <= F.lit(last_load)
+    return replace_by_key(stored.where(all_present(keys) | of_finished_load), loaded, keys)

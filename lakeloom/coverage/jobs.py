@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeloom.coverage.measures import OUTPUTS, WindowedOutput
 from lakeloom.coverage.readings import READING_SCHEMA, RECORDS, group_label, parse_readings
 from lakeloom.operators.projections import union_by_name
-from lakeloom.sources.catalog import discover_partitions, qualified, register_table
+from lakeloom.sources.catalog import declare_table, discover_partitions, qualified
 from lakeloom.sources.datasets import parse_schema, read_parquet
 from lakeloom.streaming.records import StreamSource, open_stream
 from lakeloom.streaming.runs import await_all, run_append, start_append
@@ -56,7 +56,7 @@ def run_monitor_job(
         # A stream's own log lists its files and partitions, so the catalog need not track them.
         for each in outputs:
             name, path = qualified(database, each.name), f"{output}/{each.name}"
-            register_table(spark, name, path, each.schema)
+            declare_table(spark, name, path, each.schema)
         await_all(queries)
     for each in outputs:
         spark.catalog.refreshTable(qualified(database, each.name))
@@ -67,6 +67,11 @@ def stored_windows(spark: SparkSession, output: str, which: WindowedOutput) -> D
     return read_parquet(spark, f"{output}/{which.name}", which.schema)
 
 
+def dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
+    """The latest stored rows of each output, by its name."""
+    return {each.name: each.latest(stored_windows(spark, output, each)) for each in OUTPUTS}
+
+
 def overview(spark: SparkSession, output: str) -> DataFrame:
     """The leading measure of every stored window of all outputs, in one long table."""
     stacked = union_by_name(
@@ -106,7 +111,8 @@ def archive_readings(records: DataFrame, folder: str, event_date: date | None =
 
 def register_archive(spark: SparkSession, name: str, folder: str) -> None:
     """Make an archive folder queryable as the table ``name``."""
-    register_table(spark, name, folder, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS)
+    declare_table(spark, name, folder, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS)
+    discover_partitions(spark, name)
 
 
 def archive_inventory(spark: SparkSession, name: str) -> DataFrame:

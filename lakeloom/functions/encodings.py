@@ -24,15 +24,12 @@ def to_base64(text: Column) -> Column:
 
 
 def split_csv(line: Column) -> Column:
-    """The fields of one CSV line, still quoted: split at the commas outside double quotes."""
-    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
-    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
-
-
-def unquote_csv(field: Column) -> Column:
-    """The text of a field from :func:`split_csv`. Nothing is trimmed."""
-    unquoted = F.replace(F.regexp_replace(field, _QUOTED_RUN, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.contains('"'), unquoted).otherwise(field)
+    """The unquoted, untrimmed fields of one CSV line. Commas inside double quotes are text."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    # A line holds no line feed, so one can part the fields while all are unquoted at once.
+    unquoted = F.regexp_replace(F.array_join(fields, "\n"), _QUOTED_RUN, "$1")
+    unescaped = F.replace(unquoted, F.lit('""'), F.lit('"'))
+    return F.when(line.contains('"'), F.split(unescaped, "\n")).otherwise(F.split(line, ","))
 
 
 def quoted_csv_line(fields: Iterable[Column]) -> Column:

@@ -24,7 +24,8 @@ from lakeloom.plans.lineage import cached
 from lakeloom.session import configure
 from lakeloom.sources.csv_files import InvalidInput, read_csv_by_name, write_csv
 from lakeloom.sources.inbox import Delivery, Inbox
-from lakeloom.sources.tables import BatchTable, KeyedTable, by_day, by_month
+from lakeloom.sources.partitions import NULL_PARTITION, by_day, by_month
+from lakeloom.sources.tables import BatchTable, KeyedTable
 from lakeloom.sources.text_files import has_content
 
 log = logging.getLogger(__name__)
@@ -143,10 +144,10 @@ def store_track_reports(chart: DataFrame, output: str, batch_id: int = 0) -> Non
 def _taking(
     inbox: Inbox, delivery: Delivery, new_plays: DataFrame, history_path: str
 ) -> Iterator[DataFrame]:
-    """Store a delivery and give all plays of the days it touches; retire it if the block succeeds."""
+    """Store a delivery and give all plays of its days; retire it if the block succeeds."""
     history = BatchTable(inbox.spark, history_path, PLAY_SCHEMA, _BY_LISTEN_DAY)
     history.write(delivery.batch_id, new_plays)
-    days = _BY_LISTEN_DAY.values_in(history.read(F.col("batch_id") == delivery.batch_id)) - {None}
-    yield history.read(_BY_LISTEN_DAY.holds(days))
+    days = _BY_LISTEN_DAY.labels_below(history.folder(delivery.batch_id)) - {NULL_PARTITION}
+    yield history.read(partitions=days)
     inbox.retire(delivery)
     log.info("Retired %d play file(s) that touched %d day(s)", len(delivery.files), len(days))

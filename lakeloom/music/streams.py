@@ -14,9 +14,10 @@ from lakeloom.operators.joins import count_copies, lookup_join
 from lakeloom.operators.merges import without_keys
 from lakeloom.operators.projections import all_present
 from lakeloom.sources.datasets import read_parquet
-from lakeloom.sources.tables import KeyedTable, by_month
+from lakeloom.sources.partitions import by_month
+from lakeloom.sources.tables import KeyedTable
 from lakeloom.streaming.records import StreamSource, open_stream
-from lakeloom.streaming.runs import run_append, run_batches
+from lakeloom.streaming.runs import require_checkpoint, run_append, run_batches
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -68,6 +69,9 @@ def track_genre_listeners(
     mergeable sketch of its listeners therefore live in the table rather than in streaming state.
     The table records batch ids and belongs with its checkpoint.
     """
+    stored = _genre_listeners_table(spark, table)
+    if not stored.is_blank():
+        require_checkpoint(spark, checkpoint, table)
     with_genre = songs.where(F.col("track_genre").isNotNull())
     listings = count_copies(with_genre, ["track_id", "track_genre"], "listings")
 
@@ -80,7 +84,7 @@ def track_genre_listeners(
                 F.hll_sketch_agg("user_id").alias("listener_sketch"),
             )
         )
-        _genre_listeners_table(spark, table).merge(totals, _accumulate, batch_id=batch_id)
+        stored.merge(totals, _accumulate, batch_id=batch_id)
 
     run_batches(open_stream(spark, source, PLAY_SCHEMA), add_batch, checkpoint, interval)
 

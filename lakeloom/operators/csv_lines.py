@@ -8,21 +8,26 @@ over as many tasks as it needs.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.encodings import split_csv, unquote_csv
-from lakeloom.functions.labels import first_label
-from lakeloom.functions.numbers import is_number, to_integer
-from lakeloom.functions.times import lenient_time
-from lakeloom.operators.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, lookup_join
+from lakeloom.functions.encodings import split_csv
+from lakeloom.operators.inference import narrowest_type
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.projections import with_costly_columns
 from lakeloom.operators.validation import FieldType, missing_columns
 
-# The most that a table with a row per file holds for each: a few field places or column names.
-_BYTES_BESIDE_PATH = 128
+
+def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``file_path`` is listed, once, in ``files``."""
+    return lookup_join(rows, files.select("file_path"), ["file_path"], "left_semi")
+
+
+def modification_times(lines: DataFrame) -> DataFrame:
+    """One row per file, with the greatest ``modified_at`` of its lines."""
+    return lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
 
 
 @dataclass(frozen=True)
@@ -30,45 +35,25 @@ class CsvLines:
     """Rows of ``file_path, line_no, line_text, modified_at``, in which line 1 is the header.
 
     A line is one record. An empty field means null, as does a field that a line lacks; surplus
-    fields mean nothing. Of equal header names the first counts.
+    fields mean nothing. Of equal header names the first counts. ``headers`` has the array of column
+    names, ``header``, of each file that has one.
     """
 
     lines: DataFrame
-    few_files: bool
+    headers: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> CsvLines:
-        """Wrap ``lines``, measuring once whether a table with a row per file can be broadcast."""
-        paths = lines.select("file_path").distinct()
-        row_bytes = F.octet_length("file_path") + _BYTES_BESIDE_PATH
-        return cls(lines, fits_broadcast(paths, row_bytes, broadcast_limit))
+    def of(cls, lines: DataFrame) -> CsvLines:
+        """Read the headers, once. Unless there are very many, no line is shuffled to meet them."""
+        return cls(lines, measured_lookup(_headers(lines)))
 
     def where(self, condition: Column) -> CsvLines:
         """The files whose path meets ``condition``."""
-        return replace(self, lines=self.lines.where(condition))
+        return CsvLines(self.lines.where(condition), self.headers.where(condition))
 
     def only(self, files: DataFrame) -> CsvLines:
         """The files listed, once each, in the ``file_path`` column of ``files``."""
-        return replace(self, lines=self.rows_of(self.lines, files))
-
-    def rows_of(self, rows: DataFrame, files: DataFrame) -> DataFrame:
-        """The ``rows`` that come from some of these files, listed once each in ``files``."""
-        return self.join_files(rows, files.select("file_path"), "left_semi")
-
-    def join_files(self, rows: DataFrame, per_file: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a narrow table with a row per file, without shuffling the rows if files are few."""
-        lookup = F.broadcast(per_file) if self.few_files else per_file
-        return lookup_join(rows, lookup, ["file_path"], how)
-
-    def files(self) -> DataFrame:
-        """One row per file with its greatest ``modified_at`` and whether it ``has_text``."""
-        return self.lines.groupBy("file_path").agg(*_file_facts())
-
-    def headers(self) -> DataFrame:
-        """The array of column names, ``header``, of each file that has one."""
-        first_lines = self.lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
-        names = F.transform(split_csv(F.col("line_text")), unquote_csv)
-        return first_lines.select("file_path", names.alias("header"))
+        return CsvLines(of_files(self.lines, files), self.headers)
 
     def records(self, names: Sequence[str]) -> DataFrame:
         """The data lines, with the text under each of the header ``names`` as a column."""
@@ -77,10 +62,10 @@ class CsvLines:
     def check(self, types: Mapping[str, FieldType], required: Column) -> DataFrame:
         """Judge every file by its header and all of its data lines, in one pass.
 
-        ``required`` is the array of names that a file must have, which may depend on its path. To
-        the columns of :meth:`files` this adds ``data_rows``, the sorted arrays ``missing_columns``
-        and ``bad_columns`` (present, but with a field that breaks its type), and ``admitted`` if
-        both are empty.
+        ``required`` is the array of names that a file must have, which may depend on its path. Each
+        file gets its ``modified_at``, whether it ``has_text``, its ``data_rows``, the sorted arrays
+        ``missing_columns`` and ``bad_columns`` (present, but with a field that breaks its type),
+        and ``admitted`` if both are empty.
         """
         typed = {name: kind for name, kind in types.items() if kind is not FieldType.TEXT}
         is_data = _is_data_line()
@@ -92,88 +77,62 @@ class CsvLines:
             self._with_fields(self.lines, list(typed))
             .groupBy("file_path")
             .agg(
-                *_file_facts(),
+                F.max("modified_at").alias("modified_at"),
+                (F.count("line_text") > 0).alias("has_text"),
                 F.count_if(is_data).alias("data_rows"),
                 F.array(*broken).alias("broken"),
             )
         )
         missing = missing_columns(F.col("header"), required)
         bad = F.sort_array(F.array_except(F.array_intersect("broken", required), missing))
-        verdict = {
-            "missing_columns": missing,
-            "bad_columns": bad,
-            "admitted": F.size(missing) + F.size(bad) == 0,
-        }
-        described = contents.join(self.headers(), "file_path", "left")
-        return described.withColumns(verdict).drop("header", "broken")
-
-    def infer_schemas(self) -> DataFrame:
-        """One row per header field of each file: its narrowest type and its empty fields.
-
-        The type is the first of bigint, double, boolean, timestamp and string that fits every
-        filled field of the column in that file.
-        """
-        fields = self.lines.where(_is_data_line()).select(
-            "file_path", F.posexplode(split_csv(F.col("line_text"))).alias("place", "quoted")
-        )
-        texts = fields.withColumn("text", unquote_csv(F.col("quoted")))
-        kinds = with_costly_columns(texts, kind=_kind_of(F.col("text")))
-        fits = {
-            "bigint": ("empty", "bigint"),
-            "double": ("empty", "bigint", "double"),
-            "boolean": ("empty", "boolean"),
-            "timestamp": ("empty", "timestamp"),
-        }
-        profiles = kinds.groupBy("file_path", "place").agg(
-            F.count("*").alias("lines"),
-            F.count_if(F.col("kind") != "empty").alias("filled"),
-            first_label({t: F.every(F.col("kind").isin(*fits[t])) for t in fits}).alias("narrowest"),
-        )
-        columns = self.headers().select(
-            "file_path", F.posexplode("header").alias("place", "column_name")
-        )
-        # Every data line has a first field, so the greatest count of a file is its number of lines.
-        data_lines = F.zeroifnull(F.max("lines").over(Window.partitionBy("file_path")))
-        inferred = F.coalesce(F.when(F.col("filled") > 0, F.col("narrowest")), F.lit("string"))
-        return columns.join(profiles, ["file_path", "place"], "left").select(
-            "file_path",
-            (F.col("place") + 1).alias("column_no"),
-            "column_name",
-            inferred.alias("inferred_type"),
-            (data_lines - F.zeroifnull("filled")).alias("empty_fields"),
+        return (
+            contents.join(self.headers, "file_path", "left")
+            .withColumns({"missing_columns": missing, "bad_columns": bad})
+            .withColumn("admitted", F.size("missing_columns") + F.size("bad_columns") == 0)
+            .drop("header", "broken")
         )
 
     def _with_fields(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
-        layouts = self.headers().select("file_path", places.cast("array<int>").alias("_places"))
-        placed = self.join_files(lines, layouts, "left")
+        places = F.array(*(F.array_position("header", name) for name in names))
+        layouts = self.headers.select("file_path", places.cast("array<int>").alias("_places"))
+        placed = lookup_join(lines, layouts, ["file_path"], "left")
         split = with_costly_columns(placed, _fields=split_csv(F.col("line_text")))
         fields = {
-            name: F.nullif(unquote_csv(F.expr(f"get(_fields, _places[{index}])")), F.lit(""))
+            name: F.expr(f"nullif(get(_fields, get(_places, {index}) - 1), '')")
             for index, name in enumerate(names)
         }
         return split.withColumns(fields).drop("_places", "_fields")
 
 
-def _is_data_line() -> Column:
-    """Whether a line comes after the header and is not blank."""
-    return (F.col("line_no") > 1) & (F.col("line_text") != "")
+def infer_schemas(lines: DataFrame) -> DataFrame:
+    """One row per header field of each file: its narrowest type and its empty fields."""
+    fields = lines.where(_is_data_line()).select(
+        "file_path", F.posexplode(split_csv(F.col("line_text"))).alias("place", "text")
+    )
+    profiles = fields.groupBy("file_path", "place").agg(
+        F.count("*").alias("lines"),
+        F.count_if(F.col("text") != "").alias("filled"),
+        narrowest_type(F.col("text")).alias("narrowest"),
+    )
+    columns = _headers(lines).select(
+        "file_path", F.posexplode("header").alias("place", "column_name")
+    )
+    # Every data line has a first field, so the greatest count of a file is its number of lines.
+    data_lines = F.zeroifnull(F.max("lines").over(Window.partitionBy("file_path")))
+    return columns.join(profiles, ["file_path", "place"], "left").select(
+        "file_path",
+        (F.col("place") + 1).alias("column_no"),
+        "column_name",
+        F.coalesce("narrowest", F.lit("string")).alias("inferred_type"),
+        (data_lines - F.zeroifnull("filled")).alias("empty_fields"),
+    )
 
 
-def _file_facts() -> list[Column]:
-    has_text = F.bool_or(F.col("line_text").isNotNull())
-    return [F.max("modified_at").alias("modified_at"), has_text.alias("has_text")]
+def _headers(lines: DataFrame) -> DataFrame:
+    first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
+    return first_lines.select("file_path", split_csv(F.col("line_text")).alias("header"))
 
 
-def _kind_of(text: Column) -> Column:
-    """The narrowest type of one field."""
-    return first_label(
-        {
-            "empty": text == "",
-            "bigint": to_integer(text).isNotNull(),
-            "double": is_number(text),
-            "boolean": text.rlike(r"(?i)\A(?:true|false)\z"),
-            "timestamp": lenient_time(text).isNotNull(),
-            "string": F.lit(True),
-        }
-    )
+def _is_data_line() -> Column:
+    """Whether a line comes after the header and is not blank."""
+    return (F.col("line_no") > 1) & (F.col("line_text") != "")

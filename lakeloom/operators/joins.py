@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+from lakeloom.plans.lineage import materialize
+from lakeloom.plans.metrics import observed
+
+# The session setting with the most bytes that a measured lookup may have to be broadcast.
+BROADCAST_LIMIT = "spark.lakeloom.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -25,6 +30,20 @@ def lookup_join(
     return rows.join(regrouped, list(on), how)
 
 
+def measured_lookup(rows: DataFrame) -> DataFrame:
+    """Compute a lookup now, once, and mark it for broadcast if it measures small enough.
+
+    This pays off for a small part or summary of a huge table. Spark estimates that at the size of
+    the whole, and would shuffle the other side of the join before it finds out better. A lookup
+    over the :data:`BROADCAST_LIMIT` is left to the shuffle of :func:`lookup_join`.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    measured, size = observed(rows, bytes=F.zeroifnull(F.sum(row_bytes)))
+    lookup = materialize(measured)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(lookup) if size.get["bytes"] <= limit else lookup
+
+
 def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
     """One row per distinct value of ``columns``, with the number of rows that had it.
 
@@ -44,22 +63,3 @@ def join_suffixed(
         for side, suffix in zip((left, right), suffixes)
     )
     return lookup_join(left, right, on)
-
-
-def fits_broadcast(rows: DataFrame, row_bytes: Column, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Measure whether ``rows`` are small enough to send to every executor. Runs one job.
-
-    This pays off for a small part of a huge table, which Spark estimates at the size of the whole.
-    """
-    total = rows.agg(F.sum(F.coalesce(row_bytes, F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
-    return (total or 0) <= limit
-
-
-def key_set(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``rows``, marked for broadcast if they measure small enough.
-
-    A semi-join to few keys then scans a large table without shuffling it.
-    """
-    distinct = rows.select(*keys).distinct()
-    key_bytes = F.octet_length(F.concat_ws("", *keys))
-    return F.broadcast(distinct) if fits_broadcast(distinct, key_bytes) else distinct

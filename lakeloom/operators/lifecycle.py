@@ -9,36 +9,29 @@ however many records share a key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import lookup_join
-
 
 def fold_lifecycle(
-    records: DataFrame, key: str, order: Column, opens: Column, holds: Mapping[str, Column]
+    records: DataFrame,
+    key: str,
+    order: Column,
+    opens: Column,
+    holds: Mapping[str, Column],
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """The final state of every opened entity: its key and the columns named in ``holds``.
 
     ``order`` is the order in which records apply, ``opens`` marks the opening records, and
-    ``holds`` tells for each column whether an amending record sets it.
+    ``holds`` tells for each column whether an amending record sets it. ``also`` are further
+    aggregates over all records of an entity.
     """
     # Deciding first what each record sets keeps its raw fields out of the aggregate's sort.
-    decided = records.select(
-        key,
-        *holds,
-        order.alias("_order"),
-        opens.alias("_opens"),
-        *((opens | held).alias(f"_sets_{name}") for name, held in holds.items()),
-    )
+    sets = {f"_sets_{name}": opens | held for name, held in holds.items()}
+    decided = records.withColumns({"_order": order, "_opens": opens, **sets})
     latest = (F.expr(f"max_by({name}, if(_sets_{name}, _order, NULL)) AS {name}") for name in holds)
-    folded = decided.groupBy(key).agg(F.bool_or("_opens").alias("_opened"), *latest)
+    folded = decided.groupBy(key).agg(F.bool_or("_opens").alias("_opened"), *latest, *also)
     return folded.where("_opened").drop("_opened")
-
-
-def with_first_opening(records: DataFrame, openings: DataFrame, key: str, name: str) -> DataFrame:
-    """Add to every record the least ``name`` among the ``openings`` of its key, or null."""
-    first = openings.groupBy(key).agg(F.min(name).alias(name))
-    return lookup_join(records, first, [key], "left")

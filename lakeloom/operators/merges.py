@@ -20,7 +20,7 @@ from lakeloom.operators.sequences import number_rows
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``."""
-    known = others.select(*keys).where(all_present(keys))
+    known = others.select(*keys).where(all_present(keys)).distinct()
     return lookup_join(rows, known, keys, "left_anti").select(*rows.columns)
 
 

@@ -10,6 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted_name(name: str) -> str:
+    """A column's name as SQL takes it literally, whatever characters a file's header gave it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_named(name: str) -> Column:
+    """The column of exactly that name; ``col`` would take a dot for a nested field."""
+    return F.col(quoted_name(name))
+
+
 def all_present(columns: Iterable[str]) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
     return reduce(and_, (F.col(name).isNotNull() for name in columns))

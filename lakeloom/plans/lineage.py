@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from lakeloom.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_choosing_folder = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -21,21 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-process session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
-        if not is_local(spark):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="lakeloom-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _choosing_folder:
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+        if not folder:
+            if not is_local(spark):
+                raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+            folder = _new_folder(spark, tempfile.gettempdir(), "lakeloom")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
-    path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    Location(spark, path).create_temporary_folder()
-    return path
+    return _new_folder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -49,7 +51,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` between the actions of a block. Lost blocks are computed again."""
+    """Share ``rows`` between the actions of a block. Lost blocks are computed again.
+
+    Let one action finish before others start side by side, or each computes the rows for itself.
+    """
     if rows.is_cached:
         yield rows
         return
@@ -57,3 +62,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str, purpose: str) -> str:
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    Location(spark, path).create_temporary_folder()
+    return path

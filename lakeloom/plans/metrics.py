@@ -1,17 +1,16 @@
-"""Measuring rows while they are written."""
+"""Measuring rows on their way through an action, without a pass of their own."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
-
 from pyspark.sql import Column, DataFrame, Observation
 
 
-def write_measured(
-    rows: DataFrame, write: Callable[[DataFrame], None], **measures: Column
-) -> dict[str, Any]:
-    """Write ``rows`` and return numeric aggregates of them, taken in the same pass."""
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and named aggregates of them to ``get`` after the first action on them.
+
+    Write or materialize the rows as they are: ahead of a further shuffle, a task that is run again
+    would be measured twice.
+    """
     observation = Observation()
-    write(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return observation.get
+    named = (value.alias(name) for name, value in measures.items())
+    return rows.observe(observation, *named), observation

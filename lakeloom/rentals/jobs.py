@@ -6,6 +6,7 @@ location. Each run replaces its outputs and registers them as tables named like
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -19,51 +20,63 @@ from lakeloom.session import configure
 from lakeloom.sources.catalog import publish, qualified
 from lakeloom.sources.csv_files import read_csv_by_name
 
+log = logging.getLogger(__name__)
+
 _CHARGE_SCHEMA = "rental_start_time timestamp, rental_end_time timestamp, total_amount double"
 
 
 def run_transaction_job(
     spark: SparkSession, source: str, output: str, database: str | None = None
 ) -> None:
-    """Write ``transaction_metrics`` and ``user_metrics``."""
-    schemas = {"rental_transactions": f"user_id bigint, {_CHARGE_SCHEMA}", "users": "user_id bigint"}
-    rentals, users = _read(spark, source, schemas)
-    with cached(rentals):
-        tables = {
-            "transaction_metrics": metrics.transaction_metrics(rentals, users),
-            "user_metrics": metrics.user_metrics(rentals, users),
-        }
-        _publish(spark, tables, output, database)
+    """Write the rental tables ``transaction_metrics`` and ``user_metrics``."""
+    rentals, users = _read(
+        spark,
+        source,
+        rental_transactions=f"user_id bigint, {_CHARGE_SCHEMA}",
+        users="user_id bigint",
+    )
+    tables = {
+        "transaction_metrics": metrics.transaction_metrics(rentals, users),
+        "user_metrics": metrics.user_metrics(rentals, users),
+    }
+    _publish(rentals, tables, output, database)
 
 
 def run_fleet_job(
     spark: SparkSession, source: str, output: str, database: str | None = None
 ) -> None:
-    """Write ``location_performance_metrics`` and ``vehicle_performance_metrics``."""
-    schemas = {
-        "rental_transactions": f"vehicle_id bigint, pickup_location bigint, {_CHARGE_SCHEMA}",
-        "locations": "location_id bigint",
-        "vehicles": VEHICLE_SCHEMA,
+    """Write the tables ``location_performance_metrics`` and ``vehicle_performance_metrics``."""
+    rentals, *fleet = _read(
+        spark,
+        source,
+        rental_transactions=f"vehicle_id bigint, pickup_location bigint, {_CHARGE_SCHEMA}",
+        locations="location_id bigint",
+        vehicles=VEHICLE_SCHEMA,
+    )
+    tables = {
+        "location_performance_metrics": metrics.location_performance_metrics(rentals, *fleet),
+        "vehicle_performance_metrics": metrics.vehicle_performance_metrics(rentals, *fleet),
     }
-    rentals, *fleet = _read(spark, source, schemas)
-    with cached(rentals):
-        tables = {
-            "location_performance_metrics": metrics.location_performance_metrics(rentals, *fleet),
-            "vehicle_performance_metrics": metrics.vehicle_performance_metrics(rentals, *fleet),
-        }
-        _publish(spark, tables, output, database)
+    _publish(rentals, tables, output, database)
 
 
-def _read(spark: SparkSession, source: str, schemas: Mapping[str, str]) -> list[DataFrame]:
-    reads = (partial(read_csv_by_name, spark, f"{source}/{name}", schemas[name]) for name in schemas)
+def _read(spark: SparkSession, source: str, **schemas: str) -> list[DataFrame]:
+    reads = (
+        partial(read_csv_by_name, spark, f"{source}/{folder}", schema)
+        for folder, schema in schemas.items()
+    )
     return run_together(configure(spark), *reads)
 
 
 def _publish(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output: str, database: str | None
+    rentals: DataFrame, tables: Mapping[str, DataFrame], output: str, database: str | None
 ) -> None:
+    """Write the tables side by side, parsing the rentals that they share only once."""
     writes = (
         partial(publish, rows, qualified(database, name), f"{output}/{name}")
         for name, rows in tables.items()
     )
-    run_together(spark, *writes)
+    with cached(rentals):
+        count = rentals.count()
+        run_together(rentals.sparkSession, *writes)
+    log.info("Wrote %s from %d rental(s)", " and ".join(tables), count)

@@ -8,17 +8,28 @@ from pyspark.sql import SparkSession
 
 # Applied only where the session has no value of its own.
 DEFAULT_SETTINGS = {
-    # Split the hot keys of a join even if the step after it then needs a shuffle of its own.
+    # Split the hot keys of a join early, even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Let adaptive execution also size the partitions of cached rows.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # The JVM only interprets methods above this size; wide projections then run several times slower.
+    # Rows are cached for the few steps that share them, too briefly to repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # The JVM only interprets larger methods, which makes wide projections several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The older INT96 form carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Within one process tasks are cheap and tables small, so work is cut finer to occupy all threads.
+SINGLE_PROCESS_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4MB",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -34,9 +45,8 @@ def configure(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
+        defaults |= SINGLE_PROCESS_SETTINGS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        # Threads are cheap: keep all of them busy even when a shuffle is small.
-        defaults["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "128KB"
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,132 +1,77 @@
-"""The shop's three datasets, and what can be said about their landed files."""
+"""What can be said about the shop's landed files.
+
+Everything here starts from the table of lines that :func:`~lakeloom.sources.text_files.read_lines`
+makes of a landing folder.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.labels import first_label
 from lakeloom.functions.times import lenient_time, strict_time
-from lakeloom.operators.csv_lines import CsvLines
-from lakeloom.operators.projections import union_by_name
+from lakeloom.operators.csv_lines import CsvLines, modification_times
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.ranking import last_per_group
-from lakeloom.operators.validation import FieldType, convert_fields
-from lakeloom.sources.datasets import Dataset
-from lakeloom.sources.text_files import LINES_SCHEMA
-
-LANDED_LINES = Dataset("shop_file_lines", LINES_SCHEMA)
-
-INTEGER, NUMBER, TEXT = FieldType.INTEGER, FieldType.NUMBER, FieldType.TEXT
-ORIGIN = ("modified_at", "file_path", "line_no")
+from lakeloom.shop.schemas import (
+    DATASETS,
+    ORDERS,
+    ORIGIN,
+    ShopDataset,
+    dataset_name,
+    has_dataset,
+    is_csv,
+)
 
 
-def is_csv() -> Column:
-    return F.col("file_path").endswith(".csv")
+def csv_files(lines: DataFrame, dataset: ShopDataset) -> CsvLines:
+    """All CSV files of a dataset, valid or not."""
+    return CsvLines.of(lines.where(dataset.owns_file() & is_csv()))
 
 
 @dataclass(frozen=True)
-class ShopDataset:
-    """The files that land below ``new/<name>/``, and the columns that they must and may have."""
-
-    name: str
-    key: str
-    required: Mapping[str, FieldType]
-    optional: tuple[str, ...]
-
-    @property
-    def columns(self) -> dict[str, FieldType]:
-        return {**self.required, **dict.fromkeys(self.optional, TEXT)}
-
-    @property
-    def schema(self) -> str:
-        """That of the typed records, which also say where they came from."""
-        fields = ", ".join(f"{name} {kind.value}" for name, kind in self.columns.items())
-        return f"{fields}, modified_at timestamp, file_path string, line_no bigint"
-
-    def owns_file(self) -> Column:
-        return F.col("file_path").startswith(f"new/{self.name}/")
-
-    def csv_files(self, landed: CsvLines) -> CsvLines:
-        return landed.where(self.owns_file() & is_csv())
-
-    def admitted_records(self, landed: CsvLines, verdicts: DataFrame) -> DataFrame:
-        """The typed records of the files that ``verdicts`` admit."""
-        texts = self.csv_files(landed).records(list(self.columns))
-        admitted = landed.rows_of(texts, verdicts.where("admitted"))
-        return convert_fields(admitted, self.required).select(*self.columns, *ORIGIN)
-
-
-ORDERS = ShopDataset(
-    "orders",
-    key="order_id",
-    required={
-        "order_id": INTEGER,
-        "user_id": INTEGER,
-        "status": TEXT,
-        "created_at": TEXT,
-        "num_of_item": INTEGER,
-    },
-    optional=("channel",),
-)
-ORDER_ITEMS = ShopDataset(
-    "order_items",
-    key="id",
-    required={
-        "id": INTEGER,
-        "order_id": INTEGER,
-        "user_id": INTEGER,
-        "product_id": INTEGER,
-        "created_at": TEXT,
-        "sale_price": NUMBER,
-    },
-    optional=("status", "gift_wrap"),
-)
-PRODUCTS = ShopDataset(
-    "products",
-    key="id",
-    required={
-        "id": INTEGER,
-        "sku": TEXT,
-        "cost": NUMBER,
-        "category": TEXT,
-        "name": TEXT,
-        "retail_price": NUMBER,
-        "department": TEXT,
-    },
-    optional=("brand",),
-)
-DATASETS = (ORDERS, ORDER_ITEMS, PRODUCTS)
+class CheckedFiles:
+    """The CSV files of the datasets, with a verdict on each.
 
-VERDICT_SCHEMA = (
-    "file_path string, dataset string, data_rows bigint, missing_columns string, "
-    "bad_columns string, admitted boolean, modified_at timestamp"
-)
+    A file is admitted if it has every required column, integers in all its required integer fields,
+    and numbers or nothing in its required number fields. Otherwise it is rejected as a whole.
+    """
 
+    landed: CsvLines
+    verdicts: DataFrame
 
-def dataset_name() -> Column:
-    """The dataset that a ``file_path`` belongs to, or null."""
-    return first_label({dataset.name: dataset.owns_file() for dataset in DATASETS})
+    @classmethod
+    def of(cls, lines: DataFrame) -> CheckedFiles:
+        """Check the files now. The lists of columns in a verdict are sorted and joined by commas."""
+        landed = CsvLines.of(lines.where(has_dataset() & is_csv()))
+        verdicts = _check(landed).select(
+            "file_path",
+            "dataset",
+            "data_rows",
+            F.array_join("missing_columns", ",").alias("missing_columns"),
+            F.array_join("bad_columns", ",").alias("bad_columns"),
+            "admitted",
+            "modified_at",
+        )
+        return cls(landed, measured_lookup(verdicts))
 
+    def admitted_records(self, dataset: ShopDataset) -> DataFrame:
+        """The typed records of a dataset's admitted files."""
+        files = self.landed.where(dataset.owns_file()).only(self.verdicts.where("admitted"))
+        # The check has vouched for the form of every field, so a plain cast will do.
+        typed = {name: F.col(name).try_cast(kind.value) for name, kind in dataset.columns.items()}
+        return files.records(list(typed)).withColumns(typed).select(*typed, *ORIGIN)
 
-def check_files(landed: CsvLines) -> DataFrame:
-    """The verdict on each CSV file of a dataset. Its lists are sorted and joined by commas."""
-    return _checked(landed.where(is_csv())).select(
-        "file_path",
-        "dataset",
-        "data_rows",
-        F.array_join("missing_columns", ",").alias("missing_columns"),
-        F.array_join("bad_columns", ",").alias("bad_columns"),
-        "admitted",
-        "modified_at",
-    )
+    def rejected_lines(self) -> DataFrame:
+        """Every line of the rejected files, with what is wrong with its file."""
+        rejected = self.verdicts.where(~F.col("admitted"))
+        reasons = rejected.select("file_path", "missing_columns", "bad_columns")
+        return lookup_join(self.landed.lines, reasons, ["file_path"])
 
 
-def readiness(landed: CsvLines) -> DataFrame:
+def readiness(lines: DataFrame) -> DataFrame:
     """Each day's files per dataset, and whether every dataset got one that was admitted."""
 
     def tally(dataset: ShopDataset) -> Column:
@@ -138,46 +83,50 @@ def readiness(landed: CsvLines) -> DataFrame:
             F.count_if(own & is_csv() & F.col("admitted")).alias("admitted_files"),
         )
 
-    deliveries = _checked(landed).groupBy(F.to_date("modified_at").alias("delivery_date"))
+    checked = _check(CsvLines.of(lines.where(has_dataset())))
+    deliveries = checked.groupBy(F.to_date("modified_at").alias("delivery_date"))
     days = deliveries.agg(F.array(*map(tally, DATASETS)).alias("tallies"))
     allowed = F.array_min("tallies.admitted_files") > 0
     return days.select("delivery_date", F.inline("tallies"), allowed.alias("run_allowed"))
 
 
-def latest_files(landed: CsvLines) -> DataFrame:
+def latest_files(lines: DataFrame) -> DataFrame:
     """The data lines of each dataset's most recently modified file, with their records' keys."""
-    files = _of_any_dataset(landed).files().withColumn("dataset", dataset_name())
-    newest = last_per_group(files.drop("has_text"), ["dataset"], ["modified_at", "file_path"])
+    files = modification_times(lines.where(has_dataset())).withColumn("dataset", dataset_name())
+    newest = last_per_group(files, ["dataset"], ["modified_at", "file_path"])
+    # One path per dataset. As a filter they let the scan skip the text of all other files.
+    paths = [row.file_path for row in newest.collect()]
+    chosen = CsvLines.of(lines.where(F.col("file_path").isin(paths)))
     key = F.coalesce(*(F.when(dataset.owns_file(), F.col(dataset.key)) for dataset in DATASETS))
-    records = landed.only(newest).records(sorted({dataset.key for dataset in DATASETS}))
-    return records.select(
-        dataset_name().alias("dataset"), "file_path", "line_no", key.alias("record_key"), "line_text"
+    return chosen.records(sorted({dataset.key for dataset in DATASETS})).select(
+        dataset_name().alias("dataset"),
+        "file_path",
+        "line_no",
+        key.alias("record_key"),
+        "line_text",
     )
 
 
-def order_times(landed: CsvLines) -> DataFrame:
-    """Every order's time as read leniently and as the KPIs read it; the difference is lost to them."""
-    created_at = F.col("created_at")
-    return (
-        ORDERS.csv_files(landed)
-        .records(["created_at"])
-        .select(
-            "file_path",
-            "line_no",
-            "created_at",
-            lenient_time(created_at).alias("lenient_time"),
-            strict_time(created_at).alias("strict_time"),
-        )
-    )
+def order_texts(lines: DataFrame) -> DataFrame:
+    """The records of all order files, valid or not, as text aligned by column name."""
+    texts = csv_files(lines, ORDERS).records(list(ORDERS.columns))
+    return texts.select("file_path", "line_no", *ORDERS.columns)
 
 
-def _of_any_dataset(landed: CsvLines) -> CsvLines:
-    return landed.where(reduce(or_, (dataset.owns_file() for dataset in DATASETS)))
+def order_times(lines: DataFrame) -> DataFrame:
+    """Every order's time read leniently, and strictly as for the KPIs, which lose the rest."""
+    created_at = F.col("created_at")
+    return order_texts(lines).select(
+        "file_path",
+        "line_no",
+        "created_at",
+        lenient_time(created_at).alias("lenient_time"),
+        strict_time(created_at).alias("strict_time"),
+    )
 
 
-def _checked(landed: CsvLines) -> DataFrame:
+def _check(landed: CsvLines) -> DataFrame:
     """Check all datasets at once, which works because a column name has one type in all of them."""
     types = {name: kind for dataset in DATASETS for name, kind in dataset.required.items()}
     required = (F.when(each.owns_file(), F.lit(list(each.required))) for each in DATASETS)
-    checked = _of_any_dataset(landed).check(types, F.coalesce(*required))
-    return checked.withColumn("dataset", dataset_name())
+    return landed.check(types, F.coalesce(*required)).withColumn("dataset", dataset_name())

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.csv_lines import CsvLines
 from lakeloom.operators.joins import lookup_join
 from lakeloom.operators.merges import put_latest
 from lakeloom.operators.projections import union_by_name
@@ -16,14 +16,17 @@ from lakeloom.operators.validation import cast_or_reject
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.shop import kpis
-from lakeloom.shop.files import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS, TEXT, check_files
+from lakeloom.shop.files import CheckedFiles, csv_files
+from lakeloom.shop.schemas import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS, TEXT
 from lakeloom.shop.validation import ReadyArea, count_admitted, run_validation_job
-from lakeloom.sources.tables import BatchTable, KeyedTable, by_id_block, by_month
+from lakeloom.sources.datasets import read_folders
+from lakeloom.sources.partitions import by_id_block, by_month
+from lakeloom.sources.tables import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
 _ITEM_NUMBERS = {name: kind for name, kind in ORDER_ITEMS.required.items() if kind is not TEXT}
-CONVERTED_ITEM_SCHEMA = "file_path string, line_no bigint, " + ", ".join(
+_CONVERTED_ITEM_SCHEMA = "file_path string, line_no bigint, " + ", ".join(
     f"{name} {kind.value}" for name, kind in _ITEM_NUMBERS.items()
 )
 
@@ -49,7 +52,7 @@ def daily_table(spark: SparkSession, output: str) -> KeyedTable:
 
 
 def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
-    """Validate new files and update ``category_wise_summary`` and ``daily_order_summary``.
+    """Validate new shop files and update ``category_wise_summary`` and ``daily_order_summary``.
 
     Admitted files wait until every dataset has had one. The days that new files touch are then
     computed again from all admitted records, and only after both tables are written are the files
@@ -65,12 +68,11 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
         log.info("Nothing to do: no new file, or a dataset still has no admitted one")
         return KpiRun(admitted)
 
-    waiting = F.col("batch_id") >= first_waiting
     orders, items, products = (area.records(dataset).read() for dataset in DATASETS)
     orders = kpis.with_order_date(orders)
     if first_waiting > 0:
-        day = F.col("order_date")
-        orders = orders.where(day.isNull() | day.isin(_touched_days(area, orders, waiting)))
+        day, touched = F.col("order_date"), _touched_days(area, orders, first_waiting)
+        orders = orders.where(day.isNull() | day.isin(touched))
     with cached(kpis.sales(orders, items, products)) as sales:
         undated = kpis.count_undated_matches(sales)
         run_together(
@@ -78,49 +80,51 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
             lambda: category_table(spark, output).merge(kpis.category_wise_summary(sales)),
             lambda: daily_table(spark, output).merge(kpis.daily_order_summary(sales)),
         )
-    retired.write(last_waiting, area.verdicts.read(waiting).where("admitted"))
+    retired.write(last_waiting, area.verdicts.read(since=first_waiting).where("admitted"))
     log.info("Summaries updated; %d match(es) are left out for their order's time", undated)
     return KpiRun(admitted, updated=True, undated_matches=undated)
 
 
-def put_latest_orders(landed: CsvLines, path: str) -> KeyedTable:
+def put_latest_orders(lines: DataFrame, path: str) -> KeyedTable:
     """Keep one current record per order in a table: its last line among the admitted files.
 
     Each record remembers where it came from, so files may be loaded in any order and again.
     """
-    table = KeyedTable(
-        landed.lines.sparkSession, path, ORDERS.schema, [ORDERS.key], by_id_block(ORDERS.key)
-    )
-    verdicts = check_files(ORDERS.csv_files(landed))
-    table.merge(ORDERS.admitted_records(landed, verdicts), put_latest, order=ORIGIN)
+    spark = lines.sparkSession
+    table = KeyedTable(spark, path, ORDERS.schema, [ORDERS.key], by_id_block(ORDERS.key))
+    orders = CheckedFiles.of(lines.where(ORDERS.owns_file())).admitted_records(ORDERS)
+    table.merge(orders, put_latest, order=ORIGIN)
     return table
 
 
-def convert_items(landed: CsvLines, accepted: str, quarantine: str) -> None:
+def convert_items(lines: DataFrame, output: str) -> None:
     """Convert the items of all files row by row, where validation judges a file as a whole.
 
-    Overwrites ``accepted`` with the typed rows, and ``quarantine`` with the others, their raw line
-    and the column that they were ``rejected_for``.
+    Overwrites ``<output>/accepted`` with the typed rows, and ``<output>/quarantine`` with the
+    others, their raw line and the column that they were ``rejected_for``.
     """
-    texts = ORDER_ITEMS.csv_files(landed).records(list(_ITEM_NUMBERS)).drop("modified_at")
+    texts = csv_files(lines, ORDER_ITEMS).records(list(_ITEM_NUMBERS)).drop("modified_at")
+    failed = F.col("rejected_for").isNotNull()
     with cached(cast_or_reject(texts, _ITEM_NUMBERS)) as judged:
-        failed = F.col("rejected_for").isNotNull()
-        good = judged.where(~failed).drop("line_text", "rejected_for")
-        run_together(
-            judged.sparkSession,
-            lambda: good.write.mode("overwrite").parquet(accepted),
-            lambda: judged.where(failed).write.mode("overwrite").parquet(quarantine),
-        )
+        accepted = judged.where(~failed).drop("line_text", "rejected_for")
+        accepted.write.parquet(f"{output}/accepted", "overwrite")
+        judged.where(failed).write.parquet(f"{output}/quarantine", "overwrite")
+
+
+def converted_items(spark: SparkSession, output: str) -> DataFrame:
+    """The accepted and the quarantined rows of :func:`convert_items` together."""
+    folders = [f"{output}/accepted", f"{output}/quarantine"]
+    return read_folders(spark, folders, f"{_CONVERTED_ITEM_SCHEMA}, rejected_for string")
 
 
-def _touched_days(area: ReadyArea, dated_orders: DataFrame, waiting: Column) -> list:
+def _touched_days(area: ReadyArea, dated_orders: DataFrame, first_new: int) -> list[date]:
     """The days of the orders that are new, have a new item, or have an item of a new product."""
     items = area.records(ORDER_ITEMS)
-    new_products = area.records(PRODUCTS).read(waiting).select(F.col("id").alias("product_id"))
+    new_products = area.records(PRODUCTS).read(since=first_new).selectExpr("id AS product_id")
     changes = [
-        area.records(ORDERS).read(waiting),
-        items.read(waiting),
-        lookup_join(items.read(), new_products, ["product_id"], "left_semi"),
+        area.records(ORDERS).read(since=first_new),
+        items.read(since=first_new),
+        lookup_join(items.read(), new_products.distinct(), ["product_id"], "left_semi"),
     ]
     order_ids = union_by_name(rows.select("order_id") for rows in changes).distinct()
     days = lookup_join(dated_orders, order_ids, ["order_id"], "left_semi").select("order_date")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.times import strict_time
 from lakeloom.operators.aggregates import distinct_rate
-from lakeloom.operators.joins import count_copies, join_suffixed, lookup_join
+from lakeloom.operators.joins import count_copies, join_suffixed, lookup_join, measured_lookup
 from lakeloom.operators.projections import with_costly_columns
 
 RETURNED = "Returned"
@@ -33,7 +33,7 @@ def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     """One row per match. ``order_date`` is null if the order's time is not in the strict form."""
     timed = orders.withColumn("order_date", strict_time(F.col("created_at")))
     ordered = join_suffixed(items, timed, ["order_id"], ("_item", "_order"))
-    return lookup_join(ordered, _categories(products), ["product_id"]).select(
+    return lookup_join(ordered, measured_lookup(_categories(products)), ["product_id"]).select(
         F.col("id").alias("item_id"),
         "order_id",
         "product_id",
@@ -60,7 +60,7 @@ def sales(dated_orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     size of the input and not the number of matches.
     """
     copies, price = F.col("copies"), F.col("sale_price")
-    categories = count_copies(_categories(products), ["product_id", "category"])
+    categories = measured_lookup(count_copies(_categories(products), ["product_id", "category"]))
     baskets = (
         lookup_join(items, categories, ["product_id"])
         .groupBy("order_id", "category")

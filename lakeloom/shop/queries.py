@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.operators.csv_lines import CsvLines
-from lakeloom.plans.lineage import materialize, scratch_folder
+from lakeloom.operators.csv_lines import infer_schemas
+from lakeloom.plans.lineage import scratch_folder
 from lakeloom.shop import files, jobs, kpis
-from lakeloom.shop.files import DATASETS, LANDED_LINES, ORDERS
+from lakeloom.shop.schemas import DATASETS, LANDED_LINES, ORDERS, is_csv
 from lakeloom.shop.validation import ReadyArea, run_validation_job
 
 
@@ -47,52 +47,46 @@ def return_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_readiness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each day's delivery has a usable file for every dataset."""
-    return files.readiness(_landed(spark, data_dir))
+    return files.readiness(LANDED_LINES.read(spark, data_dir))
 
 
 def shop_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema of each CSV file as inferred from all of its rows, to show drift."""
-    return _landed(spark, data_dir).where(files.is_csv()).infer_schemas()
+    return infer_schemas(LANDED_LINES.read(spark, data_dir).where(is_csv()))
 
 
 def shop_orders_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order files, valid or not, as one table of text aligned by column name."""
-    texts = ORDERS.csv_files(_landed(spark, data_dir)).records(list(ORDERS.columns))
-    return texts.select("file_path", "line_no", *ORDERS.columns)
+    return files.order_texts(LANDED_LINES.read(spark, data_dir))
 
 
 def shop_latest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the most recently modified file of each dataset."""
-    return files.latest_files(_landed(spark, data_dir))
+    return files.latest_files(LANDED_LINES.read(spark, data_dir))
 
 
 def shop_timestamp_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's time parsed leniently and strictly."""
-    return files.order_times(_landed(spark, data_dir))
+    return files.order_times(LANDED_LINES.read(spark, data_dir))
 
 
 def shop_orders_put_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current record of every order, and the file that it came from."""
-    table = jobs.put_latest_orders(_landed(spark, data_dir), scratch_folder(spark, "shop_orders"))
+    path = scratch_folder(spark, "shop_orders")
+    table = jobs.put_latest_orders(LANDED_LINES.read(spark, data_dir), path)
     return table.read().select(*ORDERS.required, "file_path")
 
 
 def shop_cast_or_reject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted and the quarantined order items together, with their converted values."""
-    work = scratch_folder(spark, "shop_items")
-    tables = f"{work}/accepted", f"{work}/quarantine"
-    jobs.convert_items(_landed(spark, data_dir), *tables)
-    return spark.read.schema(f"{jobs.CONVERTED_ITEM_SCHEMA}, rejected_for string").parquet(*tables)
-
-
-def _landed(spark: SparkSession, data_dir: str) -> CsvLines:
-    return CsvLines.of(LANDED_LINES.read(spark, data_dir))
+    output = scratch_folder(spark, "shop_items")
+    jobs.convert_items(LANDED_LINES.read(spark, data_dir), output)
+    return jobs.converted_items(spark, output)
 
 
 def _admitted(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    landed = _landed(spark, data_dir)
-    verdicts = materialize(files.check_files(landed))
-    return [dataset.admitted_records(landed, verdicts) for dataset in DATASETS]
+    checked = files.CheckedFiles.of(LANDED_LINES.read(spark, data_dir))
+    return [checked.admitted_records(dataset) for dataset in DATASETS]
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeloom.operators.csv_lines import CsvLines
+from lakeloom.operators.csv_lines import modification_times, of_files
+from lakeloom.operators.joins import measured_lookup
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.lineage import materialize
 from lakeloom.session import configure
-from lakeloom.shop.files import DATASETS, VERDICT_SCHEMA, ShopDataset, check_files
+from lakeloom.shop.files import CheckedFiles
+from lakeloom.shop.schemas import DATASETS, VERDICT_SCHEMA, ShopDataset
 from lakeloom.sources.filesystem import Location
 from lakeloom.sources.tables import BatchTable
 from lakeloom.sources.text_files import LINES_SCHEMA, read_lines, unlisted_files
@@ -47,29 +47,29 @@ class ReadyArea:
         latest = last_per_group(self.verdicts.read(), ["file_path"], ["modified_at"])
         return latest.drop("modified_at")
 
+    def store(self, batch_id: int, checked: CheckedFiles) -> None:
+        """Pass on the rows of the admitted files and keep the rejected ones whole."""
+        outputs = [(self.records(each), checked.admitted_records(each)) for each in DATASETS]
+        outputs.append((self.rejected_files, checked.rejected_lines()))
+        run_together(self.spark, *(partial(table.write, batch_id, rows) for table, rows in outputs))
+        self.verdicts.write(batch_id, checked.verdicts)
+
 
 def run_validation_job(spark: SparkSession, landing: str, ready: str) -> dict[str, int]:
-    """Check the new files and return how many of each dataset were admitted.
+    """Check newly landed shop files and pass on the rows of the valid ones.
 
     ``landing`` is the folder that holds ``new/<dataset>/``, or a ``.parquet`` table of its lines.
     An admitted file is never read again. A rejected one is kept whole with its reasons, and gets
-    another chance when it is modified.
+    another chance when it is modified. Returns how many files of each dataset were admitted.
     """
     area = ReadyArea(configure(spark), ready)
     batch_id = area.verdicts.next_batch_id()
-    earlier = area.verdicts.read(F.col("batch_id") < batch_id)
-    landed = CsvLines.of(_read_landing(spark, landing, earlier))
-    if batch_id > 0:
-        landed = landed.only(materialize(_unjudged(landed.files(), earlier)))
-
-    verdicts = materialize(check_files(landed))
-    admitted = count_admitted(verdicts)
-    if any(admitted.values()) or not verdicts.isEmpty():
-        reasons = verdicts.where(~F.col("admitted"))["file_path", "missing_columns", "bad_columns"]
-        outputs = {area.records(each): each.admitted_records(landed, verdicts) for each in DATASETS}
-        outputs[area.rejected_files] = landed.join_files(landed.lines, reasons)
-        run_together(spark, *(partial(table.write, batch_id, outputs[table]) for table in outputs))
-        area.verdicts.write(batch_id, verdicts)
+    earlier = area.verdicts.read(before=batch_id)
+    lines = _read_landing(spark, landing, earlier)
+    checked = CheckedFiles.of(_of_unjudged_files(lines, earlier) if batch_id > 0 else lines)
+    if not checked.verdicts.isEmpty():
+        area.store(batch_id, checked)
+    admitted = count_admitted(checked.verdicts)
     log.info("Admitted files: %s", admitted)
     return admitted
 
@@ -87,6 +87,9 @@ def _read_landing(spark: SparkSession, landing: str, verdicts: DataFrame) -> Dat
     return read_lines(spark, landing, unlisted_files(files, verdicts.where("admitted")))
 
 
-def _unjudged(files: DataFrame, verdicts: DataFrame) -> DataFrame:
+def _of_unjudged_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines of the files that are new, or were rejected and have been modified since."""
+    files = modification_times(lines)
     stands = verdicts.admitted | (verdicts.modified_at >= files.modified_at)
-    return files.join(verdicts, (verdicts.file_path == files.file_path) & stands, "left_anti")
+    unjudged = files.join(verdicts, (verdicts.file_path == files.file_path) & stands, "left_anti")
+    return of_files(lines, measured_lookup(unjudged))

@@ -2,55 +2,67 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeloom.operators.projections import quoted_name
+from lakeloom.sources.datasets import empty_table
 from lakeloom.sources.filesystem import Location
 
 
 def qualified(database: str | None, table: str) -> str:
     """The table's name in ``database``, or in the session's current one."""
+    for part in (table, database) if database else (table,):
+        if not re.fullmatch(r"\w+", part):
+            raise ValueError(f"{part!r} is not a name for a table or database")
     return f"{database}.{table}" if database else table
 
 
-def register_table(
+def declare_table(
     spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Declare the folder as the external table ``name``, with all partitions that it has now.
+    """Declare the folder as the external table ``name``, unless it is declared just so already.
 
-    The folder and the database are created if absent. An earlier declaration of the name gives way
+    The folder and the database are created if absent. A different declaration of the name gives way
     only if it is external too, since dropping a managed table would delete its files.
     """
-    if not re.fullmatch(r"(\w+\.)?\w+", name):
-        raise ValueError(f"{name!r} is not a table name")
-    if "." in name:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    else:
-        name = f"{spark.catalog.currentDatabase()}.{name}"
+    database, _, table = name.rpartition(".")
+    database = database or spark.catalog.currentDatabase()
+    name = qualified(database, table)
+    folder = Location(spark, path)
+    folder.create_folder()
+
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        existing = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+        if existing["type"] != "EXTERNAL":
             raise ValueError(f"{name} already exists and is not an external table")
+        if (
+            folder.uri() in (existing["location"], unquote(existing["location"]))
+            and existing.get("partition_columns", []) == list(partition_by)
+            and dict(spark.table(name).dtypes) == dict(empty_table(spark, schema).dtypes)
+        ):
+            return
         spark.sql(f"DROP TABLE {name}")
 
-    folder = Location(spark, path)
-    folder.create_folder()
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     location = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitions} LOCATION '{location}'")
-    if partition_by:
-        discover_partitions(spark, name)
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
-    """Pick up the partitions and files that were added to a registered table's folder."""
+    """Pick up the partitions and files that were added to a partitioned table's folder."""
     spark.catalog.recoverPartitions(name)
-    spark.catalog.refreshTable(name)
 
 
 def publish(rows: DataFrame, name: str, path: str) -> None:
-    """Overwrite a Parquet folder with ``rows`` and register it as the table ``name``."""
-    rows.write.mode("overwrite").parquet(path)
-    schema = ", ".join(f"`{column}` {data_type}" for column, data_type in rows.dtypes)
-    register_table(rows.sparkSession, name, path, schema)
+    """Overwrite a Parquet folder with ``rows`` and make it queryable as the table ``name``."""
+    spark = rows.sparkSession
+    schema = ", ".join(f"{quoted_name(column)} {data_type}" for column, data_type in rows.dtypes)
+    rows.write.parquet(path, "overwrite")
+    declare_table(spark, name, path, schema)
+    spark.catalog.refreshTable(name)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField
 
-from lakeloom.functions.encodings import split_csv, unquote_csv
-from lakeloom.operators.projections import union_by_name
+from lakeloom.functions.encodings import split_csv
+from lakeloom.operators.inference import with_inferred_types
+from lakeloom.operators.projections import quoted_name, union_by_name
 from lakeloom.sources.datasets import parse_schema
 from lakeloom.sources.filesystem import Location, escape_glob
 from lakeloom.sources.text_files import relative_path
@@ -20,6 +21,8 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file in which fields span lines cannot be split, so none may grow too large for one task.
+    "maxRecordsPerFile": "250000",
 }
 READ_OPTIONS = {
     "header": "true",
@@ -48,7 +51,7 @@ class MissingColumns(InvalidInput):
 
 
 def write_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> None:
-    """Overwrite ``folder`` with headed CSV files, one per task.
+    """Overwrite ``folder`` with headed CSV files, written by all tasks at once.
 
     Null is an empty field and empty text is ``""``. With ``quote_all`` both are ``""``.
     """
@@ -61,35 +64,42 @@ def load_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     Fields may span lines, so each file is read by one task. A value that doesn't fit its declared
     type fails the read instead of turning into null.
     """
-    return _reader(spark, parse_schema(schema), multi_line=True).csv(escape_glob(folder))
+    fields = parse_schema(schema)
+    return _scan(spark, [escape_glob(folder)], fields.names, fields, multi_line=True)
 
 
 def read_csv_by_name(
-    spark: SparkSession, folder: str, schema: str, files: Sequence[str] | None = None
+    spark: SparkSession, folder: str, schema: str | None = None, files: Sequence[str] | None = None
 ) -> DataFrame:
     """Read the ``.csv`` files below ``folder``, or the named ones, matching columns by name.
 
     Files may order their columns as they like and add others; each distinct header gets a scan of
     its own. Raises :class:`InvalidInput` if there is no file or one lacks a column of ``schema``.
+
+    Without a schema the table has every column that some file has, null in the rows of the others,
+    and types are inferred from all rows.
     """
     files = Location(spark, folder).data_files("*.csv") if files is None else files
     if not files:
         raise InvalidInput(f"There is no CSV file in {folder}")
-    declared = parse_schema(schema)
     # Only file names come back here, and Spark needs those in one place to plan a scan anyway.
-    layouts = _layouts(spark, folder, files).collect()
-
-    headers = {name: layout.header for layout in layouts for name in layout.files}
-    lacking = {name: sorted(set(declared.names) - set(headers.get(name) or ())) for name in files}
-    if any(lacking.values()):
-        raise MissingColumns(folder, {name: lacks for name, lacks in lacking.items() if lacks})
-
-    return union_by_name(
-        _reader(spark, _in_file_order(declared, layout.header), layout.multi_line)
-        .csv(_paths(folder, layout.files))
-        .select(*declared.names)
+    layouts = sorted(_layouts(spark, folder, files).collect(), key=lambda layout: min(layout.files))
+
+    if schema:
+        fields = parse_schema(schema).fields
+        headers = {name: layout.header for layout in layouts for name in layout.files}
+        _require_columns(folder, {name: headers.get(name, ()) for name in files}, fields)
+    else:
+        names = dict.fromkeys(name for layout in layouts for name in layout.header if name)
+        fields = [StructField(name, StringType()) for name in names]
+        if not fields:
+            raise InvalidInput(f"No CSV file in {folder} has a header")
+
+    rows = union_by_name(
+        _scan(spark, _paths(folder, layout.files), layout.header, fields, layout.multi_line)
         for layout in layouts
     )
+    return rows if schema else with_inferred_types(rows)
 
 
 def _layouts(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
@@ -97,38 +107,56 @@ def _layouts(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFram
 
     Only files with such a field have to be read by one task each; the others are split.
     """
+    in_first_block = F.col("_metadata.file_block_start") == 0
     lines = spark.read.text(_paths(folder, files)).select(
         "value",
         F.col("_metadata.file_path").alias("uri"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("at"),
+        F.when(in_first_block, F.monotonically_increasing_id()).alias("place"),
     )
     quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
     per_file = (
         lines.where(F.col("value") != "")
         .groupBy("uri")
         # With a set among the aggregates Spark hashes the lines instead of sorting them.
-        .agg(F.min_by("value", "at").alias("first"), F.collect_set(quotes % 2).alias("parities"))
+        .agg(F.min_by("value", "place").alias("first"), F.collect_set(quotes % 2).alias("parities"))
+        .where(F.col("first").isNotNull())
     )
     return per_file.groupBy(
-        F.transform(split_csv(F.col("first")), unquote_csv).alias("header"),
+        split_csv(F.col("first")).alias("header"),
         F.array_contains("parities", 1).alias("multi_line"),
     ).agg(F.collect_list(relative_path(spark, folder, F.col("uri"))).alias("files"))
 
 
-def _in_file_order(declared: StructType, header: Sequence[str]) -> StructType:
-    """The declared fields where the header first names them, with placeholders in between."""
-    return StructType(
-        [
-            declared[name]
-            if name in declared.names and header.index(name) == place
-            else StructField(f"_unused_{place}", StringType())
-            for place, name in enumerate(header)
-        ]
-    )
+def _require_columns(
+    folder: str, headers: Mapping[str, Sequence[str]], fields: Sequence[StructField]
+) -> None:
+    required = {field.name for field in fields}
+    lacking = {name: sorted(required.difference(header)) for name, header in headers.items()}
+    if any(lacking.values()):
+        raise MissingColumns(folder, {name: lacks for name, lacks in lacking.items() if lacks})
 
 
-def _reader(spark: SparkSession, schema: StructType, multi_line: bool) -> DataFrameReader:
-    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine=multi_line)
+def _scan(
+    spark: SparkSession,
+    paths: list[str],
+    header: Sequence[str],
+    fields: Sequence[StructField],
+    multi_line: bool,
+) -> DataFrame:
+    """Those ``fields`` that the files' header has, each from the first column of its name."""
+    by_place = ", ".join(f"_{place} string" for place in range(len(header)))
+    texts = spark.read.schema(by_place).options(**READ_OPTIONS, multiLine=multi_line).csv(paths)
+    present = (field for field in fields if field.name in header)
+    return texts.selectExpr(*(_typed(f"_{header.index(field.name)}", field) for field in present))
+
+
+def _typed(text: str, field: StructField) -> str:
+    """SQL that converts a text column. Quoted empty text is null in every type but string."""
+    value, data_type = text, field.dataType.simpleString()
+    if data_type != "string":
+        failure = f"raise_error('A CSV field is not a valid {data_type}: ' || {text})"
+        value = f"if({text} != '', coalesce(try_cast({text} AS {data_type}), {failure}), NULL)"
+    return f"{value} AS {quoted_name(field.name)}"
 
 
 def _paths(folder: str, files: Sequence[str]) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.session import configure
-from lakeloom.sources.filesystem import Location
+from lakeloom.sources.filesystem import Location, escape_glob
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,21 @@ def small_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     return spark.createDataFrame(pyarrow.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 
-def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table, which is empty until something is written to it.
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that Spark knows to have no rows, so that it plans no join with it."""
+    return spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str) -> DataFrame:
+    """The declared columns of any number of existing Parquet folders.
 
     The declared schema also keeps partition values such as ``07`` from being read as numbers.
     """
-    if not Location(spark, path).exists():
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(path).select(*parse_schema(schema).names)
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(*map(escape_glob, folders)).to(parse_schema(schema))
+
+
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, which is empty until something is written to it."""
+    return read_folders(spark, [path] if Location(spark, path).exists() else [], schema)

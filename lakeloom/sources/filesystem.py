@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote, urlparse
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# The file with which Spark ends a complete write, and the writer option that makes sure of it.
+SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take ``path`` literally."""
@@ -19,7 +24,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -31,6 +37,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_complete(self) -> bool:
+        """Whether this is a folder that Spark has finished writing."""
+        return (self / SUCCESS_MARKER).exists()
+
     def modified_at(self) -> int:
         """Epoch milliseconds of the last change."""
         return self._fs.getFileStatus(self._path).getModificationTime()
@@ -43,10 +53,13 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")
 
-    def names(self, pattern: str = "*") -> list[str]:
-        """The sorted names of the folder's direct entries that match a glob pattern."""
-        glob = Location(self.spark, f"{escape_glob(self.path)}/{pattern}")
-        return sorted(found.getPath().getName() for found in self._fs.globStatus(glob._path) or [])
+    def names(self, pattern: str = "*") -> Iterator[str]:
+        """The names of the folder's direct entries that match a glob pattern, the greatest first.
+
+        Each name is fetched only when it is asked for, so the latest of very many comes cheaply.
+        """
+        found = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
+        return (entry.getPath().getName() for entry in reversed(found))
 
     def data_files(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths of all files below the folder, empty ones included.
@@ -58,7 +71,7 @@ class Location:
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
         found = reader.text(escape_glob(self.path)).inputFiles()
         skip = len(self.absolute_path()) + 1
-        return sorted(unquote(urlparse(uri).path)[skip:] for uri in found)
+        return sorted(unquote(urlsplit(uri).path)[skip:] for uri in found)
 
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)

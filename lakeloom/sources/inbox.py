@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from lakeloom.sources.filesystem import Location
 from lakeloom.sources.tables import BatchTable
@@ -40,7 +39,7 @@ class Inbox:
         batch_id = self.ledger.next_batch_id()
         files = Location(self.spark, self.folder).data_files(self.pattern)
         if batch_id > 0:
-            files = unlisted_files(files, self.ledger.read(F.col("batch_id") < batch_id))
+            files = unlisted_files(files, self.ledger.read(before=batch_id))
         return Delivery(batch_id, files)
 
     def retire(self, delivery: Delivery) -> None:

@@ -64,7 +64,7 @@ class PositionTable:
         new = [
             asdict(Position(name, str(uuid.uuid4()), column))
             for name, column in load_columns.items()
-            if not Location(self.spark, self._folder(name)).names("*.parquet")
+            if not any(Location(self.spark, self._folder(name)).names("*.parquet"))
         ]
         if new:
             writer = small_table(self.spark, new, _SCHEMA).write.partitionBy("table_name")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.sources.datasets import small_table
-from lakeloom.sources.filesystem import Location
-from lakeloom.sources.tables import SUCCESS_MARKER
+from lakeloom.clock import utc_or_now
+from lakeloom.sources.datasets import empty_table
+from lakeloom.sources.filesystem import MARK_SUCCESS, Location, escape_glob
 
 STAMP_FORMAT = "%Y%m%d%H%M%S"
 
@@ -24,20 +25,24 @@ class Snapshots:
 
     def publish(self, rows: DataFrame, now: datetime | None = None) -> str:
         """Write a snapshot and return its stamp: the UTC time, or the first unused second after."""
-        moment = now or datetime.now(UTC)
-        if stamps := self._stamps():
-            previous = datetime.strptime(stamps[-1], STAMP_FORMAT).replace(tzinfo=UTC)
+        moment = utc_or_now(now)
+        if latest := next(self.stamps(), None):
+            previous = datetime.strptime(latest, STAMP_FORMAT).replace(tzinfo=UTC)
             moment = max(moment, previous + timedelta(seconds=1))
-        stamp = moment.astimezone(UTC).strftime(STAMP_FORMAT)
-        rows.write.option("ignoreNullFields", "false").json(f"{self.path}/{stamp}")
+        stamp = moment.strftime(STAMP_FORMAT)
+        rows.write.options(**MARK_SUCCESS, ignoreNullFields=False).json(f"{self.path}/{stamp}")
         return stamp
 
+    def stamps(self) -> Iterator[str]:
+        """The stamps of all snapshots that were begun, the latest first."""
+        return Location(self.spark, self.path).names("[0-9]" * 14)
+
+    def read(self, stamp: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).json(escape_glob(f"{self.path}/{stamp}"))
+
     def latest(self) -> DataFrame:
         """The rows of the last snapshot that was written completely; none if there is none."""
-        for stamp in reversed(self._stamps()):
-            if Location(self.spark, f"{self.path}/{stamp}/{SUCCESS_MARKER}").exists():
-                return self.spark.read.schema(self.schema).json(f"{self.path}/{stamp}")
-        return small_table(self.spark, [], self.schema)
-
-    def _stamps(self) -> list[str]:
-        return Location(self.spark, self.path).names("[0-9]" * 14)
+        for stamp in self.stamps():
+            if Location(self.spark, f"{self.path}/{stamp}").is_complete():
+                return self.read(stamp)
+        return empty_table(self.spark, self.schema)

@@ -4,64 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import key_set, lookup_join
-from lakeloom.operators.merges import replace_by_key
-from lakeloom.plans.lineage import cached, materialize
-from lakeloom.sources.catalog import register_table
-from lakeloom.sources.datasets import parse_schema, read_parquet, small_table
-from lakeloom.sources.filesystem import Location
-
-# How Spark names the folder of a null partition value, and the file that ends a complete write.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SUCCESS_MARKER = "_SUCCESS"
-
-PartitionValue = date | int | None
-
-
-@dataclass(frozen=True)
-class Partitioning:
-    """A partition column that is derived from a table's own columns by a SQL expression."""
-
-    name: str
-    data_type: str
-    expression: str
-
-    def holds(self, values: Collection[PartitionValue]) -> Column:
-        """Whether the partition column has one of the values, which may include null."""
-        column = F.col(self.name)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.name, F.expr(self.expression).cast(self.data_type))
-
-    def values_in(self, rows: DataFrame) -> set[PartitionValue]:
-        """The partitions that ``rows`` fall in. The calendar or a fixed count bounds them."""
-        return {value for (value,) in self.add_to(rows).select(self.name).distinct().collect()}
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Group rows for writing: small partitions share a task and a large one is split."""
-        return self.add_to(rows).hint("rebalance", self.name)
-
-
-def by_day(column: str) -> Partitioning:
-    return Partitioning("partition_day", "date", f"try_cast({column} AS date)")
-
-
-def by_month(column: str) -> Partitioning:
-    return Partitioning("partition_month", "date", f"trunc({column}, 'month')")
-
-
-def by_id_block(column: str, ids_per_block: int = 2**20, partitions: int = 256) -> Partitioning:
-    """Neighbouring ids share a partition, so a load of recent ids rewrites few of them."""
-    expression = f"pmod({column} div {ids_per_block}, {partitions})"
-    return Partitioning("partition_block", "int", expression)
+from lakeloom.operators.joins import lookup_join, measured_lookup
+from lakeloom.operators.merges import replace_by_key, without_keys
+from lakeloom.plans.lineage import materialize
+from lakeloom.plans.metrics import observed
+from lakeloom.sources.catalog import declare_table
+from lakeloom.sources.datasets import empty_table, parse_schema, read_folders, read_parquet
+from lakeloom.sources.filesystem import MARK_SUCCESS, Location
+from lakeloom.sources.partitions import NULL_PARTITION, Partitioning
 
 
 @dataclass(frozen=True)
@@ -79,76 +34,89 @@ class KeyedTable:
     keys: Sequence[str]
     partitioning: Partitioning
 
-    def read(self, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
-        rows = read_parquet(self.spark, self.path, self._stored_schema)
-        if partitions is not None:
-            rows = rows.where(self.partitioning.holds(partitions))
-        return rows.drop(self.partitioning.name)
+    def partitions(self) -> set[str]:
+        """The labels of the stored partitions."""
+        return self.partitioning.labels_below(Location(self.spark, self.path))
+
+    def is_blank(self) -> bool:
+        """Whether no row was ever written."""
+        return not any(Location(self.spark, self.path).names(self.partitioning.folder("*")))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, without even listing the files of the others."""
+        if partitions is None:
+            return read_parquet(self.spark, self.path, self.schema)
+        present = sorted(self.partitions().intersection(partitions))
+        return read_folders(self.spark, [self._folder(label) for label in present], self.schema)
 
     def find(self, wanted: DataFrame) -> DataFrame:
         """The stored rows with the keys of ``wanted``, as they are now, whatever their partition.
 
-        Only the key columns of the whole table are scanned; full rows are read where they match.
+        Of the whole table only a few columns are scanned; full rows are read where keys match.
         """
         if self.is_blank():
-            return small_table(self.spark, [], self.schema)
-        keys = key_set(wanted, self.keys)
-        everything = read_parquet(self.spark, self.path, self._stored_schema)
-        hits = lookup_join(everything, keys, self.keys, "left_semi").select(self.partitioning.name)
-        partitions = {value for (value,) in hits.distinct().collect()}
-        return materialize(lookup_join(self.read(partitions), keys, self.keys, "left_semi"))
+            return empty_table(self.spark, self.schema)
+        keys = measured_lookup(wanted.select(*self.keys).distinct())
+        hit = self.partitioning.labels_in(lookup_join(self.read(), keys, self.keys, "left_semi"))
+        return materialize(lookup_join(self.read(hit), keys, self.keys, "left_semi"))
 
     def merge(
         self, source: DataFrame, how: Callable[..., DataFrame] = replace_by_key, **options: Any
     ) -> None:
-        """Merge ``source`` with one of the functions of :mod:`lakeloom.operators.merges`.
+        """Merge ``source`` with a function like those of :mod:`lakeloom.operators.merges`.
 
         A row's partition must follow from its key; if it can change, use :meth:`move`.
         """
         if self.is_blank():
-            self.overwrite_partitions(how(self.read().limit(0), source, self.keys, **options))
-            return
-        with cached(source):
-            touched = self.partitioning.values_in(source)
-            if touched:
-                self.overwrite_partitions(how(self.read(touched), source, self.keys, **options))
-
-    def move(
-        self,
-        source: DataFrame,
-        origins: Collection[PartitionValue],
-        destinations: Collection[PartitionValue],
-    ) -> None:
-        """Replace rows by key, when they are stored in ``origins`` and belong in ``destinations``."""
-        merged = replace_by_key(self.read({*origins, *destinations}), source, self.keys)
-        vacated = set(origins) - set(destinations)
+            stored = empty_table(self.spark, self.schema)
+        else:
+            source, touched = self._stage(source)
+            if not touched:
+                return
+            stored = self.read(touched)
+        self.overwrite_partitions(how(stored, source, self.keys, **options))
+
+    def move(self, source: DataFrame, origins: Collection[str]) -> set[str]:
+        """Replace rows by key, when the stored ones are in ``origins`` and may belong elsewhere now.
+
+        Returns the partitions that were rewritten.
+        """
+        if self.is_blank():
+            self.overwrite_partitions(source)
+            return self.partitions()
+        source, destinations = self._stage(source)
+        vacated = set(origins) - destinations
         if vacated:
-            staying = replace_by_key(self.read(vacated), source, self.keys)
-            vacated -= self.partitioning.values_in(staying)
-        self.overwrite_partitions(merged)
+            staying = without_keys(self.read(vacated), source, self.keys)
+            vacated -= self.partitioning.labels_in(staying)
+        touched = destinations.union(origins)
+        self.overwrite_partitions(replace_by_key(self.read(touched), source, self.keys))
         # Spark only replaces partitions for which it has rows.
-        for value in vacated:
-            folder = f"{self.partitioning.name}={NULL_PARTITION if value is None else value}"
-            self.read().limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        for label in vacated:
+            empty_table(self.spark, self.schema).write.parquet(self._folder(label), "overwrite")
+        return touched
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        arranged = self.partitioning.arrange(rows.to(parse_schema(self.schema)))
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partitioning.name).parquet(self.path)
+        writer = self.partitioning.writer(rows.to(parse_schema(self.schema)))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
 
-    def is_blank(self) -> bool:
-        """Whether nothing was ever written."""
-        return not Location(self.spark, self.path).names(f"{self.partitioning.name}=*")
+    def declare(self, name: str) -> None:
+        """Create the table in the catalog, unless it is there already."""
+        schema = f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
+        declare_table(self.spark, name, self.path, schema, [self.partitioning.name])
 
-    def register(self, name: str) -> None:
-        """Declare the table in the catalog, or make its new partitions known there."""
-        register_table(self.spark, name, self.path, self._stored_schema, [self.partitioning.name])
+    def _stage(self, source: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Fix the rows of a merge, and tell which partitions they fall in.
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
+        Were the source computed a second time, a row that appeared meanwhile could replace a whole
+        partition that had not been read.
+        """
+        measured, found = observed(source, labels=F.collect_set(self.partitioning.label()))
+        return materialize(measured), set(found.get["labels"])
+
+    def _folder(self, label: str) -> str:
+        return f"{self.path}/{self.partitioning.folder(label)}"
 
 
 @dataclass(frozen=True)
@@ -165,31 +133,41 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         rows = rows.to(parse_schema(self.schema))
-        if self.partitioning:
-            writer = self.partitioning.arrange(rows).write.partitionBy(self.partitioning.name)
-        else:
-            writer = rows.write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self._folder(batch_id).path)
-
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The rows of all batches; ``where`` may also test ``batch_id`` and the partition column."""
+        writer = self.partitioning.writer(rows) if self.partitioning else rows.write
+        writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="static")
+        writer.parquet(self.folder(batch_id).path, "overwrite")
+
+    def read(
+        self, since: int = 0, before: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a range of batches, by default all, and of all or some ``partitions``."""
         stored = f"{self.schema}, batch_id bigint"
-        if self.partitioning:
-            stored += f", {self.partitioning.name} {self.partitioning.data_type}"
-        rows = read_parquet(self.spark, self.path, stored)
-        rows = rows if where is None else rows.where(where)
-        return rows.select(*parse_schema(self.schema).names)
+        wanted = F.col("batch_id") >= since
+        if before is not None:
+            wanted &= F.col("batch_id") < before
+        if partitions is not None:
+            stored += f", {self.partitioning.name} string"
+            wanted &= F.coalesce(self.partitioning.name, F.lit(NULL_PARTITION)).isin(*partitions)
+        rows = read_parquet(self.spark, self.path, stored).where(wanted)
+        return rows.to(parse_schema(self.schema))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch, without even listing the others."""
+        return read_parquet(self.spark, self.folder(batch_id).path, self.schema)
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch was written completely."""
-        return (self._folder(batch_id) / SUCCESS_MARKER).exists()
+        return self.folder(batch_id).is_complete()
+
+    def is_blank(self) -> bool:
+        """Whether no batch was ever begun."""
+        return not any(Location(self.spark, self.path).names("batch_id=*"))
 
     def next_batch_id(self) -> int:
         """The number after that of the last complete batch, or 0."""
         folders = Location(self.spark, self.path).names("batch_id=*")
-        begun = sorted((int(name.split("=")[1]) for name in folders), reverse=True)
+        begun = sorted((int(name.removeprefix("batch_id=")) for name in folders), reverse=True)
         return next((batch_id + 1 for batch_id in begun if self.has(batch_id)), 0)
 
-    def _folder(self, batch_id: int) -> Location:
+    def folder(self, batch_id: int) -> Location:
         return Location(self.spark, f"{self.path}/batch_id={batch_id}")

@@ -1,4 +1,4 @@
-"""A folder of text files as one table of numbered lines."""
+"""Landed files as tables: of their names and sizes, and of their numbered lines."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import fits_broadcast, lookup_join
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.plans.lineage import materialize
-from lakeloom.sources.datasets import small_table
+from lakeloom.sources.datasets import empty_table, small_table
 from lakeloom.sources.filesystem import Location, escape_glob
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string, modified_at timestamp"
@@ -34,11 +34,15 @@ def unlisted_files(files: Sequence[str], known: DataFrame) -> list[str]:
 
 
 def has_content(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
-    """Whether some file below ``folder`` is not empty. Only sizes are read."""
-    if not Location(spark, folder).exists():
-        return False
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return not reader.load(escape_glob(folder)).where(F.col("length") > 0).isEmpty()
+    """Whether some file below ``folder`` is not empty."""
+    return not _filled_files(spark, folder, pattern).isEmpty()
+
+
+def latest_file(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
+    """The most recently modified file with content below ``folder``; ties to the greatest path."""
+    files = _filled_files(spark, folder, pattern)
+    latest = files.orderBy(F.desc("modified_at"), F.desc("file_path")).first()
+    return latest and latest.file_path
 
 
 def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> DataFrame:
@@ -51,7 +55,7 @@ def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = N
     root = Location(spark, folder)
     files = root.data_files() if files is None else files
     if not files:
-        return small_table(spark, [], LINES_SCHEMA)
+        return empty_table(spark, LINES_SCHEMA)
     # The ids depend on how blocks were packed into tasks, so they are drawn only once.
     lines = materialize(
         spark.read.text([escape_glob(f"{folder}/{name}") for name in files]).select(
@@ -62,9 +66,9 @@ def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = N
             F.col("value").alias("line_text"),
         )
     )
-    sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("lines"), F.max("id").alias("last"))
-    lines_so_far = F.sum("lines").over(Window.partitionBy("uri").orderBy("block"))
-    blocks = materialize(
+    sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("uri").orderBy("block"))
+    blocks = measured_lookup(
         sizes.select(
             "uri",
             "block",
@@ -72,11 +76,21 @@ def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = N
             (lines_so_far - F.col("last")).alias("shift"),
         )
     )
-    few_blocks = fits_broadcast(blocks, F.octet_length("uri") + F.octet_length("file_path"))
-    numbered = lookup_join(lines, F.broadcast(blocks) if few_blocks else blocks, ["uri", "block"])
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
-    return numbered.select("file_path", line_no, "line_text", "modified_at").unionByName(
-        _empty_files(root, files, blocks)
+    numbered = lookup_join(lines, blocks, ["uri", "block"]).select(
+        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text", "modified_at"
+    )
+    return numbered.unionByName(_empty_files(root, files, blocks))
+
+
+def _filled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``file_path`` and ``modified_at`` of each non-empty file. No file is opened."""
+    if not Location(spark, folder).exists():
+        return empty_table(spark, "file_path string, modified_at timestamp")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = reader.load(escape_glob(folder), "binaryFile").where(F.col("length") > 0)
+    return files.select(
+        relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 

@@ -15,6 +15,9 @@ from lakeloom.sources.filesystem import Location, escape_glob
 # The location of files that keep arriving, or any streaming DataFrame, such as one read from Kafka.
 StreamSource = str | DataFrame
 
+# Spark would silently pass over a file that arrives with a modification time over a week old.
+_FILE_OPTIONS = {"maxFileAge": "36500d"}
+
 
 def open_stream(
     spark: SparkSession,
@@ -30,7 +33,8 @@ def open_stream(
     if Location(spark, source).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         source = f"{escape_glob(source[:-1])}[{source[-1]}]"
-    return spark.readStream.format(file_format).schema(schema).options(**options).load(source)
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(**_FILE_OPTIONS | options).load(source)
 
 
 def to_records(rows: DataFrame, key: str, formats: Mapping[str, Column] | None = None) -> DataFrame:

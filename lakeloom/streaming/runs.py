@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeloom.sources.filesystem import Location
+
 
 def start_append(
     stream: DataFrame,
@@ -45,6 +47,18 @@ def run_batches(
     await_all([_start(stream.writeStream.foreachBatch(handle), checkpoint, interval)])
 
 
+def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Refuse to start a stream afresh on an ``output`` that already holds numbered batches.
+
+    Its batches would be numbered from 0 again, and be mistaken for replays of the stored ones.
+    """
+    if not any(Location(spark, f"{checkpoint}/offsets").names("[0-9]*")):
+        raise FileNotFoundError(
+            f"{output} was written by a stream whose checkpoint is not in {checkpoint}. "
+            "Name that checkpoint, or start with a new output."
+        )
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
-from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import key_set, lookup_join
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.payloads import JSON_COLUMNS
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached, materialize
-from lakeloom.plans.metrics import write_measured
+from lakeloom.plans.metrics import observed
+from lakeloom.session import configure
+from lakeloom.sources.partitions import Partitioning
 from lakeloom.sources.snapshots import Snapshots
-from lakeloom.sources.tables import BatchTable, KeyedTable, Partitioning
+from lakeloom.sources.tables import BatchTable, KeyedTable
 from lakeloom.streaming.records import StreamSource, open_stream
-from lakeloom.streaming.runs import run_append, run_batches
+from lakeloom.streaming.runs import require_checkpoint, run_append, run_batches
 from lakeloom.taxi import records, reports, trips
 from lakeloom.taxi.records import RECORDS
 
@@ -59,37 +59,41 @@ class TripStore:
             return
         with cached(records.parse(batch)) as parsed:
             stored = self.trips.find(parsed)
-            judged = records.with_outcomes(parsed, stored)
-            applied = judged.where(F.col("outcome") == "applied")
-            *_, counts = run_together(
-                self.spark,
-                lambda: self._update_trips(stored, applied, batch_id),
-                lambda: self.set_aside.write(batch_id, records.set_aside(judged)),
-                lambda: materialize(records.hourly_counts(judged)),
-            )
-        _report_counts(self.counts, batch_id, counts)
-
-    def refresh_fare_report(self, days: Collection[date | None] | None = None) -> str:
-        """Publish a whole report in which ``days``, or all days, are computed anew from the table."""
+            judged = records.with_outcomes(parsed, records.early_ends(parsed, stored))
+            counts, totals = _counted(judged)
+            counts = materialize(counts)
+            steps = [lambda: self.set_aside.write(batch_id, records.set_aside(judged))]
+            if totals.get["applied"]:
+                steps.append(lambda: self._update_trips(stored, parsed, batch_id))
+            run_together(self.spark, *steps)
+        self.counts.write(batch_id, counts)
+        log.info("Taxi batch %d: %s", batch_id, totals.get)
+
+    def refresh_fare_report(self, days: Collection[str] | None = None) -> str:
+        """Publish a whole report and return its stamp.
+
+        The given partitions of the trip table, by default all, are computed anew. The rows of the
+        others are carried over from the previous report.
+        """
         fares = reports.daily_fares(self.trips.read(days))
         if days is not None:
-            previous = BY_PICKUP_DAY.add_to(self.fare_reports.latest())
-            unchanged = previous.where(~BY_PICKUP_DAY.holds(days).eqNullSafe(True))
-            fares = fares.unionByName(unchanged.drop(BY_PICKUP_DAY.name))
-        return self.fare_reports.publish(fares)
+            unchanged = self.fare_reports.latest().where(~BY_PICKUP_DAY.label().isin(*days))
+            fares = fares.unionByName(unchanged)
+        return self.fare_reports.publish(fares.hint("rebalance"))
 
-    def _update_trips(self, stored: DataFrame, applied: DataFrame, batch_id: int) -> None:
-        if applied.isEmpty():
-            return
-        # A restarted trip can leave its day. Once the table is rewritten nothing shows that, so
-        # the days are noted first, for a replay that still has to correct their fares.
+    def _update_trips(self, stored: DataFrame, parsed: DataFrame, batch_id: int) -> None:
+        origins = set() if self.trips.is_blank() else self._origins(stored, batch_id)
+        self.refresh_fare_report(self.trips.move(trips.advance(stored, parsed), origins))
+
+    def _origins(self, stored: DataFrame, batch_id: int) -> set[str]:
+        """The days in which the batch's trips were stored before it.
+
+        A restarted trip can leave its day. Once the table is rewritten nothing shows that, so the
+        days are noted first, for a replay that still has to correct their fares.
+        """
         if not self._left_days.has(batch_id):
             self._left_days.write(batch_id, stored.select("pickup_date").distinct())
-        origins = BY_PICKUP_DAY.values_in(self._left_days.read(F.col("batch_id") == batch_id))
-        with cached(trips.advance(stored, applied)) as changed:
-            destinations = BY_PICKUP_DAY.values_in(changed)
-            self.trips.move(changed, origins, destinations)
-        self.refresh_fare_report(origins | destinations)
+        return BY_PICKUP_DAY.labels_in(self._left_days.read_batch(batch_id))
 
 
 def run_trip_job(
@@ -104,10 +108,21 @@ def run_trip_job(
     Invalid records and ends without a trip are set aside, and every batch is counted.
     """
     store = TripStore(spark, output)
+    if not store.counts.is_blank():
+        require_checkpoint(spark, checkpoint, output)
     run_batches(open_stream(spark, source, RECORDS.schema), store.apply, checkpoint, interval)
     return store
 
 
+def run_fare_report_job(spark: SparkSession, output: str) -> str:
+    """Publish a snapshot of daily fares computed wholly from the stored trip table.
+
+    The trip job refreshes the report on its own; this is for a report on demand while that job is
+    stopped. Returns the snapshot's stamp.
+    """
+    return TripStore(configure(spark), output).refresh_fare_report()
+
+
 def run_quarantine_job(
     spark: SparkSession,
     source: StreamSource,
@@ -127,19 +142,25 @@ def run_metrics_job(
     checkpoint: str,
     interval: str | None = None,
 ) -> None:
-    """Count outcomes as the trip job does, remembering only when each trip started."""
+    """Count the outcomes of taxi records as the trip job does, without keeping the trips."""
     starts = BatchTable(spark, f"{output}/first_starts", "trip_id string, first_start_no bigint")
+    if not starts.is_blank():
+        require_checkpoint(spark, checkpoint, output)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(records.parse(batch).drop("payload", *JSON_COLUMNS)) as parsed:
             earlier = None
             if batch_id > 0:
-                history = starts.read(F.col("batch_id") < batch_id)
-                trip_ids = key_set(parsed, ["trip_id"])
-                earlier = lookup_join(history, trip_ids, ["trip_id"], "left_semi")
-            starts.write(batch_id, records.first_starts(parsed))
-            counts = records.hourly_counts(records.with_outcomes(parsed, earlier))
-            _report_counts(batch_counts(spark, output), batch_id, counts)
+                named = measured_lookup(parsed.select("trip_id").distinct())
+                earlier = lookup_join(starts.read(before=batch_id), named, ["trip_id"], "left_semi")
+            judged = records.with_outcomes(parsed, records.early_ends(parsed, earlier))
+            counts, totals = _counted(judged)
+            run_together(
+                spark,
+                lambda: starts.write(batch_id, records.first_starts(parsed)),
+                lambda: batch_counts(spark, output).write(batch_id, counts),
+            )
+        log.info("Taxi batch %d: %s", batch_id, totals.get)
 
     run_batches(open_stream(spark, source, RECORDS.schema), count_batch, checkpoint, interval)
 
@@ -155,7 +176,7 @@ def stream_metrics(spark: SparkSession, output: str) -> DataFrame:
     return batch_counts(spark, output).read().groupBy("stream_name", "arrival_hour").agg(*totals)
 
 
-def _report_counts(table: BatchTable, batch_id: int, counts: DataFrame) -> None:
-    sums = {name: F.zeroifnull(F.sum(name)) for name in records.OUTCOMES}
-    totals = write_measured(counts, partial(table.write, batch_id), **sums)
-    log.info("Taxi batch %d: %s", batch_id, totals)
+def _counted(judged: DataFrame) -> tuple[DataFrame, Observation]:
+    """A batch's hourly counts, and its total of each outcome once they have been computed."""
+    totals = {name: F.zeroifnull(F.sum(name)) for name in records.OUTCOMES}
+    return observed(records.hourly_counts(judged), **totals)

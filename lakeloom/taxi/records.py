@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.labels import first_label
 from lakeloom.functions.numbers import is_number
-from lakeloom.operators.lifecycle import with_first_opening
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.payloads import has_json_field, is_json_object, json_field, with_json_fields
 from lakeloom.sources.datasets import Dataset
 
@@ -75,29 +75,50 @@ def faulty(parsed: DataFrame) -> DataFrame:
     return rejected.select("sequence_no", "stream_name", F.col("fault").alias("reason"), "payload")
 
 
+def start_no() -> Column:
+    """The sequence number of a parsed record if it is a valid start, else null."""
+    return F.when(is_start() & F.col("fault").isNull(), F.col("sequence_no"))
+
+
 def first_starts(parsed: DataFrame) -> DataFrame:
     """The sequence number of each trip's first valid start, as ``first_start_no``."""
     starts = valid(parsed).where(is_start())
     return starts.groupBy("trip_id").agg(F.min("sequence_no").alias("first_start_no"))
 
 
-def with_outcomes(parsed: DataFrame, earlier_starts: DataFrame | None = None) -> DataFrame:
-    """Add the trip's ``first_start_no`` and the record's ``outcome``.
+def early_ends(parsed: DataFrame, earlier_starts: DataFrame | None = None) -> DataFrame:
+    """The trips whose ``first_end_no`` precedes their ``first_start_no``, or that never started.
 
-    An end is skipped, whatever its amounts, unless its trip started before it, among these records
-    or in ``earlier_starts``. Any other record is applied if it is valid, and else has failed.
+    ``earlier_starts`` has the first starts that came before these records. Few trips end early, so
+    records can usually be matched to them without a shuffle, however many share one trip.
     """
-    starts = first_starts(parsed)
+    numbers = parsed.where(F.col("trip_id").isNotNull()).select(
+        "trip_id",
+        start_no().alias("first_start_no"),
+        F.when(~is_start(), F.col("sequence_no")).alias("first_end_no"),
+    )
     if earlier_starts is not None:
-        starts = starts.unionByName(earlier_starts.select(*starts.columns))
-    started = F.coalesce(F.col("first_start_no") < F.col("sequence_no"), F.lit(False))
+        earlier = earlier_starts.select("trip_id", "first_start_no")
+        numbers = numbers.unionByName(earlier, allowMissingColumns=True)
+    firsts = numbers.groupBy("trip_id").agg(
+        F.min("first_start_no").alias("first_start_no"), F.min("first_end_no").alias("first_end_no")
+    )
+    return measured_lookup(firsts.where(_precedes_start(F.col("first_end_no"))))
+
+
+def with_outcomes(parsed: DataFrame, ended_early: DataFrame) -> DataFrame:
+    """Add each record's ``outcome``, given the :func:`early_ends` of its trips.
+
+    An end is skipped, whatever its amounts, unless its trip started before it. Any other record is
+    applied if it is valid, and else has failed.
+    """
     outcomes = {
-        "skipped": ~is_start() & F.col("trip_id").isNotNull() & ~started,
+        "skipped": ~is_start() & _precedes_start(F.col("sequence_no")),
         "failed": F.col("fault").isNotNull(),
         "applied": F.lit(True),
     }
-    placed = with_first_opening(parsed, starts, "trip_id", "first_start_no")
-    return placed.withColumn("outcome", first_label(outcomes))
+    matched = lookup_join(parsed, ended_early, ["trip_id"], "left")
+    return matched.withColumn("outcome", first_label(outcomes))
 
 
 def set_aside(judged: DataFrame) -> DataFrame:
@@ -115,8 +136,14 @@ def hourly_counts(judged: DataFrame) -> DataFrame:
 
 def orphan_ends(records: DataFrame) -> DataFrame:
     """The ends that were skipped, and whether their trip started later or never."""
-    ends = parse(records).where(F.col("stream_name") == END)
-    judged = with_outcomes(ends, first_starts(parse(records)))
+    parsed = parse(records)
+    judged = with_outcomes(parsed.where(F.col("stream_name") == END), early_ends(parsed))
     reason = F.when(F.col("first_start_no").isNull(), "never_started").otherwise("start_later")
     skipped = judged.where(F.col("outcome") == "skipped")
     return skipped.select("sequence_no", "trip_id", "arrived_at", reason.alias("reason"))
+
+
+def _precedes_start(number: Column) -> Column:
+    """Whether a trip that has an end had not started at that sequence number."""
+    start = F.col("first_start_no")
+    return F.col("first_end_no").isNotNull() & (start.isNull() | (number < start))

@@ -13,7 +13,7 @@ from lakeloom.functions.numbers import to_integer, to_number
 from lakeloom.functions.times import plain_time
 from lakeloom.operators.lifecycle import fold_lifecycle
 from lakeloom.operators.payloads import has_json_field, json_field
-from lakeloom.taxi.records import FIELD_TYPES, START, is_start, parse, valid
+from lakeloom.taxi.records import FIELD_TYPES, START, is_start, parse, start_no, valid
 
 DETAIL_COLUMNS = ("trip_id", "status", *FIELD_TYPES)
 
@@ -38,30 +38,33 @@ def rebuild(records: DataFrame) -> DataFrame:
     return _fold(_typed(valid(parse(records))), F.struct(~is_start(), "sequence_no"))
 
 
-def advance(stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """The ``stored`` trips and any new ones, after a further batch of ``applied`` records.
+def advance(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The ``stored`` trips and any new ones, after a further batch of ``parsed`` records.
 
     A stored trip acts like a start that holds all its fields. It keeps its place in the order, so
     records that it already includes change nothing.
     """
+    batch = _typed(valid(parsed)).withColumn("first_start_no", start_no())
     openings = stored.withColumn("stream_name", F.lit(START))
-    records = _typed(applied).unionByName(openings, allowMissingColumns=True)
-    return _fold(records, F.col("sequence_no"), "first_start_no", "sequence_no")
+    return _fold(
+        batch.unionByName(openings, allowMissingColumns=True),
+        F.col("sequence_no"),
+        F.min("first_start_no").alias("first_start_no"),
+        F.max("sequence_no").alias("sequence_no"),
+    )
 
 
 def open_trips(records: DataFrame) -> DataFrame:
     """The trips that have no end after their last start, and why."""
-    number = F.col("sequence_no")
-    start_no, end_no = F.when(is_start(), number), F.when(~is_start(), number)
     trips = (
         valid(parse(records))
         .groupBy("trip_id")
         .agg(
-            F.max_by("arrived_at", start_no).alias("last_start_at"),
-            F.count(start_no).alias("starts"),
-            F.min(start_no).alias("first_start"),
-            F.max(start_no).alias("last_start"),
-            F.max(end_no).alias("last_end"),
+            F.max_by("arrived_at", start_no()).alias("last_start_at"),
+            F.count(start_no()).alias("starts"),
+            F.min(start_no()).alias("first_start"),
+            F.max(start_no()).alias("last_start"),
+            F.max(F.when(~is_start(), F.col("sequence_no"))).alias("last_end"),
         )
     )
     last_end = F.col("last_end")
@@ -83,21 +86,22 @@ def _convert(text: Column, data_type: str) -> Column:
 
 
 def _typed(records: DataFrame) -> DataFrame:
-    columns = {name: _convert(json_field(name), data_type) for name, data_type in FIELD_TYPES.items()}
-    return records.withColumns(
-        columns
-        | {
-            "status": F.when(is_start(), "STARTED").otherwise("COMPLETED"),
-            "pickup_date": F.left(json_field("pickup_datetime"), F.lit(10)),
-            "fare": to_number(json_field("fare_amount")),
-            "tip": to_number(json_field("tip_amount")),
-        }
-    )
-
-
-def _fold(typed: DataFrame, order: Column, *always_set: str) -> DataFrame:
-    sources = {name: name for name in FIELD_TYPES}
-    sources |= {"pickup_date": "pickup_datetime", "fare": "fare_amount", "tip": "tip_amount"}
-    set_by_end = dict.fromkeys(["status", *always_set], F.lit(True))
-    set_by_end |= {name: has_json_field(source) for name, source in sources.items()}
-    return fold_lifecycle(typed, "trip_id", order, is_start(), set_by_end)
+    details = {name: _convert(json_field(name), kind) for name, kind in FIELD_TYPES.items()}
+    derived = {
+        "status": F.when(is_start(), "STARTED").otherwise("COMPLETED"),
+        "pickup_date": F.left(json_field("pickup_datetime"), F.lit(10)),
+        "fare": to_number(json_field("fare_amount")),
+        "tip": to_number(json_field("tip_amount")),
+    }
+    return records.withColumns(details | derived)
+
+
+def _fold(typed: DataFrame, order: Column, *also: Column) -> DataFrame:
+    held = {name: has_json_field(name) for name in FIELD_TYPES}
+    derived = {
+        "status": F.lit(True),
+        "pickup_date": held["pickup_datetime"],
+        "fare": held["fare_amount"],
+        "tip": held["tip_amount"],
+    }
+    return fold_lifecycle(typed, "trip_id", order, is_start(), held | derived, also)

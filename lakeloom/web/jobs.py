@@ -14,7 +14,7 @@ from lakeloom.sources.csv_files import load_csv, write_csv
 from lakeloom.sources.datasets import small_table
 from lakeloom.sources.tables import BatchTable
 from lakeloom.streaming.records import StreamSource, open_stream
-from lakeloom.streaming.runs import run_append, run_batches
+from lakeloom.streaming.runs import require_checkpoint, run_append, run_batches
 from lakeloom.web import events
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,9 @@ class EventDelivery:
     def deliver(self, records: DataFrame, batch_id: int) -> None:
         """Send every record of a batch to exactly one of the two tables. Safe to repeat."""
         spark = self.events.spark
-        with cached(events.decode(records)) as decoded:
+        # Only a failed record needs its data again, and leaving out the rest halves the cache.
+        failed_data = F.when(F.col("reason").isNotNull(), F.col("data"))
+        with cached(events.decode(records).withColumn("data", failed_data)) as decoded:
             total, failed = decoded.agg(F.count("*"), F.count("reason")).first()
             counts = {"delivered": total - failed, "failed": failed}
             run_together(
@@ -75,6 +77,8 @@ def run_delivery_job(
     Nothing is deduplicated: the two together have one row for each record of the stream.
     """
     delivery = EventDelivery.at(spark, table, errors, checkpoint)
+    if not delivery.events.is_blank():
+        require_checkpoint(spark, f"{checkpoint}/stream", table)
     records = open_stream(spark, source, events.RECORDS.schema)
     run_batches(records, delivery.deliver, f"{checkpoint}/stream", interval)
     return delivery
