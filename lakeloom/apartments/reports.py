@@ -33,7 +33,9 @@ def constraint_report(listings: DataFrame, attributes: DataFrame, viewings: Data
     rules[VIEWINGS.name] += [not_null("id"), not_null("user_id")]
     findings = [(name, check_rules(tables[name], rules[name])) for name in tables]
     findings.append((VIEWINGS.name, check_unique(viewings, ["id", "user_id", "viewed_at"])))
-    return union_by_name(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings)
+    return union_by_name(
+        rows.select(F.lit(name).alias("table_name"), "*") for name, rows in findings
+    )
 
 
 def missed_viewings(viewings: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
@@ -47,6 +49,7 @@ def missed_viewings(viewings: DataFrame, lookback: timedelta = LOOKBACK) -> Data
         .where(F.col("load_position").isNotNull())
     )
     viewed_at, position = F.col("viewed_at"), F.col("load_position")
+    recovered = F.coalesce(viewed_at > position - lookback, F.lit(False))
     return (
         viewings.join(F.broadcast(positions), "snapshot_date")
         .where(viewed_at.isNull() | (viewed_at <= position))
@@ -56,7 +59,7 @@ def missed_viewings(viewings: DataFrame, lookback: timedelta = LOOKBACK) -> Data
             F.col("id").alias("apartment_id"),
             "viewed_at",
             "load_position",
-            F.coalesce(viewed_at > position - lookback, F.lit(False)).alias("recovered_by_lookback"),
+            recovered.alias("recovered_by_lookback"),
         )
     )
 
@@ -67,9 +70,9 @@ def key_conflicts(viewings: DataFrame) -> DataFrame:
     Plain repeats have one ``versions``; simultaneous viewers have several ``viewers``.
     """
     keyed = viewings.where(all_present(["id", "viewed_at"]))
-    versions = count_copies(keyed, ["id", "viewed_at", "user_id", "is_wishlisted", "call_to_action"])
     return (
-        versions.groupBy(F.col("id").alias("apartment_id"), "viewed_at")
+        count_copies(keyed, ["id", "viewed_at", "user_id", "is_wishlisted", "call_to_action"])
+        .groupBy(F.col("id").alias("apartment_id"), "viewed_at")
         .agg(
             F.sum("copies").alias("row_count"),
             F.count_distinct("user_id").alias("viewers"),
@@ -86,7 +89,8 @@ def engagement_by_city(
     prices = last_seen(listings.select("id", "price", "currency", "snapshot_date"))
     places = last_seen(attributes.select("id", "state", "cityname", "snapshot_date"))
     visits = viewings.groupBy("id", "user_id").agg(
-        F.count("*").alias("viewings"), F.count_if(F.col("is_wishlisted") == "Y").alias("wishlisted")
+        F.count("*").alias("viewings"),
+        F.count_if(F.col("is_wishlisted") == "Y").alias("wishlisted"),
     )
     price, count = F.col("price").cast("double"), F.col("viewings")
     return (

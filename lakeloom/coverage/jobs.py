@@ -14,12 +14,13 @@ from lakeloom.coverage.readings import READING_SCHEMA, RECORDS, group_label, par
 from lakeloom.operators.projections import union_by_name
 from lakeloom.sources.catalog import declare_table, discover_partitions, qualified
 from lakeloom.sources.datasets import parse_schema, read_parquet
+from lakeloom.sources.partitions import with_odd_values_aside, with_odd_values_back
 from lakeloom.streaming.records import StreamSource, open_stream
 from lakeloom.streaming.runs import await_all, run_append, start_append
 
 TRIGGER_INTERVAL = "20 seconds"
 
-ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}"
+ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}, odd_postal_code string"
 ARCHIVE_PARTITIONS = ("partition_hour", "postal_code")
 
 
@@ -42,10 +43,10 @@ def run_monitor_job(
     with ExitStack() as started:
         queries = []
         for each in outputs:
-            # Windows leave their state by hash; regrouping them gives one file per folder and batch.
-            windows = each.compute(records, event_date).repartition(*each.partition_by)
+            windows = with_odd_values_aside(each.compute(records, event_date), each.keys[0])
             query = start_append(
-                windows,
+                # Windows leave their state by hash; regrouped, they make one file per folder.
+                windows.repartition(*each.partition_by),
                 f"{output}/{each.name}",
                 f"{checkpoint}/{each.name}",
                 each.partition_by,
@@ -56,7 +57,7 @@ def run_monitor_job(
         # A stream's own log lists its files and partitions, so the catalog need not track them.
         for each in outputs:
             name, path = qualified(database, each.name), f"{output}/{each.name}"
-            declare_table(spark, name, path, each.schema)
+            declare_table(spark, name, path, each.stored_schema)
         await_all(queries)
     for each in outputs:
         spark.catalog.refreshTable(qualified(database, each.name))
@@ -64,7 +65,8 @@ def run_monitor_job(
 
 def stored_windows(spark: SparkSession, output: str, which: WindowedOutput) -> DataFrame:
     """The windows that the monitor job has written so far for one of its outputs."""
-    return read_parquet(spark, f"{output}/{which.name}", which.schema)
+    stored = read_parquet(spark, f"{output}/{which.name}", which.stored_schema)
+    return with_odd_values_back(stored, which.keys[0])
 
 
 def dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
@@ -103,9 +105,8 @@ def run_parse_job(
 def archive_readings(records: DataFrame, folder: str, event_date: date | None = None) -> None:
     """Append the readings that have an event time to a folder partitioned by hour and area."""
     readings = parse_readings(records, event_date).where(F.col("event_time").isNotNull())
-    arranged = readings.withColumn("postal_code", group_label("postal_code")).hint(
-        "rebalance", *ARCHIVE_PARTITIONS
-    )
+    labelled = readings.withColumn("postal_code", group_label("postal_code"))
+    arranged = with_odd_values_aside(labelled, "postal_code").hint("rebalance", *ARCHIVE_PARTITIONS)
     arranged.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(folder)
 
 
@@ -119,7 +120,7 @@ def archive_inventory(spark: SparkSession, name: str) -> DataFrame:
     """What each partition of a registered archive holds, including those added since."""
     discover_partitions(spark, name)
     return (
-        spark.table(name)
+        with_odd_values_back(spark.table(name), "postal_code")
         .groupBy(*ARCHIVE_PARTITIONS)
         .agg(
             F.count("*").alias("readings"),

@@ -44,9 +44,10 @@ class WindowedOutput:
         return dict.fromkeys(self.means, "double") | ({self.count: "bigint"} if self.count else {})
 
     @property
-    def schema(self) -> str:
+    def stored_schema(self) -> str:
         types = {"window_start": "timestamp", "window_end": "timestamp"}
         types |= dict.fromkeys([*self.keys, "partition_hour"], "string") | self.measure_types
+        types[f"odd_{self.keys[0]}"] = "string"
         return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
     def compute(self, records: DataFrame, event_date: date | None) -> DataFrame:
@@ -57,9 +58,9 @@ class WindowedOutput:
             value = F.col(source) if FIELD_TYPES[source] == "double" else to_number(F.col(source))
             measures.append(F.avg(value).alias(name))
         keys = [group_label(key) for key in self.keys]
-        return closed_windows(readings, "event_time", WINDOW, LATENESS, keys, measures).select(
-            "window_start", "window_end", *self.keys, hour_label("window_start"), *self.measure_types
-        )
+        windows = closed_windows(readings, "event_time", WINDOW, LATENESS, keys, measures)
+        hour = hour_label("window_start")
+        return windows.select("window_start", "window_end", *self.keys, hour, *self.measure_types)
 
     def latest(self, windows: DataFrame, rows: int = DASHBOARD_ROWS) -> DataFrame:
         """The dashboard's report: the latest rows of this output, with rounded means."""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,11 +70,12 @@ def run_kpi_job(spark: SparkSession, source: str, output: str) -> bool:
         log.info("No new play files in %s", inbox.folder)
         return False
 
+    read = partial(read_csv_by_name, spark, refuse_empty=True)
     new_plays, songs, users = run_together(
         spark,
-        lambda: read_csv_by_name(spark, inbox.folder, PLAY_SCHEMA, delivery.files),
-        lambda: read_csv_by_name(spark, f"{source}/songs", SONGS.schema),
-        lambda: read_csv_by_name(spark, f"{source}/users", USERS.schema),
+        lambda: read(inbox.folder, PLAY_SCHEMA, delivery.files),
+        lambda: read(f"{source}/songs", SONGS.schema),
+        lambda: read(f"{source}/users", USERS.schema),
     )
     with _taking(inbox, delivery, new_plays, f"{state}/plays") as plays:
         run_together(
@@ -92,7 +94,7 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
     """
     configure(spark)
     for name in ("plays", "songs", "users"):
-        if not has_content(spark, f"{source}/{name}"):
+        if not has_content(spark, f"{source}/{name}", "*.csv"):
             log.info("Skipping the run: no file with content in %s/%s", source, name)
             return False
     state = f"{output}/state/track_report_job"

@@ -124,9 +124,8 @@ def _hourly_repertoire(plays: DataFrame, songs: DataFrame, users: DataFrame) ->
     of_users = lookup_join(plays, users.select("user_id"), ["user_id"], "left_semi")
     per_track = count_copies(of_users, [*HOUR_KEY, "track_id"], "plays")
     # Each track gets a row per artist, and one more without an artist by which it is counted.
-    credits = songs.groupingSets([["track_id", "artists"], ["track_id"]], "track_id", "artists").agg(
-        F.count("*").alias("listings"), F.grouping("artists").alias("tracks")
-    )
+    grouped = songs.groupingSets([["track_id", "artists"], ["track_id"]], "track_id", "artists")
+    credits = grouped.agg(F.count("*").alias("listings"), F.grouping("artists").alias("tracks"))
     per_artist = (
         lookup_join(per_track, credits, ["track_id"])
         .groupBy(*HOUR_KEY, "artists")

@@ -60,7 +60,7 @@ class CsvLines:
         return self._with_fields(self.lines.where(_is_data_line()), names)
 
     def check(self, types: Mapping[str, FieldType], required: Column) -> DataFrame:
-        """Judge every file by its header and all of its data lines, in one pass.
+        """Check every file by its header and all of its data lines, in one pass.
 
         ``required`` is the array of names that a file must have, which may depend on its path. Each
         file gets its ``modified_at``, whether it ``has_text``, its ``data_rows``, the sorted arrays

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from lakeloom.operators.projections import with_costly_columns
 JSON_COLUMNS = ("_json_values", "_json_keys")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The name of a field that no sender can know.
+_END_MARK = f"_{uuid.uuid4().hex[:12]}"
 
 
 def with_base64_bytes(rows: DataFrame, name: str, text: Column) -> DataFrame:
@@ -30,13 +33,14 @@ def with_json_fields(rows: DataFrame, text: Column, names: Iterable[str]) -> Dat
 
     Adds the :data:`JSON_COLUMNS`, which are read with the functions below.
     """
-    members = ",".join(f"`{name}`:string" for name in names)
-    # Spark stops after the first value, and would accept two records run together. As the first
-    # of two array elements the payload has to be read to its end.
-    bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
+    members = ",".join(f"`{name}`:string" for name in (*names, _END_MARK))
+    # Spark stops after the first value, and would accept two records run together. Followed by a
+    # marked second array element, the payload has to be read to its end.
+    bracketed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]'))
     pair = F.from_json(bracketed, f"array<struct<{members}>>", _STRICT_JSON)
     parsed = with_costly_columns(rows, _json_values=pair)
-    values = F.when(F.size("_json_values") == 2, F.get("_json_values", 0))
+    is_whole = F.get("_json_values", 1).getField(_END_MARK).isNotNull()
+    values = F.when(is_whole, F.get("_json_values", 0))
     # Only the keys can tell a null field from an absent one, and few payloads have a null at all.
     keys = F.when(text.contains("null"), F.json_object_keys(text))
     return parsed.withColumns({"_json_values": values, "_json_keys": keys})

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,23 +30,11 @@ def top_ranks(
     return rows.withColumn(name, rank).where(F.col(name) <= ranks)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that is least in the ``order`` columns. Null is least."""
-    return _pick_row(rows, keys, order, F.min_by)
-
-
 def last_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key, the whole row that is greatest in the ``order`` columns. Null is least."""
-    return _pick_row(rows, keys, order, F.max_by)
-
+    """For each key, the whole row that is greatest in the ``order`` columns. Null is least.
 
-def _pick_row(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """An aggregate rather than a window: each task passes on one candidate per key."""
+    This is an aggregate rather than a window, so each task passes on one candidate per key.
+    """
     others = F.struct(*(name for name in rows.columns if name not in keys))
-    picked = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"))
+    picked = rows.groupBy(*keys).agg(F.max_by(others, F.struct(*order)).alias("_picked"))
     return picked.select(*keys, "_picked.*").select(*rows.columns)

@@ -102,7 +102,7 @@ def join_losses(
     for name, lookup in (("user", users), ("location", locations), ("vehicle", vehicles)):
         key = f"{name}_id"
         known = lookup.select(key).distinct().withColumn("state", F.lit("known"))
-        state = F.when(F.col(key).isNull(), "missing").otherwise(F.ifnull("state", F.lit("unknown")))
+        state = F.coalesce("state", F.when(F.col(key).isNull(), "missing").otherwise("unknown"))
         others = [column for column in rows.columns if column not in (key, "rentals", "revenue")]
         looked_up = lookup_join(rows, known, [key], "left")
         rows = looked_up.groupBy(*others, state.alias(f"{name}_state")).agg(*totals)

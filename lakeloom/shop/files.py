@@ -44,7 +44,7 @@ class CheckedFiles:
 
     @classmethod
     def of(cls, lines: DataFrame) -> CheckedFiles:
-        """Check the files now. The lists of columns in a verdict are sorted and joined by commas."""
+        """Check the files now. A verdict's lists of columns are sorted and joined by commas."""
         landed = CsvLines.of(lines.where(has_dataset() & is_csv()))
         verdicts = _check(landed).select(
             "file_path",

@@ -11,13 +11,14 @@ from pyspark.sql.types import StringType, StructField
 from lakeloom.functions.encodings import split_csv
 from lakeloom.operators.inference import with_inferred_types
 from lakeloom.operators.projections import quoted_name, union_by_name
-from lakeloom.sources.datasets import parse_schema
+from lakeloom.sources.datasets import empty_table, parse_schema
 from lakeloom.sources.filesystem import Location, escape_glob
 from lakeloom.sources.text_files import relative_path
 
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -27,6 +28,8 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the null character, which would then vanish from beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "mode": "FAILFAST",
     # An empty field is always null. By default "" is too, unless other text is named for null;
     # these are Unicode noncharacters, which no text contains.
@@ -58,23 +61,28 @@ def write_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> None:
     rows.write.mode("overwrite").options(**WRITE_OPTIONS, quoteAll=quote_all).csv(folder)
 
 
-def load_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def load_csv(spark: SparkSession, folder: str, schema: str, line_end: str = "\n") -> DataFrame:
     """Bulk-load files by position, whatever their headers say. Reverses :func:`write_csv`.
 
     Fields may span lines, so each file is read by one task. A value that doesn't fit its declared
     type fails the read instead of turning into null.
     """
     fields = parse_schema(schema)
-    return _scan(spark, [escape_glob(folder)], fields.names, fields, multi_line=True)
+    return _scan(spark, [escape_glob(folder)], fields.names, fields, line_end)
 
 
 def read_csv_by_name(
-    spark: SparkSession, folder: str, schema: str | None = None, files: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: str | None = None,
+    files: Sequence[str] | None = None,
+    refuse_empty: bool = False,
 ) -> DataFrame:
     """Read the ``.csv`` files below ``folder``, or the named ones, matching columns by name.
 
     Files may order their columns as they like and add others; each distinct header gets a scan of
     its own. Raises :class:`InvalidInput` if there is no file or one lacks a column of ``schema``.
+    An empty file is passed over or, with ``refuse_empty``, taken to lack them all.
 
     Without a schema the table has every column that some file has, null in the rows of the others,
     and types are inferred from all rows.
@@ -84,11 +92,14 @@ def read_csv_by_name(
         raise InvalidInput(f"There is no CSV file in {folder}")
     # Only file names come back here, and Spark needs those in one place to plan a scan anyway.
     layouts = sorted(_layouts(spark, folder, files).collect(), key=lambda layout: min(layout.files))
+    headers = dict.fromkeys(files if refuse_empty else [], ())
+    headers |= {name: layout.header for layout in layouts for name in layout.files}
 
     if schema:
         fields = parse_schema(schema).fields
-        headers = {name: layout.header for layout in layouts for name in layout.files}
-        _require_columns(folder, {name: headers.get(name, ()) for name in files}, fields)
+        _require_columns(folder, headers, fields)
+        if not layouts:
+            return empty_table(spark, schema)
     else:
         names = dict.fromkeys(name for layout in layouts for name in layout.header if name)
         fields = [StructField(name, StringType()) for name in names]
@@ -96,34 +107,37 @@ def read_csv_by_name(
             raise InvalidInput(f"No CSV file in {folder} has a header")
 
     rows = union_by_name(
-        _scan(spark, _paths(folder, layout.files), layout.header, fields, layout.multi_line)
+        _scan(spark, _paths(folder, layout.files), layout.header, fields, layout.line_end)
         for layout in layouts
     )
     return rows if schema else with_inferred_types(rows)
 
 
 def _layouts(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
-    """Group the files by ``header`` and by whether a quoted field spans lines (``multi_line``).
+    """Group the ``files`` by ``header`` and, if a quoted field spans lines, by ``line_end``.
 
     Only files with such a field have to be read by one task each; the others are split.
     """
     in_first_block = F.col("_metadata.file_block_start") == 0
-    lines = spark.read.text(_paths(folder, files)).select(
+    lines = spark.read.text(_paths(folder, files), lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("uri"),
         F.when(in_first_block, F.monotonically_increasing_id()).alias("place"),
     )
-    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit('"')))
+    line, first = F.col("value"), F.col("first")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    is_broken = (quotes > 0) & ((quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r"))
     per_file = (
-        lines.where(F.col("value") != "")
+        lines.where(~line.isin("", "\r"))
         .groupBy("uri")
         # With a set among the aggregates Spark hashes the lines instead of sorting them.
-        .agg(F.min_by("value", "place").alias("first"), F.collect_set(quotes % 2).alias("parities"))
-        .where(F.col("first").isNotNull())
+        .agg(F.min_by(line, "place").alias("first"), F.collect_set(is_broken).alias("broken"))
+        .where(first.isNotNull())
     )
+    line_end = F.when(first.endswith("\r"), "\r\n").otherwise("\n")
     return per_file.groupBy(
-        split_csv(F.col("first")).alias("header"),
-        F.array_contains("parities", 1).alias("multi_line"),
+        split_csv(F.rtrim(first, F.lit("\r"))).alias("header"),
+        F.when(F.array_max("broken"), line_end).alias("line_end"),
     ).agg(F.collect_list(relative_path(spark, folder, F.col("uri"))).alias("files"))
 
 
@@ -141,11 +155,15 @@ def _scan(
     paths: list[str],
     header: Sequence[str],
     fields: Sequence[StructField],
-    multi_line: bool,
+    line_end: str | None,
 ) -> DataFrame:
-    """Those ``fields`` that the files' header has, each from the first column of its name."""
+    """Those ``fields`` that the files' header has, each from the first column of its name.
+
+    With a ``line_end`` fields may span lines. Without one, any line end closes a record.
+    """
     by_place = ", ".join(f"_{place} string" for place in range(len(header)))
-    texts = spark.read.schema(by_place).options(**READ_OPTIONS, multiLine=multi_line).csv(paths)
+    reader = spark.read.schema(by_place).options(**READ_OPTIONS)
+    texts = reader.csv(paths, multiLine=line_end is not None, lineSep=line_end)
     present = (field for field in fields if field.name in header)
     return texts.selectExpr(*(_typed(f"_{header.index(field.name)}", field) for field in present))
 

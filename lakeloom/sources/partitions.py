@@ -11,6 +11,8 @@ from lakeloom.sources.filesystem import Location
 
 # How Spark spells a null partition value in the name of a folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Escaping can triple a value's length, and file systems allow about 255 bytes in a name.
+_MAX_VALUE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -61,3 +63,19 @@ def by_id_block(column: str, ids_per_block: int = 2**20, partitions: int = 256)
     """Neighbouring ids share a partition, so a load of recent ids rewrites few of them."""
     expression = f"pmod({column} div {ids_per_block}, {partitions})"
     return Partitioning("partition_block", "int", expression)
+
+
+def with_odd_values_aside(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a column of untrusted text to be partitioned by.
+
+    One value that cannot be a folder's name would fail a write, and a stream for ever. Such values
+    move to the plain column ``odd_<column>``, and their rows go to the null partition.
+    """
+    text = F.col(column)
+    odd = (F.octet_length(text) > _MAX_VALUE_BYTES) | text.contains("\0") | (text == NULL_PARTITION)
+    return rows.withColumns({column: F.when(~odd, text), f"odd_{column}": F.when(odd, text)})
+
+
+def with_odd_values_back(rows: DataFrame, column: str) -> DataFrame:
+    """Reverse :func:`with_odd_values_aside`."""
+    return rows.withColumn(column, F.coalesce(column, f"odd_{column}")).drop(f"odd_{column}")

@@ -77,7 +77,7 @@ class KeyedTable:
         self.overwrite_partitions(how(stored, source, self.keys, **options))
 
     def move(self, source: DataFrame, origins: Collection[str]) -> set[str]:
-        """Replace rows by key, when the stored ones are in ``origins`` and may belong elsewhere now.
+        """Replace rows by key that are stored in ``origins`` and may belong elsewhere now.
 
         Returns the partitions that were rewritten.
         """

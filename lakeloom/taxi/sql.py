@@ -29,7 +29,8 @@ WITH parsed AS (
 
 _TRIPS_OF_APPLIED = f"""
 final_fields AS (
-    SELECT trip_id, entry.key AS name, last(entry.value ORDER BY NOT is_start, sequence_no) AS value,
+    SELECT trip_id, entry.key AS name,
+           last(entry.value ORDER BY NOT is_start, sequence_no) AS value,
            bool_and(is_start) AS only_start
     FROM (SELECT *, unnest(map_entries(fields)) AS entry FROM applied) GROUP BY ALL
 ), texts AS (

@@ -93,7 +93,7 @@ def dead_letters(decoded: DataFrame) -> DataFrame:
 
 
 def transform_records(records: DataFrame) -> DataFrame:
-    """Answer each record: ``Ok`` with its event as a base64 CSV line, or failed with its own data."""
+    """Answer each record: ``Ok`` with its event as a base64 CSV line, or failed and unchanged."""
     ok = F.col("reason").isNull()
     line = to_base64(quoted_csv_line(_enriched_fields()))
     return decode(records).select(

@@ -17,14 +17,12 @@ pytest.register_assert_rewrite("tests.support")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     work = tmp_path_factory.mktemp("spark")
-    # The tables are tiny, so the JVM's optimizing compiler would cost more time than it saves.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={work}"
     session = build_session(
         "tests",
         "local[*]",
         {
             "spark.checkpoint.dir": str(work / "shared"),
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(work / "warehouse"),

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from typing import Any
 
@@ -14,16 +14,28 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakeloom.operators.joins import BROADCAST_LIMIT
 from lakeloom.sources.datasets import Dataset, parse_schema, small_table
+from lakeloom.sources.text_files import LINES_SCHEMA
 
 Row = tuple[Any, ...]
 
 # The sample folders that results are compared on; the last has extra nulls and repeated rows.
 SAMPLES = ("sf0.001", "odd")
 
+# Settings under which small tables take the paths of huge ones: no broadcasts, many tasks.
+LIKE_LARGE_TABLES = {
+    BROADCAST_LIMIT: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+}
+
 
 def sample_folder(name: str) -> str:
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
@@ -42,11 +54,68 @@ def table(spark: SparkSession, schema: str, *rows: Row) -> DataFrame:
     return small_table(spark, [dict(zip(parse_schema(schema).names, row)) for row in rows], schema)
 
 
+def lines_of(spark: SparkSession, files: Mapping[str, Sequence[str | None]]) -> DataFrame:
+    """Files as a table of lines. Each was modified six hours after the one before it."""
+    rows = (
+        (path, line_no, text, at("2024-06-01 00:00:00") + timedelta(hours=6 * place))
+        for place, (path, texts) in enumerate(files.items())
+        for line_no, text in enumerate(texts, start=1)
+    )
+    return table(spark, LINES_SCHEMA, *rows)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[Row]:
     """The frame's rows, or some of their columns, as sorted tuples with times in UTC."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def values_of(frame: DataFrame, column: str) -> list[Any]:
+    """The sorted values of one column."""
+    return [value for (value,) in rows_of(frame, column)]
+
+
+def applied_to(
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable[Any],
+    data_type: str = "string",
+) -> dict[Any, Any]:
+    """What a column function makes of each value."""
+    inputs = table(spark, f"value {data_type}", *((value,) for value in values))
+    outputs = inputs.select("value", function(F.col("value")).alias("result")).toArrow()
+    return dict(zip(*outputs.to_pydict().values()))
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """The same table, except that the task that computes ``column`` fails."""
+    crash = F.when(F.spark_partition_id() >= 0, F.raise_error(F.lit("made-up task failure")))
+    return rows.repartition(2).withColumn(column, crash.otherwise(F.col(column)))
+
+
+class Crash(Exception):
+    """Stands for the application dying at some step."""
+
+
+@contextmanager
+def crashing(owner: object, method: str, when: Callable[..., bool] | None = None) -> Iterator[None]:
+    """Require a block to die at a call of ``method``: the first, or one that meets ``when``."""
+    original = getattr(owner, method)
+
+    def die(*arguments: Any, **options: Any) -> Any:
+        if when is None or when(*arguments, **options):
+            raise Crash("made-up crash")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
+        patch.setattr(owner, method, die)
+        yield
+
+
+def file_names(folder: Path) -> set[str]:
+    """The data files below a folder. Spark names each write's anew, so this shows rewrites."""
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*")}
+
+
 def write_rows(path: Path, schema: str, rows: Iterable[Row]) -> None:
     """Write one Parquet file with zone-less times, as the input tables have them."""
     fields = to_arrow_schema(parse_schema(schema), timestamp_utc=False)
