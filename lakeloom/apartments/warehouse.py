@@ -160,7 +160,8 @@ class Warehouse:
     def _merge_fact(self, position: Position, load_time: datetime) -> Position:
         """Merge the raw viewings from the fact's latest on, and set aside those that don't fit."""
         since = self._resume_from(position) or EPOCH
-        raw = self.viewings.read(), self.listings.read(), self.attributes.read()
+        days = [day for day in self.viewings.partitions() if day >= since.date().isoformat()]
+        raw = self.viewings.read(days), self.listings.read(), self.attributes.read()
         with cached(star.with_rejections(star.priced_viewings(*raw, since))) as judged:
             accepted = judged.where(F.col("reason").isNull()).drop("reason")
             rejected = judged.where(F.col("reason").isNotNull()).select(*star.VIEWING_KEY, "reason")

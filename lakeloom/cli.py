@@ -25,8 +25,9 @@ from lakeloom.rentals import jobs as rentals
 from lakeloom.results import QUERIES
 from lakeloom.session import build_session
 from lakeloom.shop import jobs as shop
+from lakeloom.shop.files import read_landing
 from lakeloom.shop.validation import run_validation_job
-from lakeloom.sources.csv_files import InvalidInput
+from lakeloom.sources.csv_files import InvalidInput, read_csv_by_name
 from lakeloom.sources.database import Database
 from lakeloom.sources.imports import run_import_job
 from lakeloom.taxi import jobs as taxi
@@ -38,6 +39,7 @@ log = logging.getLogger(__name__)
 OPTIONS = {
     "source": {"help": "the folder that the input arrives in"},
     "landing": {"help": "the folder that holds new/<dataset>/, or a .parquet table of its lines"},
+    "songs": {"help": "the folder with the song catalogue as CSV"},
     "ready": {"help": "the folder for the rows of admitted files"},
     "output": {"help": "the folder to write to"},
     "table": {"help": "the folder of the table to keep up to date"},
@@ -60,6 +62,19 @@ OPTIONS = {
 }
 
 
+def track_genre_listeners(
+    spark: SparkSession,
+    source: str,
+    songs: str,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> None:
+    """Keep each genre's daily listens and approximate listeners up to date as plays stream in."""
+    catalogue = read_csv_by_name(spark, songs, "track_id string, track_genre string")
+    music_streams.track_genre_listeners(spark, source, catalogue, table, checkpoint, interval)
+
+
 def extract_apartments(
     spark: SparkSession,
     jdbc_url: str,
@@ -88,6 +103,16 @@ def load_apartments(
     warehouse.run_warehouse_job(spark, sources, output, load_time, timedelta(hours=lookback_hours))
 
 
+def keep_current_orders(spark: SparkSession, landing: str, table: str) -> None:
+    """Keep one current record per shop order: its last line among the valid files."""
+    shop.put_latest_orders(read_landing(spark, landing), table)
+
+
+def convert_items(spark: SparkSession, landing: str, output: str) -> None:
+    """Convert all order items row by row, and quarantine those that fail with their reason."""
+    shop.convert_items(read_landing(spark, landing), output)
+
+
 def show_dashboard(spark: SparkSession, output: str) -> None:
     """Print the latest rows of each output of the coverage monitor."""
     for name, report in coverage.dashboard(spark, output).items():
@@ -108,12 +133,15 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "music-kpis": music.run_kpi_job,
     "track-reports": music.run_track_report_job,
     "ingest-plays": music_streams.ingest_plays,
+    "genre-listeners": track_genre_listeners,
     "apartment-extract": extract_apartments,
     "apartment-warehouse": load_apartments,
     "rental-transactions": rentals.run_transaction_job,
     "rental-fleet": rentals.run_fleet_job,
     "shop-validation": run_validation_job,
     "shop-kpis": shop.run_kpi_job,
+    "shop-orders": keep_current_orders,
+    "shop-items": convert_items,
     "taxi-trips": taxi.run_trip_job,
     "taxi-fare-report": taxi.run_fare_report_job,
     "taxi-metrics": taxi.run_metrics_job,

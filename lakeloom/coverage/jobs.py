@@ -39,7 +39,7 @@ def run_monitor_job(
     The job runs until it has caught up or, if ``continuous``, until it is stopped. Each output has
     a checkpoint of its own and is registered as a table under its name.
     """
-    records = open_stream(spark, source, RECORDS.schema)
+    records = open_stream(spark, source, RECORDS)
     with ExitStack() as started:
         queries = []
         for each in outputs:
@@ -98,7 +98,7 @@ def run_parse_job(
     interval: str | None = None,
 ) -> None:
     """Append one typed row per record of the stream to ``table``."""
-    readings = parse_readings(open_stream(spark, source, RECORDS.schema), event_date)
+    readings = parse_readings(open_stream(spark, source, RECORDS), event_date)
     run_append(readings.to(parse_schema(READING_SCHEMA)), table, checkpoint, interval)
 
 

@@ -14,7 +14,11 @@ from lakeloom.operators.payloads import is_json_object, json_field, with_json_fi
 from lakeloom.operators.projections import with_costly_columns
 from lakeloom.sources.datasets import Dataset
 
-RECORDS = Dataset("coverage_records", "sequence_no bigint, arrived_at timestamp, payload string")
+RECORDS = Dataset(
+    "coverage_records",
+    "sequence_no bigint, arrived_at timestamp, payload string",
+    spread_by="sequence_no",
+)
 
 # The fields of a payload, as the phones spell them, with the types that they are given.
 FIELD_TYPES = {

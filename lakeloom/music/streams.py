@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.music.kpis import GENRE_KEY, dated
-from lakeloom.music.schemas import PLAY_SCHEMA, PLAYS
+from lakeloom.music.schemas import PLAYS
 from lakeloom.operators.joins import count_copies, lookup_join
 from lakeloom.operators.merges import without_keys
 from lakeloom.operators.projections import all_present
@@ -35,7 +35,7 @@ def ingest_plays(
     interval: str | None = None,
 ) -> None:
     """Append the rows of arriving play files to a raw table, each file exactly once."""
-    run_append(open_stream(spark, source, PLAYS.schema), table, checkpoint, interval)
+    run_append(open_stream(spark, source, PLAYS), table, checkpoint, interval)
 
 
 def delivery_ledger(spark: SparkSession, table: str) -> DataFrame:
@@ -86,7 +86,7 @@ def track_genre_listeners(
         )
         stored.merge(totals, _accumulate, batch_id=batch_id)
 
-    run_batches(open_stream(spark, source, PLAY_SCHEMA), add_batch, checkpoint, interval)
+    run_batches(open_stream(spark, source, PLAYS), add_batch, checkpoint, interval)
 
 
 def genre_listeners(spark: SparkSession, table: str) -> DataFrame:

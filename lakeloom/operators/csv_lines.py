@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.encodings import split_csv
-from lakeloom.operators.inference import narrowest_type
+from lakeloom.operators.inference import fitting_types, narrowest_type
 from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.projections import with_costly_columns
 from lakeloom.operators.validation import FieldType, missing_columns
@@ -109,10 +109,11 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     fields = lines.where(_is_data_line()).select(
         "file_path", F.posexplode(split_csv(F.col("line_text"))).alias("place", "text")
     )
-    profiles = fields.groupBy("file_path", "place").agg(
+    fitted = fields.withColumn("fitting", fitting_types(F.col("text")))
+    profiles = fitted.groupBy("file_path", "place").agg(
         F.count("*").alias("lines"),
-        F.count_if(F.col("text") != "").alias("filled"),
-        narrowest_type(F.col("text")).alias("narrowest"),
+        F.count("fitting").alias("filled"),
+        narrowest_type(F.col("fitting")).alias("narrowest"),
     )
     columns = _headers(lines).select(
         "file_path", F.posexplode("header").alias("place", "column_name")

@@ -14,19 +14,25 @@ from lakeloom.operators.projections import column_named
 _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4, "timestamp": 8}
 
 
-def narrowest_type(text: Column) -> Column:
-    """An aggregate: the first of bigint, double, boolean and timestamp that fits all filled values.
-
-    It is string if none does, or if no value is filled.
-    """
-    fitting = (
-        F.when(to_integer(text).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+def fitting_types(text: Column) -> Column:
+    """The set of types that a text fits, for :func:`narrowest_type`; null if it is empty."""
+    return (
+        F.when(text.isNull() | (text == ""), None)
+        .when(to_integer(text).isNotNull(), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
         .when(is_number(text), _TYPE_BITS["double"])
         .when(text.rlike(r"(?i)\A(?:true|false)\z"), _TYPE_BITS["boolean"])
         .when(lenient_time(text).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)
     )
-    fitting_all = F.bit_and(F.when(text != "", fitting))
+
+
+def narrowest_type(fitting: Column) -> Column:
+    """An aggregate: the first of bigint, double, boolean and timestamp that fits all filled values.
+
+    It is string if none does, or if no value is filled. Select the :func:`fitting_types` in a step
+    before, since an aggregate evaluates its argument several times.
+    """
+    fitting_all = F.bit_and(fitting)
     candidates = {name: fitting_all.bitwiseAND(bit) != 0 for name, bit in _TYPE_BITS.items()}
     return F.coalesce(first_label(candidates), F.lit("string"))
 
@@ -34,7 +40,8 @@ def narrowest_type(text: Column) -> Column:
 def with_inferred_types(texts: DataFrame) -> DataFrame:
     """Give each column of an all-text table its :func:`narrowest_type`. Takes one pass."""
     columns = {name: column_named(name) for name in texts.columns}
-    types = texts.agg(*map(narrowest_type, columns.values())).first()
+    fitting = texts.select([fitting_types(text).alias(name) for name, text in columns.items()])
+    types = fitting.agg(*map(narrowest_type, columns.values())).first()
     return texts.select(
         [text.try_cast(kind).alias(name) for (name, text), kind in zip(columns.items(), types)]
     )

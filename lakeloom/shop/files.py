@@ -1,14 +1,10 @@
-"""What can be said about the shop's landed files.
-
-Everything here starts from the table of lines that :func:`~lakeloom.sources.text_files.read_lines`
-makes of a landing folder.
-"""
+"""Reading the shop's landed files as one table of lines, and what can be said about them."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.functions.times import lenient_time, strict_time
@@ -17,6 +13,7 @@ from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.shop.schemas import (
     DATASETS,
+    LANDED_LINES,
     ORDERS,
     ORIGIN,
     ShopDataset,
@@ -24,6 +21,19 @@ from lakeloom.shop.schemas import (
     has_dataset,
     is_csv,
 )
+from lakeloom.sources.filesystem import Location
+from lakeloom.sources.text_files import read_lines, unlisted_files
+
+
+def read_landing(spark: SparkSession, landing: str, done: DataFrame | None = None) -> DataFrame:
+    """The lines of the CSV files below ``<landing>/new``, or a ``.parquet`` table of such lines.
+
+    In a folder, the files listed in ``done`` are not even opened.
+    """
+    if landing.rstrip("/").endswith(".parquet"):
+        return LANDED_LINES.read_at(spark, landing)
+    files = [f"new/{name}" for name in Location(spark, f"{landing}/new").data_files("*.csv")]
+    return read_lines(spark, landing, files if done is None else unlisted_files(files, done))
 
 
 def csv_files(lines: DataFrame, dataset: ShopDataset) -> CsvLines:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import lookup_join
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.merges import put_latest
 from lakeloom.operators.projections import union_by_name
 from lakeloom.operators.validation import cast_or_reject
@@ -37,7 +36,7 @@ class KpiRun:
 
     admitted_files: dict[str, int]
     updated: bool = False
-    # Of all matches so far, those that no summary has because their order's time cannot be read.
+    # The matches of the run's new or changed orders that are left out for an unreadable order time.
     undated_matches: int = 0
 
 
@@ -71,8 +70,8 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
     orders, items, products = (area.records(dataset).read() for dataset in DATASETS)
     orders = kpis.with_order_date(orders)
     if first_waiting > 0:
-        day, touched = F.col("order_date"), _touched_days(area, orders, first_waiting)
-        orders = orders.where(day.isNull() | day.isin(touched))
+        orders = _orders_to_recompute(area, orders, first_waiting)
+        items = _having(items, orders, "order_id")
     with cached(kpis.sales(orders, items, products)) as sales:
         undated = kpis.count_undated_matches(sales)
         run_together(
@@ -117,15 +116,21 @@ def converted_items(spark: SparkSession, output: str) -> DataFrame:
     return read_folders(spark, folders, f"{_CONVERTED_ITEM_SCHEMA}, rejected_for string")
 
 
-def _touched_days(area: ReadyArea, dated_orders: DataFrame, first_new: int) -> list[date]:
-    """The days of the orders that are new, have a new item, or have an item of a new product."""
+def _orders_to_recompute(area: ReadyArea, dated_orders: DataFrame, first_new: int) -> DataFrame:
+    """The orders that are new, have a new item or one of a new product, and all of their days."""
     items = area.records(ORDER_ITEMS)
     new_products = area.records(PRODUCTS).read(since=first_new).selectExpr("id AS product_id")
     changes = [
         area.records(ORDERS).read(since=first_new),
         items.read(since=first_new),
-        lookup_join(items.read(), new_products.distinct(), ["product_id"], "left_semi"),
+        _having(items.read(), new_products, "product_id"),
     ]
-    order_ids = union_by_name(rows.select("order_id") for rows in changes).distinct()
-    days = lookup_join(dated_orders, order_ids, ["order_id"], "left_semi").select("order_date")
-    return [day for (day,) in days.distinct().collect() if day]
+    changed = _having(dated_orders, union_by_name(changes), "order_id")
+    day = F.col("order_date")
+    days = [row.order_date for row in changed.select(day).distinct().collect()]
+    return dated_orders.where(day.isin(days)).unionByName(changed.where(day.isNull()))
+
+
+def _having(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``others``. If those are few, no row is shuffled."""
+    return lookup_join(rows, measured_lookup(others.select(key).distinct()), [key], "left_semi")

@@ -15,7 +15,7 @@ from lakeloom.operators.validation import FieldType
 from lakeloom.sources.datasets import Dataset
 from lakeloom.sources.text_files import LINES_SCHEMA
 
-LANDED_LINES = Dataset("shop_file_lines", LINES_SCHEMA)
+LANDED_LINES = Dataset("shop_file_lines", LINES_SCHEMA, spread_by="line_no")
 
 INTEGER, NUMBER, TEXT = FieldType.INTEGER, FieldType.NUMBER, FieldType.TEXT
 # Where a record came from, in the order that tells which of two was written later.

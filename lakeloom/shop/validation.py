@@ -13,11 +13,10 @@ from lakeloom.operators.joins import measured_lookup
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.plans.concurrency import run_together
 from lakeloom.session import configure
-from lakeloom.shop.files import CheckedFiles
+from lakeloom.shop.files import CheckedFiles, read_landing
 from lakeloom.shop.schemas import DATASETS, VERDICT_SCHEMA, ShopDataset
-from lakeloom.sources.filesystem import Location
 from lakeloom.sources.tables import BatchTable
-from lakeloom.sources.text_files import LINES_SCHEMA, read_lines, unlisted_files
+from lakeloom.sources.text_files import LINES_SCHEMA
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +64,7 @@ def run_validation_job(spark: SparkSession, landing: str, ready: str) -> dict[st
     area = ReadyArea(configure(spark), ready)
     batch_id = area.verdicts.next_batch_id()
     earlier = area.verdicts.read(before=batch_id)
-    lines = _read_landing(spark, landing, earlier)
+    lines = read_landing(spark, landing, done=earlier.where("admitted"))
     checked = CheckedFiles.of(_of_unjudged_files(lines, earlier) if batch_id > 0 else lines)
     if not checked.verdicts.isEmpty():
         area.store(batch_id, checked)
@@ -80,13 +79,6 @@ def count_admitted(verdicts: DataFrame) -> dict[str, int]:
     return {dataset.name: counts.get(dataset.name, 0) for dataset in DATASETS}
 
 
-def _read_landing(spark: SparkSession, landing: str, verdicts: DataFrame) -> DataFrame:
-    if landing.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(landing)
-    files = [f"new/{name}" for name in Location(spark, f"{landing}/new").data_files("*.csv")]
-    return read_lines(spark, landing, unlisted_files(files, verdicts.where("admitted")))
-
-
 def _of_unjudged_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The lines of the files that are new, or were rejected and have been modified since."""
     files = modification_times(lines)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 from typing import Any
 
 import pyarrow
@@ -15,20 +16,47 @@ from pyspark.sql.types import StructType
 from lakeloom.session import configure
 from lakeloom.sources.filesystem import Location, escape_glob
 
+# Parquet is split only between row groups, which are about this large.
+_ROW_GROUP_BYTES = 128_000_000
+# Spreading costs a shuffle. It pays from this size on, if it multiplies the busy cores by the gain.
+_SPREAD_FROM_BYTES = 1_000_000
+_SPREAD_GAIN = 4
+
 
 @dataclass(frozen=True)
 class Dataset:
-    """An input table, stored in a data folder as the file or folder ``<name>.parquet``."""
+    """An input table, stored in a data folder as the file or folder ``<name>.parquet``.
+
+    A table whose rows are costly to parse names a column with evenly distributed values to
+    ``spread_by``.
+    """
 
     name: str
     schema: str
+    spread_by: str | None = None
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return self.read_at(spark, self.path(data_dir))
+
+    def read_at(self, spark: SparkSession, path: str) -> DataFrame:
         """Read with the declared schema, which also takes zone-less times as UTC."""
-        return configure(spark).read.schema(self.schema).parquet(self.path(data_dir))
+        return self.spread(configure(spark).read.schema(self.schema).parquet(path), path)
+
+    def spread(self, rows: DataFrame, path: str) -> DataFrame:
+        """Deal rows out to all cores if the files at ``path`` would leave most of them idle.
+
+        A table that is large for the cluster has enough files or row groups, and is not shuffled.
+        """
+        if self.spread_by is None:
+            return rows
+        few = rows.sparkSession.sparkContext.defaultParallelism // _SPREAD_GAIN
+        sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), few + 1))
+        tasks = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
+        is_narrow = tasks <= few and sum(sizes) >= _SPREAD_FROM_BYTES
+        return rows.repartition(self.spread_by) if is_narrow else rows
 
 
 @cache

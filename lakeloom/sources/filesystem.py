@@ -61,6 +61,15 @@ class Location:
         found = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return (entry.getPath().getName() for entry in reversed(found))
 
+    def file_sizes(self) -> Iterator[int]:
+        """The bytes of this file, or of each data file below this folder, listed as asked for."""
+        if self.exists():
+            listing = self._fs.listFiles(self._path, True)
+            while listing.hasNext():
+                entry = listing.next()
+                if not entry.getPath().getName().startswith(("_", ".")):
+                    yield entry.getLen()
+
     def data_files(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths of all files below the folder, empty ones included.
 

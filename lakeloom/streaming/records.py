@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.encodings import json_of_text, to_base64
 from lakeloom.session import configure
-from lakeloom.sources.datasets import parse_schema
+from lakeloom.sources.datasets import Dataset, parse_schema
 from lakeloom.sources.filesystem import Location, escape_glob
 
 # The location of files that keep arriving, or any streaming DataFrame, such as one read from Kafka.
@@ -19,22 +19,17 @@ StreamSource = str | DataFrame
 _FILE_OPTIONS = {"maxFileAge": "36500d"}
 
 
-def open_stream(
-    spark: SparkSession,
-    source: StreamSource,
-    schema: str,
-    file_format: str = "parquet",
-    **options: str | int,
-) -> DataFrame:
-    """The declared columns of a stream. Files are read from the oldest on."""
+def open_stream(spark: SparkSession, source: StreamSource, dataset: Dataset) -> DataFrame:
+    """The columns of a dataset as a stream. Parquet files are read from the oldest on."""
     configure(spark)
     if isinstance(source, DataFrame):
-        return source.to(parse_schema(schema))
+        return source.to(parse_schema(dataset.schema))
+    pattern = source
     if Location(spark, source).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        source = f"{escape_glob(source[:-1])}[{source[-1]}]"
-    reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(**_FILE_OPTIONS | options).load(source)
+        pattern = f"{escape_glob(source[:-1])}[{source[-1]}]"
+    reader = spark.readStream.schema(dataset.schema).options(**_FILE_OPTIONS)
+    return dataset.spread(reader.parquet(pattern), source)
 
 
 def to_records(rows: DataFrame, key: str, formats: Mapping[str, Column] | None = None) -> DataFrame:

@@ -110,7 +110,7 @@ def run_trip_job(
     store = TripStore(spark, output)
     if not store.counts.is_blank():
         require_checkpoint(spark, checkpoint, output)
-    run_batches(open_stream(spark, source, RECORDS.schema), store.apply, checkpoint, interval)
+    run_batches(open_stream(spark, source, RECORDS), store.apply, checkpoint, interval)
     return store
 
 
@@ -131,7 +131,7 @@ def run_quarantine_job(
     interval: str | None = None,
 ) -> None:
     """Append every malformed record to ``table``, with its first fault."""
-    parsed = records.parse(open_stream(spark, source, RECORDS.schema))
+    parsed = records.parse(open_stream(spark, source, RECORDS), details=False)
     run_append(records.faulty(parsed), table, checkpoint, interval)
 
 
@@ -148,7 +148,7 @@ def run_metrics_job(
         require_checkpoint(spark, checkpoint, output)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(records.parse(batch).drop("payload", *JSON_COLUMNS)) as parsed:
+        with cached(records.parse(batch, details=False).drop("payload", *JSON_COLUMNS)) as parsed:
             earlier = None
             if batch_id > 0:
                 named = measured_lookup(parsed.select("trip_id").distinct())
@@ -162,7 +162,7 @@ def run_metrics_job(
             )
         log.info("Taxi batch %d: %s", batch_id, totals.get)
 
-    run_batches(open_stream(spark, source, RECORDS.schema), count_batch, checkpoint, interval)
+    run_batches(open_stream(spark, source, RECORDS), count_batch, checkpoint, interval)
 
 
 def batch_counts(spark: SparkSession, output: str) -> BatchTable:

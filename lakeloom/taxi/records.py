@@ -13,7 +13,9 @@ from lakeloom.sources.datasets import Dataset
 
 # ``sequence_no`` is the order of arrival over both streams.
 RECORDS = Dataset(
-    "trip_records", "sequence_no bigint, stream_name string, arrived_at timestamp, payload string"
+    "trip_records",
+    "sequence_no bigint, stream_name string, arrived_at timestamp, payload string",
+    spread_by="sequence_no",
 )
 START, END = "trip_start", "trip_end"
 
@@ -50,8 +52,12 @@ def is_start() -> Column:
     return F.col("stream_name") == START
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Parse each record and add its ``trip_id`` and its first ``fault``, null if it is valid."""
+def parse(records: DataFrame, details: bool = True) -> DataFrame:
+    """Parse each record and add its ``trip_id`` and its first ``fault``, null if it is valid.
+
+    Without ``details`` only the fields that decide on validity are kept, which is cheaper.
+    """
+    fields = FIELD_TYPES if details else ("estimated_fare_amount", *END_AMOUNTS)
     trip_id = F.nullif(json_field("trip_id"), F.lit(""))
     faults = {
         "not_an_object": ~is_json_object(),
@@ -61,7 +67,7 @@ def parse(records: DataFrame) -> DataFrame:
     for amount in END_AMOUNTS:
         faults[amount] = ~is_start() & ~is_number(json_field(amount)) & has_json_field(amount)
     of_trips = records.where(F.col("stream_name").isin(START, END))
-    parsed = with_json_fields(of_trips, F.col("payload"), ["trip_id", *FIELD_TYPES])
+    parsed = with_json_fields(of_trips, F.col("payload"), ["trip_id", *fields])
     return parsed.withColumns({"trip_id": trip_id, "fault": first_label(faults)})
 
 
@@ -136,7 +142,7 @@ def hourly_counts(judged: DataFrame) -> DataFrame:
 
 def orphan_ends(records: DataFrame) -> DataFrame:
     """The ends that were skipped, and whether their trip started later or never."""
-    parsed = parse(records)
+    parsed = parse(records, details=False)
     judged = with_outcomes(parsed.where(F.col("stream_name") == END), early_ends(parsed))
     reason = F.when(F.col("first_start_no").isNull(), "never_started").otherwise("start_later")
     skipped = judged.where(F.col("outcome") == "skipped")

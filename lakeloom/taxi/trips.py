@@ -57,7 +57,7 @@ def advance(stored: DataFrame, parsed: DataFrame) -> DataFrame:
 def open_trips(records: DataFrame) -> DataFrame:
     """The trips that have no end after their last start, and why."""
     trips = (
-        valid(parse(records))
+        valid(parse(records, details=False))
         .groupBy("trip_id")
         .agg(
             F.max_by("arrived_at", start_no()).alias("last_start_at"),

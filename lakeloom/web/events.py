@@ -18,7 +18,9 @@ from lakeloom.operators.payloads import (
 from lakeloom.sources.datasets import Dataset
 
 # ``data`` is the base64 of a UTF-8 JSON object.
-RECORDS = Dataset("web_records", "record_id string, arrived_at timestamp, data string")
+RECORDS = Dataset(
+    "web_records", "record_id string, arrived_at timestamp, data string", spread_by="record_id"
+)
 
 # Parts of a browser's name that mark a mobile device.
 MOBILE_MARKERS = ("Mobile", "iPhone", "Android", "iPad")

@@ -5,21 +5,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakeloom.sources.datasets import Dataset
 from lakeloom.streaming.records import open_stream, to_records
 from lakeloom.streaming.runs import await_all, run_append, start_append
 from lakeloom.streaming.windows import closed_windows
 from tests.support import forget_last_commit, rows_of, table, values_of, write_rows
 
+IDS, TIMES = Dataset("ids", "id int"), Dataset("times", "time timestamp")
+
 
 def test_each_file_is_appended_once_across_crashes_however_old_it_is(spark, tmp_path):
     def run():
-        stream = open_stream(spark, f"{tmp_path}/in", "id int")
+        stream = open_stream(spark, f"{tmp_path}/in", IDS)
         run_append(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
 
-    write_rows(tmp_path / "in/a.parquet", "id int", [(1,), (1,), (None,)])
+    write_rows(tmp_path / "in/a.parquet", IDS.schema, [(1,), (1,), (None,)])
     run()
     forget_last_commit(tmp_path / "checkpoint")
-    write_rows(tmp_path / "in/restored.parquet", "id int", [(2,)])
+    write_rows(tmp_path / "in/restored.parquet", IDS.schema, [(2,)])
     os.utime(tmp_path / "in/restored.parquet", (1000, 1000))
     run()
     run()
@@ -29,8 +32,8 @@ def test_each_file_is_appended_once_across_crashes_however_old_it_is(spark, tmp_
 def test_a_window_is_emitted_once_when_it_closes_and_later_events_are_dropped(spark, tmp_path):
     def counts_after(name, *clocks):
         times = [(datetime.fromisoformat(f"2024-06-01 00:{clock}"),) for clock in clocks]
-        write_rows(tmp_path / f"in/{name}.parquet", "time timestamp", [*times, (None,)])
-        events, span = open_stream(spark, f"{tmp_path}/in", "time timestamp"), timedelta(minutes=2)
+        write_rows(tmp_path / f"in/{name}.parquet", TIMES.schema, [*times, (None,)])
+        events, span = open_stream(spark, f"{tmp_path}/in", TIMES), timedelta(minutes=2)
         windows = closed_windows(events, "time", span, span, [], [F.count("*").alias("events")])
         run_append(windows, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
         stored = spark.read.parquet(f"{tmp_path}/out")
@@ -41,8 +44,8 @@ def test_a_window_is_emitted_once_when_it_closes_and_later_events_are_dropped(sp
 
 
 def test_one_failing_query_stops_the_others(spark, tmp_path):
-    write_rows(tmp_path / "in/a.parquet", "id int", [(1,)])
-    stream = open_stream(spark, f"{tmp_path}/in", "id int")
+    write_rows(tmp_path / "in/a.parquet", IDS.schema, [(1,)])
+    stream = open_stream(spark, f"{tmp_path}/in", IDS)
     broken = stream.where(F.raise_error(F.lit("made-up failure")).cast("boolean"))
     queries = [
         start_append(rows, f"{tmp_path}/{name}", f"{tmp_path}/{name}_state", interval="1 second")

@@ -24,8 +24,11 @@ from lakeloom.sources.text_files import LINES_SCHEMA
 
 Row = tuple[Any, ...]
 
-# The sample folders that results are compared on; the last has extra nulls and repeated rows.
-SAMPLES = ("sf0.001", "odd")
+SAMPLE_ROOT = Path(os.environ["TEST_DATA_DIR"])
+# The sample folders that results are compared on. Where it is installed, the one with extra nulls
+# and repeated rows stands in for the plain one of its size. TEST_SAMPLES can list others.
+_USUAL_SAMPLE = "odd" if (SAMPLE_ROOT / "odd").exists() else "sf0.01"
+SAMPLES = os.environ.get("TEST_SAMPLES", _USUAL_SAMPLE).split(",")
 
 # Settings under which small tables take the paths of huge ones: no broadcasts, many tasks.
 LIKE_LARGE_TABLES = {
@@ -38,10 +41,7 @@ LIKE_LARGE_TABLES = {
 
 
 def sample_folder(name: str) -> str:
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("The sample with odd rows is not installed")
-    return str(folder)
+    return str(SAMPLE_ROOT / name)
 
 
 def at(text: str) -> datetime:
