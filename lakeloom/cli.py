@@ -21,6 +21,7 @@ from lakeloom.apartments.schemas import LOAD_COLUMNS
 from lakeloom.coverage import jobs as coverage
 from lakeloom.music import jobs as music
 from lakeloom.music import streams as music_streams
+from lakeloom.plans.inspection import plan_text, scale_hazards
 from lakeloom.rentals import jobs as rentals
 from lakeloom.results import QUERIES
 from lakeloom.session import build_session
@@ -129,6 +130,14 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
         result.show(truncate=False)
 
 
+def explain_query(spark: SparkSession, name: str, data_dir: str) -> None:
+    """Print the final plan of a named result and its hazards. Earlier steps are run to get it."""
+    result = QUERIES[name](spark, data_dir)
+    print(plan_text(result, "formatted"))
+    for hazard in scale_hazards(result):
+        log.warning("This plan %s", hazard)
+
+
 COMMANDS: dict[str, Callable[..., object]] = {
     "music-kpis": music.run_kpi_job,
     "track-reports": music.run_track_report_job,
@@ -154,6 +163,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "web-dead-letters": web.run_dead_letter_job,
     "import-csv": run_import_job,
     "query": run_query,
+    "explain": explain_query,
 }
 
 

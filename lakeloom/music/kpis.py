@@ -39,10 +39,9 @@ HOUR_SCHEMA = (
 
 
 def dated(plays: DataFrame) -> DataFrame:
-    """The plays that have a time, with its ``listen_date`` and ``listen_hour``."""
-    return plays.where(F.col("listen_time").isNotNull()).withColumns(
-        {"listen_date": F.to_date("listen_time"), "listen_hour": F.hour("listen_time")}
-    )
+    """The plays that have a time, with its ``listen_date``."""
+    timed = plays.where(F.col("listen_time").isNotNull())
+    return timed.withColumn("listen_date", F.to_date("listen_time"))
 
 
 def age_group() -> Column:
@@ -84,11 +83,13 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFra
     ``listen_counts`` is the top artist's count, not the hour's. A session is a distinct instant at
     which a user played something, and ``diversity_index`` is distinct tracks per listen.
     """
-    plays = dated(plays).where(all_present(["user_id", "track_id"]))
+    plays = plays.where(all_present(["user_id", "track_id", "listen_time"]))
     audience = _hourly_audience(plays, songs, users)
     repertoire = _hourly_repertoire(plays, songs, users)
-    return audience.join(repertoire, list(HOUR_KEY)).select(
-        *HOUR_KEY,
+    hour_start = F.timestamp_seconds(F.col("epoch_hour") * 3600)
+    return audience.join(repertoire, "epoch_hour").select(
+        F.to_date(hour_start).alias("listen_date"),
+        F.hour(hour_start).alias("listen_hour"),
         "unique_listeners",
         "listen_counts",
         "top_artist",
@@ -98,21 +99,27 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFra
     )
 
 
+def _epoch_hour() -> Column:
+    """A play's hour as one number, which is cheaper to group and shuffle than date and hour."""
+    return F.floor(F.unix_seconds("listen_time") / 3600).alias("epoch_hour")
+
+
 def _hourly_audience(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     listened = lookup_join(plays, count_copies(songs, ["track_id"], "listings"), ["track_id"])
-    per_user = listened.groupBy(*HOUR_KEY, "user_id").agg(
-        F.sum("listings").alias("listens"), F.count_distinct("listen_time").alias("sessions")
+    sessions = listened.groupBy("user_id", "listen_time").agg(F.sum("listings").alias("listens"))
+    per_user = sessions.groupBy(_epoch_hour(), "user_id").agg(
+        F.sum("listens").alias("listens"), F.count("*").alias("sessions")
     )
     per_age_group = (
         lookup_join(per_user, users.select("user_id", age_group()), ["user_id"])
-        .groupBy(*HOUR_KEY, "age_group")
+        .groupBy("epoch_hour", "age_group")
         .agg(
             F.count("*").alias("listeners"),
             F.sum("listens").alias("listens"),
             F.sum("sessions").alias("sessions"),
         )
     )
-    return per_age_group.groupBy(*HOUR_KEY).agg(
+    return per_age_group.groupBy("epoch_hour").agg(
         F.sum("listeners").alias("unique_listeners"),
         F.sum("listens").alias("listens"),
         F.sum("sessions").alias("sessions"),
@@ -122,20 +129,20 @@ def _hourly_audience(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Da
 
 def _hourly_repertoire(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
     of_users = lookup_join(plays, users.select("user_id"), ["user_id"], "left_semi")
-    per_track = count_copies(of_users, [*HOUR_KEY, "track_id"], "plays")
+    per_track = of_users.groupBy(_epoch_hour(), "track_id").agg(F.count("*").alias("plays"))
     # Each track gets a row per artist, and one more without an artist by which it is counted.
     grouped = songs.groupingSets([["track_id", "artists"], ["track_id"]], "track_id", "artists")
     credits = grouped.agg(F.count("*").alias("listings"), F.grouping("artists").alias("tracks"))
     per_artist = (
         lookup_join(per_track, credits, ["track_id"])
-        .groupBy(*HOUR_KEY, "artists")
+        .groupBy("epoch_hour", "artists")
         .agg(
             F.sum(F.col("plays") * F.col("listings")).alias("listens"),
             F.sum("tracks").alias("tracks"),
         )
     )
     artist, listens = F.col("artists"), F.col("listens")
-    return per_artist.groupBy(*HOUR_KEY).agg(
+    return per_artist.groupBy("epoch_hour").agg(
         F.sum("tracks").alias("tracks"),
         most_frequent(artist, listens).alias("top_artist"),
         F.max(F.when(artist.isNotNull(), listens)).alias("listen_counts"),

@@ -20,11 +20,6 @@ from lakeloom.operators.projections import with_costly_columns
 from lakeloom.operators.validation import FieldType, missing_columns
 
 
-def of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``rows`` whose ``file_path`` is listed, once, in ``files``."""
-    return lookup_join(rows, files.select("file_path"), ["file_path"], "left_semi")
-
-
 def modification_times(lines: DataFrame) -> DataFrame:
     """One row per file, with the greatest ``modified_at`` of its lines."""
     return lines.groupBy("file_path").agg(F.max("modified_at").alias("modified_at"))
@@ -51,21 +46,23 @@ class CsvLines:
         """The files whose path meets ``condition``."""
         return CsvLines(self.lines.where(condition), self.headers.where(condition))
 
-    def only(self, files: DataFrame) -> CsvLines:
-        """The files listed, once each, in the ``file_path`` column of ``files``."""
-        return CsvLines(of_files(self.lines, files), self.headers)
+    def records(self, names: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+        """The data lines, with the text under each of the header ``names`` as a column.
 
-    def records(self, names: Sequence[str]) -> DataFrame:
-        """The data lines, with the text under each of the header ``names`` as a column."""
-        return self._with_fields(self.lines.where(_is_data_line()), names)
+        ``among`` narrows them to some files, given by their rows from :meth:`check`.
+        """
+        data_lines = self.lines.where(_is_data_line())
+        if among is None:
+            return _with_fields(data_lines, self.headers, names, "left")
+        return _with_fields(data_lines, among, names, "inner")
 
     def check(self, types: Mapping[str, FieldType], required: Column) -> DataFrame:
         """Check every file by its header and all of its data lines, in one pass.
 
         ``required`` is the array of names that a file must have, which may depend on its path. Each
-        file gets its ``modified_at``, whether it ``has_text``, its ``data_rows``, the sorted arrays
-        ``missing_columns`` and ``bad_columns`` (present, but with a field that breaks its type),
-        and ``admitted`` if both are empty.
+        file gets its ``header`` and ``modified_at``, whether it ``has_text``, its ``data_rows``,
+        the sorted arrays ``missing_columns`` and ``bad_columns`` (present, but with a field that
+        breaks its type), and ``admitted`` if both are empty.
         """
         typed = {name: kind for name, kind in types.items() if kind is not FieldType.TEXT}
         is_data = _is_data_line()
@@ -74,7 +71,7 @@ class CsvLines:
             for name, kind in typed.items()
         )
         contents = (
-            self._with_fields(self.lines, list(typed))
+            _with_fields(self.lines, self.headers, list(typed), "left")
             .groupBy("file_path")
             .agg(
                 F.max("modified_at").alias("modified_at"),
@@ -89,20 +86,9 @@ class CsvLines:
             contents.join(self.headers, "file_path", "left")
             .withColumns({"missing_columns": missing, "bad_columns": bad})
             .withColumn("admitted", F.size("missing_columns") + F.size("bad_columns") == 0)
-            .drop("header", "broken")
+            .drop("broken")
         )
 
-    def _with_fields(self, lines: DataFrame, names: Sequence[str]) -> DataFrame:
-        places = F.array(*(F.array_position("header", name) for name in names))
-        layouts = self.headers.select("file_path", places.cast("array<int>").alias("_places"))
-        placed = lookup_join(lines, layouts, ["file_path"], "left")
-        split = with_costly_columns(placed, _fields=split_csv(F.col("line_text")))
-        fields = {
-            name: F.expr(f"nullif(get(_fields, get(_places, {index}) - 1), '')")
-            for index, name in enumerate(names)
-        }
-        return split.withColumns(fields).drop("_places", "_fields")
-
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """One row per header field of each file: its narrowest type and its empty fields."""
@@ -129,6 +115,19 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_fields(lines: DataFrame, headers: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+    """Look each name's place up once per file, and split each line once."""
+    places = F.array(*(F.array_position("header", name) for name in names))
+    layouts = headers.select("file_path", places.cast("array<int>").alias("_places"))
+    placed = lookup_join(lines, layouts, ["file_path"], how)
+    split = with_costly_columns(placed, _fields=split_csv(F.col("line_text")))
+    fields = {
+        name: F.expr(f"nullif(get(_fields, get(_places, {index}) - 1), '')")
+        for index, name in enumerate(names)
+    }
+    return split.withColumns(fields).drop("_places", "_fields")
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where((F.col("line_no") == 1) & (F.col("line_text") != ""))
     return first_lines.select("file_path", split_csv(F.col("line_text")).alias("header"))

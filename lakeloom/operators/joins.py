@@ -44,6 +44,11 @@ def measured_lookup(rows: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if size.get["bytes"] <= limit else lookup
 
 
+def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others`` now. If those keys are few, no row is shuffled."""
+    return lookup_join(rows, measured_lookup(others.select(*keys).distinct()), keys, "left_semi")
+
+
 def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
     """One row per distinct value of ``columns``, with the number of rows that had it.
 

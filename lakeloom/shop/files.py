@@ -56,23 +56,16 @@ class CheckedFiles:
     def of(cls, lines: DataFrame) -> CheckedFiles:
         """Check the files now. A verdict's lists of columns are sorted and joined by commas."""
         landed = CsvLines.of(lines.where(has_dataset() & is_csv()))
-        verdicts = _check(landed).select(
-            "file_path",
-            "dataset",
-            "data_rows",
-            F.array_join("missing_columns", ",").alias("missing_columns"),
-            F.array_join("bad_columns", ",").alias("bad_columns"),
-            "admitted",
-            "modified_at",
-        )
-        return cls(landed, measured_lookup(verdicts))
+        lists = {name: F.array_join(name, ",") for name in ("missing_columns", "bad_columns")}
+        return cls(landed, measured_lookup(_check(landed).withColumns(lists)))
 
     def admitted_records(self, dataset: ShopDataset) -> DataFrame:
         """The typed records of a dataset's admitted files."""
-        files = self.landed.where(dataset.owns_file()).only(self.verdicts.where("admitted"))
+        own = self.landed.where(dataset.owns_file())
+        texts = own.records(list(dataset.columns), among=self.verdicts.where("admitted"))
         # The check has vouched for the form of every field, so a plain cast will do.
-        typed = {name: F.col(name).try_cast(kind.value) for name, kind in dataset.columns.items()}
-        return files.records(list(typed)).withColumns(typed).select(*typed, *ORIGIN)
+        typed = {name: F.col(name).try_cast(kind.value) for name, kind in dataset.numbers.items()}
+        return texts.withColumns(typed).select(*dataset.columns, *ORIGIN)
 
     def rejected_lines(self) -> DataFrame:
         """Every line of the rejected files, with what is wrong with its file."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import lookup_join, measured_lookup
+from lakeloom.operators.joins import with_keys_of
 from lakeloom.operators.merges import put_latest
 from lakeloom.operators.projections import union_by_name
 from lakeloom.operators.validation import cast_or_reject
@@ -16,7 +16,7 @@ from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.shop import kpis
 from lakeloom.shop.files import CheckedFiles, csv_files
-from lakeloom.shop.schemas import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS, TEXT
+from lakeloom.shop.schemas import DATASETS, ORDER_ITEMS, ORDERS, ORIGIN, PRODUCTS
 from lakeloom.shop.validation import ReadyArea, count_admitted, run_validation_job
 from lakeloom.sources.datasets import read_folders
 from lakeloom.sources.partitions import by_id_block, by_month
@@ -24,9 +24,8 @@ from lakeloom.sources.tables import BatchTable, KeyedTable
 
 log = logging.getLogger(__name__)
 
-_ITEM_NUMBERS = {name: kind for name, kind in ORDER_ITEMS.required.items() if kind is not TEXT}
 _CONVERTED_ITEM_SCHEMA = "file_path string, line_no bigint, " + ", ".join(
-    f"{name} {kind.value}" for name, kind in _ITEM_NUMBERS.items()
+    f"{name} {kind.value}" for name, kind in ORDER_ITEMS.numbers.items()
 )
 
 
@@ -71,7 +70,7 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
     orders = kpis.with_order_date(orders)
     if first_waiting > 0:
         orders = _orders_to_recompute(area, orders, first_waiting)
-        items = _having(items, orders, "order_id")
+        items = with_keys_of(items, orders, ["order_id"])
     with cached(kpis.sales(orders, items, products)) as sales:
         undated = kpis.count_undated_matches(sales)
         run_together(
@@ -102,9 +101,9 @@ def convert_items(lines: DataFrame, output: str) -> None:
     Overwrites ``<output>/accepted`` with the typed rows, and ``<output>/quarantine`` with the
     others, their raw line and the column that they were ``rejected_for``.
     """
-    texts = csv_files(lines, ORDER_ITEMS).records(list(_ITEM_NUMBERS)).drop("modified_at")
+    texts = csv_files(lines, ORDER_ITEMS).records(list(ORDER_ITEMS.numbers)).drop("modified_at")
     failed = F.col("rejected_for").isNotNull()
-    with cached(cast_or_reject(texts, _ITEM_NUMBERS)) as judged:
+    with cached(cast_or_reject(texts, ORDER_ITEMS.numbers)) as judged:
         accepted = judged.where(~failed).drop("line_text", "rejected_for")
         accepted.write.parquet(f"{output}/accepted", "overwrite")
         judged.where(failed).write.parquet(f"{output}/quarantine", "overwrite")
@@ -123,14 +122,9 @@ def _orders_to_recompute(area: ReadyArea, dated_orders: DataFrame, first_new: in
     changes = [
         area.records(ORDERS).read(since=first_new),
         items.read(since=first_new),
-        _having(items.read(), new_products, "product_id"),
+        with_keys_of(items.read(), new_products, ["product_id"]),
     ]
-    changed = _having(dated_orders, union_by_name(changes), "order_id")
+    changed = with_keys_of(dated_orders, union_by_name(changes), ["order_id"])
     day = F.col("order_date")
     days = [row.order_date for row in changed.select(day).distinct().collect()]
     return dated_orders.where(day.isin(days)).unionByName(changed.where(day.isNull()))
-
-
-def _having(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in ``others``. If those are few, no row is shuffled."""
-    return lookup_join(rows, measured_lookup(others.select(key).distinct()), [key], "left_semi")

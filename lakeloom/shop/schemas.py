@@ -40,6 +40,11 @@ class ShopDataset:
     def columns(self) -> dict[str, FieldType]:
         return {**self.required, **dict.fromkeys(self.optional, TEXT)}
 
+    @property
+    def numbers(self) -> dict[str, FieldType]:
+        """The columns that are not left as text."""
+        return {name: kind for name, kind in self.required.items() if kind is not TEXT}
+
     @property
     def schema(self) -> str:
         """That of the typed records, which also say where they came from."""

@@ -8,8 +8,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.operators.csv_lines import modification_times, of_files
-from lakeloom.operators.joins import measured_lookup
+from lakeloom.operators.csv_lines import modification_times
+from lakeloom.operators.joins import with_keys_of
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.plans.concurrency import run_together
 from lakeloom.session import configure
@@ -84,4 +84,4 @@ def _of_unjudged_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     files = modification_times(lines)
     stands = verdicts.admitted | (verdicts.modified_at >= files.modified_at)
     unjudged = files.join(verdicts, (verdicts.file_path == files.file_path) & stands, "left_anti")
-    return of_files(lines, measured_lookup(unjudged))
+    return with_keys_of(lines, unjudged, ["file_path"])

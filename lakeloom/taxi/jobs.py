@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import lookup_join, measured_lookup
+from lakeloom.operators.joins import with_keys_of
 from lakeloom.operators.payloads import JSON_COLUMNS
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached, materialize
@@ -151,8 +151,7 @@ def run_metrics_job(
         with cached(records.parse(batch, details=False).drop("payload", *JSON_COLUMNS)) as parsed:
             earlier = None
             if batch_id > 0:
-                named = measured_lookup(parsed.select("trip_id").distinct())
-                earlier = lookup_join(starts.read(before=batch_id), named, ["trip_id"], "left_semi")
+                earlier = with_keys_of(starts.read(before=batch_id), parsed, ["trip_id"])
             judged = records.with_outcomes(parsed, records.early_ends(parsed, earlier))
             counts, totals = _counted(judged)
             run_together(

@@ -25,6 +25,14 @@ def test_a_named_result_is_stored(spark, tmp_path):
     assert_matches_sql(spark.read.parquet(output), DEVICE_SEGMENTS, data)
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_plan_shows_that_only_the_needed_columns_are_read(capsys):
+    assert main(["explain", "--name", "top_genres", "--data-dir", sample_folder("sf0.001")]) == 0
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<track_id:string,listen_time:timestamp>" in plan
+    assert "ReadSchema: struct<track_id:string,track_genre:string>" in plan
+
+
 def test_a_table_is_extracted_from_a_database(spark, database, tmp_path):
     viewings = table(spark, VIEWINGS.schema, (7, 1, at("2024-06-03 10:00:00")), (8, 9))
     database.append(viewings.drop("snapshot_date"), VIEWINGS.name)
