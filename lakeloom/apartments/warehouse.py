@@ -159,6 +159,7 @@ class Warehouse:
 
     def _merge_fact(self, position: Position, load_time: datetime) -> Position:
         """Merge the raw viewings from the fact's latest on, and set aside those that don't fit."""
+        self.fact.recover()
         since = self._resume_from(position) or EPOCH
         days = [day for day in self.viewings.partitions() if day >= since.date().isoformat()]
         raw = self.viewings.read(days), self.listings.read(), self.attributes.read()

@@ -61,12 +61,12 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
 
     # Files are retired under the number of the last validation batch that the run included.
     retired = BatchTable(spark, f"{output}/retired_files", "file_path string")
-    first_waiting, last_waiting = retired.next_batch_id(), area.verdicts.next_batch_id() - 1
-    if last_waiting < first_waiting or not all(count_admitted(area.verdicts.read()).values()):
+    first_waiting, validated = retired.next_batch_id(), area.verdicts.next_batch_id()
+    if first_waiting == validated or not all(count_admitted(area.verdicts.read()).values()):
         log.info("Nothing to do: no new file, or a dataset still has no admitted one")
         return KpiRun(admitted)
 
-    orders, items, products = (area.records(dataset).read() for dataset in DATASETS)
+    orders, items, products = (area.records(each).read(before=validated) for each in DATASETS)
     orders = kpis.with_order_date(orders)
     if first_waiting > 0:
         orders = _orders_to_recompute(area, orders, first_waiting)
@@ -78,7 +78,7 @@ def run_kpi_job(spark: SparkSession, landing: str, output: str) -> KpiRun:
             lambda: category_table(spark, output).merge(kpis.category_wise_summary(sales)),
             lambda: daily_table(spark, output).merge(kpis.daily_order_summary(sales)),
         )
-    retired.write(last_waiting, area.verdicts.read(since=first_waiting).where("admitted"))
+    retired.write(validated - 1, area.verdicts.read(since=first_waiting).where("admitted"))
     log.info("Summaries updated; %d match(es) are left out for their order's time", undated)
     return KpiRun(admitted, updated=True, undated_matches=undated)
 
@@ -126,5 +126,6 @@ def _orders_to_recompute(area: ReadyArea, dated_orders: DataFrame, first_new: in
     ]
     changed = with_keys_of(dated_orders, union_by_name(changes), ["order_id"])
     day = F.col("order_date")
+    # At most one value per calendar day comes back, however many orders have changed.
     days = [row.order_date for row in changed.select(day).distinct().collect()]
     return dated_orders.where(day.isin(days)).unionByName(changed.where(day.isNull()))

@@ -16,11 +16,8 @@ from pyspark.sql.types import StructType
 from lakeloom.session import configure
 from lakeloom.sources.filesystem import Location, escape_glob
 
-# Parquet is split only between row groups, which are about this large.
-_ROW_GROUP_BYTES = 128_000_000
-# Spreading costs a shuffle. It pays from this size on, if it multiplies the busy cores by the gain.
-_SPREAD_FROM_BYTES = 1_000_000
-_SPREAD_GAIN = 4
+# Below this many unpacked bytes, a table is parsed sooner than it could be shuffled.
+_SPREAD_FROM_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -48,14 +45,14 @@ class Dataset:
     def spread(self, rows: DataFrame, path: str) -> DataFrame:
         """Deal rows out to all cores if the files at ``path`` would leave most of them idle.
 
-        A table that is large for the cluster has enough files or row groups, and is not shuffled.
+        A task reads whole row groups. A table that is large for the cluster has enough of them,
+        and is not shuffled.
         """
         if self.spread_by is None:
             return rows
-        few = rows.sparkSession.sparkContext.defaultParallelism // _SPREAD_GAIN
-        sizes = list(islice(Location(rows.sparkSession, path).file_sizes(), few + 1))
-        tasks = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
-        is_narrow = tasks <= few and sum(sizes) >= _SPREAD_FROM_BYTES
+        enough = rows.sparkSession.sparkContext.defaultParallelism // 2
+        sizes = list(islice(Location(rows.sparkSession, path).row_group_sizes(), enough))
+        is_narrow = len(sizes) < enough and sum(sizes) >= _SPREAD_FROM_BYTES
         return rows.repartition(self.spread_by) if is_narrow else rows
 
 

@@ -61,14 +61,18 @@ class Location:
         found = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
         return (entry.getPath().getName() for entry in reversed(found))
 
-    def file_sizes(self) -> Iterator[int]:
-        """The bytes of this file, or of each data file below this folder, listed as asked for."""
-        if self.exists():
-            listing = self._fs.listFiles(self._path, True)
-            while listing.hasNext():
-                entry = listing.next()
-                if not entry.getPath().getName().startswith(("_", ".")):
-                    yield entry.getLen()
+    def row_group_sizes(self) -> Iterator[int]:
+        """The unpacked bytes of each row group of this Parquet file, or of those in this folder.
+
+        Only footers are read, each when its sizes are asked for.
+        """
+        parquet = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        listing = self._fs.listStatusIterator(self._path) if self.exists() else None
+        while listing and listing.hasNext():
+            entry = listing.next()
+            if entry.isFile() and entry.getLen() and entry.getPath().getName()[0] not in "_.":
+                for row_group in parquet.readFooter(self._fs.getConf(), entry).getBlocks():
+                    yield row_group.getTotalByteSize()
 
     def data_files(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths of all files below the folder, empty ones included.

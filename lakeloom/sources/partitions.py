@@ -37,9 +37,10 @@ class Partitioning:
 
     def labels_below(self, table: Location) -> set[str]:
         """The partitions that a table has a folder for."""
-        return {name.removeprefix(self.folder("")) for name in table.names(self.folder("*"))}
+        return {name.removeprefix(self.folder("")) for name in table.names(self.folder())}
 
-    def folder(self, label: str) -> str:
+    def folder(self, label: str = "*") -> str:
+        """The name of a partition's folder, by default the pattern of them all."""
         return f"{self.name}={label}"
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:

@@ -18,6 +18,10 @@ from lakeloom.sources.datasets import empty_table, parse_schema, read_folders, r
 from lakeloom.sources.filesystem import MARK_SUCCESS, Location
 from lakeloom.sources.partitions import NULL_PARTITION, Partitioning
 
+# Where Spark writes new partitions before it swaps them in, and our mark for one that we took over.
+_STAGING_FOLDERS = ".spark-staging-*"
+_RECOVERED = "_RECOVERED"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -25,7 +29,8 @@ class KeyedTable:
 
     A merge reads and rewrites only the partitions that its rows fall in. Spark writes the new
     partitions aside and swaps them in after the last task has succeeded, so a merge that fails
-    leaves the table as it was, and lost tasks can always read their input again.
+    leaves the table as it was, and lost tasks can always read their input again. If the whole
+    application dies during the swap, the next writer finishes it.
     """
 
     spark: SparkSession
@@ -40,7 +45,7 @@ class KeyedTable:
 
     def is_blank(self) -> bool:
         """Whether no row was ever written."""
-        return not any(Location(self.spark, self.path).names(self.partitioning.folder("*")))
+        return not any(Location(self.spark, self.path).names(self.partitioning.folder()))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without even listing the files of the others."""
@@ -50,10 +55,11 @@ class KeyedTable:
         return read_folders(self.spark, [self._folder(label) for label in present], self.schema)
 
     def find(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``wanted``, as they are now, whatever their partition.
+        """The stored rows with the keys of ``wanted``, as they are before a :meth:`move`.
 
         Of the whole table only a few columns are scanned; full rows are read where keys match.
         """
+        self.recover()
         if self.is_blank():
             return empty_table(self.spark, self.schema)
         keys = measured_lookup(wanted.select(*self.keys).distinct())
@@ -67,6 +73,7 @@ class KeyedTable:
 
         A row's partition must follow from its key; if it can change, use :meth:`move`.
         """
+        self.recover()
         if self.is_blank():
             stored = empty_table(self.spark, self.schema)
         else:
@@ -74,15 +81,16 @@ class KeyedTable:
             if not touched:
                 return
             stored = self.read(touched)
-        self.overwrite_partitions(how(stored, source, self.keys, **options))
+        self._write(how(stored, source, self.keys, **options))
 
     def move(self, source: DataFrame, origins: Collection[str]) -> set[str]:
         """Replace rows by key that are stored in ``origins`` and may belong elsewhere now.
 
         Returns the partitions that were rewritten.
         """
+        self.recover()
         if self.is_blank():
-            self.overwrite_partitions(source)
+            self._write(source)
             return self.partitions()
         source, destinations = self._stage(source)
         vacated = set(origins) - destinations
@@ -90,7 +98,7 @@ class KeyedTable:
             staying = without_keys(self.read(vacated), source, self.keys)
             vacated -= self.partitioning.labels_in(staying)
         touched = destinations.union(origins)
-        self.overwrite_partitions(replace_by_key(self.read(touched), source, self.keys))
+        self._write(replace_by_key(self.read(touched), source, self.keys))
         # Spark only replaces partitions for which it has rows.
         for label in vacated:
             empty_table(self.spark, self.schema).write.parquet(self._folder(label), "overwrite")
@@ -98,8 +106,20 @@ class KeyedTable:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
-        writer = self.partitioning.writer(rows.to(parse_schema(self.schema)))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+        self.recover()
+        self._write(rows)
+
+    def recover(self) -> None:
+        """Finish a swap that was cut short, perhaps between dropping a partition and its renewal.
+
+        Every write does this first. Call it yourself before reading what a write will depend on.
+        """
+        table = Location(self.spark, self.path)
+        for staging in (table / name for name in table.names(_STAGING_FOLDERS)):
+            if staging.is_complete() and not (staging / _RECOVERED).exists():
+                left = [(staging / name).path for name in staging.names(self.partitioning.folder())]
+                self._write(read_folders(self.spark, left, self.schema))
+                (staging / _RECOVERED).create_folder()
 
     def declare(self, name: str) -> None:
         """Create the table in the catalog, unless it is there already."""
@@ -115,6 +135,11 @@ class KeyedTable:
         measured, found = observed(source, labels=F.collect_set(self.partitioning.label()))
         return materialize(measured), set(found.get["labels"])
 
+    def _write(self, rows: DataFrame) -> None:
+        writer = self.partitioning.writer(rows.to(parse_schema(self.schema)))
+        writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="dynamic")
+        writer.parquet(self.path, "overwrite")
+
     def _folder(self, label: str) -> str:
         return f"{self.path}/{self.partitioning.folder(label)}"
 

@@ -15,12 +15,16 @@ from lakeloom.sources.filesystem import Location, escape_glob
 # The location of files that keep arriving, or any streaming DataFrame, such as one read from Kafka.
 StreamSource = str | DataFrame
 
-# Spark would silently pass over a file that arrives with a modification time over a week old.
-_FILE_OPTIONS = {"maxFileAge": "36500d"}
+# The session setting that works a backlog of files off in batches of at most this size.
+BATCH_SIZE = "spark.lakeloom.maxBytesPerBatch"
 
 
 def open_stream(spark: SparkSession, source: StreamSource, dataset: Dataset) -> DataFrame:
-    """The columns of a dataset as a stream. Parquet files are read from the oldest on."""
+    """The columns of a dataset as a stream.
+
+    Parquet files are read from the oldest on. Unless :data:`BATCH_SIZE` is set, all that are
+    waiting form one batch.
+    """
     configure(spark)
     if isinstance(source, DataFrame):
         return source.to(parse_schema(dataset.schema))
@@ -28,7 +32,10 @@ def open_stream(spark: SparkSession, source: StreamSource, dataset: Dataset) ->
     if Location(spark, source).is_file():
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = f"{escape_glob(source[:-1])}[{source[-1]}]"
-    reader = spark.readStream.schema(dataset.schema).options(**_FILE_OPTIONS)
+    # By default Spark silently passes over a file whose modification time is over a week old.
+    reader = spark.readStream.schema(dataset.schema).option("maxFileAge", "36500d")
+    if batch_bytes := spark.conf.get(BATCH_SIZE, None):
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return dataset.spread(reader.parquet(pattern), source)
 
 

@@ -39,15 +39,18 @@ def test_one_bad_field_or_missing_column_rejects_a_file(spark):
         "empty": [None],
     }
     types = {"price": FieldType.NUMBER, "name": FieldType.TEXT, "id": FieldType.INTEGER}
-    verdicts = CsvLines.of(lines_of(spark, files)).check(types, F.lit(list(types)))
+    landed = CsvLines.of(lines_of(spark, files))
+    verdicts = landed.check(types, F.lit(list(types)))
     assert rows_of(verdicts.drop("modified_at")) == [
-        ("blank integer", True, 2, [], ["id"], False),
-        ("empty", False, 0, ["id", "name", "price"], [], False),
-        ("good", True, 2, [], [], True),
-        ("header only", True, 0, [], [], True),
-        ("lacking", True, 1, ["id", "name"], ["price"], False),
-        ("two bad", True, 1, [], ["id", "price"], False),
+        ("blank integer", True, 2, ["id", "name", "price"], [], ["id"], False),
+        ("empty", False, 0, None, ["id", "name", "price"], [], False),
+        ("good", True, 2, ["price", "name", "id", "extra"], [], [], True),
+        ("header only", True, 0, ["id", "name", "price"], [], [], True),
+        ("lacking", True, 1, ["price"], ["id", "name"], ["price"], False),
+        ("two bad", True, 1, ["price", "name", "id"], [], ["id", "price"], False),
     ]
+    admitted = landed.records(["id"], among=verdicts.where("admitted"))
+    assert rows_of(admitted, "file_path", "id") == [("good", "-2"), ("good", "1")]
 
 
 def test_types_are_inferred_per_file_from_all_filled_fields(spark):

@@ -11,9 +11,9 @@ PAYLOADS = Dataset("payloads", "id int, payload binary", spread_by="id")
 
 
 @pytest.mark.parametrize(
-    ("files", "file_bytes", "is_spread"), [(1, 2**21, True), (1, 100, False), (3, 2**21, False)]
+    ("files", "file_bytes", "is_spread"), [(1, 2**22, True), (1, 100, False), (4, 2**22, False)]
 )
-def test_only_a_sizeable_table_in_few_files_is_spread(
+def test_only_a_sizeable_table_in_few_row_groups_is_spread(
     spark, tmp_path, monkeypatch, files, file_bytes, is_spread
 ):
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)

@@ -4,7 +4,7 @@ import pytest
 
 from lakeloom.sources.partitions import NULL_PARTITION, by_day
 from lakeloom.sources.tables import BatchTable, KeyedTable
-from tests.support import failing, file_names, rows_of, table, values_of
+from tests.support import failing, file_names, rows_of, table, values_of, write_text
 
 SCHEMA = "id int, day date, value string"
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
@@ -38,6 +38,17 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_intact(spark, keyed):
     assert rows_of(keyed.read()) == STORED
 
 
+def test_a_swap_that_was_cut_short_is_finished_once_by_the_next_merge(spark, tmp_path, keyed):
+    # The state after a crash between dropping Tuesday's folder and moving its new version in.
+    staging, tuesday = tmp_path / ".spark-staging-1", f"partition_day={TUESDAY}"
+    write_text(staging / "_SUCCESS")
+    (tmp_path / tuesday).rename(staging / tuesday)
+
+    keyed.merge(table(spark, SCHEMA, (2, TUESDAY, "new")))
+    keyed.merge(table(spark, SCHEMA, STORED[0]))
+    assert rows_of(keyed.read()) == [STORED[0], (2, TUESDAY, "new"), *STORED[2:]]
+
+
 def test_rows_are_found_and_moved_across_partitions(spark, keyed):
     moved = table(spark, SCHEMA, (1, None, "new"), (2, None, "new"), (9, None, "new"))
     found = keyed.find(moved)

@@ -6,10 +6,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeloom.sources.datasets import Dataset
-from lakeloom.streaming.records import open_stream, to_records
-from lakeloom.streaming.runs import await_all, run_append, start_append
+from lakeloom.streaming.records import BATCH_SIZE, open_stream, to_records
+from lakeloom.streaming.runs import await_all, run_append, run_batches, start_append
 from lakeloom.streaming.windows import closed_windows
-from tests.support import forget_last_commit, rows_of, table, values_of, write_rows
+from tests.support import forget_last_commit, rows_of, settings, table, values_of, write_rows
 
 IDS, TIMES = Dataset("ids", "id int"), Dataset("times", "time timestamp")
 
@@ -29,6 +29,26 @@ def test_each_file_is_appended_once_across_crashes_however_old_it_is(spark, tmp_
     assert values_of(spark.read.parquet(f"{tmp_path}/out"), "id") == [None, 1, 1, 2]
 
 
+def test_a_backlog_can_be_worked_off_in_batches_from_the_oldest_file_on(spark, tmp_path):
+    for name, number in (("b", 1), ("a", 2)):
+        write_rows(tmp_path / f"in/{name}.parquet", IDS.schema, [(number,)])
+        os.utime(tmp_path / f"in/{name}.parquet", (number, number))
+    batches = {}
+
+    def note(rows, batch_id):
+        batches[batch_id] = values_of(rows, "id")
+
+    with settings(spark, {BATCH_SIZE: "1"}):
+        run_batches(open_stream(spark, f"{tmp_path}/in", IDS), note, f"{tmp_path}/checkpoint")
+    assert batches == {0: [1], 1: [2]}
+
+
+def test_any_streaming_frame_can_be_a_source(spark):
+    ticks = spark.readStream.format("rate").load().withColumnRenamed("timestamp", "time")
+    stream = open_stream(spark, ticks, TIMES)
+    assert stream.isStreaming and stream.dtypes == [("time", "timestamp")]
+
+
 def test_a_window_is_emitted_once_when_it_closes_and_later_events_are_dropped(spark, tmp_path):
     def counts_after(name, *clocks):
         times = [(datetime.fromisoformat(f"2024-06-01 00:{clock}"),) for clock in clocks]
