@@ -51,9 +51,9 @@ def run_warehouse_job(
     """
     load_time = utc_or_now(load_time)
     warehouse = Warehouse(spark, output, lookback)
+    warehouse.declare_tables()
     run_together(
         spark,
-        warehouse.declare_tables,
         lambda: warehouse.load_listings(sources[LISTINGS.name], load_time),
         lambda: warehouse.load_attributes(sources[ATTRIBUTES.name], load_time),
         lambda: warehouse.load_viewings(sources[VIEWINGS.name], load_time),
@@ -111,6 +111,7 @@ class Warehouse:
         self.positions.start(schemas.LOAD_COLUMNS | {FACT: "viewed_at"})
 
     def declare_tables(self) -> None:
+        """Create both zones and their typed tables in the catalog, where they are absent."""
         for name, table in self.tables.items():
             table.declare(name)
 
@@ -150,6 +151,7 @@ class Warehouse:
             self.positions.save(self._merge_fact(position, load_time))
 
     def merge_dim_apartments(self) -> None:
+        """Insert or overwrite every raw listing that has details."""
         self.dim_apartments.merge(star.dim_apartments(self.listings.read(), self.attributes.read()))
 
     def merge_dim_users(self, loaded_after: datetime | None = None) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.music.kpis import GENRE_KEY, dated
 from lakeloom.music.schemas import PLAYS
-from lakeloom.operators.joins import count_copies, lookup_join
+from lakeloom.operators.joins import count_copies, lookup_join, measured_lookup
 from lakeloom.operators.merges import without_keys
 from lakeloom.operators.projections import all_present
 from lakeloom.sources.datasets import read_parquet
@@ -73,7 +73,7 @@ def track_genre_listeners(
     if not stored.is_blank():
         require_checkpoint(spark, checkpoint, table)
     with_genre = songs.where(F.col("track_genre").isNotNull())
-    listings = count_copies(with_genre, ["track_id", "track_genre"], "listings")
+    listings = measured_lookup(count_copies(with_genre, ["track_id", "track_genre"], "listings"))
 
     def add_batch(plays: DataFrame, batch_id: int) -> None:
         totals = (

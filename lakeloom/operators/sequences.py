@@ -47,7 +47,8 @@ def with_quantile_slice(rows: DataFrame, order: str) -> DataFrame:
 
     Finding the cuts takes a pass over that column, so do this before any costly step.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    # Slices are hashed to tasks, so it takes many of them to load the tasks evenly.
+    slices = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4, 256)
     quantiles = rows.approxQuantile(order, [i / slices for i in range(1, slices)], 0.25 / slices)
     cuts = [float("-inf"), *sorted(set(quantiles) or {0.0}), float("inf")]
     return Bucketizer(splits=cuts, inputCol=order, outputCol=SLICE).transform(rows)

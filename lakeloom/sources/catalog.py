@@ -50,7 +50,8 @@ def declare_table(
 
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     location = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitions} LOCATION '{location}'")
 
 

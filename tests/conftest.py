@@ -13,6 +13,12 @@ from lakeloom.sources.database import Database
 
 pytest.register_assert_rewrite("tests.support")
 
+# The tests read only tasks from the event log, and these events would make up most of its size.
+PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -24,6 +30,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(work / "shared"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
             "spark.driver.memory": "4g",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -1,6 +1,8 @@
 import json
 from datetime import date, datetime
 
+from pyspark.sql.streaming import DataStreamWriter
+
 from lakeloom.coverage import jobs, measures
 from lakeloom.coverage.measures import GPS_PRECISION, SIGNAL_STRENGTH, STATUS_COUNT
 from lakeloom.coverage.readings import RECORDS, parse_readings
@@ -49,6 +51,25 @@ def test_the_monitor_resumes_drops_late_readings_and_serves_sql(spark, tmp_path)
     assert (tmp_path / f"out/{GPS_PRECISION.name}/partition_hour=07/provider=gps").is_dir()
 
 
+def test_a_continuous_monitor_triggers_every_20_seconds_until_it_is_stopped(
+    spark, tmp_path, monkeypatch
+):
+    triggers, running, set_trigger = [], [], DataStreamWriter.trigger
+
+    def note_trigger(writer, **trigger):
+        triggers.append(trigger)
+        return set_trigger(writer, **trigger)
+
+    monkeypatch.setattr(DataStreamWriter, "trigger", note_trigger)
+    monkeypatch.setattr(jobs, "await_all", lambda _: running.extend(spark.streams.active))
+    (tmp_path / "in").mkdir()
+    locations = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state"
+    jobs.run_monitor_job(spark, *locations, continuous=True)
+
+    assert triggers == [{"processingTime": "20 seconds"}] * 3
+    assert [query.isActive for query in running] == [False] * 3
+
+
 # Deliberately corrupted postal codes, made up for the tests.
 ODD_CODES = [" 07 ", "07", "7", "a/b=c%41", "..", "Ørvånd", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
 
