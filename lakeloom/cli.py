@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from lakeloom.apartments import extraction, warehouse
 from lakeloom.apartments.schemas import LOAD_COLUMNS
 from lakeloom.coverage import jobs as coverage
+from lakeloom.errors import InvalidInput
 from lakeloom.music import jobs as music
 from lakeloom.music import streams as music_streams
 from lakeloom.plans.inspection import plan_text, scale_hazards
@@ -28,7 +29,7 @@ from lakeloom.session import build_session
 from lakeloom.shop import jobs as shop
 from lakeloom.shop.files import read_landing
 from lakeloom.shop.validation import run_validation_job
-from lakeloom.sources.csv_files import InvalidInput, read_csv_by_name
+from lakeloom.sources.csv_files import read_csv_by_name
 from lakeloom.sources.database import Database
 from lakeloom.sources.imports import run_import_job
 from lakeloom.taxi import jobs as taxi

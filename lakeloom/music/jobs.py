@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.accounts import USERS
+from lakeloom.errors import InvalidInput
 from lakeloom.music import kpis, rankings
 from lakeloom.music.schemas import PLAY_SCHEMA, SONGS
 from lakeloom.operators.merges import upsert_columns
@@ -23,7 +24,7 @@ from lakeloom.operators.validation import first_null
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.session import configure
-from lakeloom.sources.csv_files import InvalidInput, read_csv_by_name, write_csv
+from lakeloom.sources.csv_files import read_csv_by_name, write_csv
 from lakeloom.sources.inbox import Delivery, Inbox
 from lakeloom.sources.partitions import NULL_PARTITION, by_day, by_month
 from lakeloom.sources.tables import BatchTable, KeyedTable

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from lakeloom.shop.schemas import (
 from lakeloom.sources.filesystem import Location
 from lakeloom.sources.text_files import read_lines, unlisted_files
 
+log = logging.getLogger(__name__)
+
 
 def read_landing(spark: SparkSession, landing: str, done: DataFrame | None = None) -> DataFrame:
     """The lines of the CSV files below ``<landing>/new``, or a ``.parquet`` table of such lines.
@@ -33,6 +36,8 @@ def read_landing(spark: SparkSession, landing: str, done: DataFrame | None = Non
     if landing.rstrip("/").endswith(".parquet"):
         return LANDED_LINES.read_at(spark, landing)
     files = [f"new/{name}" for name in Location(spark, f"{landing}/new").data_files("*.csv")]
+    if not files:
+        log.warning("No CSV file has landed in %s/new", landing)
     return read_lines(spark, landing, files if done is None else unlisted_files(files, done))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from lakeloom.errors import InvalidInput, MissingColumns
 from lakeloom.functions.encodings import split_csv
 from lakeloom.operators.inference import with_inferred_types
 from lakeloom.operators.projections import quoted_name, union_by_name
@@ -37,22 +38,6 @@ READ_OPTIONS = {
 }
 
 
-class InvalidInput(ValueError):
-    """The landed files are not what a job needs, and it has changed nothing."""
-
-
-class MissingColumns(InvalidInput):
-    """Files lack required columns; ``by_file`` lists them."""
-
-    def __init__(self, folder: str, by_file: Mapping[str, Sequence[str]]):
-        self.by_file = dict(by_file)
-        name = min(by_file)
-        super().__init__(
-            f"{len(by_file)} file(s) in {folder} lack required columns; "
-            f"{name} lacks {', '.join(by_file[name])}"
-        )
-
-
 def write_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> None:
     """Overwrite ``folder`` with headed CSV files, written by all tasks at once.
 

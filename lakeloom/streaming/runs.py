@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lakeloom.errors import MissingCheckpoint
 from lakeloom.sources.filesystem import Location
 
 
@@ -53,10 +54,7 @@ def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> Non
     Its batches would be numbered from 0 again, and be mistaken for replays of the stored ones.
     """
     if not any(Location(spark, f"{checkpoint}/offsets").names("[0-9]*")):
-        raise FileNotFoundError(
-            f"{output} was written by a stream whose checkpoint is not in {checkpoint}. "
-            "Name that checkpoint, or start with a new output."
-        )
+        raise MissingCheckpoint(checkpoint, output)
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

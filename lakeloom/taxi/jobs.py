@@ -8,6 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.errors import InvalidInput
 from lakeloom.operators.joins import with_keys_of
 from lakeloom.operators.payloads import JSON_COLUMNS
 from lakeloom.plans.concurrency import run_together
@@ -120,7 +121,11 @@ def run_fare_report_job(spark: SparkSession, output: str) -> str:
     The trip job refreshes the report on its own; this is for a report on demand while that job is
     stopped. Returns the snapshot's stamp.
     """
-    return TripStore(configure(spark), output).refresh_fare_report()
+    store = TripStore(configure(spark), output)
+    store.trips.recover()
+    if store.trips.is_blank():
+        raise InvalidInput(f"There are no trips in {store.trips.path}")
+    return store.refresh_fare_report()
 
 
 def run_quarantine_job(

@@ -3,9 +3,10 @@ from datetime import date, datetime
 import pytest
 
 from lakeloom.accounts import USERS
+from lakeloom.errors import InvalidInput, MissingCheckpoint, MissingColumns
 from lakeloom.music import jobs, kpis, rankings, streams, track_counts
 from lakeloom.music.schemas import PLAY_SCHEMA, PLAYS, SONGS
-from lakeloom.sources.csv_files import InvalidInput, MissingColumns, load_csv, write_csv
+from lakeloom.sources.csv_files import load_csv, write_csv
 from lakeloom.sources.datasets import small_table
 from lakeloom.sources.inbox import Inbox
 from tests.support import (
@@ -163,7 +164,7 @@ def test_streamed_listeners_add_up_over_batches_and_survive_a_replay(spark, tmp_
     run()
     forget_last_commit(tmp_path / "checkpoint")
     run()
-    with pytest.raises(FileNotFoundError, match="checkpoint"):
+    with pytest.raises(MissingCheckpoint, match="another checkpoint"):
         run("another checkpoint")
 
     listeners = streams.genre_listeners(spark, f"{tmp_path}/out")

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lakeloom.errors import MissingCheckpoint
 from lakeloom.sources.snapshots import Snapshots
 from lakeloom.taxi import jobs, records, reports, trips
 from lakeloom.taxi.records import END, RECORDS, START
@@ -110,7 +111,7 @@ def test_a_replay_still_corrects_the_day_that_a_restarted_trip_left(spark, tmp_p
     run()
     write_rows(tmp_path / "in/3.parquet", RECORDS.schema, numbered([end("unknown")], first=20))
     store = run()
-    with pytest.raises(FileNotFoundError, match="checkpoint"):
+    with pytest.raises(MissingCheckpoint, match="another checkpoint"):
         run("another checkpoint")
 
     snapshots = map(store.fare_reports.read, store.fare_reports.stamps())
@@ -118,6 +119,9 @@ def test_a_replay_still_corrects_the_day_that_a_restarted_trip_left(spark, tmp_p
         [("2024-06-01", 1), ("2024-06-04", 2)],
         [("2024-06-01", 1), ("2024-06-03", 1)],
     ]
+    incremental = rows_of(store.fare_reports.latest())
+    on_demand = jobs.run_fare_report_job(spark, f"{tmp_path}/out")
+    assert rows_of(store.fare_reports.read(on_demand)) == incremental
     set_aside = rows_of(store.set_aside.read(), "sequence_no", "reason")
     assert set_aside == [(11, "no_trip"), (20, "no_trip")]
 

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from lakeloom.errors import MissingCheckpoint
 from lakeloom.sources.tables import BatchTable
 from lakeloom.web import events, jobs, reports
 from lakeloom.web.events import RECORDS
@@ -84,7 +85,7 @@ def test_every_record_is_delivered_once_across_crashes_and_replays(spark, tmp_pa
     run()
     forget_last_commit(tmp_path / "checkpoint/stream")
     delivery = run()
-    with pytest.raises(FileNotFoundError, match="checkpoint"):
+    with pytest.raises(MissingCheckpoint, match="another checkpoint"):
         run("another checkpoint")
 
     assert rows_of(delivery.events.read(), "id", "city", "state") == [(None, city, "")] * 2

@@ -5,13 +5,8 @@ from itertools import product
 
 import pytest
 
-from lakeloom.sources.csv_files import (
-    InvalidInput,
-    MissingColumns,
-    load_csv,
-    read_csv_by_name,
-    write_csv,
-)
+from lakeloom.errors import InvalidInput, MissingColumns
+from lakeloom.sources.csv_files import load_csv, read_csv_by_name, write_csv
 from lakeloom.sources.imports import run_import_job
 from tests.support import at, rows_of, settings, table, write_text
 

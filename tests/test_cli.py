@@ -48,3 +48,9 @@ def test_a_table_is_extracted_from_a_database(spark, database, tmp_path):
 def test_refused_input_gives_a_message_and_a_failing_status(tmp_path, caplog):
     assert main(["music-kpis", "--source", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 1
     assert "There is no CSV file" in caplog.text
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_mistyped_folder_gets_no_empty_fare_report(tmp_path):
+    assert main(["taxi-fare-report", "--output", f"{tmp_path}/mistyped"]) == 1
+    assert not (tmp_path / "mistyped").exists()
