@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.session import is_local
-from lakeloom.sources.filesystem import Location
+from lakeloom.sources.filesystem import Location, escape_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -49,6 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to a scratch folder as Parquet and read them back.
+
+    Unlike :func:`materialize`, this also tells the planner their true size. Loops need that, since
+    an estimate would be multiplied by every join of every pass.
+    """
+    folder = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share ``rows`` between the actions of a block. Lost blocks are computed again.

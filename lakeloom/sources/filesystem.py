@@ -86,6 +86,12 @@ class Location:
         skip = len(self.absolute_path()) + 1
         return sorted(unquote(urlsplit(uri).path)[skip:] for uri in found)
 
+    def rename(self, name: str) -> None:
+        """Give this entry a name that is still free in its folder."""
+        target = self._to_path(self._path.getParent(), name)
+        if self._fs.exists(target) or not self._fs.rename(self._path, target):
+            raise OSError(f"{self.path} could not be renamed to {name}.")
+
     def create_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
