@@ -16,6 +16,7 @@ from lakeloom.llm import (
     secret_scan,
     simhash,
     topk_search,
+    toxicity,
 )
 from lakeloom.llm.documents import whole_text
 from lakeloom.sources.datasets import Dataset
@@ -32,6 +33,7 @@ SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 SOURCE_WEIGHTS, MAX_REPEATS = (5, 2, 1), 3
+TOXIC_FROM = 0.3
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +92,18 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumnRenamed("tag", "text_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of the quarter that is ``held_out``.
+
+    ``predicted`` applies one threshold to all, and ``flagged`` that of the document's language.
+    """
+    labels = LABELS.read(spark, data_dir).where(~_held_out(4, 2))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return toxicity.flag_toxic(DOCUMENTS.read(spark, data_dir), labels).select(
+        "doc_id", _held_out(4, 2), "score", predicted, "threshold", "flagged"
+    )
+
+
 def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a model of all but the tenth that is ``held_out``."""
     docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(10, 0)
