@@ -29,6 +29,8 @@ from lakeloom.llm.documents import hash_texts, readable_text, split_words
 from lakeloom.llm.tasks import (
     Batches,
     Columns,
+    binary_values,
+    joined_values,
     map_batches,
     map_groups,
     offsets_of,
@@ -47,7 +49,8 @@ _SHARDS_SCHEMA = (
 _ANSWERS_SCHEMA = "slice bigint, shard int, counts binary, estimates binary"
 
 _END = " "  # No word is a blank.
-_COUNTED_AT_ONCE = 8 * 2**20
+# Large slices pre-aggregate better; small ones leave a worker room for the model.
+_COUNTED_AT_ONCE, _SCORED_AT_ONCE = 8 * 2**20, 2**20
 
 
 @dataclass(frozen=True)
@@ -149,7 +152,8 @@ def score_documents(
     counts, estimator = docs.sparkSession.sparkContext.broadcast(_load(model)), model.estimator
 
     def score(batches: Batches) -> Iterator[Columns]:
-        return (_score(batch, estimator, counts.value.look_up) for batch in slices(batches, "text"))
+        for batch in slices(batches, "text", _SCORED_AT_ONCE):
+            yield _score(batch, estimator, counts.value.look_up)
 
     return map_batches(texts, score, SCORES_SCHEMA)
 
@@ -174,8 +178,8 @@ def _build_shard(shard: int, batches: Batches) -> Columns:
     words = np.empty(0, np.uint64), np.empty(0, np.int64)
     tags = np.empty(0, np.uint32), np.empty(0, np.int64)
     for batch in batches:
-        words = _add(*words, _join(batch["words"], "u8"), _join(batch["word_counts"], "u4"))
-        tags = _add(*tags, _join(batch["tags"], "u4"), _join(batch["tag_counts"], "u4"))
+        words = _add(*words, joined_values(batch["words"], "u8"), joined_values(batch["word_counts"], "u4"))
+        tags = _add(*tags, joined_values(batch["tags"], "u4"), joined_values(batch["tag_counts"], "u4"))
     keys, counts = words
     bits = build_shard(*_add(*tags, tag_of(keys), counts))
     sizes = {"filter_bytes": len(bits), "vocabulary": len(keys), "tokens": counts.sum()}
@@ -246,7 +250,7 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        found = _join(answers["counts"], "i8"), _join(answers["estimates"], "f4")
+        found = joined_values(answers["counts"], "i8"), joined_values(answers["estimates"], "f4")
         docs = pa.RecordBatch.from_struct_array(packed["docs"][0].values)
         return pa.table(_score(docs, estimator, lambda words, ngrams: found))
 
@@ -272,13 +276,13 @@ def _answer(batches: Batches, shards: int) -> Iterator[Columns]:
             rows = batch[start:end]
             own, asked = rows[: rows["slice"].null_count], rows[rows["slice"].null_count :]
             if held is None or held.ngrams.first_shard != shard:
-                bits = _join(own["bits"], "u1")
+                bits = joined_values(own["bits"], "u1")
                 ngrams = CountFilter(shards, shard, np.array([0, len(bits)]), bits)
-                held = _Counts(ngrams, _join(own["words"], "u8"), _join(own["counts"], "i8"))
+                held = _Counts(ngrams, joined_values(own["words"], "u8"), joined_values(own["counts"], "i8"))
             keys = asked["words"], asked["ngrams"]
-            found = held.look_up(*(_join(column, "u8") for column in keys))
+            found = held.look_up(*(joined_values(column, "u8") for column in keys))
             sizes = (offsets_of(pc.binary_length(column).to_numpy() // 8) for column in keys)
-            counts, estimates = map(_split, found, sizes)
+            counts, estimates = map(binary_values, found, sizes)
             yield {
                 "slice": asked["slice"],
                 "shard": asked["shard"],
@@ -296,17 +300,7 @@ class _ByShard:
 
     def split(self, keys: np.ndarray, values: np.ndarray) -> pa.Array:
         starts = np.searchsorted(shard_of(keys, self.shards), self.numbers)
-        return _split(values, np.append(starts, len(keys)))
-
-
-def _split(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    ends = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
-def _join(packed: pa.Array | pa.ChunkedArray, dtype: str) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
+        return binary_values(values, np.append(starts, len(keys)))
 
 
 def _add(

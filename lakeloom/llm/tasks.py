@@ -24,11 +24,16 @@ Columns = Mapping[str, Any]
 # The text that a task turns into arrays at once. Those take ten to twenty times as much memory.
 SLICE_BYTES = 4 * 2**20
 
+# Spark's own limit is eight times this, and a batch is buffered on both sides of the pipe.
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
+
 _shipping = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers, and bound their batches."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
     package = Path(__file__).parents[1]
     # Spark serves added files from this folder of its own, and clears it when it stops.
     archive = Path(SparkFiles.getRootDirectory(), "code", f"{package.name}-code.zip")
@@ -47,7 +52,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Apply a function from the Arrow batches of a task to any number of sets of columns."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(parse_schema(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -60,7 +65,7 @@ def map_groups(
     rows: DataFrame, key: str, function: Callable[[Any, Batches], Columns], schema: str
 ) -> DataFrame:
     """Apply a function to each key and its rows, which arrive batch by batch and never at once."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(parse_schema(schema))
 
     def run(
@@ -73,7 +78,7 @@ def map_groups(
 
 def per_value(function: Callable[[pa.Array], Columns], schema: str, values: Column) -> Column:
     """A struct column that ``function`` computes from slices of a text or binary column."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     fields = to_arrow_schema(parse_schema(schema))
 
     @F.arrow_udf(parse_schema(schema))
@@ -116,6 +121,18 @@ def places_in_runs(lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
 
 
+def binary_values(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the numbers between each two offsets, without copying them."""
+    ends = (offsets * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def joined_values(values: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    """Reverse :func:`binary_values`."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), dtype)
+
+
 def _cuts(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     bytes_before = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
     starts = np.unique(bytes_before // size, return_index=True)[1].tolist()

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.llm.tasks import Batches, map_batches, offsets_of, places_in_runs, ship_library
+from lakeloom.llm.tasks import Batches, map_batches, offsets_of, places_in_runs, prepare_workers
 from lakeloom.plans.lineage import materialize
 
 INDEX_SCHEMA = (
@@ -99,7 +99,7 @@ def search(
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     asked = materialize(_usable(queries).groupBy("vec_id").agg(F.max("weights").alias("weights")))
     shards = max(math.ceil(index.count() / blocks_per_shard), 1)
     batches = max(math.ceil(asked.count() / queries_per_batch), 1)
