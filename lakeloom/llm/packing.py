@@ -7,46 +7,34 @@ the corpus. Pieces then take the planned slots by joining on their rank within t
 
 from __future__ import annotations
 
-import struct
 from bisect import bisect_left, insort
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lakeloom.llm.documents import as_bytes, readable_text, split_words
-from lakeloom.llm.tasks import Batches, Columns, map_batches, offsets_of, places_in_runs, slices
+from lakeloom.llm.documents import readable_text
+from lakeloom.llm.tasks import (
+    Batches,
+    Columns,
+    binary_values,
+    joined_values,
+    map_batches,
+    offsets_of,
+    places_in_runs,
+    slices,
+)
+from lakeloom.llm.token_ids import ID_TYPE, Tokenization, encoder
 from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.plans.lineage import materialize
 from lakeloom.sources.datasets import small_table
 
-ID_BYTES = 4
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
-# A worker remembers the ids of this many words of at most this size, in about 120 MB.
-_CACHED_WORDS, _CACHED_WORD_BYTES = 2**19, 32
-
-
-@dataclass(frozen=True)
-class Tokenization:
-    """A file of the ``tokenizers`` library, and the id that ends every document.
-
-    Set ``by_word`` only if the tokenizer drops white space. Each distinct word is then encoded
-    once, which gives the same ids several times faster.
-    """
-
-    path: str
-    end_id: int = 0
-    by_word: bool = False
-
 
 class Slots(NamedTuple):
     """Places for ``pieces`` pieces of one length, dealt in rank order to consecutive sequences."""
@@ -80,26 +68,24 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
     a null id is passed on, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenization.path).read_bytes())
-    end = struct.pack("<I", tokenization.end_id)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encode = _encoder(definition.value)
+        encode = encoder(definition.value, tokenization.by_word)
         for batch in slices(batches, "text"):
-            encoded = (_encode_words if tokenization.by_word else _encode)(batch["text"], encode)
-            ids = [text_ids + end for text_ids in as_bytes(encoded)]
-            sizes = np.array([len(text_ids) // ID_BYTES for text_ids in ids])
-            piece_counts = -(-sizes // capacity)
+            encoded = encode(batch["text"])
+            text_sizes = pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize
+            ids = joined_values(encoded, ID_TYPE)
+            ids = np.insert(ids, text_sizes.cumsum(), tokenization.end_id)
+            piece_counts = text_sizes // capacity + 1
             owners = np.repeat(np.arange(len(batch)), piece_counts)
-            starts = places_in_runs(piece_counts) * capacity
+            pieces = places_in_runs(piece_counts)
+            lengths = np.minimum(text_sizes[owners] + 1 - pieces * capacity, capacity)
             yield {
                 "doc_id": batch["doc_id"].take(owners),
-                "piece": starts // capacity,
-                "start": starts,
-                "length": np.minimum(sizes[owners] - starts, capacity),
-                "ids": [
-                    ids[owner][start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    for owner, start in zip(owners.tolist(), starts.tolist())
-                ],
+                "piece": pieces,
+                "start": pieces * capacity,
+                "length": lengths,
+                "ids": binary_values(ids, offsets_of(lengths)),
             }
 
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
@@ -185,28 +171,3 @@ def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFr
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("n"))
     ranked = laned.join(F.broadcast(starts), ["length", "lane"])
     return ranked.select("row", "length", (F.col("before") + in_lane - 1).alias("rank"))
-
-
-def _encode(texts: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
-    return pa.array(map(encode, as_bytes(texts)), pa.binary(), size=len(texts))
-
-
-def _encode_words(texts: pa.Array, encode: Callable[[bytes], bytes]) -> pa.Array:
-    words = split_words(texts)
-    ids = _encode(words.distinct, encode).take(words.codes)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(words.lengths), ids), b"")
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: bytes) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids, which a worker keeps from task to task."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    remembered = lru_cache(_CACHED_WORDS)(encode)
-    return lambda text: remembered(text) if len(text) <= _CACHED_WORD_BYTES else encode(text)
