@@ -102,11 +102,13 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    docs: DataFrame, features: Features = Features(), smoothing: float = 0.1
+    docs: DataFrame, features: Features = Features(), smoothing: float = 0.01
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row whose ``lang`` is not null; repeated rows count.
 
-    Without such rows the model knows no language. More languages than fit into
+    Each language spreads the share ``smoothing`` of its probability evenly. Unlike a constant added
+    to the counts, that doesn't draw unfamiliar text to the language with the fewest examples.
+    Without labelled rows the model knows no language. More languages than fit into
     :data:`MAX_MATRIX_BYTES` are refused.
     """
     examples = docs.where(F.col("lang").isNotNull()).select("lang", readable_text().alias("text"))
@@ -125,8 +127,9 @@ def train_identifier(
 
     # A bucket that no language has seen is no evidence for any of them.
     seen = counts.any(0)
-    smoothed = counts[:, seen] + smoothing
-    counts[:, seen] = np.log(smoothed / smoothed.sum(1, keepdims=True, dtype=float))
+    for row in counts:
+        shares = row[seen] / max(row.sum(dtype=float), 1)
+        row[seen] = np.log((1 - smoothing) * shares + smoothing / max(len(shares), 1))
     priors = np.array(list(sizes.values()), float)
     return LanguageIdentifier(features, languages, np.log(priors / priors.sum()), counts)
 
