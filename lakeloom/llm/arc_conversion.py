@@ -58,7 +58,9 @@ def convert_arc(
 
 def _revisits(captures: DataFrame) -> DataFrame:
     """The ``record_id`` of each capture whose payload another keeps, and that ``original``."""
-    groups = captures.groupBy("digest").agg(F.max("capture").alias("original"), F.count("*").alias("n"))
+    groups = captures.groupBy("digest").agg(
+        F.max("capture").alias("original"), F.count("*").alias("n")
+    )
     return (
         lookup_join(captures, groups.where(F.col("n") > 1), ["digest"])
         .where(F.col("capture.record_id") != F.col("original.record_id"))

@@ -39,14 +39,15 @@ class Frame(NamedTuple):
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """``path`` and ``content`` of the files below a folder. A task holds one file at a time."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(escape_glob(folder)).select("path", "content")
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.load(escape_glob(folder), "binaryFile").select("path", "content")
 
 
 def split_files(files: DataFrame, frames_of: Callable[[BinaryIO], Iterator[Frame]]) -> DataFrame:
     """One row per frame of each plain or gzipped file, which is unpacked only as it is read.
 
-    A null or empty file has no frames. Damaged compression ends a file with a problem.
+    A null or empty file has no frames. Damaged compression ends a file with a problem at the offset
+    where unpacking broke off.
     """
 
     def frames(content: bytes) -> Iterator[Frame]:

@@ -159,15 +159,15 @@ def score_documents(
 
 
 def _count(batches: Batches, order: int, shards: int) -> Iterator[Columns]:
-    """For each slice of texts, one row per shard with the counts of its words and longer n-grams."""
+    """For each slice of texts, a row per shard with the counts of its words and longer n-grams."""
     for batch in slices(batches, "text", _COUNTED_AT_ONCE):
         tokens = _Tokens(batch["text"], order)
         ngrams, ngram_counts = np.unique(tokens.keys[1:][tokens.fits[1:]], return_counts=True)
-        by_shard = _ByShard(shards, tokens.words, ngrams)
+        word_counts, by_shard = np.bincount(tokens.codes), _ByShard(shards, tokens.words, ngrams)
         yield {
             "shard": by_shard.numbers,
             "words": by_shard.split(tokens.words, tokens.words),
-            "word_counts": by_shard.split(tokens.words, np.bincount(tokens.codes).astype(np.uint32)),
+            "word_counts": by_shard.split(tokens.words, word_counts.astype(np.uint32)),
             "tags": by_shard.split(ngrams, tag_of(ngrams)),
             "tag_counts": by_shard.split(ngrams, ngram_counts.astype(np.uint32)),
         }
@@ -178,8 +178,8 @@ def _build_shard(shard: int, batches: Batches) -> Columns:
     words = np.empty(0, np.uint64), np.empty(0, np.int64)
     tags = np.empty(0, np.uint32), np.empty(0, np.int64)
     for batch in batches:
-        words = _add(*words, joined_values(batch["words"], "u8"), joined_values(batch["word_counts"], "u4"))
-        tags = _add(*tags, joined_values(batch["tags"], "u4"), joined_values(batch["tag_counts"], "u4"))
+        words = _add(*words, *_unpack(batch, words="u8", word_counts="u4"))
+        tags = _add(*tags, *_unpack(batch, tags="u4", tag_counts="u4"))
     keys, counts = words
     bits = build_shard(*_add(*tags, tag_of(keys), counts))
     sizes = {"filter_bytes": len(bits), "vocabulary": len(keys), "tokens": counts.sum()}
@@ -250,7 +250,7 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
-        found = joined_values(answers["counts"], "i8"), joined_values(answers["estimates"], "f4")
+        found = _unpack(answers, counts="i8", estimates="f4")
         docs = pa.RecordBatch.from_struct_array(packed["docs"][0].values)
         return pa.table(_score(docs, estimator, lambda words, ngrams: found))
 
@@ -264,7 +264,8 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
         .sortWithinPartitions("shard", "slice")
     )
     answers = map_batches(at_shards, partial(_answer, shards=shards), _ANSWERS_SCHEMA)
-    return packed.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(score, SCORES_SCHEMA)
+    answered = packed.groupBy("slice").cogroup(answers.groupBy("slice"))
+    return answered.applyInArrow(score, SCORES_SCHEMA)
 
 
 def _answer(batches: Batches, shards: int) -> Iterator[Columns]:
@@ -278,7 +279,7 @@ def _answer(batches: Batches, shards: int) -> Iterator[Columns]:
             if held is None or held.ngrams.first_shard != shard:
                 bits = joined_values(own["bits"], "u1")
                 ngrams = CountFilter(shards, shard, np.array([0, len(bits)]), bits)
-                held = _Counts(ngrams, joined_values(own["words"], "u8"), joined_values(own["counts"], "i8"))
+                held = _Counts(ngrams, *_unpack(own, words="u8", counts="i8"))
             keys = asked["words"], asked["ngrams"]
             found = held.look_up(*(joined_values(column, "u8") for column in keys))
             sizes = (offsets_of(pc.binary_length(column).to_numpy() // 8) for column in keys)
@@ -303,6 +304,10 @@ class _ByShard:
         return binary_values(values, np.append(starts, len(keys)))
 
 
+def _unpack(rows: pa.RecordBatch | pa.Table, **dtypes: str) -> list[np.ndarray]:
+    return [joined_values(rows[column], dtype) for column, dtype in dtypes.items()]
+
+
 def _add(
     keys: np.ndarray, counts: np.ndarray, more_keys: np.ndarray, more_counts: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -46,7 +46,8 @@ class Mix:
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row of the planned documents, unchanged, as many times as the mix takes it."""
         key, quota, copy = (unused_name(docs, name) for name in ("key", "quota", "copy"))
-        joined = lookup_join(docs.withColumn(key, _source_key()), self.quotas.toDF(key, quota), [key])
+        keyed = docs.withColumn(key, _source_key())
+        joined = lookup_join(keyed, self.quotas.toDF(key, quota), [key])
         repeats = F.array_repeat(F.lit(0), _copies(_draw(self.seed), F.col(quota)).cast("int"))
         return joined.withColumn(copy, F.explode(repeats)).drop(key, quota, copy)
 
@@ -87,7 +88,8 @@ def plan_mix(
         .withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size"))
     )
     thresholds = _thresholds(sizes, targets.select("key", "budget"))
-    quota = F.struct("source_size", "target", "passes", F.zeroifnull("threshold").alias("threshold"))
+    threshold = F.zeroifnull("threshold").alias("threshold")
+    quota = F.struct("source_size", "target", "passes", threshold)
     quotas = targets.join(thresholds, "key", "left").select("key", quota.alias("quota"))
     return Mix(sizes, measured_lookup(quotas), seed)
 

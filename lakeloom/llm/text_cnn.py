@@ -51,7 +51,7 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Schedule:
-    """Mini-batch Adam for the filters and the output, and plain gradient steps for the embeddings."""
+    """Mini-batch Adam for the filters and the output, and plain gradient steps for embeddings."""
 
     epochs: int = 6
     min_steps: int = 300
@@ -98,7 +98,8 @@ class TextCnn:
         errors = (_sigmoid(pooled @ self.output) - labels) / len(texts)
         at_peaks = np.outer(errors, self.output[:-2]) * (peaks > 0)
         windows = self._windows(best, codes, owners)
-        of_kernels = np.einsum("tf,tfwd->fwd", at_peaks, vectors[windows]) * _reach(self.architecture)
+        of_kernels = np.einsum("tf,tfwd->fwd", at_peaks, vectors[windows])
+        of_kernels *= _reach(self.architecture)
         of_words = np.einsum("tf,fwd->tfwd", at_peaks, self.kernels)
         real = windows >= 0
         dense = [of_kernels, at_peaks.sum(0), errors @ pooled]
@@ -131,7 +132,7 @@ class TextCnn:
 def fit(
     texts: Sequence[np.ndarray], labels: np.ndarray, architecture: Architecture, schedule: Schedule
 ) -> TextCnn:
-    """Train on texts given as their words' buckets. Without both labels, only their ratio is learnt."""
+    """Train on texts given as their words' buckets. With one label only, all scores are alike."""
     random = np.random.default_rng(schedule.seed)
     reach = _reach(architecture)
     model = TextCnn(

@@ -163,8 +163,8 @@ def _search_tile(blocks: pa.Table, batch: pa.Table, k: int, exclude_own_id: bool
         ranges = [(ids[0], ids[-1]) for ids in blocks["ids"].to_numpy()]
         blocks = blocks.take(sorted(range(len(blocks)), key=ranges.__getitem__))
         ids, query_ids = pc.list_flatten(blocks["ids"]).to_numpy(), batch["vec_id"].to_numpy()
-        lists = batch["weights"], pc.list_flatten(blocks["forward"])
-        queries, forward, maxima, minima = _exact_matrices(*lists, blocks["maxima"], blocks["minima"])
+        indexed = pc.list_flatten(blocks["forward"]), blocks["maxima"], blocks["minima"]
+        queries, forward, maxima, minima = _exact_matrices(batch["weights"], *indexed)
         offsets = offsets_of(pc.list_value_length(blocks["ids"]).to_numpy())
         shard = Shard(forward, offsets, maxima, minima)
         sides = ("left", "right" if exclude_own_id else "left")

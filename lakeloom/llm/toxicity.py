@@ -42,7 +42,9 @@ class ToxicityModel:
     fitted_ids: DataFrame
 
 
-def flag_toxic(docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()) -> DataFrame:
+def flag_toxic(
+    docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
+) -> DataFrame:
     """``doc_id``, ``lang``, ``score``, ``threshold`` and ``flagged`` for every row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``. A score depends on the whole text alone, and a row is
@@ -83,7 +85,8 @@ def train_classifier(
             texts = np.split(buckets[words.codes], np.cumsum(words.lengths)[:-1])
             yield {"toxic": batch["toxic"], "buckets": [text.tobytes() for text in texts]}
 
-    chosen = docs.select("doc_id", readable_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    readable = docs.select("doc_id", readable_text().alias("text"))
+    chosen = readable.join(F.broadcast(sample), "doc_id")
     hashed = map_batches(chosen, hash_words, "toxic int, buckets binary")
     # Sorting makes the fit independent of how the documents are partitioned.
     examples = sorted(materialize(hashed).coalesce(8).toLocalIterator())
