@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.operators.projections import quoted_name
 from lakeloom.sources.datasets import empty_table
-from lakeloom.sources.filesystem import Location
+from lakeloom.sources.filesystem import STREAM_LOG, Location, escape_glob
 
 
 def qualified(database: str | None, table: str) -> str:
@@ -49,10 +49,15 @@ def declare_table(
         spark.sql(f"DROP TABLE {name}")
 
     partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    location = folder.uri().replace("\\", "\\\\").replace("'", "\\'")
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitions} LOCATION '{location}'")
+    create = f"CREATE TABLE {name} ({schema}) USING parquet {partitions} LOCATION"
+    if (folder / STREAM_LOG).exists():
+        # Created right over a stream's partitions, a table would guess their types and lose ours.
+        spark.sql(f"{create} {_literal((folder / STREAM_LOG).uri())}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.uri())}")
+    else:
+        spark.sql(f"{create} {_literal(folder.uri())}")
 
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
@@ -60,10 +65,40 @@ def discover_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
+def declare_folder(
+    spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()
+) -> None:
+    """Declare a Parquet folder as it is now, with the columns and types that its files have."""
+    schema = _schema_text(spark.read.parquet(escape_glob(path)))
+    declare_table(spark, name, path, schema, partition_by)
+    if partition_by:
+        discover_partitions(spark, name)
+    spark.catalog.refreshTable(name)
+
+
 def publish(rows: DataFrame, name: str, path: str) -> None:
     """Overwrite a Parquet folder with ``rows`` and make it queryable as the table ``name``."""
-    spark = rows.sparkSession
-    schema = ", ".join(f"{quoted_name(column)} {data_type}" for column, data_type in rows.dtypes)
     rows.write.parquet(path, "overwrite")
-    declare_table(spark, name, path, schema)
-    spark.catalog.refreshTable(name)
+    declare_table(rows.sparkSession, name, path, _schema_text(rows))
+    rows.sparkSession.catalog.refreshTable(name)
+
+
+def files_table(name: str) -> str:
+    """The name of the table behind a view that hides how its files are laid out."""
+    return f"{name}_files"
+
+
+def declare_view(spark: SparkSession, name: str, query: str, comment: str = "") -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {_literal(comment)} AS {query}")
+
+
+def view_comment(spark: SparkSession, name: str) -> str | None:
+    return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
+
+
+def _schema_text(rows: DataFrame) -> str:
+    return ", ".join(f"{quoted_name(column)} {data_type}" for column, data_type in rows.dtypes)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

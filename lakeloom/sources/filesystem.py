@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import copy
 import re
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
+from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The file with which Spark ends a complete write, and the writer option that makes sure of it.
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The folder in which a stream lists the files that it has appended to its output.
+STREAM_LOG = "_spark_metadata"
 
 
 def escape_glob(path: str) -> str:
@@ -18,6 +21,15 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan, even the empty ones it skips."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
 class Location:
     """A file or folder, which need not exist."""
 
@@ -29,7 +41,10 @@ class Location:
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        entry = copy.copy(self)
+        entry.path = f"{self.path}/{name}"
+        entry._path = self._to_path(entry.path)
+        return entry
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -41,9 +56,14 @@ class Location:
         """Whether this is a folder that Spark has finished writing."""
         return (self / SUCCESS_MARKER).exists()
 
-    def modified_at(self) -> int:
-        """Epoch milliseconds of the last change."""
-        return self._fs.getFileStatus(self._path).getModificationTime()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._unchecked().open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+
+    def write_text(self, text: str) -> None:
+        with closing(self._unchecked().create(self._path, True)) as stream:
+            stream.write(text.encode())
 
     def uri(self) -> str:
         """The full path, with the scheme and host of its file system."""
@@ -74,20 +94,8 @@ class Location:
                 for row_group in parquet.readFooter(self._fs.getConf(), entry).getBlocks():
                     yield row_group.getTotalByteSize()
 
-    def data_files(self, pattern: str = "*") -> list[str]:
-        """The sorted relative paths of all files below the folder, empty ones included.
-
-        This is the listing that Spark makes, in parallel, to plan any scan of the folder.
-        """
-        if not self.exists():
-            return []
-        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-        found = reader.text(escape_glob(self.path)).inputFiles()
-        skip = len(self.absolute_path()) + 1
-        return sorted(unquote(urlsplit(uri).path)[skip:] for uri in found)
-
     def rename(self, name: str) -> None:
-        """Give this entry a name that is still free in its folder."""
+        """Give this entry a name, or a path from its folder, that is still free."""
         target = self._to_path(self._path.getParent(), name)
         if self._fs.exists(target) or not self._fs.rename(self._path, target):
             raise OSError(f"{self.path} could not be renamed to {name}.")
@@ -101,3 +109,8 @@ class Location:
             raise FileExistsError(self.path)
         self.create_folder()
         self._fs.deleteOnExit(self._path)
+
+    def _unchecked(self):
+        """The file system without a local disk's checksum files, which a crash could outdate."""
+        is_local = self._fs.getUri().getScheme() == "file"
+        return self._fs.getLocal(self._fs.getConf()).getRaw() if is_local else self._fs

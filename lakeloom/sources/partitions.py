@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -11,8 +12,13 @@ from lakeloom.sources.filesystem import Location
 
 # How Spark spells a null partition value in the name of a folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Escaping can triple a value's length, and file systems allow about 255 bytes in a name.
-_MAX_VALUE_BYTES = 64
+# How the folder of a value starts that cannot be a folder's name itself.
+STAND_IN = "~sha256-"
+IDS_PER_BLOCK, ID_PARTITIONS = 2**20, 256
+
+# The most bytes that file systems allow in a name, and the characters that Spark writes as three.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]"""
 
 
 @dataclass(frozen=True)
@@ -43,10 +49,12 @@ class Partitioning:
         """The name of a partition's folder, by default the pattern of them all."""
         return f"{self.name}={label}"
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column. Small partitions share a task and a large one is split."""
+        return rows.withColumn(self.name, self._value()).hint("rebalance", self.name)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of even files: small partitions share a task and a large one is split."""
-        arranged = rows.withColumn(self.name, self._value()).hint("rebalance", self.name)
-        return arranged.write.partitionBy(self.name)
+        return self.arrange(rows).write.partitionBy(self.name)
 
     def _value(self) -> Column:
         return F.expr(self.expression).cast(self.data_type)
@@ -60,23 +68,34 @@ def by_month(column: str) -> Partitioning:
     return Partitioning("partition_month", "date", f"trunc({column}, 'month')")
 
 
-def by_id_block(column: str, ids_per_block: int = 2**20, partitions: int = 256) -> Partitioning:
+def by_id_block(
+    column: str, ids_per_block: int = IDS_PER_BLOCK, partitions: int = ID_PARTITIONS
+) -> Partitioning:
     """Neighbouring ids share a partition, so a load of recent ids rewrites few of them."""
     expression = f"pmod({column} div {ids_per_block}, {partitions})"
     return Partitioning("partition_block", "int", expression)
 
 
-def with_odd_values_aside(rows: DataFrame, column: str) -> DataFrame:
-    """Prepare a column of untrusted text to be partitioned by.
+def with_folder_names(rows: DataFrame, column: str) -> DataFrame:
+    """Prepare a column of untrusted text to be partitioned by, one folder for each value.
 
-    One value that cannot be a folder's name would fail a write, and a stream for ever. Such values
-    move to the plain column ``odd_<column>``, and their rows go to the null partition.
+    A value that no file system can hold as a name would fail a write, and a stream for ever. Its
+    folder is named by its digest instead, and its text is stored in the column ``full_<column>``.
     """
     text = F.col(column)
-    odd = (F.octet_length(text) > _MAX_VALUE_BYTES) | text.contains("\0") | (text == NULL_PARTITION)
-    return rows.withColumns({column: F.when(~odd, text), f"odd_{column}": F.when(odd, text)})
-
-
-def with_odd_values_back(rows: DataFrame, column: str) -> DataFrame:
-    """Reverse :func:`with_odd_values_aside`."""
-    return rows.withColumn(column, F.coalesce(column, f"odd_{column}")).drop(f"odd_{column}")
+    escapes = F.regexp_count(text, F.lit(_ESCAPED))
+    name_bytes = len(f"{column}=") + F.octet_length(text) + 2 * escapes
+    is_reserved = (text == NULL_PARTITION) | text.startswith(STAND_IN)
+    is_unfit = (name_bytes > _MAX_NAME_BYTES) | text.contains("\0") | is_reserved
+    name = F.when(is_unfit, F.concat(F.lit(STAND_IN), F.sha2(text, 256))).otherwise(text)
+    return rows.withColumns({column: name, f"full_{column}": F.when(is_unfit, text)})
+
+
+def original_values_sql(table: str, columns: Sequence[str], column: str) -> str:
+    """A query that reverses :func:`with_folder_names`, and still lets filters skip folders."""
+    restored = (f"full_{name}" if name == column else name for name in columns)
+    stands_in = f"startswith({column}, '{STAND_IN}')"
+    return (
+        f"SELECT {', '.join(columns)} FROM {table} WHERE {stands_in} IS NOT TRUE "
+        f"UNION ALL SELECT {', '.join(restored)} FROM {table} WHERE {stands_in}"
+    )

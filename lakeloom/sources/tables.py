@@ -3,34 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.operators.joins import lookup_join, measured_lookup
-from lakeloom.operators.merges import replace_by_key, without_keys
+from lakeloom.errors import InvalidInput
+from lakeloom.operators.merges import replace_by_key
+from lakeloom.operators.projections import quoted_name
 from lakeloom.plans.lineage import materialize
 from lakeloom.plans.metrics import observed
-from lakeloom.sources.catalog import declare_table
-from lakeloom.sources.datasets import empty_table, parse_schema, read_folders, read_parquet
+from lakeloom.sources.catalog import declare_table, declare_view, files_table, view_comment
+from lakeloom.sources.datasets import parse_schema, read_folders, read_parquet
 from lakeloom.sources.filesystem import MARK_SUCCESS, Location
+from lakeloom.sources.markers import Marker
 from lakeloom.sources.partitions import NULL_PARTITION, Partitioning
 
-# Where Spark writes new partitions before it swaps them in, and our mark for one that we took over.
-_STAGING_FOLDERS = ".spark-staging-*"
-_RECOVERED = "_RECOVERED"
+_MARKER, _SLOT = "_current", "partition_slot"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that is changed by merging rows on a key.
 
-    A merge reads and rewrites only the partitions that its rows fall in. Spark writes the new
-    partitions aside and swaps them in after the last task has succeeded, so a merge that fails
-    leaves the table as it was, and lost tasks can always read their input again. If the whole
-    application dies during the swap, the next writer finishes it.
+    A merge reads and rewrites only the partitions that its rows fall in. Each partition has two
+    slots, and a marker says which of them is current. A merge fills the other ones and switches the
+    marker last, so wherever it fails, readers get the whole old table or the whole new one.
+
+    With a ``name``, SQL sees the table as a view that is switched just as atomically. The greatest
+    value that the integer column ``tracked`` has ever had is kept in the marker.
     """
 
     spark: SparkSession
@@ -38,33 +40,45 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     partitioning: Partitioning
+    name: str | None = None
+    tracked: str | None = None
+
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, name: str | None = None) -> KeyedTable | None:
+        """The keyed table that is stored in a folder, if any, to read it."""
+        state = Marker(Location(spark, path), _MARKER).read()
+        return state and cls(spark, path, state["schema"], (), Partitioning(*state["layout"]), name)
 
     def partitions(self) -> set[str]:
         """The labels of the stored partitions."""
-        return self.partitioning.labels_below(Location(self.spark, self.path))
+        return set(self._state()["slots"])
 
     def is_blank(self) -> bool:
-        """Whether no row was ever written."""
-        return not any(Location(self.spark, self.path).names(self.partitioning.folder()))
+        """Whether the table has no rows."""
+        return not self.partitions()
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some partitions, without even listing the files of the others."""
-        if partitions is None:
-            return read_parquet(self.spark, self.path, self.schema)
-        present = sorted(self.partitions().intersection(partitions))
-        return read_folders(self.spark, [self._folder(label) for label in present], self.schema)
+    def greatest(self) -> int | None:
+        """The greatest value of the ``tracked`` column, without reading any rows."""
+        return self._state()["greatest"]
 
-    def find(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows with the keys of ``wanted``, as they are before a :meth:`move`.
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partitions, without even listing the files of the others.
 
-        Of the whole table only a few columns are scanned; full rows are read where keys match.
+        They stay readable during the next merge, but not the one after it.
         """
-        self.recover()
+        folders = [
+            f"{self.path}/{self.partitioning.folder(label)}/{_SLOT}={slot}"
+            for label, slot in sorted(self._state()["slots"].items())
+            if partitions is None or label in partitions
+        ]
+        return read_folders(self.spark, folders, self.schema)
+
+    def changes_in(self, source: DataFrame) -> DataFrame:
+        """Of rows with unique keys, those not stored just so. Merging only them rewrites less."""
         if self.is_blank():
-            return empty_table(self.spark, self.schema)
-        keys = measured_lookup(wanted.select(*self.keys).distinct())
-        hit = self.partitioning.labels_in(lookup_join(self.read(), keys, self.keys, "left_semi"))
-        return materialize(lookup_join(self.read(hit), keys, self.keys, "left_semi"))
+            return source
+        source, touched = self._stage(source)
+        return source.subtract(self.read(touched).select(*source.columns))
 
     def merge(
         self, source: DataFrame, how: Callable[..., DataFrame] = replace_by_key, **options: Any
@@ -73,58 +87,67 @@ class KeyedTable:
 
         A row's partition must follow from its key; if it can change, use :meth:`move`.
         """
-        self.recover()
-        if self.is_blank():
-            stored = empty_table(self.spark, self.schema)
-        else:
+        touched: set[str] = set()
+        if not self.is_blank():
             source, touched = self._stage(source)
             if not touched:
                 return
-            stored = self.read(touched)
-        self._write(how(stored, source, self.keys, **options))
+        self.overwrite_partitions(how(self.read(touched), source, self.keys, **options), touched)
 
     def move(self, source: DataFrame, origins: Collection[str]) -> set[str]:
         """Replace rows by key that are stored in ``origins`` and may belong elsewhere now.
 
         Returns the partitions that were rewritten.
         """
-        self.recover()
-        if self.is_blank():
-            self._write(source)
-            return self.partitions()
-        source, destinations = self._stage(source)
-        vacated = set(origins) - destinations
-        if vacated:
-            staying = without_keys(self.read(vacated), source, self.keys)
-            vacated -= self.partitioning.labels_in(staying)
-        touched = destinations.union(origins)
-        self._write(replace_by_key(self.read(touched), source, self.keys))
-        # Spark only replaces partitions for which it has rows.
-        for label in vacated:
-            empty_table(self.spark, self.schema).write.parquet(self._folder(label), "overwrite")
-        return touched
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        self.recover()
-        self._write(rows)
-
-    def recover(self) -> None:
-        """Finish a swap that was cut short, perhaps between dropping a partition and its renewal.
-
-        Every write does this first. Call it yourself before reading what a write will depend on.
+        touched = set(origins)
+        if not self.is_blank():
+            source, destinations = self._stage(source)
+            touched |= destinations
+        merged = replace_by_key(self.read(touched), source, self.keys)
+        return self.overwrite_partitions(merged, touched)
+
+    def overwrite_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> set[str]:
+        """Make ``rows`` the whole content of the partitions that they fall in, and ``also`` these.
+
+        Returns them all.
         """
-        table = Location(self.spark, self.path)
-        for staging in (table / name for name in table.names(_STAGING_FOLDERS)):
-            if staging.is_complete() and not (staging / _RECOVERED).exists():
-                left = [(staging / name).path for name in staging.names(self.partitioning.folder())]
-                self._write(read_folders(self.spark, left, self.schema))
-                (staging / _RECOVERED).create_folder()
-
-    def declare(self, name: str) -> None:
-        """Create the table in the catalog, unless it is there already."""
-        schema = f"{self.schema}, {self.partitioning.name} {self.partitioning.data_type}"
-        declare_table(self.spark, name, self.path, schema, [self.partitioning.name])
+        # A view that an earlier failure left behind still shows the slots that are filled next.
+        self.declare()
+        state, label = self._state(), self.partitioning.label()
+        in_first_slot = [each for each, slot in state["slots"].items() if slot == 0]
+        arranged, found = observed(
+            self.partitioning.arrange(rows.to(parse_schema(self.schema))),
+            labels=F.collect_set(label),
+            greatest=F.greatest(F.max(self.tracked or F.lit(0)), F.lit(state["greatest"])),
+        )
+        writer = arranged.withColumn(_SLOT, label.isin(in_first_slot).cast("int")).write
+        writer = writer.partitionBy(self.partitioning.name, _SLOT)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite")
+
+        kept = {each: slot for each, slot in state["slots"].items() if each not in also}
+        filled = {each: int(each in in_first_slot) for each in found.get["labels"]}
+        self._marker().write(state | {"slots": kept | filled, "greatest": found.get["greatest"]})
+        self.declare()
+        return {*filled, *also}
+
+    def declare(self) -> None:
+        """Bring the table's name in the catalog, if it has one, up to date with its marker."""
+        if not self.name:
+            return
+        state = self._state()
+        version = f"Version {state['version']} of {Location(self.spark, self.path).uri()}"
+        if view_comment(self.spark, self.name) == version:
+            return
+        by, files = self.partitioning, files_table(self.name)
+        schema = f"{self.schema}, {by.name} {by.data_type}, {_SLOT} int"
+        declare_table(self.spark, files, self.path, schema, [by.name, _SLOT])
+        if state["slots"]:
+            self.spark.catalog.recoverPartitions(files)
+        folder = f"concat(coalesce(string({by.name}), '{NULL_PARTITION}'), '/', {_SLOT})"
+        current = ", ".join(f"'{label}/{slot}'" for label, slot in state["slots"].items())
+        columns = ", ".join([*map(quoted_name, parse_schema(self.schema).names), by.name])
+        query = f"SELECT {columns} FROM {files} WHERE {folder} IN ({current or 'NULL'})"
+        declare_view(self.spark, self.name, query, version)
 
     def _stage(self, source: DataFrame) -> tuple[DataFrame, set[str]]:
         """Fix the rows of a merge, and tell which partitions they fall in.
@@ -135,13 +158,16 @@ class KeyedTable:
         measured, found = observed(source, labels=F.collect_set(self.partitioning.label()))
         return materialize(measured), set(found.get["labels"])
 
-    def _write(self, rows: DataFrame) -> None:
-        writer = self.partitioning.writer(rows.to(parse_schema(self.schema)))
-        writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="dynamic")
-        writer.parquet(self.path, "overwrite")
+    def _state(self) -> dict[str, Any]:
+        layout = list(astuple(self.partitioning))
+        blank = {"version": 0, "schema": self.schema, "layout": layout}
+        state = self._marker().read() or blank | {"slots": {}, "greatest": None}
+        if state["layout"] != layout:
+            raise InvalidInput(f"{self.path} is partitioned by {state['layout'][-1]}")
+        return state
 
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/{self.partitioning.folder(label)}"
+    def _marker(self) -> Marker:
+        return Marker(Location(self.spark, self.path), _MARKER)
 
 
 @dataclass(frozen=True)

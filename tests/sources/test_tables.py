@@ -1,20 +1,31 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeloom.sources.partitions import NULL_PARTITION, by_day
+from lakeloom.errors import InvalidInput
+from lakeloom.sources import tables
+from lakeloom.sources.discovery import declare_outputs
+from lakeloom.sources.markers import Marker
+from lakeloom.sources.partitions import NULL_PARTITION, by_day, by_month
 from lakeloom.sources.tables import BatchTable, KeyedTable
-from tests.support import failing, file_names, rows_of, table, values_of, write_text
+from tests.support import crashing, failing, file_names, rows_of, table, values_of, write_text
 
 SCHEMA = "id int, day date, value string"
 MONDAY, TUESDAY = date(2024, 6, 3), date(2024, 6, 4)
 STORED = [(1, MONDAY, "old"), (2, TUESDAY, "old"), (3, TUESDAY, "old"), (4, None, "old")]
 
 
+def by_name(spark):
+    return rows_of(spark.table("zone.keyed"), "id", "day", "value")
+
+
 @pytest.fixture
 def keyed(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], by_day("day"))
-    assert keyed.is_blank() and rows_of(keyed.read()) == []
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], by_day("day"), "zone.keyed", "id")
+    keyed.declare()
+    assert keyed.is_blank() and rows_of(keyed.read()) == by_name(spark) == []
     keyed.merge(table(spark, SCHEMA, *STORED))
     return keyed
 
@@ -25,8 +36,8 @@ def test_a_merge_rewrites_only_the_partitions_of_its_rows(spark, tmp_path, keyed
     keyed.merge(table(spark, SCHEMA))
 
     assert rows_of(keyed.read()) == [STORED[0], (2, TUESDAY, None), *STORED[2:], (5, None, "new")]
-    untouched = {name.split("/")[0] for name in before & file_names(tmp_path)}
-    assert untouched == {f"partition_day={MONDAY}"}
+    touched = {name.split("/")[0] for name in before ^ file_names(tmp_path)}
+    assert touched == {f"partition_day={label}" for label in (TUESDAY, NULL_PARTITION)}
 
 
 def test_a_merge_that_fails_while_writing_leaves_the_table_intact(spark, keyed):
@@ -38,26 +49,65 @@ def test_a_merge_that_fails_while_writing_leaves_the_table_intact(spark, keyed):
     assert rows_of(keyed.read()) == STORED
 
 
-def test_a_swap_that_was_cut_short_is_finished_once_by_the_next_merge(spark, tmp_path, keyed):
-    # The state after a crash between dropping Tuesday's folder and moving its new version in.
-    staging, tuesday = tmp_path / ".spark-staging-1", f"partition_day={TUESDAY}"
-    write_text(staging / "_SUCCESS")
-    (tmp_path / tuesday).rename(staging / tuesday)
+def test_a_crash_anywhere_in_the_commit_leaves_the_whole_old_or_new_table(spark, tmp_path, keyed):
+    renewed = [(number, day, "new") for number, day, _ in STORED]
+
+    def merge(value="new"):
+        keyed.merge(table(spark, SCHEMA, *renewed).withColumn("value", F.lit(value)))
+
+    with crashing(Marker, "write"):
+        merge("lost")
+    assert rows_of(keyed.read()) == by_name(spark) == STORED
 
-    keyed.merge(table(spark, SCHEMA, (2, TUESDAY, "new")))
-    keyed.merge(table(spark, SCHEMA, STORED[0]))
-    assert rows_of(keyed.read()) == [STORED[0], (2, TUESDAY, "new"), *STORED[2:]]
+    # Made-up damage: one new partition is cut short, and so is the marker.
+    for path in tmp_path.glob(f"*={TUESDAY}/*=1/part-*"):
+        path.write_bytes(b"PAR1")
+    write_text(tmp_path / "_current-0.json", '{"version": 2, "slo')
+    assert rows_of(keyed.read()) == by_name(spark) == STORED
 
+    with crashing(tables, "declare_view"):
+        merge()
+    assert (rows_of(keyed.read()), by_name(spark)) == (renewed, STORED)
+    with crashing(Marker, "write"):
+        merge("lost")
+    assert rows_of(keyed.read()) == by_name(spark) == renewed
 
-def test_rows_are_found_and_moved_across_partitions(spark, keyed):
+
+def test_rows_move_across_partitions_and_may_leave_one_empty(spark, keyed):
     moved = table(spark, SCHEMA, (1, None, "new"), (2, None, "new"), (9, None, "new"))
-    found = keyed.find(moved)
-    rewritten = keyed.move(moved, keyed.partitioning.labels_in(found))
+    rewritten = keyed.move(moved, [str(MONDAY), str(TUESDAY)])
 
-    assert rows_of(found) == STORED[:2]
     assert rewritten == {str(MONDAY), str(TUESDAY), NULL_PARTITION}
     assert rows_of(keyed.read([str(MONDAY), str(TUESDAY), "2000-01-01"])) == [STORED[2]]
-    assert values_of(keyed.read(), "id") == [1, 2, 3, 4, 9]
+    assert values_of(keyed.read(), "id") == [row[0] for row in by_name(spark)] == [1, 2, 3, 4, 9]
+
+
+def test_unchanged_rows_rewrite_nothing_and_the_tracked_value_never_falls(spark, tmp_path, keyed):
+    before = file_names(tmp_path)
+    keyed.merge(keyed.changes_in(table(spark, SCHEMA, (1, MONDAY, "new"), *STORED[1:])))
+    touched = {name.split("/")[0] for name in before ^ file_names(tmp_path)}
+    assert touched == {f"partition_day={MONDAY}"}
+    assert keyed.greatest() == 4
+
+
+def test_a_table_is_never_merged_under_another_partitioning(spark, keyed):
+    with pytest.raises(InvalidInput, match="is partitioned by"):
+        replace(keyed, partitioning=by_month("day")).merge(table(spark, SCHEMA, *STORED))
+
+
+def test_stored_tables_of_every_kind_get_their_names_back(spark, tmp_path):
+    rows = table(spark, SCHEMA, *STORED)
+    with pytest.raises(InvalidInput, match="no table"):
+        declare_outputs(spark, str(tmp_path))
+    write_text(tmp_path / "state/notes.txt")
+    for value in ("old", "new"):
+        rows = rows.withColumn("value", F.lit(value))
+        rows.write.parquet(f"{tmp_path}/plain", "overwrite")
+        BatchTable(spark, f"{tmp_path}/batched", SCHEMA).write(0, rows)
+        KeyedTable(spark, f"{tmp_path}/merged", SCHEMA, ["id"], by_day("day")).merge(rows)
+        names = declare_outputs(spark, str(tmp_path), "found")
+        assert names == ["found.batched", "found.merged", "found.plain"]
+        assert [rows_of(spark.table(name), *rows.columns) for name in names] == [rows_of(rows)] * 3
 
 
 def test_writing_a_batch_again_replaces_it(spark, tmp_path):
