@@ -29,3 +29,13 @@ class MissingCheckpoint(InvalidInput):
             f"{output} was written by a stream whose checkpoint is not in {checkpoint}. "
             "Name that checkpoint, or start with a new output."
         )
+
+
+class OutOfOrder(InvalidInput):
+    """A record has arrived after later ones were already applied."""
+
+    def __init__(self, sequence_no: int, reached: int):
+        super().__init__(
+            f"Record {sequence_no} has arrived after record {reached} was applied. "
+            "To include it, run the job with a new output and checkpoint."
+        )

@@ -35,7 +35,7 @@ def ingest_plays(
     interval: str | None = None,
 ) -> None:
     """Append the rows of arriving play files to a raw table, each file exactly once."""
-    run_append(open_stream(spark, source, PLAYS), table, checkpoint, interval)
+    run_append(open_stream(spark, source, PLAYS, in_any_order=True), table, checkpoint, interval)
 
 
 def delivery_ledger(spark: SparkSession, table: str) -> DataFrame:
@@ -86,7 +86,8 @@ def track_genre_listeners(
         )
         stored.merge(totals, _accumulate, batch_id=batch_id)
 
-    run_batches(open_stream(spark, source, PLAYS), add_batch, checkpoint, interval)
+    arriving = open_stream(spark, source, PLAYS, in_any_order=True)
+    run_batches(arriving, add_batch, checkpoint, interval)
 
 
 def genre_listeners(spark: SparkSession, table: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lakeloom.functions.encodings import json_of_text, to_base64
 from lakeloom.session import configure
@@ -19,24 +20,28 @@ StreamSource = str | DataFrame
 BATCH_SIZE = "spark.lakeloom.maxBytesPerBatch"
 
 
-def open_stream(spark: SparkSession, source: StreamSource, dataset: Dataset) -> DataFrame:
-    """The columns of a dataset as a stream.
+def open_stream(
+    spark: SparkSession, source: StreamSource, dataset: Dataset, in_any_order: bool = False
+) -> DataFrame:
+    """The columns of a dataset as a stream. All Parquet files that are waiting form one batch.
 
-    Parquet files are read from the oldest on. Unless :data:`BATCH_SIZE` is set, all that are
-    waiting form one batch.
+    Files may overlap in what they hold, so only a job whose result is the same ``in_any_order`` of
+    its records follows :data:`BATCH_SIZE`. One with a watermark or a sequence never does.
     """
-    configure(spark)
     if isinstance(source, DataFrame):
+        configure(spark)
         return source.to(parse_schema(dataset.schema))
-    pattern = source
-    if Location(spark, source).is_file():
-        # A file stream takes a folder or a pattern, so a single file is named by a pattern.
-        pattern = f"{escape_glob(source[:-1])}[{source[-1]}]"
-    # By default Spark silently passes over a file whose modification time is over a week old.
-    reader = spark.readStream.schema(dataset.schema).option("maxFileAge", "36500d")
-    if batch_bytes := spark.conf.get(BATCH_SIZE, None):
+    reader = _file_reader(spark).schema(dataset.schema)
+    if in_any_order and (batch_bytes := spark.conf.get(BATCH_SIZE, None)):
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return dataset.spread(reader.parquet(pattern), source)
+    return dataset.spread(reader.parquet(_pattern(spark, source)), source)
+
+
+def open_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Text files as a stream of each line's ``payload``, which ``arrived_at`` with its file."""
+    lines = _file_reader(spark).option("recursiveFileLookup", True).text(_pattern(spark, source))
+    arrival = F.col("_metadata.file_modification_time")
+    return lines.select(arrival.alias("arrived_at"), F.col("value").alias("payload"))
 
 
 def to_records(rows: DataFrame, key: str, formats: Mapping[str, Column] | None = None) -> DataFrame:
@@ -48,3 +53,14 @@ def to_records(rows: DataFrame, key: str, formats: Mapping[str, Column] | None =
     return rows.select(
         F.col(key).cast("string").alias("partition_key"), json_of_text(values).alias("payload")
     ).withColumn("data", to_base64(F.col("payload")))
+
+
+def _file_reader(spark: SparkSession) -> DataStreamReader:
+    # By default Spark silently passes over a file whose modification time is over a week old.
+    return configure(spark).readStream.option("maxFileAge", "36500d")
+
+
+def _pattern(spark: SparkSession, source: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
+    is_file = Location(spark, source).is_file()
+    return f"{escape_glob(source[:-1])}[{source[-1]}]" if is_file else source

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from lakeloom.errors import MissingCheckpoint
-from lakeloom.sources.filesystem import Location
+from lakeloom.errors import InvalidInput, MissingCheckpoint
+from lakeloom.sources.filesystem import STREAM_LOG, Location
 
 
 def start_append(
@@ -24,6 +25,8 @@ def start_append(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Start appending a stream to a Parquet folder, each row exactly once across restarts."""
+    if any(Location(stream.sparkSession, f"{path}/{STREAM_LOG}").names("[0-9]*")):
+        require_checkpoint(stream.sparkSession, checkpoint, path)
     writer = stream.writeStream.format("parquet").outputMode("append").option("path", path)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -44,8 +47,21 @@ def run_batches(
     """Call ``handle(rows, batch_id)`` for each batch of a stream.
 
     After a failure the last batch comes again under the same id, so ``handle`` must be repeatable.
+    If it refuses a batch, that error is raised as it is and not wrapped in one of Spark's.
     """
-    await_all([_start(stream.writeStream.foreachBatch(handle), checkpoint, interval)])
+    refusals = []
+
+    def attempt(rows: DataFrame, batch_id: int) -> None:
+        try:
+            handle(rows, batch_id)
+        except InvalidInput as refusal:
+            refusals.append(refusal)
+            raise
+
+    try:
+        await_all([_start(stream.writeStream.foreachBatch(attempt), checkpoint, interval)])
+    except StreamingQueryException as failure:
+        raise (refusals[0] if refusals else failure) from None
 
 
 def require_checkpoint(spark: SparkSession, checkpoint: str, output: str) -> None:

@@ -79,7 +79,7 @@ def run_delivery_job(
     delivery = EventDelivery.at(spark, table, errors, checkpoint)
     if not delivery.events.is_blank():
         require_checkpoint(spark, f"{checkpoint}/stream", table)
-    records = open_stream(spark, source, events.RECORDS)
+    records = open_stream(spark, source, events.RECORDS, in_any_order=True)
     run_batches(records, delivery.deliver, f"{checkpoint}/stream", interval)
     return delivery
 
@@ -92,7 +92,7 @@ def run_transform_job(
     interval: str | None = None,
 ) -> None:
     """Append one answer per record to ``table``: its event as a CSV line, or its failure."""
-    records = open_stream(spark, source, events.RECORDS)
+    records = open_stream(spark, source, events.RECORDS, in_any_order=True)
     run_append(events.transform_records(records), table, checkpoint, interval)
 
 
@@ -104,5 +104,5 @@ def run_dead_letter_job(
     interval: str | None = None,
 ) -> None:
     """Append the records that hold no event to ``table``, unchanged and with the reason."""
-    records = open_stream(spark, source, events.RECORDS)
+    records = open_stream(spark, source, events.RECORDS, in_any_order=True)
     run_append(events.dead_letters(events.decode(records)), table, checkpoint, interval)

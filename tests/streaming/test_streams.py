@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lakeloom.errors import MissingCheckpoint
 from lakeloom.sources.datasets import Dataset
 from lakeloom.streaming.records import BATCH_SIZE, open_stream, to_records
 from lakeloom.streaming.runs import await_all, run_append, run_batches, start_append
@@ -15,21 +16,26 @@ IDS, TIMES = Dataset("ids", "id int"), Dataset("times", "time timestamp")
 
 
 def test_each_file_is_appended_once_across_crashes_however_old_it_is(spark, tmp_path):
-    def run():
+    def run(checkpoint="checkpoint"):
         stream = open_stream(spark, f"{tmp_path}/in", IDS)
-        run_append(stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+        run_append(stream, f"{tmp_path}/out", f"{tmp_path}/{checkpoint}")
 
     write_rows(tmp_path / "in/a.parquet", IDS.schema, [(1,), (1,), (None,)])
     run()
     forget_last_commit(tmp_path / "checkpoint")
     write_rows(tmp_path / "in/restored.parquet", IDS.schema, [(2,)])
     os.utime(tmp_path / "in/restored.parquet", (1000, 1000))
+    with pytest.raises(MissingCheckpoint, match="another checkpoint"):
+        run("another checkpoint")
     run()
     run()
     assert values_of(spark.read.parquet(f"{tmp_path}/out"), "id") == [None, 1, 1, 2]
 
 
-def test_a_backlog_can_be_worked_off_in_batches_from_the_oldest_file_on(spark, tmp_path):
+@pytest.mark.parametrize("in_any_order, expected", [(True, {0: [1], 1: [2]}), (False, {0: [1, 2]})])
+def test_a_backlog_is_cut_into_batches_only_if_order_does_not_matter(
+    spark, tmp_path, in_any_order, expected
+):
     for name, number in (("b", 1), ("a", 2)):
         write_rows(tmp_path / f"in/{name}.parquet", IDS.schema, [(number,)])
         os.utime(tmp_path / f"in/{name}.parquet", (number, number))
@@ -39,8 +45,9 @@ def test_a_backlog_can_be_worked_off_in_batches_from_the_oldest_file_on(spark, t
         batches[batch_id] = values_of(rows, "id")
 
     with settings(spark, {BATCH_SIZE: "1"}):
-        run_batches(open_stream(spark, f"{tmp_path}/in", IDS), note, f"{tmp_path}/checkpoint")
-    assert batches == {0: [1], 1: [2]}
+        stream = open_stream(spark, f"{tmp_path}/in", IDS, in_any_order)
+        run_batches(stream, note, f"{tmp_path}/checkpoint")
+    assert batches == expected
 
 
 def test_any_streaming_frame_can_be_a_source(spark):
