@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from datetime import date
 
@@ -11,16 +11,24 @@ from pyspark.sql import functions as F
 
 from lakeloom.coverage.measures import OUTPUTS, WindowedOutput
 from lakeloom.coverage.readings import READING_SCHEMA, RECORDS, group_label, parse_readings
+from lakeloom.errors import InvalidInput
 from lakeloom.operators.projections import union_by_name
-from lakeloom.sources.catalog import declare_table, discover_partitions, qualified
-from lakeloom.sources.datasets import parse_schema, read_parquet
-from lakeloom.sources.partitions import with_odd_values_aside, with_odd_values_back
-from lakeloom.streaming.records import StreamSource, open_stream
+from lakeloom.sources.catalog import (
+    declare_table,
+    declare_view,
+    discover_partitions,
+    files_table,
+    qualified,
+)
+from lakeloom.sources.datasets import parse_schema
+from lakeloom.sources.filesystem import Location
+from lakeloom.sources.partitions import original_values_sql, with_folder_names
+from lakeloom.streaming.records import StreamSource, open_lines, open_stream
 from lakeloom.streaming.runs import await_all, run_append, start_append
 
 TRIGGER_INTERVAL = "20 seconds"
 
-ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}, odd_postal_code string"
+ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}"
 ARCHIVE_PARTITIONS = ("partition_hour", "postal_code")
 
 
@@ -32,18 +40,20 @@ def run_monitor_job(
     event_date: date | None = None,
     continuous: bool = False,
     database: str | None = None,
+    json_lines: bool = False,
     outputs: Sequence[WindowedOutput] = OUTPUTS,
 ) -> None:
     """Append every closed window once to a partitioned Parquet folder per output.
 
     The job runs until it has caught up or, if ``continuous``, until it is stopped. Each output has
-    a checkpoint of its own and is registered as a table under its name.
+    a checkpoint of its own and can be queried by its name. With ``json_lines`` the source holds
+    text files of bare payloads, as the phones send them, instead of Parquet files of records.
     """
-    records = open_stream(spark, source, RECORDS)
+    records = open_lines(spark, source) if json_lines else open_stream(spark, source, RECORDS)
     with ExitStack() as started:
         queries = []
         for each in outputs:
-            windows = with_odd_values_aside(each.compute(records, event_date), each.keys[0])
+            windows = with_folder_names(each.compute(records, event_date), each.keys[0])
             query = start_append(
                 # Windows leave their state by hash; regrouped, they make one file per folder.
                 windows.repartition(*each.partition_by),
@@ -54,30 +64,38 @@ def run_monitor_job(
             )
             started.callback(query.stop)
             queries.append(query)
-        # A stream's own log lists its files and partitions, so the catalog need not track them.
-        for each in outputs:
-            name, path = qualified(database, each.name), f"{output}/{each.name}"
-            declare_table(spark, name, path, each.stored_schema)
+        for each in outputs if continuous else ():
+            declare_windows(spark, output, each, database)
         await_all(queries)
     for each in outputs:
-        spark.catalog.refreshTable(qualified(database, each.name))
-
-
-def stored_windows(spark: SparkSession, output: str, which: WindowedOutput) -> DataFrame:
-    """The windows that the monitor job has written so far for one of its outputs."""
-    stored = read_parquet(spark, f"{output}/{which.name}", which.stored_schema)
-    return with_odd_values_back(stored, which.keys[0])
-
-
-def dashboard(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The latest stored rows of each output, by its name."""
-    return {each.name: each.latest(stored_windows(spark, output, each)) for each in OUTPUTS}
-
-
-def overview(spark: SparkSession, output: str) -> DataFrame:
-    """The leading measure of every stored window of all outputs, in one long table."""
-    stacked = union_by_name(
-        stored_windows(spark, output, each).withColumns(
+        declare_windows(spark, output, each, database)
+
+
+def declare_windows(
+    spark: SparkSession, output: str, which: WindowedOutput, database: str | None = None
+) -> str:
+    """Let SQL see all windows of an output that are stored by now, and return their name."""
+    name, folder = qualified(database, which.name), f"{output}/{which.name}"
+    if not Location(spark, folder).exists():
+        raise InvalidInput(f"The coverage monitor has not written to {folder}")
+    # A stream's own log lists its files and partitions, so the catalog need not track them.
+    _declare(spark, name, folder, which.schema, which.keys[0])
+    spark.catalog.refreshTable(files_table(name))
+    return name
+
+
+def dashboard(
+    spark: SparkSession, output: str, database: str | None = None
+) -> dict[str, DataFrame]:
+    """The latest stored rows of each output, by its name. Every call sees what was added since."""
+    names = (declare_windows(spark, output, each, database) for each in OUTPUTS)
+    return {each.name: each.latest(spark.table(name)) for each, name in zip(OUTPUTS, names)}
+
+
+def stack_outputs(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of all outputs in one table, their finest key as ``label`` and first as ``measure``."""
+    return union_by_name(
+        tables[each.name].withColumns(
             {
                 "output_name": F.lit(each.name),
                 "label": F.col(each.keys[-1]),
@@ -86,7 +104,6 @@ def overview(spark: SparkSession, output: str) -> DataFrame:
         )
         for each in OUTPUTS
     )
-    return stacked.select("output_name", "window_start", "postal_code", "label", "measure")
 
 
 def run_parse_job(
@@ -98,7 +115,7 @@ def run_parse_job(
     interval: str | None = None,
 ) -> None:
     """Append one typed row per record of the stream to ``table``."""
-    readings = parse_readings(open_stream(spark, source, RECORDS), event_date)
+    readings = parse_readings(open_stream(spark, source, RECORDS, in_any_order=True), event_date)
     run_append(readings.to(parse_schema(READING_SCHEMA)), table, checkpoint, interval)
 
 
@@ -106,21 +123,21 @@ def archive_readings(records: DataFrame, folder: str, event_date: date | None =
     """Append the readings that have an event time to a folder partitioned by hour and area."""
     readings = parse_readings(records, event_date).where(F.col("event_time").isNotNull())
     labelled = readings.withColumn("postal_code", group_label("postal_code"))
-    arranged = with_odd_values_aside(labelled, "postal_code").hint("rebalance", *ARCHIVE_PARTITIONS)
+    arranged = with_folder_names(labelled, "postal_code").hint("rebalance", *ARCHIVE_PARTITIONS)
     arranged.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).parquet(folder)
 
 
 def register_archive(spark: SparkSession, name: str, folder: str) -> None:
     """Make an archive folder queryable as the table ``name``."""
-    declare_table(spark, name, folder, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS)
-    discover_partitions(spark, name)
+    _declare(spark, name, folder, ARCHIVE_SCHEMA, "postal_code", ARCHIVE_PARTITIONS)
+    discover_partitions(spark, files_table(name))
 
 
 def archive_inventory(spark: SparkSession, name: str) -> DataFrame:
     """What each partition of a registered archive holds, including those added since."""
-    discover_partitions(spark, name)
+    discover_partitions(spark, files_table(name))
     return (
-        with_odd_values_back(spark.table(name), "postal_code")
+        spark.table(name)
         .groupBy(*ARCHIVE_PARTITIONS)
         .agg(
             F.count("*").alias("readings"),
@@ -128,3 +145,17 @@ def archive_inventory(spark: SparkSession, name: str) -> DataFrame:
             F.max("arrived_at").alias("last_arrival"),
         )
     )
+
+
+def _declare(
+    spark: SparkSession,
+    name: str,
+    folder: str,
+    schema: str,
+    key: str,
+    partition_by: Sequence[str] = (),
+) -> None:
+    """Declare a view of just the schema's columns, whatever the folders of ``key`` are called."""
+    files = files_table(name)
+    declare_table(spark, files, folder, f"{schema}, full_{key} string", partition_by)
+    declare_view(spark, name, original_values_sql(files, parse_schema(schema).names, key))

@@ -82,7 +82,7 @@ def _streamed(
     output, checkpoint = f"{work}/output", f"{work}/checkpoint"
     source = RECORDS.path(data_dir)
     jobs.run_monitor_job(spark, source, output, checkpoint, event_date, outputs=[which])
-    return jobs.stored_windows(spark, output, which)
+    return spark.table(which.name)
 
 
 def _latest(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.numbers import to_number
-from lakeloom.functions.times import time_on_day
+from lakeloom.functions.times import time_near, time_on_day
 from lakeloom.operators.payloads import is_json_object, json_field, with_json_fields
 from lakeloom.operators.projections import with_costly_columns
 from lakeloom.sources.datasets import Dataset
@@ -50,12 +50,15 @@ def parse_readings(
 ) -> DataFrame:
     """Replace ``payload`` by ``is_object``, ``event_time``, ``partition_hour`` and ``fields``.
 
-    Phones send only the time of day, so the date is a parameter; without one it is the current
-    date. Numbers arrive as quoted text, and one that is malformed spoils no other field.
+    Phones send only the time of day, so the date is a parameter. Without one, a reading is of the
+    day that puts it nearest to its arrival, which holds across midnight. Numbers arrive as quoted
+    text, and one that is malformed spoils no other field.
     """
     wanted = dict.fromkeys(["hour", *fields])
     parsed = with_json_fields(records, F.col("payload"), wanted)
-    timed = with_costly_columns(parsed, event_time=time_on_day(json_field("hour"), event_date))
+    clock = json_field("hour")
+    time = time_on_day(clock, event_date) if event_date else time_near(clock, F.col("arrived_at"))
+    timed = with_costly_columns(parsed, event_time=time)
     return timed.select(
         *(name for name in records.columns if name != "payload"),
         is_json_object().alias("is_object"),

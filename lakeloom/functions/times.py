@@ -35,10 +35,16 @@ def lenient_time(text: Column) -> Column:
     return _parse_if(text, f"{_DATE}[ T]{_CLOCK}{_FRACTION}{_ZONE}")
 
 
-def time_on_day(clock: Column, day: date | None = None) -> Column:
-    """The instant at ``HH:mm:ss`` on ``day``, by default the day on which the query runs."""
-    day_text = (F.current_date() if day is None else F.lit(day)).cast("string")
-    return plain_time(F.concat(day_text, F.lit(" "), clock))
+def time_on_day(clock: Column, day: date) -> Column:
+    """The instant at ``HH:mm:ss`` on ``day``."""
+    return plain_time(F.concat(F.lit(f"{day} "), clock))
+
+
+def time_near(clock: Column, moment: Column) -> Column:
+    """The instant at ``HH:mm:ss`` that is nearest to ``moment``; of two, the earlier."""
+    seconds, day = F.unix_seconds(time_on_day(clock, date(1970, 1, 1))), 24 * 3600
+    earliest = F.unix_seconds(moment) - day // 2
+    return F.timestamp_seconds(earliest + F.pmod(seconds - earliest, F.lit(day)))
 
 
 def hours_between(start: Column, end: Column) -> Column:

@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date, datetime
 
 from pyspark.sql.streaming import DataStreamWriter
@@ -6,7 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeloom.coverage import jobs, measures
 from lakeloom.coverage.measures import GPS_PRECISION, SIGNAL_STRENGTH, STATUS_COUNT
 from lakeloom.coverage.readings import RECORDS, parse_readings
-from tests.support import at, rows_of, table, values_of, write_rows
+from lakeloom.streaming.records import BATCH_SIZE
+from tests.support import at, rows_of, settings, table, values_of, write_rows, write_text
 
 DAY, ARRIVAL = date(2024, 6, 1), datetime(2024, 6, 1, 8)
 
@@ -71,7 +73,9 @@ def test_a_continuous_monitor_triggers_every_20_seconds_until_it_is_stopped(
 
 
 # Deliberately corrupted postal codes, made up for the tests.
-ODD_CODES = [" 07 ", "07", "7", "a/b=c%41", "..", "Ørvånd", "x" * 300, "__HIVE_DEFAULT_PARTITION__"]
+ODD_CODES = [" 07 ", "07", "7", "a/b=c%41", "..", "Ørvånd", "x" * 65, "x" * 243, "%" * 81]
+UNFIT_CODES = ["x" * 244, "x" * 300, "%" * 82, "\0", "__HIVE_DEFAULT_PARTITION__", "~sha256-"]
+ODD_CODES += UNFIT_CODES
 
 
 def odd_readings():
@@ -83,9 +87,41 @@ def test_any_postal_code_comes_back_from_the_streamed_folders(spark, tmp_path):
     write_rows(tmp_path / "in/odd.parquet", RECORDS.schema, odd_readings())
     locations = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state"
     jobs.run_monitor_job(spark, *locations, DAY, outputs=[STATUS_COUNT])
-    stored = jobs.stored_windows(spark, f"{tmp_path}/out", STATUS_COUNT)
+    stored = spark.table("status_count")
     expected = dict.fromkeys(ODD_CODES, 1) | {None: 2}
     assert dict(rows_of(stored, "postal_code", "status_count")) == expected
+    assert stored.columns == [
+        *("window_start", "window_end", "postal_code", "status", "partition_hour", "status_count")
+    ]
+    folders = [path.name for path in tmp_path.glob("out/status_count/*/postal_code=*")]
+    assert len(folders) == len(expected)
+    assert sum("~" in name for name in folders) == len(UNFIT_CODES)
+
+
+def test_interleaved_files_lose_no_reading_under_a_batch_limit(spark, tmp_path):
+    sent = readings(*((f"07:{minute:02}:00", {}) for minute in range(25)))
+    for shard in range(3):
+        write_rows(tmp_path / f"in/{shard}.parquet", RECORDS.schema, sent[shard::3])
+    locations = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state"
+    with settings(spark, {BATCH_SIZE: "1"}):
+        jobs.run_monitor_job(spark, *locations, DAY, outputs=[STATUS_COUNT])
+    assert values_of(spark.table("status_count"), "status_count") == [2] * 11
+
+
+def test_bare_lines_without_a_date_lose_nothing_across_midnight(spark, tmp_path):
+    def run(arrival, *clocks):
+        path, moment = tmp_path / f"in/{arrival[3:5]}.json", at(f"2024-06-02 {arrival}").timestamp()
+        write_text(path, "{broken", *(json.dumps({"hour": clock}) for clock in clocks))
+        os.utime(path, (moment, moment))
+        locations = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/state"
+        jobs.run_monitor_job(spark, *locations, json_lines=True, outputs=[STATUS_COUNT])
+
+    run("00:00:05", "23:59:30")
+    run("00:10:00", "23:59:50", "00:00:20", "00:09:00")
+    assert rows_of(spark.table("status_count"), "window_start", "status_count") == [
+        (at("2024-06-01 23:58:00"), 2),
+        (at("2024-06-02 00:00:00"), 1),
+    ]
 
 
 def test_the_archive_lists_partitions_added_after_its_registration(spark, tmp_path):

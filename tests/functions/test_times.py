@@ -7,6 +7,7 @@ from lakeloom.functions.times import (
     lenient_time,
     plain_time,
     strict_time,
+    time_near,
     time_on_day,
 )
 from tests.support import applied_to, at, table, values_of
@@ -58,9 +59,16 @@ def test_a_time_of_day_is_put_on_the_given_day(spark):
     assert placed == expected
 
 
-def test_a_time_of_day_is_put_on_today_by_default(spark):
-    is_today = applied_to(spark, lambda c: F.to_date(time_on_day(c)) == F.curdate(), ["12:00:00"])
-    assert is_today == {"12:00:00": True}
+def test_a_time_of_day_is_put_on_the_day_that_is_nearest_to_a_moment(spark):
+    expected = {
+        "23:59:00": at("2024-05-31 23:59:00"),
+        "00:02:00": at("2024-06-01 00:02:00"),
+        "12:00:00": NOON,
+        "12:01:00": at("2024-05-31 12:01:00"),
+        "24:00:00": None,
+    }
+    moment = F.lit(at("2024-06-01 00:01:00"))
+    assert applied_to(spark, lambda clock: time_near(clock, moment), expected) == expected
 
 
 def test_hours_between_cuts_fractions_and_keeps_negatives(spark):
