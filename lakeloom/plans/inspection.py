@@ -23,7 +23,7 @@ def plan_text(rows: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
-def scale_hazards(rows: DataFrame) -> list[str]:
-    """The entries of :data:`HAZARDS` that occur in the plan of ``rows``."""
-    plan = plan_text(rows)
-    return [hazard for hazard, nodes in HAZARDS.items() if re.search(nodes, plan)]
+def scale_hazards(plan: DataFrame | str) -> list[str]:
+    """The entries of :data:`HAZARDS` that occur in a plan's text, or in the plan of a table."""
+    text = plan if isinstance(plan, str) else plan_text(plan)
+    return [hazard for hazard, nodes in HAZARDS.items() if re.search(nodes, text)]

@@ -13,11 +13,8 @@ from lakeloom.sources.database import Database
 
 pytest.register_assert_rewrite("tests.support")
 
-# The tests read only tasks from the event log, and these events would make up most of its size.
-PLAN_EVENTS = [
-    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
-    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
-]
+# The tests don't read these events, which would make up most of the event log.
+REPLANNING = "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.includeTaskMetricsAccumulators": "false",
-            "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
+            "spark.eventLog.excludedPatterns": REPLANNING,
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -24,10 +24,10 @@ from lakeloom.sources.text_files import LINES_SCHEMA
 
 Row = tuple[Any, ...]
 
-SAMPLE_ROOT = Path(os.environ["TEST_DATA_DIR"])
+SAMPLE_ROOT = os.environ.get("TEST_DATA_DIR")
 # The sample folders that results are compared on. Where it is installed, the one with extra nulls
 # and repeated rows stands in for the plain one of its size. TEST_SAMPLES can list others.
-_USUAL_SAMPLE = "odd" if (SAMPLE_ROOT / "odd").exists() else "sf0.01"
+_USUAL_SAMPLE = "odd" if SAMPLE_ROOT and Path(SAMPLE_ROOT, "odd").exists() else "sf0.01"
 SAMPLES = os.environ.get("TEST_SAMPLES", _USUAL_SAMPLE).split(",")
 
 # Settings under which small tables take the paths of huge ones: no broadcasts, many tasks.
@@ -41,7 +41,9 @@ LIKE_LARGE_TABLES = {
 
 
 def sample_folder(name: str) -> str:
-    return str(SAMPLE_ROOT / name)
+    if not SAMPLE_ROOT:
+        pytest.skip("TEST_DATA_DIR names no folder of samples")
+    return str(Path(SAMPLE_ROOT, name))
 
 
 def at(text: str) -> datetime:

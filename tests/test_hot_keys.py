@@ -2,14 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import re
-import time
-import uuid
-from collections.abc import Callable
-from pathlib import Path
-from typing import BinaryIO
-
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +10,7 @@ from lakeloom.music import kpis as music
 from lakeloom.rentals import metrics
 from lakeloom.shop import kpis as shop
 from lakeloom.taxi import trips
+from tests.events import recorded
 from tests.support import LIKE_LARGE_TABLES, settings
 
 ROWS = 60_000
@@ -65,38 +58,17 @@ def replayed_trips(spark: SparkSession) -> DataFrame:
     return trips.replay(made_up(spark, "id sequence_no", stream, hot(9000, "trip"), payload))
 
 
-def catch_up(spark: SparkSession, log: BinaryIO) -> bytes:
-    """The rest of the event log. It is written in the background, so wait for a marked job."""
-    mark, events, deadline = uuid.uuid4().hex, b"", time.monotonic() + 60
-    spark.sparkContext.setJobDescription(mark)
-    spark.range(1).collect()
-    spark.sparkContext.setJobDescription(None)
-    while mark.encode() not in events:
-        assert time.monotonic() < deadline, "The event log has fallen behind"
-        time.sleep(0.1)
-        events += log.read()
-    return events
-
-
-def shuffled_rows_per_task(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """Run an action, and take from Spark's event log how many rows each task read off a shuffle."""
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
-    with path.open("rb") as log:
-        log.seek(0, os.SEEK_END)
-        catch_up(spark, log)
-        action()
-        return [int(n) for n in re.findall(rb'"Total Records Read":(\d+)', catch_up(spark, log))]
-
-
 @pytest.mark.parametrize(
     "build", [hourly_kpis, viewing_fact, fleet_utilization, daily_orders, replayed_trips]
 )
 def test_no_task_gets_all_rows_of_the_hot_key(spark, build):
-    with settings(spark, LIKE_LARGE_TABLES | {"spark.sql.shuffle.partitions": "24"}):
-        rows = shuffled_rows_per_task(spark, lambda: build(spark).toArrow())
-    assert 0 < max(rows) < ROWS / 3 * 0.75
+    tuning = LIKE_LARGE_TABLES | {"spark.sql.shuffle.partitions": "24"}
+    with settings(spark, tuning), recorded(spark) as events:
+        build(spark).toArrow()
+    assert 0 < max(events.shuffled_rows_per_task()) < ROWS / 3 * 0.75
 
 
 def test_the_measure_notices_a_task_that_does(spark):
-    rows = made_up(spark, hot(900, "key")).repartition("key")
-    assert max(shuffled_rows_per_task(spark, rows.toArrow)) > ROWS / 3 * 0.95
+    with recorded(spark) as events:
+        made_up(spark, hot(900, "key")).repartition("key").toArrow()
+    assert max(events.shuffled_rows_per_task()) > ROWS / 3 * 0.95
