@@ -1,27 +1,35 @@
-"""Streaming jobs over the start and end streams, whose batches must come in order of arrival."""
+"""Streaming jobs over the start and end streams.
+
+Records apply in the order of their sequence numbers, however a batch's files hold them. A batch
+with a record from before the end of an earlier batch is refused.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.errors import InvalidInput
+from lakeloom.errors import InvalidInput, OutOfOrder
 from lakeloom.operators.joins import with_keys_of
+from lakeloom.operators.merges import without_keys
 from lakeloom.operators.payloads import JSON_COLUMNS
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached, materialize
 from lakeloom.plans.metrics import observed
 from lakeloom.session import configure
+from lakeloom.sources.filesystem import Location
+from lakeloom.sources.key_index import KeyIndex
+from lakeloom.sources.markers import Marker
 from lakeloom.sources.partitions import Partitioning
 from lakeloom.sources.snapshots import Snapshots
 from lakeloom.sources.tables import BatchTable, KeyedTable
-from lakeloom.streaming.records import StreamSource, open_stream
+from lakeloom.streaming.records import StreamSource, open_lines, open_stream
 from lakeloom.streaming.runs import require_checkpoint, run_append, run_batches
 from lakeloom.taxi import records, reports, trips
-from lakeloom.taxi.records import RECORDS
+from lakeloom.taxi.records import END, RECORDS, START
 
 log = logging.getLogger(__name__)
 
@@ -31,24 +39,33 @@ BY_PICKUP_DAY = Partitioning(
     "date",
     "try_cast(regexp_substr(pickup_date, '[12][0-9]{3}-[0-9]{2}-[0-9]{2}') AS date)",
 )
+_FIRST_START_SCHEMA = "trip_id string, first_start_no bigint"
 
 
 class TripStore:
     """The trip table below ``root``, and everything that is kept up to date with it.
 
     Trips never expire, so their state is a table and not streaming state. It is partitioned by
-    pickup day: a batch rewrites the few days that it touches, and so does the fare report.
+    pickup day: a batch rewrites the few days that it touches, and so does the fare report. An index
+    tells in which days its trips are stored, so the others are never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.root = root
         self.trips = KeyedTable(
-            spark, f"{root}/trip_details", trips.TRIP_SCHEMA, ["trip_id"], BY_PICKUP_DAY
+            spark,
+            f"{root}/trip_details",
+            trips.TRIP_SCHEMA,
+            ["trip_id"],
+            BY_PICKUP_DAY,
+            tracked="sequence_no",
         )
         self.fare_reports = Snapshots(spark, f"{root}/fare_reports", reports.FARES_SCHEMA)
         self.set_aside = BatchTable(spark, f"{root}/set_aside", records.QUARANTINE_SCHEMA)
         self.counts = batch_counts(spark, root)
-        self._left_days = BatchTable(spark, f"{root}/left_days", "pickup_date string")
+        entry = f"{_FIRST_START_SCHEMA}, pickup_date string"
+        self._index = KeyIndex(spark, f"{root}/trip_index", entry, "trip_id")
 
     def details(self) -> DataFrame:
         """The current record of every trip."""
@@ -59,16 +76,15 @@ class TripStore:
         if self.counts.has(batch_id):
             return
         with cached(records.parse(batch)) as parsed:
-            stored = self.trips.find(parsed)
-            judged = records.with_outcomes(parsed, records.early_ends(parsed, stored))
-            counts, totals = _counted(judged)
-            counts = materialize(counts)
+            known = self._index.find(parsed, before=batch_id)
+            judged = records.with_outcomes(parsed, records.early_ends(parsed, known))
+            counts, totals = _count_in_order(judged, batch_id, self.root)
             steps = [lambda: self.set_aside.write(batch_id, records.set_aside(judged))]
-            if totals.get["applied"]:
-                steps.append(lambda: self._update_trips(stored, parsed, batch_id))
+            if totals["applied"]:
+                steps.append(lambda: self._update(known, parsed, batch_id, totals["first_no"]))
             run_together(self.spark, *steps)
         self.counts.write(batch_id, counts)
-        log.info("Taxi batch %d: %s", batch_id, totals.get)
+        log.info("Taxi batch %d: %s", batch_id, totals)
 
     def refresh_fare_report(self, days: Collection[str] | None = None) -> str:
         """Publish a whole report and return its stamp.
@@ -82,19 +98,18 @@ class TripStore:
             fares = fares.unionByName(unchanged)
         return self.fare_reports.publish(fares.hint("rebalance"))
 
-    def _update_trips(self, stored: DataFrame, parsed: DataFrame, batch_id: int) -> None:
-        origins = set() if self.trips.is_blank() else self._origins(stored, batch_id)
-        self.refresh_fare_report(self.trips.move(trips.advance(stored, parsed), origins))
-
-    def _origins(self, stored: DataFrame, batch_id: int) -> set[str]:
-        """The days in which the batch's trips were stored before it.
-
-        A restarted trip can leave its day. Once the table is rewritten nothing shows that, so the
-        days are noted first, for a replay that still has to correct their fares.
-        """
-        if not self._left_days.has(batch_id):
-            self._left_days.write(batch_id, stored.select("pickup_date").distinct())
-        return BY_PICKUP_DAY.labels_in(self._left_days.read_batch(batch_id))
+    def _update(self, known: DataFrame, parsed: DataFrame, batch_id: int, first_no: int) -> None:
+        origins, stored = set(), self.trips.read([])
+        if not self.trips.is_blank():
+            if self.trips.greatest() >= first_no:
+                # An attempt that then failed has changed the trips; only the report may be behind.
+                self.refresh_fare_report()
+                return
+            origins = BY_PICKUP_DAY.labels_in(known)
+            stored = with_keys_of(self.trips.read(origins), known, ["trip_id"])
+        changed = materialize(trips.advance(stored, parsed))
+        self._index.add(batch_id, changed)
+        self.refresh_fare_report(self.trips.move(changed, origins))
 
 
 def run_trip_job(
@@ -108,11 +123,24 @@ def run_trip_job(
 
     Invalid records and ends without a trip are set aside, and every batch is counted.
     """
-    store = TripStore(spark, output)
-    if not store.counts.is_blank():
-        require_checkpoint(spark, checkpoint, output)
-    run_batches(open_stream(spark, source, RECORDS), store.apply, checkpoint, interval)
-    return store
+    return _keep_trips(open_stream(spark, source, RECORDS), output, checkpoint, interval)
+
+
+def run_two_stream_job(
+    spark: SparkSession,
+    starts: str,
+    ends: str,
+    output: str,
+    checkpoint: str,
+    interval: str | None = None,
+) -> TripStore:
+    """Run the trip job on records as they are sent: two folders of JSON lines with base64 data.
+
+    A line holds ``sequence_no`` and ``data``. One that cannot be decoded is set aside as it is.
+    """
+    opened = records.unwrap(open_lines(spark, starts), START)
+    closed = records.unwrap(open_lines(spark, ends), END)
+    return _keep_trips(opened.unionByName(closed), output, checkpoint, interval)
 
 
 def run_fare_report_job(spark: SparkSession, output: str) -> str:
@@ -122,7 +150,6 @@ def run_fare_report_job(spark: SparkSession, output: str) -> str:
     stopped. Returns the snapshot's stamp.
     """
     store = TripStore(configure(spark), output)
-    store.trips.recover()
     if store.trips.is_blank():
         raise InvalidInput(f"There are no trips in {store.trips.path}")
     return store.refresh_fare_report()
@@ -136,7 +163,7 @@ def run_quarantine_job(
     interval: str | None = None,
 ) -> None:
     """Append every malformed record to ``table``, with its first fault."""
-    parsed = records.parse(open_stream(spark, source, RECORDS), details=False)
+    parsed = records.parse(open_stream(spark, source, RECORDS, in_any_order=True), details=False)
     run_append(records.faulty(parsed), table, checkpoint, interval)
 
 
@@ -148,23 +175,22 @@ def run_metrics_job(
     interval: str | None = None,
 ) -> None:
     """Count the outcomes of taxi records as the trip job does, without keeping the trips."""
-    starts = BatchTable(spark, f"{output}/first_starts", "trip_id string, first_start_no bigint")
-    if not starts.is_blank():
+    starts = KeyIndex(spark, f"{output}/first_starts", _FIRST_START_SCHEMA, "trip_id")
+    if not batch_counts(spark, output).is_blank():
         require_checkpoint(spark, checkpoint, output)
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(records.parse(batch, details=False).drop("payload", *JSON_COLUMNS)) as parsed:
-            earlier = None
-            if batch_id > 0:
-                earlier = with_keys_of(starts.read(before=batch_id), parsed, ["trip_id"])
-            judged = records.with_outcomes(parsed, records.early_ends(parsed, earlier))
-            counts, totals = _counted(judged)
+            known = starts.find(parsed, before=batch_id)
+            judged = records.with_outcomes(parsed, records.early_ends(parsed, known))
+            counts, totals = _count_in_order(judged, batch_id, output)
+            started = without_keys(records.first_starts(parsed), known, ["trip_id"])
             run_together(
                 spark,
-                lambda: starts.write(batch_id, records.first_starts(parsed)),
+                lambda: starts.add(batch_id, started),
                 lambda: batch_counts(spark, output).write(batch_id, counts),
             )
-        log.info("Taxi batch %d: %s", batch_id, totals.get)
+        log.info("Taxi batch %d: %s", batch_id, totals)
 
     run_batches(open_stream(spark, source, RECORDS), count_batch, checkpoint, interval)
 
@@ -180,7 +206,27 @@ def stream_metrics(spark: SparkSession, output: str) -> DataFrame:
     return batch_counts(spark, output).read().groupBy("stream_name", "arrival_hour").agg(*totals)
 
 
-def _counted(judged: DataFrame) -> tuple[DataFrame, Observation]:
-    """A batch's hourly counts, and its total of each outcome once they have been computed."""
-    totals = {name: F.zeroifnull(F.sum(name)) for name in records.OUTCOMES}
-    return observed(records.hourly_counts(judged), **totals)
+def _keep_trips(stream: DataFrame, output: str, checkpoint: str, interval: str | None) -> TripStore:
+    store = TripStore(stream.sparkSession, output)
+    if not store.counts.is_blank():
+        require_checkpoint(store.spark, checkpoint, output)
+    run_batches(stream, store.apply, checkpoint, interval)
+    return store
+
+
+def _count_in_order(
+    judged: DataFrame, batch_id: int, output: str
+) -> tuple[DataFrame, dict[str, int]]:
+    """A batch's hourly counts and its totals, unless it reaches back into an earlier batch."""
+    outcomes = {name: F.zeroifnull(F.sum(name)) for name in records.OUTCOMES}
+    span = {"first_no": F.min("first_no"), "last_no": F.max("last_no")}
+    counts, observation = observed(records.hourly_counts(judged), **outcomes, **span)
+    counts, totals = materialize(counts), observation.get
+
+    marker = Marker(Location(judged.sparkSession, output), "_sequence")
+    reached = marker.read()
+    if totals["last_no"] is not None and not (reached and reached["batch_id"] == batch_id):
+        if reached and totals["first_no"] <= reached["sequence_no"]:
+            raise OutOfOrder(totals["first_no"], reached["sequence_no"])
+        marker.write({"batch_id": batch_id, "sequence_no": totals["last_no"]})
+    return counts, totals

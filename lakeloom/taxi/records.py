@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.labels import first_label
-from lakeloom.functions.numbers import is_number
+from lakeloom.functions.numbers import is_number, to_integer
 from lakeloom.operators.joins import lookup_join, measured_lookup
-from lakeloom.operators.payloads import has_json_field, is_json_object, json_field, with_json_fields
+from lakeloom.operators.payloads import (
+    has_json_field,
+    is_json_object,
+    json_field,
+    with_base64_bytes,
+    with_json_fields,
+)
 from lakeloom.sources.datasets import Dataset
 
 # ``sequence_no`` is the order of arrival over both streams.
@@ -52,6 +58,25 @@ def is_start() -> Column:
     return F.col("stream_name") == START
 
 
+def unwrap(lines: DataFrame, stream_name: str) -> DataFrame:
+    """Records from lines of JSON that hold a ``sequence_no`` and the payload as base64 ``data``.
+
+    A line without either is marked as ``undecodable`` and stands in for its payload.
+    """
+    sent = lines.where(F.trim("payload") != "")
+    envelopes = with_json_fields(sent, F.col("payload"), ["sequence_no", "data"])
+    decoded = with_base64_bytes(envelopes, "bytes", json_field("data"))
+    number, payload = to_integer(json_field("sequence_no")), F.try_validate_utf8("bytes")
+    undecodable = number.isNull() | payload.isNull()
+    return decoded.select(
+        number.alias("sequence_no"),
+        F.lit(stream_name).alias("stream_name"),
+        "arrived_at",
+        F.when(undecodable, F.col("payload")).otherwise(payload).alias("payload"),
+        undecodable.alias("undecodable"),
+    )
+
+
 def parse(records: DataFrame, details: bool = True) -> DataFrame:
     """Parse each record and add its ``trip_id`` and its first ``fault``, null if it is valid.
 
@@ -60,6 +85,7 @@ def parse(records: DataFrame, details: bool = True) -> DataFrame:
     fields = FIELD_TYPES if details else ("estimated_fare_amount", *END_AMOUNTS)
     trip_id = F.nullif(json_field("trip_id"), F.lit(""))
     faults = {
+        "undecodable": F.col("undecodable") if "undecodable" in records.columns else F.lit(False),
         "not_an_object": ~is_json_object(),
         "trip_id": trip_id.isNull(),
         "estimated_fare_amount": is_start() & ~is_number(json_field("estimated_fare_amount")),
@@ -134,10 +160,15 @@ def set_aside(judged: DataFrame) -> DataFrame:
 
 
 def hourly_counts(judged: DataFrame) -> DataFrame:
-    """Records and their outcomes per stream and hour of arrival."""
+    """Records, their outcomes and their span of sequence numbers per stream and hour of arrival."""
     by_outcome = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
     hour = F.date_trunc("hour", "arrived_at").alias("arrival_hour")
-    return judged.groupBy("stream_name", hour).agg(F.count("*").alias("records"), *by_outcome)
+    return judged.groupBy("stream_name", hour).agg(
+        F.count("*").alias("records"),
+        *by_outcome,
+        F.min("sequence_no").alias("first_no"),
+        F.max("sequence_no").alias("last_no"),
+    )
 
 
 def orphan_ends(records: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import base64
 import json
 import random
 import re
@@ -8,10 +9,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.errors import MissingCheckpoint
+from lakeloom.errors import MissingCheckpoint, OutOfOrder
+from lakeloom.sources import key_index
 from lakeloom.sources.snapshots import Snapshots
+from lakeloom.streaming.records import BATCH_SIZE
 from lakeloom.taxi import jobs, records, reports, trips
 from lakeloom.taxi.records import END, RECORDS, START
+from tests.events import recorded
 from tests.support import (
     LIKE_LARGE_TABLES,
     crashing,
@@ -20,6 +24,7 @@ from tests.support import (
     settings,
     table,
     write_rows,
+    write_text,
 )
 
 ARRIVAL = datetime(2024, 6, 3, 10)
@@ -68,9 +73,10 @@ def apply_one_by_one(sent):
     return state, outcomes
 
 
-def test_the_jobs_equal_a_plain_loop_whatever_the_batch_boundaries(spark, tmp_path):
+def test_the_jobs_equal_a_plain_loop_whatever_the_batch_boundaries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_index, "MAX_PUSHED_KEYS", 30)
     sent = list(random_records(400))
-    for first, last in ((0, 30), (30, 250), (250, 400)):
+    for first, last in ((0, 30), (30, 250), (250, 270), (270, 380), (380, 400)):
         write_rows(tmp_path / f"in/{first}.parquet", RECORDS.schema, numbered(sent)[first:last])
         store = jobs.run_trip_job(spark, f"{tmp_path}/in", f"{tmp_path}/trips", f"{tmp_path}/one")
         jobs.run_metrics_job(spark, f"{tmp_path}/in", f"{tmp_path}/metrics", f"{tmp_path}/two")
@@ -126,6 +132,59 @@ def test_a_replay_still_corrects_the_day_that_a_restarted_trip_left(spark, tmp_p
     assert set_aside == [(11, "no_trip"), (20, "no_trip")]
 
 
+@pytest.mark.parametrize("job", [jobs.run_trip_job, jobs.run_metrics_job])
+def test_interleaved_files_apply_in_order_and_a_straggler_is_refused(spark, tmp_path, job):
+    sent, locations = list(random_records(90)), [f"{tmp_path}/{n}" for n in ("in", "out", "state")]
+    for shard in range(3):
+        write_rows(tmp_path / f"in/{shard}.parquet", RECORDS.schema, numbered(sent, 1)[shard::3])
+    with settings(spark, {BATCH_SIZE: "1"}):
+        job(spark, *locations)
+    write_rows(tmp_path / "in/straggler.parquet", RECORDS.schema, numbered([start("busy")]))
+    with pytest.raises(OutOfOrder, match="Record 0 has arrived after record 90"):
+        job(spark, *locations)
+    totals = (F.sum(name).alias(name) for name in records.OUTCOMES)
+    counted = jobs.stream_metrics(spark, locations[1]).agg(*totals).first()
+    assert counted.asDict() == apply_one_by_one(sent)[1]
+
+
+@pytest.mark.parametrize("job", [jobs.run_trip_job, jobs.run_metrics_job])
+def test_a_batch_reads_no_more_against_ten_times_the_history(spark, tmp_path, monkeypatch, job):
+    def rows_read(days):
+        work = tmp_path / str(days)
+        dates = enumerate(f"2024-06-{day + 1:02}" for day in range(days))
+        history = [start(f"{n}/{day}", date) for day, date in dates for n in range(600)]
+        write_rows(work / "in/history.parquet", RECORDS.schema, numbered(history))
+        job(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+        batch = [end("7/0"), end("300/0"), start("new", "2024-06-01")]
+        write_rows(work / "in/batch.parquet", RECORDS.schema, numbered(batch, len(history)))
+        with recorded(spark) as events:
+            job(spark, f"{work}/in", f"{work}/out", f"{work}/state")
+        assert jobs.stream_metrics(spark, f"{work}/out").where("applied < records").isEmpty()
+        return events.rows_read()
+
+    monkeypatch.setattr(key_index, "ROWS_PER_GROUP", 100)
+    assert rows_read(days=20) < 1.5 * rows_read(days=2)
+
+
+def test_two_base64_streams_apply_in_their_common_order(spark, tmp_path):
+    def line(number, payload):
+        return json.dumps({"sequence_no": number, "data": base64.b64encode(payload).decode()})
+
+    opened, paid = start("a")[1].encode(), end("a", fare_amount="12")[1].encode()
+    # Deliberately corrupted records, made up for this test.
+    undecodable = ["{", '{"sequence_no": 4, "data": "?"}', line(5, b"\xff"), line(None, paid)]
+    write_text(tmp_path / "starts/1.json", line(2, opened), "")
+    write_text(tmp_path / "ends/1.json", line(3, paid), *undecodable, line(1, paid))
+    folders = (f"{tmp_path}/{name}" for name in ("starts", "ends", "out", "state"))
+    store = jobs.run_two_stream_job(spark, *folders)
+
+    assert rows_of(store.fare_reports.latest(), "count_trips", "total_fare") == [(1, 12.0)]
+    assert rows_of(store.set_aside.read(), "reason", "payload") == [
+        ("no_trip", paid.decode()),
+        *(("undecodable", text) for text in sorted(undecodable)),
+    ]
+
+
 @pytest.fixture
 def muddled(spark):
     sent = [
