@@ -2,13 +2,14 @@
 
 Both read headed CSV files from the folders ``plays``, ``songs`` and ``users`` of an input location.
 They keep every play that they have taken and compute a day again from all of its plays whenever new
-ones arrive for it, so a late file corrects its own days and leaves the others alone.
+ones arrive for it, so a late file corrects its own days and leaves the others alone. Records that
+cannot be read are set aside in ``rejected_records`` of the job's state, with their file and reason.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 
@@ -20,19 +21,23 @@ from lakeloom.errors import InvalidInput
 from lakeloom.music import kpis, rankings
 from lakeloom.music.schemas import PLAY_SCHEMA, SONGS
 from lakeloom.operators.merges import upsert_columns
+from lakeloom.operators.projections import union_by_name
 from lakeloom.operators.validation import first_null
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
+from lakeloom.plans.metrics import observed
 from lakeloom.session import configure
-from lakeloom.sources.csv_files import read_csv_by_name, write_csv
+from lakeloom.sources.csv_files import write_csv
 from lakeloom.sources.inbox import Delivery, Inbox
+from lakeloom.sources.landed_csv import REJECTED_SCHEMA, CsvRows, all_rejected, read_csv_by_name
+from lakeloom.sources.landed_files import LandedFiles
 from lakeloom.sources.partitions import NULL_PARTITION, by_day, by_month
 from lakeloom.sources.tables import BatchTable, KeyedTable
-from lakeloom.sources.text_files import has_content
 
 log = logging.getLogger(__name__)
 
 _BY_LISTEN_DAY = by_day("listen_time")
+_SCHEMAS = {"plays": PLAY_SCHEMA, "songs": SONGS.schema, "users": USERS.schema}
 
 
 def genre_kpi_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -64,21 +69,16 @@ def run_kpi_job(spark: SparkSession, source: str, output: str) -> bool:
     configure(spark)
     state = f"{output}/state/kpi_job"
     inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", "*.csv")
-    delivery = inbox.pending()
-    if not delivery.files:
+    delivery, files = _list_inputs(inbox, source)
+    if not delivery.files.count:
         if delivery.batch_id == 0:
             raise InvalidInput(f"There is no CSV file in {inbox.folder}")
         log.info("No new play files in %s", inbox.folder)
         return False
 
-    read = partial(read_csv_by_name, spark, refuse_empty=True)
-    new_plays, songs, users = run_together(
-        spark,
-        lambda: read(inbox.folder, PLAY_SCHEMA, delivery.files),
-        lambda: read(f"{source}/songs", SONGS.schema),
-        lambda: read(f"{source}/users", USERS.schema),
-    )
-    with _taking(inbox, delivery, new_plays, f"{state}/plays") as plays:
+    inputs = _read_inputs(spark, files, refuse_empty=True)
+    songs, users = inputs["songs"].rows, inputs["users"].rows
+    with _taking(inbox, delivery, inputs, state) as plays:
         run_together(
             spark,
             lambda: genre_kpi_table(spark, output).merge(kpis.genre_level_kpis(plays, songs)),
@@ -92,24 +92,19 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
 
     Returns whether it ran: that takes a non-empty file in each input, and a new play file. Report
     rows are never deleted, so a track that late plays push out of the chart keeps its last values.
+    Plays without a time have no day to count for, and are counted in ``rejected_track_reports``.
     """
     configure(spark)
-    for name in ("plays", "songs", "users"):
-        if not has_content(spark, f"{source}/{name}", "*.csv"):
-            log.info("Skipping the run: no file with content in %s/%s", source, name)
-            return False
     state = f"{output}/state/track_report_job"
     inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", "*.csv")
-    delivery = inbox.pending()
-    if not delivery.files:
-        log.info("No new play files in %s", inbox.folder)
-        return False
+    delivery, files = _list_inputs(inbox, source)
+    for name, landed in files.items():
+        if not landed.has_content():
+            log.info("Skipping the run: nothing to take in %s/%s", source, name)
+            return False
 
-    new_plays, songs = run_together(
-        spark,
-        lambda: read_csv_by_name(spark, inbox.folder, PLAY_SCHEMA, delivery.files),
-        lambda: read_csv_by_name(spark, f"{source}/songs", SONGS.schema),
-    )
+    inputs = _read_inputs(spark, {name: files[name] for name in ("plays", "songs")})
+    undated = inputs["plays"].rows.where(F.isnull("listen_time"))
     track_days = KeyedTable(
         spark,
         f"{state}/track_days",
@@ -117,11 +112,12 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
         rankings.TRACK_DAY_KEY,
         by_day("report_date"),
     )
-    with _taking(inbox, delivery, new_plays, f"{state}/plays") as plays:
+    with _taking(inbox, delivery, inputs, state) as plays:
         track_days.overwrite_partitions(rankings.track_daily_kpis(plays))
-        with cached(rankings.song_kpis(track_days.read(), songs)) as chart:
+        with cached(rankings.song_kpis(track_days.read(), inputs["songs"].rows)) as chart:
             write_csv(chart, f"{output}/song_kpis")
-            store_track_reports(chart, output, delivery.batch_id)
+            reports = union_by_name([chart, rankings.track_daily_kpis(undated)])
+            store_track_reports(reports, output, delivery.batch_id)
     return True
 
 
@@ -143,14 +139,44 @@ def store_track_reports(chart: DataFrame, output: str, batch_id: int = 0) -> Non
     )
 
 
+def _list_inputs(inbox: Inbox, source: str) -> tuple[Delivery, dict[str, LandedFiles]]:
+    """The pending delivery of plays, and by their folder's name its files and the lookups'."""
+    delivery, songs, users = run_together(
+        inbox.spark,
+        inbox.pending,
+        lambda: LandedFiles.below(inbox.spark, f"{source}/songs", "*.csv"),
+        lambda: LandedFiles.below(inbox.spark, f"{source}/users", "*.csv"),
+    )
+    return delivery, {"plays": delivery.files, "songs": songs, "users": users}
+
+
+def _read_inputs(
+    spark: SparkSession, files: Mapping[str, LandedFiles], refuse_empty: bool = False
+) -> dict[str, CsvRows]:
+    """Titles and names may hold line breaks. Plays never do, so their files can be split."""
+    reads = (
+        partial(read_csv_by_name, landed, _SCHEMAS[name], name != "plays", refuse_empty)
+        for name, landed in files.items()
+    )
+    return dict(zip(files, run_together(spark, *reads)))
+
+
 @contextmanager
 def _taking(
-    inbox: Inbox, delivery: Delivery, new_plays: DataFrame, history_path: str
+    inbox: Inbox, delivery: Delivery, inputs: Mapping[str, CsvRows], state: str
 ) -> Iterator[DataFrame]:
     """Store a delivery and give all plays of its days; retire it if the block succeeds."""
-    history = BatchTable(inbox.spark, history_path, PLAY_SCHEMA, _BY_LISTEN_DAY)
-    history.write(delivery.batch_id, new_plays)
+    history = BatchTable(inbox.spark, f"{state}/plays", PLAY_SCHEMA, _BY_LISTEN_DAY)
+    set_aside = BatchTable(inbox.spark, f"{state}/rejected_records", REJECTED_SCHEMA)
+    rejected, found = observed(all_rejected(inputs), records=F.count("*"))
+    run_together(
+        inbox.spark,
+        lambda: history.write(delivery.batch_id, inputs["plays"].rows),
+        lambda: set_aside.write(delivery.batch_id, rejected),
+    )
+    if found.get["records"]:
+        log.warning("Set %d record(s) aside in %s", found.get["records"], set_aside.path)
     days = _BY_LISTEN_DAY.labels_below(history.folder(delivery.batch_id)) - {NULL_PARTITION}
     yield history.read(partitions=days)
     inbox.retire(delivery)
-    log.info("Retired %d play file(s) that touched %d day(s)", len(delivery.files), len(days))
+    log.info("Retired %d play file(s) that touched %d day(s)", delivery.files.count, len(days))

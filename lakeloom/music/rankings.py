@@ -28,16 +28,18 @@ def track_daily_kpis(plays: DataFrame) -> DataFrame:
     """Each track's listens and approximate listeners per day. Plays without a time form a null day.
 
     Plays carry no duration. The two listening-time columns are, as their consumers know them, the
-    sum and the per-play mean of the play times in epoch seconds. A sum beyond bigint is null.
+    sum and the per-play mean of the play times in epoch seconds. A sum beyond bigint is an error.
     """
     seconds = F.unix_seconds("listen_time")
+    too_large = F.concat(F.lit("total_listening_time exceeds bigint for track "), "track_id")
+    total = F.coalesce(F.try_sum(seconds), F.when(F.count(seconds) > 0, F.raise_error(too_large)))
     return (
         plays.where(F.col("track_id").isNotNull())
         .groupBy("track_id", F.to_date("listen_time").alias("report_date"))
         .agg(
             F.count("*").alias("total_listens"),
             F.approx_count_distinct("user_id").alias("unique_users"),
-            F.try_sum(seconds).alias("total_listening_time"),
+            total.alias("total_listening_time"),
             F.avg(seconds).alias("avg_listening_time_per_user"),
         )
     )

@@ -1,7 +1,8 @@
-"""The two rental jobs: headed CSV files in, Parquet tables out.
+"""The rental jobs: headed CSV files in, Parquet tables out, and reports on those.
 
 They read the folders ``rental_transactions``, ``users``, ``locations`` and ``vehicles`` of an input
 location. Each run replaces its outputs and registers them as tables named like their folders.
+Records that cannot be read go to a table of their own, with their file and reason.
 """
 
 from __future__ import annotations
@@ -11,14 +12,18 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeloom.errors import InvalidInput
 from lakeloom.plans.concurrency import run_together
-from lakeloom.plans.lineage import cached
-from lakeloom.rentals import metrics
+from lakeloom.plans.metrics import observed
+from lakeloom.rentals import metrics, reports
 from lakeloom.rentals.schemas import VEHICLE_SCHEMA
 from lakeloom.session import configure
 from lakeloom.sources.catalog import publish, qualified
-from lakeloom.sources.csv_files import read_csv_by_name
+from lakeloom.sources.discovery import declare_outputs
+from lakeloom.sources.landed_csv import CsvRows, all_rejected, read_csv_by_name
+from lakeloom.sources.landed_files import LandedFiles
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +34,7 @@ def run_transaction_job(
     spark: SparkSession, source: str, output: str, database: str | None = None
 ) -> None:
     """Write the rental tables ``transaction_metrics`` and ``user_metrics``."""
-    rentals, users = _read(
+    (rentals, users), rejected = _read(
         spark,
         source,
         rental_transactions=f"user_id bigint, {_CHARGE_SCHEMA}",
@@ -39,14 +44,14 @@ def run_transaction_job(
         "transaction_metrics": metrics.transaction_metrics(rentals, users),
         "user_metrics": metrics.user_metrics(rentals, users),
     }
-    _publish(rentals, tables, output, database)
+    _publish(tables, rejected, "rejected_transaction_records", output, database)
 
 
 def run_fleet_job(
     spark: SparkSession, source: str, output: str, database: str | None = None
 ) -> None:
     """Write the tables ``location_performance_metrics`` and ``vehicle_performance_metrics``."""
-    rentals, *fleet = _read(
+    (rentals, *fleet), rejected = _read(
         spark,
         source,
         rental_transactions=f"vehicle_id bigint, pickup_location bigint, {_CHARGE_SCHEMA}",
@@ -57,26 +62,46 @@ def run_fleet_job(
         "location_performance_metrics": metrics.location_performance_metrics(rentals, *fleet),
         "vehicle_performance_metrics": metrics.vehicle_performance_metrics(rentals, *fleet),
     }
-    _publish(rentals, tables, output, database)
+    _publish(tables, rejected, "rejected_fleet_records", output, database)
 
 
-def _read(spark: SparkSession, source: str, **schemas: str) -> list[DataFrame]:
-    reads = (
-        partial(read_csv_by_name, spark, f"{source}/{folder}", schema)
-        for folder, schema in schemas.items()
-    )
-    return run_together(configure(spark), *reads)
+def run_report_job(spark: SparkSession, output: str, database: str | None = None) -> DataFrame:
+    """The four reports on the stored outputs of both jobs, stacked, in any later session.
+
+    The outputs are declared by their names first, so a caller's own SQL can follow.
+    """
+    declared = declare_outputs(spark, output, database)
+    names = [qualified(database, name) for name in reports.METRIC_TABLES]
+    if missing := [name for name in names if name not in declared]:
+        raise InvalidInput(f"{output} lacks {', '.join(missing)}")
+    return reports.all_reports(*map(spark.table, names))
+
+
+def _read(spark: SparkSession, source: str, **schemas: str) -> tuple[list[DataFrame], DataFrame]:
+    """The rows of each folder, and the rejected records of them all."""
+
+    def read(folder: str) -> CsvRows:
+        files = LandedFiles.below(spark, f"{source}/{folder}", "*.csv")
+        # Names and addresses may hold line breaks. Rentals never do, so their files can be split.
+        return read_csv_by_name(files, schemas[folder], multiline=folder != "rental_transactions")
+
+    inputs = run_together(configure(spark), *(partial(read, folder) for folder in schemas))
+    return [each.rows for each in inputs], all_rejected(dict(zip(schemas, inputs)))
 
 
 def _publish(
-    rentals: DataFrame, tables: Mapping[str, DataFrame], output: str, database: str | None
+    tables: Mapping[str, DataFrame],
+    rejected: DataFrame,
+    rejected_name: str,
+    output: str,
+    database: str | None,
 ) -> None:
-    """Write the tables side by side, parsing the rentals that they share only once."""
+    rejected, found = observed(rejected, records=F.count("*"))
     writes = (
         partial(publish, rows, qualified(database, name), f"{output}/{name}")
-        for name, rows in tables.items()
+        for name, rows in {**tables, rejected_name: rejected}.items()
     )
-    with cached(rentals):
-        count = rentals.count()
-        run_together(rentals.sparkSession, *writes)
-    log.info("Wrote %s from %d rental(s)", " and ".join(tables), count)
+    run_together(rejected.sparkSession, *writes)
+    log.info("Wrote %s", " and ".join(tables))
+    if found.get["records"]:
+        log.warning("Set %d record(s) aside in %s", found.get["records"], rejected_name)

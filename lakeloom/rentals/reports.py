@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.numbers import round_half_away
+from lakeloom.operators.projections import union_by_name
 from lakeloom.operators.ranking import top_k
 from lakeloom.operators.sequences import number_rows
 
+METRIC_TABLES = (
+    "transaction_metrics",
+    "user_metrics",
+    "location_performance_metrics",
+    "vehicle_performance_metrics",
+)
+
 
 def revenue_trend(transaction_metrics: DataFrame, days: int = 30) -> DataFrame:
     """Volume and revenue of the latest days that had a rental."""
@@ -49,6 +57,51 @@ def locations_by_volume(location_metrics: DataFrame) -> DataFrame:
     return number_rows(locations, [F.desc("location_total_transactions"), "location_id"], "row_no")
 
 
+def all_reports(
+    days: DataFrame, users: DataFrame, locations: DataFrame, vehicle_types: DataFrame
+) -> DataFrame:
+    """The four reports on the :data:`METRIC_TABLES`, stacked under common column names."""
+
+    def stacked(name: str, rows: DataFrame, *columns: str) -> DataFrame:
+        label, transactions, revenue, measure = columns
+        return rows.selectExpr(
+            f"'{name}' AS report",
+            "bigint(row_no) AS row_no",
+            f"string({label}) AS label",
+            f"{transactions} AS transactions",
+            f"{revenue} AS revenue",
+            f"double({measure}) AS measure",
+        )
+
+    return union_by_name(
+        [
+            stacked(
+                "revenue_trend",
+                revenue_trend(days),
+                *("to_date(date)", "total_transactions", "total_revenue", "NULL"),
+            ),
+            stacked(
+                "vehicle_types_by_revenue",
+                vehicle_types_by_revenue(vehicle_types),
+                *("vehicle_type", "type_total_transactions", "type_total_revenue"),
+                "avg_rental_duration_by_type",
+            ),
+            stacked(
+                "locations_by_volume",
+                locations_by_volume(locations),
+                *("location_id", "location_total_transactions", "location_total_revenue"),
+                "unique_vehicles_used_at_location",
+            ),
+            stacked(
+                "top_spenders",
+                top_spenders(users),
+                *("user_id", "total_user_transactions", "user_total_revenue"),
+                "average_user_spending",
+            ),
+        ]
+    )
+
+
 def _most_cents(revenue: str) -> Column:
     """Descending by whole cents, so that floating-point noise never decides a place."""
     return round_half_away(F.col(revenue), 2).desc_nulls_last()

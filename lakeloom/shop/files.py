@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,23 +21,29 @@ from lakeloom.shop.schemas import (
     has_dataset,
     is_csv,
 )
-from lakeloom.sources.filesystem import Location
-from lakeloom.sources.text_files import read_lines, unlisted_files
+from lakeloom.sources.landed_files import LandedFiles
+from lakeloom.sources.text_files import read_lines
 
-log = logging.getLogger(__name__)
 
+def is_line_table(landing: str) -> bool:
+    """Whether a location is a ``.parquet`` table of lines, not the folder that holds ``new``."""
+    return landing.rstrip("/").endswith(".parquet")
 
-def read_landing(spark: SparkSession, landing: str, done: DataFrame | None = None) -> DataFrame:
-    """The lines of the CSV files below ``<landing>/new``, or a ``.parquet`` table of such lines.
 
-    In a folder, the files listed in ``done`` are not even opened.
-    """
-    if landing.rstrip("/").endswith(".parquet"):
+def landed_files(spark: SparkSession, landing: str, done: DataFrame | None = None) -> LandedFiles:
+    """The CSV files below ``<landing>/new``, except for the deliveries in ``done``."""
+    return LandedFiles.below(spark, f"{landing}/new", "*.csv", done)
+
+
+def lines_in(files: LandedFiles) -> DataFrame:
+    return read_lines(files).withColumn("file_path", F.concat(F.lit("new/"), "file_path"))
+
+
+def read_landing(spark: SparkSession, landing: str) -> DataFrame:
+    """The lines of the CSV files below ``<landing>/new``, or a ``.parquet`` table of such lines."""
+    if is_line_table(landing):
         return LANDED_LINES.read_at(spark, landing)
-    files = [f"new/{name}" for name in Location(spark, f"{landing}/new").data_files("*.csv")]
-    if not files:
-        log.warning("No CSV file has landed in %s/new", landing)
-    return read_lines(spark, landing, files if done is None else unlisted_files(files, done))
+    return lines_in(landed_files(spark, landing))
 
 
 def csv_files(lines: DataFrame, dataset: ShopDataset) -> CsvLines:

@@ -13,8 +13,10 @@ from lakeloom.operators.joins import with_keys_of
 from lakeloom.operators.ranking import last_per_group
 from lakeloom.plans.concurrency import run_together
 from lakeloom.session import configure
-from lakeloom.shop.files import CheckedFiles, read_landing
+from lakeloom.shop.files import CheckedFiles, is_line_table, landed_files, lines_in, read_landing
 from lakeloom.shop.schemas import DATASETS, VERDICT_SCHEMA, ShopDataset
+from lakeloom.sources.datasets import read_parquet
+from lakeloom.sources.landed_files import DELIVERY_SCHEMA
 from lakeloom.sources.tables import BatchTable
 from lakeloom.sources.text_files import LINES_SCHEMA
 
@@ -33,6 +35,11 @@ class ReadyArea:
         """Written last, so a file counts as handled only once all its rows are stored."""
         return BatchTable(self.spark, f"{self.root}/verdicts", VERDICT_SCHEMA)
 
+    @property
+    def deliveries(self) -> BatchTable:
+        """The files of a landing folder as they were when their batch judged them."""
+        return BatchTable(self.spark, f"{self.root}/deliveries", DELIVERY_SCHEMA)
+
     @property
     def rejected_files(self) -> BatchTable:
         schema = f"{LINES_SCHEMA}, missing_columns string, bad_columns string"
@@ -42,9 +49,10 @@ class ReadyArea:
         return BatchTable(self.spark, f"{self.root}/{dataset.name}", dataset.schema)
 
     def report(self) -> DataFrame:
-        """The latest verdict on every file."""
-        latest = last_per_group(self.verdicts.read(), ["file_path"], ["modified_at"])
-        return latest.drop("modified_at")
+        """The latest verdict under every file name."""
+        schema = f"{VERDICT_SCHEMA}, batch_id bigint"
+        numbered = read_parquet(self.spark, self.verdicts.path, schema)
+        return last_per_group(numbered, ["file_path"], ["batch_id"]).drop("modified_at", "batch_id")
 
     def store(self, batch_id: int, checked: CheckedFiles) -> None:
         """Pass on the rows of the admitted files and keep the rejected ones whole."""
@@ -58,14 +66,12 @@ def run_validation_job(spark: SparkSession, landing: str, ready: str) -> dict[st
     """Check newly landed shop files and pass on the rows of the valid ones.
 
     ``landing`` is the folder that holds ``new/<dataset>/``, or a ``.parquet`` table of its lines.
-    An admitted file is never read again. A rejected one is kept whole with its reasons, and gets
-    another chance when it is modified. Returns how many files of each dataset were admitted.
+    Every delivery is judged once, and a changed file under an old name is a new one. A rejected
+    file is kept whole with its reasons. Returns how many files of each dataset were admitted.
     """
     area = ReadyArea(configure(spark), ready)
     batch_id = area.verdicts.next_batch_id()
-    earlier = area.verdicts.read(before=batch_id)
-    lines = read_landing(spark, landing, done=earlier.where("admitted"))
-    checked = CheckedFiles.of(_of_unjudged_files(lines, earlier) if batch_id > 0 else lines)
+    checked = CheckedFiles.of(_unjudged_lines(area, landing, batch_id))
     if not checked.verdicts.isEmpty():
         area.store(batch_id, checked)
     admitted = count_admitted(checked.verdicts)
@@ -79,9 +85,15 @@ def count_admitted(verdicts: DataFrame) -> dict[str, int]:
     return {dataset.name: counts.get(dataset.name, 0) for dataset in DATASETS}
 
 
-def _of_unjudged_files(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The lines of the files that are new, or were rejected and have been modified since."""
-    files = modification_times(lines)
-    stands = verdicts.admitted | (verdicts.modified_at >= files.modified_at)
-    unjudged = files.join(verdicts, (verdicts.file_path == files.file_path) & stands, "left_anti")
+def _unjudged_lines(area: ReadyArea, landing: str, batch_id: int) -> DataFrame:
+    """The lines of the deliveries that no batch before ``batch_id`` has judged."""
+    if not is_line_table(landing):
+        files = landed_files(area.spark, landing, area.deliveries.read(before=batch_id))
+        area.deliveries.write(batch_id, files.listing)
+        return lines_in(files)
+    lines = read_landing(area.spark, landing)
+    if batch_id == 0:
+        return lines
+    judged = area.verdicts.read(before=batch_id)
+    unjudged = modification_times(lines).join(judged, ["file_path", "modified_at"], "left_anti")
     return with_keys_of(lines, unjudged, ["file_path"])

@@ -1,20 +1,13 @@
-"""Headed CSV files: a lossless export, and loading by position or by column name."""
+"""The library's own headed CSV files: a lossless export, and loading it by position."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
-from lakeloom.errors import InvalidInput, MissingColumns
-from lakeloom.functions.encodings import split_csv
-from lakeloom.operators.inference import with_inferred_types
-from lakeloom.operators.projections import quoted_name, union_by_name
-from lakeloom.sources.datasets import empty_table, parse_schema
-from lakeloom.sources.filesystem import Location, escape_glob
-from lakeloom.sources.text_files import relative_path
+from lakeloom.operators.projections import quoted_name
+from lakeloom.sources.datasets import parse_schema
+from lakeloom.sources.filesystem import escape_glob
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -53,104 +46,10 @@ def load_csv(spark: SparkSession, folder: str, schema: str, line_end: str = "\n"
     type fails the read instead of turning into null.
     """
     fields = parse_schema(schema)
-    return _scan(spark, [escape_glob(folder)], fields.names, fields, line_end)
-
-
-def read_csv_by_name(
-    spark: SparkSession,
-    folder: str,
-    schema: str | None = None,
-    files: Sequence[str] | None = None,
-    refuse_empty: bool = False,
-) -> DataFrame:
-    """Read the ``.csv`` files below ``folder``, or the named ones, matching columns by name.
-
-    Files may order their columns as they like and add others; each distinct header gets a scan of
-    its own. Raises :class:`InvalidInput` if there is no file or one lacks a column of ``schema``.
-    An empty file is passed over or, with ``refuse_empty``, taken to lack them all.
-
-    Without a schema the table has every column that some file has, null in the rows of the others,
-    and types are inferred from all rows.
-    """
-    files = Location(spark, folder).data_files("*.csv") if files is None else files
-    if not files:
-        raise InvalidInput(f"There is no CSV file in {folder}")
-    # Only file names come back here, and Spark needs those in one place to plan a scan anyway.
-    layouts = sorted(_layouts(spark, folder, files).collect(), key=lambda layout: min(layout.files))
-    headers = dict.fromkeys(files if refuse_empty else [], ())
-    headers |= {name: layout.header for layout in layouts for name in layout.files}
-
-    if schema:
-        fields = parse_schema(schema).fields
-        _require_columns(folder, headers, fields)
-        if not layouts:
-            return empty_table(spark, schema)
-    else:
-        names = dict.fromkeys(name for layout in layouts for name in layout.header if name)
-        fields = [StructField(name, StringType()) for name in names]
-        if not fields:
-            raise InvalidInput(f"No CSV file in {folder} has a header")
-
-    rows = union_by_name(
-        _scan(spark, _paths(folder, layout.files), layout.header, fields, layout.line_end)
-        for layout in layouts
-    )
-    return rows if schema else with_inferred_types(rows)
-
-
-def _layouts(spark: SparkSession, folder: str, files: Sequence[str]) -> DataFrame:
-    """Group the ``files`` by ``header`` and, if a quoted field spans lines, by ``line_end``.
-
-    Only files with such a field have to be read by one task each; the others are split.
-    """
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    lines = spark.read.text(_paths(folder, files), lineSep="\n").select(
-        "value",
-        F.col("_metadata.file_path").alias("uri"),
-        F.when(in_first_block, F.monotonically_increasing_id()).alias("place"),
-    )
-    line, first = F.col("value"), F.col("first")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    is_broken = (quotes > 0) & ((quotes % 2 == 1) | F.rtrim(line, F.lit("\r")).contains("\r"))
-    per_file = (
-        lines.where(~line.isin("", "\r"))
-        .groupBy("uri")
-        # With a set among the aggregates Spark hashes the lines instead of sorting them.
-        .agg(F.min_by(line, "place").alias("first"), F.collect_set(is_broken).alias("broken"))
-        .where(first.isNotNull())
-    )
-    line_end = F.when(first.endswith("\r"), "\r\n").otherwise("\n")
-    return per_file.groupBy(
-        split_csv(F.rtrim(first, F.lit("\r"))).alias("header"),
-        F.when(F.array_max("broken"), line_end).alias("line_end"),
-    ).agg(F.collect_list(relative_path(spark, folder, F.col("uri"))).alias("files"))
-
-
-def _require_columns(
-    folder: str, headers: Mapping[str, Sequence[str]], fields: Sequence[StructField]
-) -> None:
-    required = {field.name for field in fields}
-    lacking = {name: sorted(required.difference(header)) for name, header in headers.items()}
-    if any(lacking.values()):
-        raise MissingColumns(folder, {name: lacks for name, lacks in lacking.items() if lacks})
-
-
-def _scan(
-    spark: SparkSession,
-    paths: list[str],
-    header: Sequence[str],
-    fields: Sequence[StructField],
-    line_end: str | None,
-) -> DataFrame:
-    """Those ``fields`` that the files' header has, each from the first column of its name.
-
-    With a ``line_end`` fields may span lines. Without one, any line end closes a record.
-    """
-    by_place = ", ".join(f"_{place} string" for place in range(len(header)))
+    by_place = ", ".join(f"_{place} string" for place in range(len(fields)))
     reader = spark.read.schema(by_place).options(**READ_OPTIONS)
-    texts = reader.csv(paths, multiLine=line_end is not None, lineSep=line_end)
-    present = (field for field in fields if field.name in header)
-    return texts.selectExpr(*(_typed(f"_{header.index(field.name)}", field) for field in present))
+    texts = reader.csv(escape_glob(folder), multiLine=True, lineSep=line_end)
+    return texts.selectExpr(*(_typed(f"_{place}", field) for place, field in enumerate(fields)))
 
 
 def _typed(text: str, field: StructField) -> str:
@@ -160,7 +59,3 @@ def _typed(text: str, field: StructField) -> str:
         failure = f"raise_error('A CSV field is not a valid {data_type}: ' || {text})"
         value = f"if({text} != '', coalesce(try_cast({text} AS {data_type}), {failure}), NULL)"
     return f"{value} AS {quoted_name(field.name)}"
-
-
-def _paths(folder: str, files: Sequence[str]) -> list[str]:
-    return [escape_glob(f"{folder}/{name}") for name in files]

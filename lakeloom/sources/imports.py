@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from lakeloom.session import configure
 from lakeloom.sources.catalog import publish, qualified
-from lakeloom.sources.csv_files import read_csv_by_name
-from lakeloom.sources.text_files import latest_file
+from lakeloom.sources.landed_csv import read_csv_by_name
+from lakeloom.sources.landed_files import LandedFiles
 
 
 def run_import_job(
@@ -17,15 +17,17 @@ def run_import_job(
     table_name: str,
     schema: str | None = None,
     latest: bool = False,
+    multiline: bool = False,
     database: str | None = None,
 ) -> None:
     """Store a folder of headed CSV files as a Parquet table that can be queried by name.
 
     Files are aligned by their column names, and without a ``schema`` the types are inferred from
     all rows. With ``latest`` only the most recently modified file is taken, as for an export that
-    is delivered whole each time. The table replaces ``<output>/<table_name>``.
+    is delivered whole each time. The table replaces ``<output>/<table_name>``, and the records that
+    cannot be read ``<output>/rejected_<table_name>``.
     """
-    configure(spark)
-    newest = latest_file(spark, source, "*.csv") if latest else None
-    rows = read_csv_by_name(spark, source, schema, [newest] if newest else None)
-    publish(rows, qualified(database, table_name), f"{output}/{table_name}")
+    files = LandedFiles.below(configure(spark), source, "*.csv")
+    read = read_csv_by_name(files.latest() if latest else files, schema, multiline)
+    for name, rows in {table_name: read.rows, f"rejected_{table_name}": read.rejected}.items():
+        publish(rows, qualified(database, name), f"{output}/{name}")

@@ -6,17 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from lakeloom.sources.filesystem import Location
+from lakeloom.sources.landed_files import DELIVERY_SCHEMA, LandedFiles
 from lakeloom.sources.tables import BatchTable
-from lakeloom.sources.text_files import file_table, unlisted_files
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The files that one run has to process, relative to their folder."""
+    """The files that one run has to process."""
 
     batch_id: int
-    files: list[str]
+    files: LandedFiles
 
 
 class Inbox:
@@ -25,23 +24,21 @@ class Inbox:
     A job stores what it makes of a delivery under the delivery's ``batch_id`` and retires the files
     last. If it fails before that, the next run gets the same files under the same number and
     overwrites what was left. Retiring is an entry in the ledger: the files stay where they are, so
-    several jobs can share a folder and no crash can lose a file half-way to an archive.
+    several jobs can share a folder and no crash can lose a file half-way to an archive. A file that
+    lands under a retired name, with another length or modification time, is a new one.
     """
 
     def __init__(self, spark: SparkSession, folder: str, ledger_path: str, pattern: str = "*"):
         self.spark = spark
         self.folder = folder
         self.pattern = pattern
-        self.ledger = BatchTable(spark, ledger_path, "file_path string")
+        self.ledger = BatchTable(spark, ledger_path, DELIVERY_SCHEMA)
 
     def pending(self) -> Delivery:
         """The files that have not been retired."""
         batch_id = self.ledger.next_batch_id()
-        files = Location(self.spark, self.folder).data_files(self.pattern)
-        if batch_id > 0:
-            files = unlisted_files(files, self.ledger.read(before=batch_id))
-        return Delivery(batch_id, files)
+        retired = self.ledger.read(before=batch_id) if batch_id else None
+        return Delivery(batch_id, LandedFiles.below(self.spark, self.folder, self.pattern, retired))
 
     def retire(self, delivery: Delivery) -> None:
-        entries = file_table(self.spark, delivery.files)
-        self.ledger.write(delivery.batch_id, entries.hint("rebalance"))
+        self.ledger.write(delivery.batch_id, delivery.files.listing)

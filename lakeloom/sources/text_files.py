@@ -1,103 +1,36 @@
-"""Landed files as tables: of their names and sizes, and of their numbered lines."""
+"""Landed files as a table of their numbered lines."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.plans.lineage import materialize
-from lakeloom.sources.datasets import empty_table, small_table
-from lakeloom.sources.filesystem import Location, escape_glob
+from lakeloom.sources.landed_files import LandedFiles
 
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string, modified_at timestamp"
 
 
-def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
-    """The path below ``folder`` of the file that a scan reports as ``uri``."""
-    encoded = F.regexp_replace(uri, r"\A[^:/]+:(?://[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(Location(spark, folder).absolute_path()) + 2))
-
-
-def file_table(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """A folder listing as a table of ``file_path``."""
-    return small_table(spark, [{"file_path": name} for name in files], "file_path string")
-
-
-def unlisted_files(files: Sequence[str], known: DataFrame) -> list[str]:
-    """The part of a folder listing that is not in the ``file_path`` column of ``known``."""
-    rest = file_table(known.sparkSession, files).join(known, "file_path", "left_anti")
-    return sorted(name for (name,) in rest.collect())
-
-
-def has_content(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
-    """Whether some file below ``folder`` is not empty."""
-    return not _filled_files(spark, folder, pattern).isEmpty()
-
-
-def latest_file(spark: SparkSession, folder: str, pattern: str = "*") -> str | None:
-    """The most recently modified file with content below ``folder``; ties to the greatest path."""
-    files = _filled_files(spark, folder, pattern)
-    latest = files.orderBy(F.desc("modified_at"), F.desc("file_path")).first()
-    return latest and latest.file_path
-
+def read_lines(files: LandedFiles) -> DataFrame:
+    """The lines of the files in :data:`LINES_SCHEMA`. An empty file is one row with null text.
 
-def read_lines(spark: SparkSession, folder: str, files: Sequence[str] | None = None) -> DataFrame:
-    """The lines of all files below ``folder``, or of the named ones, in :data:`LINES_SCHEMA`.
-
-    ``file_path`` is relative to the folder, and an empty file is one row with null text. Large
-    files are read in blocks by many tasks; a line's number is its place in its block plus the
+    Large files are read in blocks by many tasks; a line's number is its place in its block plus the
     lines of the blocks before.
     """
-    root = Location(spark, folder)
-    files = root.data_files() if files is None else files
-    if not files:
-        return empty_table(spark, LINES_SCHEMA)
-    # The ids depend on how blocks were packed into tasks, so they are drawn only once.
-    lines = materialize(
-        spark.read.text([escape_glob(f"{folder}/{name}") for name in files]).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    sizes = lines.groupBy("uri", "block").agg(F.count("*").alias("size"), F.max("id").alias("last"))
-    lines_so_far = F.sum("size").over(Window.partitionBy("uri").orderBy("block"))
-    blocks = measured_lookup(
-        sizes.select(
-            "uri",
-            "block",
-            relative_path(spark, folder, F.col("uri")).alias("file_path"),
-            (lines_so_far - F.col("last")).alias("shift"),
-        )
+    empty = files.listing.where(F.col("length") == 0).selectExpr(
+        "file_path", "1L AS line_no", "string(NULL) AS line_text", "modified_at"
     )
-    numbered = lookup_join(lines, blocks, ["uri", "block"]).select(
-        "file_path", (F.col("id") + F.col("shift")).alias("line_no"), "line_text", "modified_at"
-    )
-    return numbered.unionByName(_empty_files(root, files, blocks))
-
-
-def _filled_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file_path`` and ``modified_at`` of each non-empty file. No file is opened."""
-    if not Location(spark, folder).exists():
-        return empty_table(spark, "file_path string, modified_at timestamp")
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = reader.load(escape_glob(folder), "binaryFile").where(F.col("length") > 0)
-    return files.select(
-        relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
+    if not files.has_content():
+        return empty
+    # The ids depend on how blocks were packed into tasks, so they are drawn only once.
+    scanned = files.scan(files.folder.spark.read.format("text"))
+    lines = materialize(scanned.withColumn("id", F.monotonically_increasing_id()))
+    by_block = lines.groupBy("file", "block")
+    sizes = by_block.agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
+    blocks = measured_lookup(files.restrict(sizes.select("file", "block", shift.alias("shift"))))
+    numbered = lookup_join(lines, blocks, ["file", "block"]).selectExpr(
+        "file_path", "id + shift AS line_no", "value AS line_text", "file.modified_at"
     )
-
-
-def _empty_files(root: Location, files: Sequence[str], blocks: DataFrame) -> DataFrame:
-    """One row for each listed file that gave the scan no line."""
-    empty = [
-        {"file_path": name, "line_no": 1, "modified_at": (root / name).modified_at() * 1000}
-        for name in unlisted_files(files, blocks)
-    ]
-    return small_table(root.spark, empty, LINES_SCHEMA)
+    return numbered.unionByName(empty)

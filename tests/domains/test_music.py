@@ -81,6 +81,14 @@ def test_listening_time_is_made_of_whole_epoch_seconds(spark):
     ]
 
 
+def test_a_listening_time_beyond_bigint_fails_instead_of_losing_the_track(spark):
+    plays = spark.range(37_000_000).selectExpr(
+        "1L AS user_id", "'hit' AS track_id", "TIMESTAMP '9999-12-31' AS listen_time"
+    )
+    with pytest.raises(Exception, match="exceeds bigint for track hit"):
+        rankings.track_daily_kpis(plays).select("total_listening_time").collect()
+
+
 def test_the_daily_chart_is_drawn_from_the_genre_leaders_only(spark):
     songs = catalogue(spark, *((t, "rock") for t in "abcd"), *((t, None) for t in "xyz"))
     track_days = rankings.track_daily_kpis(plays_of(spark, a=9, b=8, c=7, d=6, x=3, y=2, z=1))
@@ -113,6 +121,17 @@ def test_late_plays_correct_their_day_and_a_restart_counts_no_file_twice(spark,
     assert rows_of(hours, *kpis.HOUR_KEY, "listen_counts") == [(MONDAY, 10, 2), (TUESDAY, 9, 1)]
 
 
+def test_a_reused_file_name_counts_again_and_a_junk_line_stops_nothing(spark, landing, tmp_path):
+    locations = str(landing), f"{tmp_path}/out"
+    for junk in ([], ["1,a,yesterday"]):
+        write_text(landing / "plays/daily.csv", PLAY_HEADER, *junk, "1,a,2024-06-03 10:00:00")
+        assert jobs.run_kpi_job(spark, *locations)
+    assert values_of(jobs.genre_kpi_table(spark, locations[1]).read(), "listen_count") == [2]
+    rejected = spark.read.parquet(f"{tmp_path}/out/state/kpi_job/rejected_records")
+    expected = "plays/daily.csv", "1,a,yesterday", "listen_time is no timestamp", 1
+    assert rows_of(rejected) == [expected]
+
+
 def test_the_kpi_job_changes_nothing_if_its_input_is_invalid(spark, landing, tmp_path):
     with pytest.raises(InvalidInput, match="no CSV file"):
         jobs.run_kpi_job(spark, str(landing), f"{tmp_path}/out")
@@ -139,6 +158,8 @@ def test_a_track_pushed_out_of_the_chart_keeps_its_report(spark, landing, tmp_pa
     assert rows_of(reports, "track_id", "total_listens") == [("a", 1), ("b", 3), ("c", 3), ("d", 3)]
     exported = load_csv(spark, f"{output}/song_kpis", rankings.SONG_KPIS_SCHEMA)
     assert values_of(exported, "track_id") == ["b", "c", "d"]
+    rejected = spark.read.parquet(f"{output}/rejected_track_reports")
+    assert rows_of(rejected, "track_id", "total_listens", "reason") == [("a", 1, "no report_date")]
 
 
 def test_a_report_without_a_key_is_set_aside_with_its_reason(spark, tmp_path):

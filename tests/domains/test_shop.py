@@ -32,7 +32,7 @@ def test_summed_sides_give_the_totals_of_the_multiplied_lines(spark):
     assert kpis.count_undated_matches(sales) == 1
 
 
-def test_a_rejected_file_is_kept_whole_and_admitted_once_it_is_corrected(spark, tmp_path):
+def test_a_rejected_file_is_kept_whole_and_each_new_file_of_its_name_judged(spark, tmp_path):
     def admitted_orders():
         return run_validation_job(spark, f"{tmp_path}/in", f"{tmp_path}/ready")["orders"]
 
@@ -50,6 +50,10 @@ def test_a_rejected_file_is_kept_whole_and_admitted_once_it_is_corrected(spark,
     assert values_of(area.records(ORDERS).read(), "order_id") == [1, 2, 3]
     assert values_of(area.report(), "admitted") == [True, True]
 
+    write_text(faulty, ORDER, "4,7,Sent,,1", "5,7,Sent,,2")
+    assert (admitted_orders(), admitted_orders()) == (1, 0)
+    assert values_of(area.records(ORDERS).read(), "order_id") == [1, 2, 3, 4, 5]
+
 
 def test_kpis_wait_for_every_dataset_and_later_files_correct_their_days(spark, tmp_path):
     def run():

@@ -6,16 +6,29 @@ from itertools import product
 import pytest
 
 from lakeloom.errors import InvalidInput, MissingColumns
-from lakeloom.sources.csv_files import load_csv, read_csv_by_name, write_csv
+from lakeloom.sources.csv_files import load_csv, write_csv
 from lakeloom.sources.imports import run_import_job
-from tests.support import at, rows_of, settings, table, write_text
+from lakeloom.sources.landed_csv import read_csv_by_name
+from lakeloom.sources.landed_files import LandedFiles
+from tests.events import recorded
+from tests.support import at, rows_of, settings, table, values_of, write_text
 
 PIECES = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "語"]
 AWKWARD_TEXTS = [None, "NULL", "None", "\\N", "x" * 50_000]
 AWKWARD_TEXTS += sorted({"".join(pieces) for pieces in product(PIECES, repeat=3)})
 
 
-@pytest.mark.parametrize("read", [load_csv, read_csv_by_name])
+def read_folder(spark, folder, schema=None, multiline=True, **options):
+    return read_csv_by_name(LandedFiles.below(spark, folder, "*.csv"), schema, multiline, **options)
+
+
+def by_name(spark, folder, schema=None, **options):
+    read = read_folder(spark, folder, schema, **options)
+    assert rows_of(read.rejected) == []
+    return read.rows
+
+
+@pytest.mark.parametrize("read", [load_csv, by_name])
 @pytest.mark.parametrize("without", ["?", "\n"], ids=["any text", "no line feeds"])
 def test_any_text_survives_the_round_trip(spark, tmp_path, read, without):
     schema = "first string, second string"
@@ -48,17 +61,32 @@ def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
     write_text(tmp_path / "windows.csv", "\ufeffid,name\r", "3,three\r")
     write_text(tmp_path / "windows too.csv", "name,id\r", '"fo', 'ur",4\r')
     write_text(tmp_path / "notes.txt", "id,name", "5,ignored")
-    rows = read_csv_by_name(spark, str(tmp_path), "id int, name string")
+    rows = by_name(spark, str(tmp_path), "id int, name string")
     assert rows_of(rows) == [(1, "one"), (2, "two\nlines"), (3, "three"), (4, "fo\nur")]
 
 
-def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
-    write_text(tmp_path / "large.csv", "name,id", *(f'"a,b",{n}' for n in range(3000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8KB"}):
-        rows = read_csv_by_name(spark, str(tmp_path), "id int")
-        found = rows.selectExpr("id", "spark_partition_id() AS task").toPandas()
-    assert sorted(found.id) == list(range(3000))
-    assert found.task.nunique() > 1
+def test_a_large_file_is_read_once_and_by_many_tasks(spark, tmp_path):
+    write_text(tmp_path / "large.csv", "name,id", *(f'"a,{"b" * 4000}",{n}' for n in range(3000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3MB"}), recorded(spark) as events:
+        rows = by_name(spark, str(tmp_path), "id int", multiline=False)
+        assert values_of(rows, "id") == list(range(3000))
+    size = (tmp_path / "large.csv").stat().st_size
+    assert size <= sum(events.bytes_read_per_task()) < 1.15 * size
+    assert max(events.bytes_read_per_task()) < size / 3
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_bad_records_are_set_aside_with_their_file_and_reason(spark, tmp_path, multiline):
+    write_text(tmp_path / "a.csv", "id,name", "1,one", "1.0,float", "short", "", "2,long,er", ",id")
+    write_text(tmp_path / "b.csv", "", "name,id", "three,3", "name,id")
+    read = read_folder(spark, str(tmp_path), "id int, name string", multiline)
+    assert rows_of(read.rows) == [(None, "id"), (1, "one"), (3, "three")]
+    assert rows_of(read.rejected) == [
+        ("a.csv", "1.0,float", "id is no int"),
+        ("a.csv", "2,long,er", "not 2 fields"),
+        ("a.csv", "short", "not 2 fields"),
+        ("b.csv", "name,id", "id is no int"),
+    ]
 
 
 def test_every_file_that_lacks_a_column_is_reported(spark, tmp_path):
@@ -66,19 +94,19 @@ def test_every_file_that_lacks_a_column_is_reported(spark, tmp_path):
     write_text(tmp_path / "misspelt.csv", "ID,name", "1,one")
     write_text(tmp_path / "empty.csv")
     with pytest.raises(MissingColumns) as refusal:
-        read_csv_by_name(spark, str(tmp_path), "id int, name string", refuse_empty=True)
+        by_name(spark, str(tmp_path), "id int, name string", refuse_empty=True)
     assert refusal.value.by_file == {"empty.csv": ["id", "name"], "misspelt.csv": ["id"]}
 
 
 def test_a_folder_without_files_is_refused(spark, tmp_path):
     with pytest.raises(InvalidInput, match="no CSV file"):
-        read_csv_by_name(spark, str(tmp_path / "absent"), "id int")
+        by_name(spark, str(tmp_path / "absent"), "id int")
 
 
 def test_without_a_schema_all_columns_are_kept_and_types_inferred(spark, tmp_path):
     write_text(tmp_path / "a.csv", "id,net.price", "1,2")
     write_text(tmp_path / "b.csv", "net.price,id,seen at", "2.5,2,2024-06-01 10:00:00 UTC")
-    rows = read_csv_by_name(spark, str(tmp_path))
+    rows = by_name(spark, str(tmp_path))
     assert rows.dtypes == [("id", "bigint"), ("net.price", "double"), ("seen at", "timestamp")]
     assert rows_of(rows) == [(1, 2.0, None), (2, 2.5, at("2024-06-01 10:00:00"))]
 

@@ -1,6 +1,13 @@
-from lakeloom.sources.inbox import Delivery, Inbox
-from lakeloom.sources.text_files import has_content, read_lines
-from tests.support import rows_of, settings, write_text
+import os
+
+from lakeloom.sources.inbox import Inbox
+from lakeloom.sources.landed_files import LandedFiles
+from lakeloom.sources.text_files import read_lines
+from tests.support import rows_of, settings, values_of, write_text
+
+
+def has_content(spark, folder):
+    return LandedFiles.below(spark, folder).has_content()
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -8,7 +15,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
     write_text(tmp_path / "deep/long file+1.txt", *lines)
     write_text(tmp_path / "empty.txt")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3KB"}):
-        found = rows_of(read_lines(spark, str(tmp_path)), "file_path", "line_no", "line_text")
+        read = read_lines(LandedFiles.below(spark, str(tmp_path)))
+    found = rows_of(read, "file_path", "line_no", "line_text")
     numbered = [("deep/long file+1.txt", *line) for line in enumerate(lines, start=1)]
     assert found == [*numbered, ("empty.txt", 1, None)]
 
@@ -21,14 +29,24 @@ def test_only_a_non_empty_file_is_content(spark, tmp_path):
     assert has_content(spark, str(tmp_path))
 
 
-def test_an_inbox_offers_files_until_they_are_retired(spark, tmp_path):
+def test_an_inbox_offers_each_delivery_until_it_is_retired(spark, tmp_path):
+    def offered():
+        delivery = inbox.pending()
+        return delivery.batch_id, values_of(read_lines(delivery.files), "line_text")
+
     inbox = Inbox(spark, f"{tmp_path}/in", f"{tmp_path}/ledger", "*.csv")
-    write_text(tmp_path / "in/a.csv", "id")
-    write_text(tmp_path / "in/a.csv.tmp", "id")
-    assert inbox.pending() == inbox.pending() == Delivery(0, ["a.csv"])
+    write_text(tmp_path / "in/a.csv", "first")
+    write_text(tmp_path / "in/empty.csv")
+    write_text(tmp_path / "in/a.csv.tmp", "unfinished")
+    assert offered() == offered() == (0, [None, "first"])
 
     delivery = inbox.pending()
-    write_text(tmp_path / "in/b.csv", "id")
+    write_text(tmp_path / "in/b.csv", "restored")
+    os.utime(tmp_path / "in/b.csv", (1000, 1000))
     inbox.retire(delivery)
-    assert inbox.pending() == Delivery(1, ["b.csv"])
-    assert (tmp_path / "in/a.csv").exists()
+    assert offered() == (1, ["restored"]) and (tmp_path / "in/a.csv").exists()
+
+    write_text(tmp_path / "in/a.csv", "again")
+    assert offered() == (1, ["again", "restored"])
+    inbox.retire(inbox.pending())
+    assert offered() == (2, [])
