@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.plans.lineage import materialize
@@ -58,6 +58,31 @@ def count_copies(rows: DataFrame, columns: Sequence[str], name: str = "copies")
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
+def multiplying_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], few_copies: int = 16
+) -> DataFrame:
+    """Inner join in which one key may be common on both sides.
+
+    Spark splits a key by the size of its input, which says little about an output of m times n
+    rows. So the ``left`` rows of a key with over ``few_copies`` on the ``right`` are salted into as
+    many lanes as it takes to bring them down to that many results each, one per task at most.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = F.least(F.ceil(F.count("*") / few_copies), F.lit(tasks)).alias("_lanes")
+    crowded = measured_lookup(right.groupBy(*on).agg(lanes).where(F.col("_lanes") > 1))
+    if crowded.isEmpty():
+        return lookup_join(left, right, on)
+
+    def spread(rows: DataFrame, lane: Column) -> DataFrame:
+        salted = lookup_join(rows, crowded, on).withColumn("_lane", lane).drop("_lanes")
+        return salted.repartition(tasks, *on, "_lane")
+
+    dealt = spread(left, F.pmod(F.xxhash64(*left.columns), F.col("_lanes")))
+    copied = spread(right, F.explode(F.sequence(F.lit(0), F.col("_lanes") - 1)))
+    others = lookup_join(left, lookup_join(right, crowded, on, "left_anti"), on)
+    return others.unionByName(dealt.join(copied, [*on, "_lane"]).drop("_lane"))
+
+
 def join_suffixed(
     left: DataFrame, right: DataFrame, on: Sequence[str], suffixes: tuple[str, str]
 ) -> DataFrame:
@@ -67,4 +92,4 @@ def join_suffixed(
         side.withColumnsRenamed({name: name + suffix for name in shared})
         for side, suffix in zip((left, right), suffixes)
     )
-    return lookup_join(left, right, on)
+    return multiplying_join(left, right, on)

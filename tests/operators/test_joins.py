@@ -7,6 +7,7 @@ from lakeloom.operators.joins import (
     join_suffixed,
     lookup_join,
     measured_lookup,
+    multiplying_join,
 )
 from lakeloom.plans.inspection import plan_text
 from tests.support import LIKE_LARGE_TABLES, rows_of, settings, table
@@ -50,3 +51,12 @@ def test_only_colliding_columns_get_a_suffix(spark):
     joined = join_suffixed(items, orders, ["id"], ("_item", "_order"))
     assert joined.columns == ["id", "status_item", "price", "status_order", "day"]
     assert rows_of(joined) == [(1, "sent", 5, "paid", 9)]
+
+
+def test_a_key_that_is_common_on_both_sides_is_multiplied_by_many_tasks(spark):
+    left = spark.range(0, 900, 1, 1).selectExpr("if(id < 600, 0, id) AS key", "id AS item")
+    right = spark.range(0, 700, 1, 1).selectExpr("if(id < 200, 0, id) AS key", "id AS copy")
+    joined = multiplying_join(left, right, ["key"])
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in per_task) < 600 * 200 / 2
