@@ -30,10 +30,12 @@ _SOURCES = (LISTINGS, ATTRIBUTES, VIEWINGS)
 
 def apartment_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The viewing fact after the whole warehouse load has run once for every snapshot."""
-    output = scratch_folder(spark, "apartment_warehouse")
-    for load_time, sources in _loads(spark, data_dir, *_SOURCES):
-        run_warehouse_job(spark, sources, output, load_time)
-    return Warehouse(spark, output).fact.read()
+    return _loaded_warehouse(spark, data_dir).fact.read()
+
+
+def rejected_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw viewings that those loads kept out of the fact, each with its reason."""
+    return _loaded_warehouse(spark, data_dir).rejected_viewings.read()
 
 
 def apartment_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,7 @@ def raw_apartment_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _scratch_warehouse(spark)
     for load_time, sources in _loads(spark, data_dir, ATTRIBUTES):
         warehouse.load_attributes(sources[ATTRIBUTES.name], load_time)
-    return warehouse.attributes.read()
+    return warehouse.attributes.read().drop("loaded_at")
 
 
 def raw_apartment_viewings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +88,15 @@ def raw_viewings_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_apartments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The apartment dimension, merged after every load."""
     warehouse = _scratch_warehouse(spark)
+    previous_load = None
     for load_time, sources in _loads(spark, data_dir, LISTINGS, ATTRIBUTES):
         run_together(
             spark,
             partial(warehouse.load_listings, sources[LISTINGS.name], load_time),
             partial(warehouse.load_attributes, sources[ATTRIBUTES.name], load_time),
         )
-        warehouse.merge_dim_apartments()
+        warehouse.merge_dim_apartments(loaded_after=previous_load)
+        previous_load = load_time
     return warehouse.dim_apartments.read()
 
 
@@ -157,12 +161,22 @@ def _loads(
     return loads_of({dataset.name: dataset.read(spark, data_dir) for dataset in datasets})
 
 
+def _loaded_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    output = scratch_folder(spark, "apartment_warehouse")
+    for load_time, sources in _loads(spark, data_dir, *_SOURCES):
+        run_warehouse_job(spark, sources, output, load_time)
+    return Warehouse(spark, output)
+
+
 def _scratch_warehouse(spark: SparkSession, lookback: timedelta = timedelta(0)) -> Warehouse:
     root = scratch_folder(spark, "apartment_warehouse")
     return Warehouse(spark, root, lookback, land_extracts=False)
 
 
 def _raw_viewings(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    archive = VIEWINGS.read(warehouse.spark, data_dir)
     for load_time, sources in _loads(warehouse.spark, data_dir, VIEWINGS):
-        warehouse.load_viewings(sources[VIEWINGS.name], load_time)
+        # The archive lists a row once, but a look-back finds it in the source's log again.
+        log = archive.where(archive.snapshot_date <= load_time.date()).drop("snapshot_date")
+        warehouse.load_viewings(log if warehouse.lookback else sources[VIEWINGS.name], load_time)
     return warehouse.viewings.read().drop("loaded_at")

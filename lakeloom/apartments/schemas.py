@@ -17,6 +17,7 @@ _OFFER = (
 )
 DETAILS_SCHEMA = f"{_ROOMS}, fee decimal(10,2), {_OFFER}"
 ATTRIBUTE_SCHEMA = f"id bigint, {DETAILS_SCHEMA}"
+RAW_ATTRIBUTE_SCHEMA = f"{ATTRIBUTE_SCHEMA}, loaded_at timestamp"
 
 _VISIT = "viewed_at timestamp, is_wishlisted string, call_to_action string"
 # The source calls the second column ``id``; loading by position renames it.
@@ -42,4 +43,4 @@ FACT_SCHEMA = (
     "is_wishlisted boolean, call_to_action string, price decimal(10,2), fee decimal(10,2), "
     "currency string"
 )
-REJECTED_SCHEMA = "apartment_id bigint, user_id bigint, viewed_at timestamp, reason string"
+REJECTED_SCHEMA = f"{VIEWING_SCHEMA}, reason string"

@@ -55,15 +55,9 @@ FROM ({_STORED_VIEWINGS})
 
 RAW_VIEWINGS_WITH_LOOKBACK = f"""
 SELECT user_id, id AS apartment_id, viewed_at, is_wishlisted, call_to_action
-FROM (
-    SELECT *, id IS NULL OR user_id IS NULL OR viewed_at IS NULL AS keyless
-    FROM ({_POSITIONED_VIEWINGS})
-)
-WHERE load_position IS NULL OR viewed_at > load_position - to_hours(if(keyless, 0, 48))
-QUALIFY keyless OR row_number() OVER (
-    PARTITION BY id, user_id, viewed_at
-    ORDER BY snapshot_date DESC, is_wishlisted DESC NULLS LAST, call_to_action DESC NULLS LAST
-) = 1
+FROM ({_POSITIONED_VIEWINGS})
+WHERE load_position IS NULL OR viewed_at > load_position - INTERVAL 48 HOUR
+QUALIFY {_IS_BEST_VERSION} OR id IS NULL OR user_id IS NULL OR viewed_at IS NULL
 """
 
 DIM_APARTMENTS = f"""
@@ -73,7 +67,7 @@ FROM ({RAW_APARTMENTS}) a JOIN ({RAW_APARTMENT_ATTRIBUTES}) d ON a.id = d.id
 
 DIM_USERS = f"SELECT DISTINCT user_id FROM ({_EXTRACTED_VIEWINGS}) WHERE user_id IS NOT NULL"
 
-APARTMENT_WAREHOUSE_FACT = f"""
+_CANDIDATES = f"""
 WITH loads AS (SELECT snapshot_date AS load_date FROM ({_LOADS})),
 listings AS (
     SELECT load_date, id, price, currency
@@ -84,12 +78,25 @@ listings AS (
     QUALIFY row_number() OVER (PARTITION BY load_date, id ORDER BY snapshot_date DESC) = 1
 ), loadable AS (
     SELECT * FROM listings JOIN details USING (load_date, id) JOIN ({_STORED_VIEWINGS}) USING (id)
-    WHERE snapshot_date <= load_date AND user_id IS NOT NULL AND viewed_at >= '1970-01-01'
-), staged AS (
-    SELECT *, min(load_date) OVER (PARTITION BY id, viewed_at) AS first_load
-    FROM loadable l
+    WHERE snapshot_date <= load_date AND viewed_at >= '1970-01-01'
+), candidates AS (
+    SELECT * FROM loadable l
     WHERE viewed_at >= (SELECT coalesce(max(viewed_at), '1970-01-01') FROM loadable e
-                        WHERE e.load_date < l.load_date)
+                        WHERE e.load_date < l.load_date AND e.user_id IS NOT NULL)
+)
+"""
+
+REJECTED_VIEWINGS = f"""{_CANDIDATES}
+SELECT user_id, id AS apartment_id, viewed_at, is_wishlisted, call_to_action,
+       if(user_id IS NULL, 'no_user', 'key_collision') AS reason
+FROM candidates
+QUALIFY load_date = max(load_date) OVER (PARTITION BY id, viewed_at)
+    AND coalesce(user_id > min(user_id) OVER (PARTITION BY id, viewed_at), true)
+"""
+
+APARTMENT_WAREHOUSE_FACT = f"""{_CANDIDATES}, staged AS (
+    SELECT *, min(load_date) OVER (PARTITION BY id, viewed_at) AS first_load
+    FROM candidates WHERE user_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, viewed_at ORDER BY load_date DESC, user_id) = 1
 )
 SELECT row_number() OVER (ORDER BY first_load, viewed_at, id) AS viewing_id, id AS apartment_id,

@@ -17,6 +17,8 @@ from lakeloom.sources.datasets import parse_schema
 
 VIEWING_KEY = ("viewed_at", "apartment_id", "user_id")
 FACT_KEY = ("viewed_at", "apartment_id")
+# Of differing versions of a viewing, the greatest in these columns wins.
+VERSION_ORDER = ("is_wishlisted", "call_to_action")
 
 
 def dim_apartments(listings: DataFrame, attributes: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def dim_users(viewings: DataFrame) -> DataFrame:
 def distinct_viewings(viewings: DataFrame) -> DataFrame:
     """One row per complete viewing key. Of differing versions the greatest details win."""
     complete = viewings.where(all_present(VIEWING_KEY))
-    return last_per_group(complete, VIEWING_KEY, ["is_wishlisted", "call_to_action"])
+    return last_per_group(complete, VIEWING_KEY, VERSION_ORDER)
 
 
 def priced_viewings(
@@ -47,15 +49,15 @@ def priced_viewings(
     )
     recent = viewings.where(F.col("viewed_at") >= since)
     return lookup_join(recent, terms, ["apartment_id"]).select(
-        *VIEWING_KEY,
-        (F.col("is_wishlisted") == "Y").alias("is_wishlisted"),
-        "call_to_action",
-        "price",
-        "fee",
-        "currency",
+        *VIEWING_KEY, *VERSION_ORDER, "price", "fee", "currency"
     )
 
 
+def as_fact_rows(priced: DataFrame) -> DataFrame:
+    """The fact holds the wishlist flag as a boolean, which only ``Y`` makes true."""
+    return priced.withColumn("is_wishlisted", F.col("is_wishlisted") == "Y")
+
+
 def with_rejections(priced: DataFrame) -> DataFrame:
     """Add the ``reason`` why a viewing cannot enter the fact, or null.
 
@@ -73,4 +75,5 @@ def rebuilt_fact(viewings: DataFrame, listings: DataFrame, attributes: DataFrame
     Unlike the incrementally loaded fact it has late viewings and all simultaneous viewers.
     """
     priced = priced_viewings(distinct_viewings(viewings), listings, attributes)
-    return number_rows(priced, VIEWING_KEY, "viewing_id").to(parse_schema(FACT_SCHEMA))
+    numbered = number_rows(as_fact_rows(priced), VIEWING_KEY, "viewing_id")
+    return numbered.to(parse_schema(FACT_SCHEMA))

@@ -8,7 +8,7 @@ skipped, and with a later one they go on from their positions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from typing import NamedTuple
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from lakeloom.apartments import schemas, star
 from lakeloom.apartments.schemas import ATTRIBUTES, LISTINGS, VIEWINGS
 from lakeloom.clock import EPOCH, utc_or_now
-from lakeloom.operators.merges import insert_missing, merge_with_ids, replace_by_key
-from lakeloom.operators.projections import all_present
+from lakeloom.operators.joins import lookup_join, measured_lookup
+from lakeloom.operators.merges import insert_missing, merge_with_ids, put_latest
+from lakeloom.operators.projections import all_present, union_by_name
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
 from lakeloom.session import configure
-from lakeloom.sources.catalog import discover_partitions
 from lakeloom.sources.csv_files import load_csv
 from lakeloom.sources.datasets import parse_schema
 from lakeloom.sources.extracts import rows_after, take_extract
@@ -43,6 +43,7 @@ def run_warehouse_job(
     output: str,
     load_time: datetime | None = None,
     lookback: timedelta = timedelta(0),
+    by_id: Callable[[str], Partitioning] = by_id_block,
 ) -> Warehouse:
     """Perform one whole load of the apartment warehouse from its three source tables.
 
@@ -50,8 +51,7 @@ def run_warehouse_job(
     catalog if absent, so they can be queried as ``raw_zone.<name>`` and ``processed_zone.<name>``.
     """
     load_time = utc_or_now(load_time)
-    warehouse = Warehouse(spark, output, lookback)
-    warehouse.declare_tables()
+    warehouse = Warehouse(spark, output, lookback, by_id=by_id, in_catalog=True)
     run_together(
         spark,
         lambda: warehouse.load_listings(sources[LISTINGS.name], load_time),
@@ -59,7 +59,6 @@ def run_warehouse_job(
         lambda: warehouse.load_viewings(sources[VIEWINGS.name], load_time),
     )
     warehouse.load_star_schema(load_time)
-    run_together(spark, *(partial(discover_partitions, spark, name) for name in warehouse.tables))
     return warehouse
 
 
@@ -77,7 +76,8 @@ class Warehouse:
     ``lookback`` goes that far behind each position again, to catch rows that were written late; the
     fact's viewings of that span then get the present prices. With ``land_extracts`` every extract
     is first landed as CSV. That reads a live database just once; for files, which don't change
-    under a load, it can be left out.
+    under a load, it can be left out. ``by_id`` divides the tables that are keyed by an id; give
+    :func:`by_id_block` with smaller blocks or more partitions where changes are scattered.
     """
 
     def __init__(
@@ -86,35 +86,43 @@ class Warehouse:
         root: str,
         lookback: timedelta = timedelta(0),
         land_extracts: bool = True,
+        by_id: Callable[[str], Partitioning] = by_id_block,
+        in_catalog: bool = False,
     ):
         self.spark = configure(spark)
         self.root = root
         self.lookback = lookback
         self.land_extracts = land_extracts
-        self.tables: dict[str, KeyedTable] = {}
 
-        raw, processed = partial(self._table, "raw_zone"), partial(self._table, "processed_zone")
+        def table(
+            zone: str,
+            name: str,
+            schema: str,
+            keys: Sequence[str],
+            by: Partitioning | None = None,
+            tracked: str | None = None,
+        ) -> KeyedTable:
+            path, known_as = f"{root}/{zone}/{name}", f"{zone}.{name}" if in_catalog else None
+            keyed = KeyedTable(spark, path, schema, keys, by or by_id(keys[0]), known_as, tracked)
+            keyed.declare()
+            return keyed
+
+        raw, processed = partial(table, "raw_zone"), partial(table, "processed_zone")
+        days = by_day("viewed_at")
         self.listings = raw(LISTINGS.name, schemas.LISTING_SCHEMA, ["id"])
-        self.attributes = raw(ATTRIBUTES.name, schemas.ATTRIBUTE_SCHEMA, ["id"])
-        self.viewings = raw(
-            VIEWINGS.name, schemas.RAW_VIEWING_SCHEMA, star.VIEWING_KEY, by_day("viewed_at")
-        )
+        self.attributes = raw(ATTRIBUTES.name, schemas.RAW_ATTRIBUTE_SCHEMA, ["id"])
+        self.viewings = raw(VIEWINGS.name, schemas.RAW_VIEWING_SCHEMA, star.VIEWING_KEY, days)
         self.dim_apartments = processed(
             "dim_apartments", schemas.DIM_APARTMENT_SCHEMA, ["apartment_id"]
         )
         self.dim_users = processed("dim_users", schemas.DIM_USER_SCHEMA, ["user_id"])
-        self.fact = processed(FACT, schemas.FACT_SCHEMA, star.FACT_KEY, by_day("viewed_at"))
+        self.fact = processed(FACT, schemas.FACT_SCHEMA, star.FACT_KEY, days, tracked="viewing_id")
         self.rejected_viewings = processed(
             "rejected_viewings", schemas.REJECTED_SCHEMA, star.FACT_KEY, by_month("viewed_at")
         )
         self.positions = PositionTable(spark, f"{root}/load_positions")
         self.positions.start(schemas.LOAD_COLUMNS | {FACT: "viewed_at"})
 
-    def declare_tables(self) -> None:
-        """Create both zones and their typed tables in the catalog, where they are absent."""
-        for name, table in self.tables.items():
-            table.declare(name)
-
     def load_listings(self, source: DataFrame, load_time: datetime) -> None:
         """Merge changed listings. The stored modification time is that of the load."""
         if extract := self._extract(LISTINGS.name, source, schemas.LISTING_SCHEMA, load_time):
@@ -123,20 +131,17 @@ class Warehouse:
             self.positions.save(extract.reached)
 
     def load_attributes(self, source: DataFrame, load_time: datetime) -> None:
-        """Merge all listing details. Those that were deleted at the source stay."""
+        """Merge the listing details that differ. Those that were deleted at the source stay."""
         if extract := self._extract(ATTRIBUTES.name, source, schemas.ATTRIBUTE_SCHEMA, load_time):
-            self.attributes.merge(extract.rows)
+            changed = self.attributes.changes_in(extract.rows)
+            self.attributes.merge(changed.withColumn("loaded_at", F.lit(load_time)))
             self.positions.save(extract.reached)
 
     def load_viewings(self, source: DataFrame, load_time: datetime) -> None:
         """Merge new viewings. Those with a null in their key match nothing and are all stored."""
         if extract := self._extract(VIEWINGS.name, source, schemas.VIEWING_SCHEMA, load_time):
-            # A look-back reads rows for a second time, which only a complete key can recognize.
-            unseen = rows_after(extract.rows, "viewed_at", extract.stored.position_after)
-            keyless = unseen.where(~all_present(star.VIEWING_KEY))
-            rows = star.distinct_viewings(extract.rows).unionByName(keyless)
-            stamped = rows.withColumn("loaded_at", F.lit(load_time))
-            self.viewings.merge(stamped, _merge_viewings, last_load=extract.stored.load_time)
+            merge = partial(_merge_viewings, position=extract.stored, load_time=load_time)
+            self.viewings.merge(extract.rows, merge)
             self.positions.save(extract.reached)
 
     def load_star_schema(self, load_time: datetime) -> None:
@@ -145,39 +150,45 @@ class Warehouse:
         if not position.covers(load_time):
             run_together(
                 self.spark,
-                self.merge_dim_apartments,
+                lambda: self.merge_dim_apartments(loaded_after=position.load_time),
                 lambda: self.merge_dim_users(loaded_after=position.load_time),
             )
             self.positions.save(self._merge_fact(position, load_time))
 
-    def merge_dim_apartments(self) -> None:
-        """Insert or overwrite every raw listing that has details."""
-        self.dim_apartments.merge(star.dim_apartments(self.listings.read(), self.attributes.read()))
+    def merge_dim_apartments(self, loaded_after: datetime | None = None) -> None:
+        """Merge the raw listings that have details, or just those that changed after a time."""
+        listings, attributes = self.listings.read(), self.attributes.read()
+        if loaded_after:
+            changes = [
+                rows_after(listings, "last_modified_timestamp", loaded_after),
+                rows_after(attributes, "loaded_at", loaded_after),
+            ]
+            changed = measured_lookup(union_by_name(changes).select("id").distinct())
+            listings = lookup_join(listings, changed, ["id"], "left_semi")
+            attributes = lookup_join(attributes, changed, ["id"], "left_semi")
+        described = star.dim_apartments(listings, attributes)
+        self.dim_apartments.merge(self.dim_apartments.changes_in(described))
 
     def merge_dim_users(self, loaded_after: datetime | None = None) -> None:
         """Add the unseen viewers of the raw viewings, or just of those loaded after a time."""
         viewings = rows_after(self.viewings.read(), "loaded_at", loaded_after)
-        self.dim_users.merge(star.dim_users(viewings), insert_missing)
+        self.dim_users.merge(self.dim_users.changes_in(star.dim_users(viewings)), insert_missing)
 
     def _merge_fact(self, position: Position, load_time: datetime) -> Position:
         """Merge the raw viewings from the fact's latest on, and set aside those that don't fit."""
-        self.fact.recover()
         since = self._resume_from(position) or EPOCH
         days = [day for day in self.viewings.partitions() if day >= since.date().isoformat()]
         raw = self.viewings.read(days), self.listings.read(), self.attributes.read()
         with cached(star.with_rejections(star.priced_viewings(*raw, since))) as judged:
-            accepted = judged.where(F.col("reason").isNull()).drop("reason")
-            rejected = judged.where(F.col("reason").isNotNull()).select(*star.VIEWING_KEY, "reason")
-            reached, (last_id,) = run_together(
-                self.spark,
-                lambda: take_extract(accepted, position, load_time),
-                self.fact.read().agg(F.zeroifnull(F.max("viewing_id"))).first,
-            )
-            numbering = {"id_column": "viewing_id", "next_id": last_id + 1}
+            accepted = star.as_fact_rows(judged.where(F.isnull("reason")).drop("reason"))
+            numbering = {"id_column": "viewing_id", "next_id": (self.fact.greatest() or 0) + 1}
+            reached = take_extract(accepted, position, load_time)
             run_together(
                 self.spark,
                 lambda: self.fact.merge(accepted, merge_with_ids, **numbering),
-                lambda: self.rejected_viewings.merge(rejected),
+                lambda: self.rejected_viewings.merge(
+                    judged.where(F.isnotnull("reason")).to(parse_schema(schemas.REJECTED_SCHEMA))
+                ),
             )
         log.info("Merged %d viewing(s) into the fact", reached.rows_extracted)
         return reached
@@ -200,26 +211,23 @@ class Warehouse:
     def _resume_from(self, position: Position) -> datetime | None:
         return position.position_after and position.position_after - self.lookback
 
-    def _table(
-        self,
-        zone: str,
-        name: str,
-        schema: str,
-        keys: Sequence[str],
-        partitioning: Partitioning | None = None,
-    ) -> KeyedTable:
-        path = f"{self.root}/{zone}/{name}"
-        table = KeyedTable(self.spark, path, schema, keys, partitioning or by_id_block(keys[0]))
-        self.tables[f"{zone}.{name}"] = table
-        return table
-
 
 def _merge_viewings(
-    stored: DataFrame, loaded: DataFrame, keys: Sequence[str], last_load: datetime | None
+    stored: DataFrame,
+    loaded: DataFrame,
+    keys: Sequence[str],
+    position: Position,
+    load_time: datetime,
 ) -> DataFrame:
-    """Replace by key, first dropping the keyless rows stored since the ``last_load`` that finished.
+    """Keep the greatest version of each complete key, and every other row as often as it is logged.
 
-    An interrupted load has left those, and they are among the loaded rows again.
+    Keyless rows stored since the last load that finished are left by an interrupted one, and are
+    among the loaded rows again. Those that a look-back reads for a second time cancel out.
     """
-    of_finished_load = F.col("loaded_at") <= F.lit(last_load)
-    return replace_by_key(stored.where(all_present(keys) | of_finished_load), loaded, keys)
+    has_key, stamp = all_present(keys), {"loaded_at": F.lit(load_time)}
+    keyed = stored.where(has_key), loaded.where(has_key).withColumns(stamp)
+    versions = put_latest(*keyed, keys, [*star.VERSION_ORDER, "loaded_at"])
+    kept = stored.where(~has_key & (F.col("loaded_at") <= F.lit(position.load_time)))
+    read_before = kept.where(F.isnotnull("viewed_at")).drop("loaded_at")
+    added = loaded.where(~has_key).exceptAll(read_before).withColumns(stamp)
+    return union_by_name([versions, kept, added])

@@ -1,5 +1,6 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -15,8 +16,9 @@ from lakeloom.apartments.schemas import (
 )
 from lakeloom.apartments.warehouse import FACT, Warehouse, run_warehouse_job
 from lakeloom.sources.csv_files import load_csv
+from lakeloom.sources.partitions import by_id_block
 from lakeloom.sources.positions import PositionTable
-from tests.support import at, crashing, failing, rows_of, table, values_of
+from tests.support import at, crashing, failing, file_names, rows_of, table, values_of
 
 
 def june(day):
@@ -89,6 +91,39 @@ def test_a_look_back_brings_late_viewings_into_the_fact(spark, tmp_path):
     assert rows_of(warehouse.fact.read(), "viewing_id", "user_id") == [(1, 7), (2, 6)]
 
 
+def test_a_look_back_keeps_the_greatest_version_and_recovers_keyless_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), timedelta(2))
+    log = [(7, 1, june(9), "Y"), (8, 1, june(9), "N"), (None, 1, june(9), "Y")]
+    late = [(7, 1, june(9), "N"), (8, 1, june(9), "Y"), (None, 1, june(9), "Y"), (5, None, june(8))]
+    for day, rows in ((10, log), (20, log[2:] + late), (30, log + late)):
+        warehouse.load_viewings(sources(spark, [], rows)[VIEWINGS.name], june(day))
+        stored = rows_of(warehouse.viewings.read(), "user_id", "is_wishlisted")
+        assert day == 10 or stored == [(None, "Y"), (None, "Y"), (5, None), (7, "Y"), (8, "Y")]
+
+
+def test_a_load_touches_only_what_has_changed(spark, tmp_path):
+    def load(day, listings, viewings):
+        before = file_names(tmp_path)
+        tables, by_id = sources(spark, listings, viewings), partial(by_id_block, ids_per_block=1)
+        run_warehouse_job(spark, tables, str(tmp_path), june(day), by_id=by_id)
+        written = (name.split("/") for name in file_names(tmp_path) - before)
+        return {"/".join(parts[1:3]) for parts in written if "partition_block" in parts[2]}
+
+    listings = [listing(1, 100, june(1)), listing(2, 200, june(1))]
+    viewings = [(7, 1, june(2)), (7, 2, june(3))]
+    load(10, listings, viewings)
+    # Made-up damage to an old day of the fact, which finding the next id must not read.
+    for path in tmp_path.glob(f"processed_zone/{FACT}/*=2024-06-02/*/part-*"):
+        path.write_bytes(b"unreadable")
+    repriced = [listing(1, 150, june(11)), listings[1]]
+    assert load(20, repriced, viewings) == {"apartments/partition_block=1"}
+    assert load(30, [listing(3, 300, june(21))], [*viewings, (7, 3, june(22))]) == {
+        f"{name}/partition_block=3" for name in (LISTINGS.name, ATTRIBUTES.name, "dim_apartments")
+    }
+    latest = spark.table(f"processed_zone.{FACT}").where("partition_day = '2024-06-22'")
+    assert values_of(latest, "viewing_id") == [3]
+
+
 def test_the_position_moves_only_once_the_extract_is_written(spark, tmp_path):
     def extract(rows, day):
         run_extract_job(rows, VIEWINGS.name, "incremental", str(tmp_path), datetime(2024, 6, day))
