@@ -12,6 +12,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -29,9 +30,12 @@ from lakeloom.session import build_session
 from lakeloom.shop import jobs as shop
 from lakeloom.shop.files import read_landing
 from lakeloom.shop.validation import run_validation_job
-from lakeloom.sources.csv_files import read_csv_by_name
 from lakeloom.sources.database import Database
+from lakeloom.sources.discovery import declare_outputs
 from lakeloom.sources.imports import run_import_job
+from lakeloom.sources.landed_csv import read_csv_by_name
+from lakeloom.sources.landed_files import LandedFiles
+from lakeloom.sources.partitions import ID_PARTITIONS, IDS_PER_BLOCK, by_id_block
 from lakeloom.taxi import jobs as taxi
 from lakeloom.web import jobs as web
 
@@ -50,10 +54,18 @@ OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '20 seconds'"},
     "continuous": {"action": "store_true", "help": "keep running, with a batch every 20 seconds"},
     "database": {"help": "the catalog database to declare tables in (default: the current one)"},
-    "event_date": {"type": date.fromisoformat, "help": "the day of the readings (default: today)"},
+    "event_date": {"type": date.fromisoformat, "help": "the readings' day (default: by arrival)"},
     "load_time": {"type": datetime.fromisoformat, "help": "the time of the load (default: now)"},
     "load_type": {"choices": extraction.LOAD_TYPES, "help": "all rows, or only the new ones"},
     "lookback_hours": {"type": float, "help": "how far behind its positions a load starts again"},
+    "ids_per_block": {"type": int, "help": "how many neighbouring ids share a partition"},
+    "id_partitions": {"type": int, "help": "the most partitions of a table that is keyed by an id"},
+    "starts": {"help": "the folder that the records of trip starts arrive in"},
+    "ends": {"help": "the folder that the records of trip ends arrive in"},
+    "json_lines": {"action": "store_true", "help": "read text files with one payload per line"},
+    "multiline": {"action": "store_true", "help": "let quoted fields span lines"},
+    "statement": {"help": "a SQL query (default: list the tables)"},
+    "rows": {"type": int, "help": "how many rows to print"},
     "jdbc_url": {"help": "the address of the source database"},
     "jdbc_properties": {"type": Path, "help": "a JSON file with the user, password and the like"},
     "table_name": {"help": "the name of the table"},
@@ -73,8 +85,11 @@ def track_genre_listeners(
     interval: str | None = None,
 ) -> None:
     """Keep each genre's daily listens and approximate listeners up to date as plays stream in."""
-    catalogue = read_csv_by_name(spark, songs, "track_id string, track_genre string")
-    music_streams.track_genre_listeners(spark, source, catalogue, table, checkpoint, interval)
+    files = LandedFiles.below(spark, songs, "*.csv")
+    catalogue = read_csv_by_name(files, "track_id string, track_genre string", multiline=True)
+    if unreadable := catalogue.rejected.first():
+        raise InvalidInput(f"A song in {unreadable.file_path} has {unreadable.reason}")
+    music_streams.track_genre_listeners(spark, source, catalogue.rows, table, checkpoint, interval)
 
 
 def extract_apartments(
@@ -98,11 +113,15 @@ def load_apartments(
     jdbc_properties: Path | None = None,
     load_time: datetime | None = None,
     lookback_hours: float = 0,
+    ids_per_block: int = IDS_PER_BLOCK,
+    id_partitions: int = ID_PARTITIONS,
 ) -> None:
     """Load the apartment database into the warehouse's raw zone and star schema."""
     database = _database(spark, jdbc_url, jdbc_properties)
     sources = {name: extraction.source_table(database, name) for name in LOAD_COLUMNS}
-    warehouse.run_warehouse_job(spark, sources, output, load_time, timedelta(hours=lookback_hours))
+    by_id = partial(by_id_block, ids_per_block=ids_per_block, partitions=id_partitions)
+    lookback = timedelta(hours=lookback_hours)
+    warehouse.run_warehouse_job(spark, sources, output, load_time, lookback, by_id)
 
 
 def keep_current_orders(spark: SparkSession, landing: str, table: str) -> None:
@@ -122,6 +141,23 @@ def show_dashboard(spark: SparkSession, output: str) -> None:
         report.show(truncate=False)
 
 
+def show_rental_reports(spark: SparkSession, output: str, rows: int = 30) -> None:
+    """Print the leading rows of the four reports on the stored outputs of the rental jobs."""
+    leading = rentals.run_report_job(spark, output).where(f"row_no <= {rows}")
+    leading.orderBy("report", "row_no").show(4 * rows, truncate=False)
+
+
+def run_sql(
+    spark: SparkSession, output: str, statement: str | None = None, rows: int = 30
+) -> None:
+    """Declare the tables that jobs have stored in a folder, and print the result of SQL on them."""
+    names = declare_outputs(spark, output)
+    if statement:
+        spark.sql(statement).show(rows, truncate=False)
+    else:
+        print(*names, sep="\n")
+
+
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
     """Compute a named result from a data folder; store it in a new Parquet folder or preview it."""
     result = QUERIES[name](spark, data_dir)
@@ -148,11 +184,13 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "apartment-warehouse": load_apartments,
     "rental-transactions": rentals.run_transaction_job,
     "rental-fleet": rentals.run_fleet_job,
+    "rental-reports": show_rental_reports,
     "shop-validation": run_validation_job,
     "shop-kpis": shop.run_kpi_job,
     "shop-orders": keep_current_orders,
     "shop-items": convert_items,
     "taxi-trips": taxi.run_trip_job,
+    "taxi-two-streams": taxi.run_two_stream_job,
     "taxi-fare-report": taxi.run_fare_report_job,
     "taxi-metrics": taxi.run_metrics_job,
     "taxi-quarantine": taxi.run_quarantine_job,
@@ -163,6 +201,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "web-transform": web.run_transform_job,
     "web-dead-letters": web.run_dead_letter_job,
     "import-csv": run_import_job,
+    "sql": run_sql,
     "query": run_query,
     "explain": explain_query,
 }
