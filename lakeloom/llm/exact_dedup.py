@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.llm.copies import keep_marked, row_identity
 from lakeloom.llm.documents import whole_text
-from lakeloom.operators.joins import lookup_join
+from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.plans.lineage import materialize
 
 
@@ -38,8 +38,8 @@ def find_exact_copies(
         F.lit(tag).alias("tag"),
     )
     outlines = materialize(rows.select("length", "prefix"))
-    of_shared_length = lookup_join(outlines, _shared(outlines, "length"), ["length"], "left_semi")
-    survivors = _shared(of_shared_length, "length", "prefix")
+    lengths = measured_lookup(_shared(outlines, "length"))
+    survivors = _shared(lookup_join(outlines, lengths, ["length"], "left_semi"), "length", "prefix")
     hashed = materialize(_hash_survivors(rows, survivors, bitmap_words))
 
     suspects = hashed.where(F.col("digest").isNotNull())
