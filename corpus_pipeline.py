@@ -23,7 +23,7 @@ from lakeloom.plans.lineage import stored
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the corpus's languages, and drop the documents that are not clearly in one of them."""
     configure(spark)
-    return language_id.keep_identified(docs, queries.learn_languages(docs))
+    return language_id.keep_identified(docs, language_id.train_identifier(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
