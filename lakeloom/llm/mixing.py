@@ -22,6 +22,8 @@ from lakeloom.plans.lineage import materialize
 
 DRAW_BITS = 60
 BITS_PER_LEVEL = 10
+# Sums of weights may differ by this much with the order in which they are added.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -79,11 +81,9 @@ def plan_mix(
             _draw(seed).alias("draw"),
         )
     )
-    sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
-    weight = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
     passes = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
-    targets = materialize(
-        _with_targets(sources.join(weight, "key", "left"), share, max_repeats)
+    targets = (
+        _targets(sizes, weights, share, max_repeats)
         .withColumn("passes", passes)
         .withColumn("budget", F.col("target") - F.col("passes") * F.col("source_size"))
     )
@@ -102,22 +102,27 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return numbered.select("source", weight.alias("weight"))
 
 
-def _with_targets(sources: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Add each source's ``target``: its weight times a common rate, or its cap if that is less.
+def _targets(sizes: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
+    """Each source's size and ``target``: its weight times a common rate, up to its cap.
 
-    Sources reach their caps in order of cap per weight. Supposing that those before a source are
-    capped gives a rate for the rest, and the true rate is the greatest of these. The windows run
-    over one row per source.
+    The rate rises until the sources below their caps take all that the others leave.
     """
+    given = weights.groupBy(_source_key().alias("key")).agg(F.max("weight").alias("weight"))
+    sources = sizes.groupBy("key").agg(F.sum("size").alias("source_size"))
+    sources = materialize(sources.join(given, "key", "left"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    cap = F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0)
-    order = Window.orderBy(F.try_divide(cap, weight), "key")
-    reverse = Window.orderBy(F.try_divide(cap, weight).desc(), F.desc("key"))
-    everything = Window.partitionBy()
-    left_over = F.sum("source_size").over(everything) * share - (F.sum(cap).over(order) - cap)
-    rated = sources.withColumn("rate", F.try_divide(left_over, F.sum(weight).over(reverse)))
-    target = F.least(cap.cast("double"), weight * F.max("rate").over(everything))
-    return rated.select("key", "source_size", target.alias("target"))
+    cap = F.col("source_size") * max_repeats
+
+    def reshared(rate: float) -> float:
+        is_capped = weight * rate >= cap
+        left_over = F.sum("source_size") * share - F.sum(F.when(is_capped, cap).otherwise(0))
+        per_weight = F.try_divide(left_over, F.sum(F.when(~is_capped, weight)))
+        return sources.agg(F.zeroifnull(per_weight)).first()[0]
+
+    rate = 0.0
+    while (higher := reshared(rate)) > rate * (1 + _ROUNDING):
+        rate = higher
+    return sources.select("key", "source_size", F.least(cap, weight * rate).alias("target"))
 
 
 def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:

@@ -67,9 +67,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter that is ``held_out``."""
-    docs = DOCUMENTS.read(spark, data_dir)
-    predictions = language_id.identify_languages(docs, learn_languages(docs))
-    return predictions.select("doc_id", _held_out(4, 2), "lang_pred", "score")
+    docs, held_out = DOCUMENTS.read(spark, data_dir), _held_out(4, 2)
+    model = language_id.train_identifier(docs.where(~held_out))
+    predictions = language_id.identify_languages(docs, model)
+    return predictions.select("doc_id", held_out, "lang_pred", "score")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,11 +122,6 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def learn_languages(docs: DataFrame) -> language_id.LanguageIdentifier:
-    """A language identifier that leaves a quarter of the documents unseen, to be measured on."""
-    return language_id.train_identifier(docs.where(~_held_out(4, 2)))
-
-
 def weighted_mix(docs: DataFrame) -> mixing.Mix:
     """A mix as large as the corpus in which the sources, in order, weigh 5, 2, 1, 5 and so on."""
     weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
