@@ -12,10 +12,11 @@ reduces the links that it finds to a spanning forest, so a group of copies never
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ from lakeloom.plans.lineage import materialize
 
 BITS = 64
 SEED = 42
+# A long text is split into words, and its shingles are counted, a part at a time.
+_PART = re.compile(rb"(?s).{1,1000000}\S*")
 _SHINGLES_AT_ONCE = 2**16 - 1
 
 
@@ -82,15 +85,17 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
     A bit is set if over half of the XXH64 hashes of the word shingles have it, repeats included.
     Only A-Z are lower-cased. Fewer words than a shingle are one shingle, and no words give 0.
     """
-    words = text.lower().split()
-    shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-    shingles = map(b" ".join, zip(*shifted))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), ">u8")
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), signed=True)
+    words = chain.from_iterable(part[0].lower().split() for part in _PART.finditer(text))
+    first = list(islice(words, shingle_words))
+    copies = tee(chain(first, words), len(first))
+    shingles = map(b" ".join, zip(*(islice(each, skip, None) for skip, each in enumerate(copies))))
+    hashes = map(xxhash.xxh64_digest, shingles, repeat(SEED))
+    votes, voters = np.zeros(BITS, np.int64), 0
+    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, BITS)
+        votes += bits.sum(0, dtype=np.uint16)
+        voters += len(bits)
+    return int.from_bytes(np.packbits(2 * votes > voters).tobytes(), signed=True)
 
 
 def find_near_copies(

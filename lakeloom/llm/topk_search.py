@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from lakeloom.llm.tasks import Batches, map_batches, offsets_of, places_in_runs, prepare_workers
 from lakeloom.plans.lineage import materialize
 
-INDEX_SCHEMA = (
+_BLOCK_SCHEMA = (
     "ids array<bigint>, forward array<array<bigint>>, maxima array<bigint>, minima array<bigint>"
 )
-
 _NO_SCORE = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 256
 
@@ -79,7 +78,8 @@ def build_index(vectors: DataFrame, block_size: int = 64) -> DataFrame:
             }
 
     by_id = _usable(vectors).repartitionByRange("vec_id").sortWithinPartitions("vec_id")
-    return materialize(map_batches(by_id, blocks, INDEX_SCHEMA))
+    index = map_batches(by_id, blocks, _BLOCK_SCHEMA)
+    return materialize(index.withColumn("block_no", F.monotonically_increasing_id()))
 
 
 def search(
@@ -113,7 +113,7 @@ def search(
     def search_tile(blocks: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(blocks, batch, k, exclude_own_id)
 
-    blocks = index.select("*", one_of(shards, "ids").alias("s"), each_of(batches).alias("b"))
+    blocks = index.select("*", one_of(shards, "block_no").alias("s"), each_of(batches).alias("b"))
     asked = asked.select("*", each_of(shards).alias("s"), one_of(batches, "vec_id").alias("b"))
     tiles = blocks.groupBy("s", "b").cogroup(asked.groupBy("s", "b"))
     hits = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")

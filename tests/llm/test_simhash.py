@@ -56,8 +56,9 @@ def test_fingerprints_equal_the_plain_definition(text):
     assert fingerprint_of(text.encode(), 3) == plain_fingerprint(text)
 
 
-def test_votes_of_a_very_long_text_do_not_overflow():
-    assert fingerprint_of(b"a " * 200_000, 3) == plain_fingerprint("a a a")
+def test_a_very_long_text_loses_no_vote_where_it_is_cut():
+    # Two shingles alternate and tie, so a single vote more or less would show.
+    assert fingerprint_of(b"abc de " * 400_000, 3) == plain_fingerprint("abc de abc de")
 
 
 @pytest.mark.parametrize(
