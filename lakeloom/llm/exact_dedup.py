@@ -7,12 +7,14 @@ by an aggregate, so one that holds most of the corpus costs no more than any oth
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.copies import keep_marked, row_identity
 from lakeloom.llm.documents import whole_text
-from lakeloom.operators.joins import lookup_join, measured_lookup
+from lakeloom.operators.joins import lookup_join
 from lakeloom.plans.lineage import materialize
 
 
@@ -26,8 +28,8 @@ def find_exact_copies(
     smallest. An empty table gives an empty result. ``tag`` is any small expression over ``docs``
     that is returned under that name, which saves joining the result back.
 
-    The groups that survive the prefix reach the scan as a bitmap of ``bitmap_words`` 64-bit words,
-    which bounds the broadcast. A text that hits another group's bit is only hashed needlessly.
+    The groups that survive a step reach the next as a bitmap of ``bitmap_words`` 64-bit words,
+    which bounds the broadcast. A text that hits another group's bit only goes on needlessly.
     """
     content = whole_text().cast("binary")
     rows = docs.select(
@@ -38,9 +40,15 @@ def find_exact_copies(
         F.lit(tag).alias("tag"),
     )
     outlines = materialize(rows.select("length", "prefix"))
-    lengths = measured_lookup(_shared(outlines, "length"))
-    survivors = _shared(lookup_join(outlines, lengths, ["length"], "left_semi"), "length", "prefix")
-    hashed = materialize(_hash_survivors(rows, survivors, bitmap_words))
+    by_length = _with_survival(outlines, outlines, ["length"], bitmap_words).where("survives")
+    by_prefix = _with_survival(rows, by_length, ["length", "prefix"], bitmap_words)
+    hashed = materialize(
+        by_prefix.select(
+            F.struct("doc_id", F.monotonically_increasing_id().alias("number")).alias("row"),
+            F.when(F.col("survives"), F.unhex(F.sha2("content", 256))).alias("digest"),
+            "tag",
+        )
+    )
 
     suspects = hashed.where(F.col("digest").isNotNull())
     groups = suspects.groupBy("digest").agg(F.max("row").alias("keeper"), F.count("*").alias("n"))
@@ -62,21 +70,14 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return keep_marked(docs, find_exact_copies(docs, tag=row_identity()))
 
 
-def _shared(rows: DataFrame, *key: str) -> DataFrame:
-    """The values of ``key`` that more than one row has."""
-    return rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
-
-
-def _hash_survivors(rows: DataFrame, survivors: DataFrame, bitmap_words: int) -> DataFrame:
-    """Number the rows and replace their content by its digest, or by null if it must be unique."""
-    slot = F.xxhash64("length", "prefix")
+def _with_survival(
+    rows: DataFrame, candidates: DataFrame, key: Sequence[str], bitmap_words: int
+) -> DataFrame:
+    """Add ``survives``, which is true at least if several ``candidates`` have the row's ``key``."""
+    slot = F.xxhash64(*key)
     word = F.pmod(F.shiftright(slot, 6), F.lit(bitmap_words)).alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot, F.lit(64)).cast("int"))
-    bitmap = survivors.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    shared = candidates.groupBy(*key).count().where(F.col("count") > 1)
+    bitmap = shared.groupBy(word).agg(F.bit_or(bit).alias("bits"))
     marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
-    survives = F.col("bits").bitwiseAND(bit) != 0
-    return marked.select(
-        F.struct("doc_id", F.monotonically_increasing_id().alias("number")).alias("row"),
-        F.when(survives, F.unhex(F.sha2("content", 256))).alias("digest"),
-        "tag",
-    )
+    return marked.select(*rows.columns, (F.col("bits").bitwiseAND(bit) != 0).alias("survives"))
