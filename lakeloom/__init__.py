@@ -1,7 +1,7 @@
 """Batch and streaming data pipelines on PySpark.
 
-``functions``, ``operators``, ``sources``, ``streaming`` and ``plans`` are the building blocks. The
-other packages each hold the jobs and reports of one business domain.
+``functions``, ``operators``, ``sources``, ``streaming`` and ``plans`` are the building blocks.
+``llm`` prepares text corpora, and each other package holds the jobs and reports of one domain.
 """
 
 from lakeloom.session import build_session, configure
