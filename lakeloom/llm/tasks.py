@@ -6,7 +6,7 @@ import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeloom.sources.datasets import parse_schema
 
+T = TypeVar("T")
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 # The text that a task turns into arrays at once. Those take ten to twenty times as much memory.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Spark's own limit is eight times this, and a batch is buffered on both sides of the pipe.
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
@@ -56,7 +57,8 @@ def map_batches(
     fields = to_arrow_schema(parse_schema(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return (pa.RecordBatch.from_pydict(columns, fields) for columns in function(batches))
+        for columns in function(map(_with_memory_released, batches)):
+            yield pa.RecordBatch.from_pydict(columns, fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -83,7 +85,8 @@ def per_value(function: Callable[[pa.Array], Columns], schema: str, values: Colu
 
     @F.arrow_udf(parse_schema(schema))
     def run(batch: pa.Array) -> pa.Array:
-        parts = [function(batch[start:end]) for start, end in _cuts(batch, SLICE_BYTES)]
+        cuts = _cuts(_with_memory_released(batch), SLICE_BYTES)
+        parts = [function(batch[start:end]) for start, end in cuts]
         structs = [pa.RecordBatch.from_pydict(part, fields).to_struct_array() for part in parts]
         return pa.chunked_array(structs, pa.struct(fields)).combine_chunks()
 
@@ -133,6 +136,13 @@ def joined_values(values: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) ->
     return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), dtype)
 
 
+def _with_memory_released(batch: T) -> T:
+    """Give back what earlier batches have freed, which a worker would keep for all later tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return batch
+
+
 def _cuts(values: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     bytes_before = offsets_of(pc.binary_length(values).fill_null(0).to_numpy())[:-1]
     starts = np.unique(bytes_before // size, return_index=True)[1].tolist()

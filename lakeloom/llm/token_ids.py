@@ -16,9 +16,9 @@ from lakeloom.llm.tasks import binary_values, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers this many words of at most this size, usually in about 40 MB.
-_KNOWN_WORDS, _KNOWN_WORD_BYTES = 2**20, 32
-_WORDS_PER_CALL = 256
+# A worker remembers words and their ids up to this size, then forgets the half used longest ago.
+_KNOWN_BYTES = 24 * 2**20
+_WORDS_PER_CALL, _MOST_CHUNKS = 256, 200
 _BETWEEN_WORDS = "\t"
 
 
@@ -54,6 +54,7 @@ class _WordEncoder:
         tokenizer.add_special_tokens([AddedToken(_BETWEEN_WORDS, normalized=False)])
         self._tokenizer = tokenizer
         self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
+        self._idle = np.empty(0, np.int32)  # For how many calls each known word has gone unused.
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts.cast(pa.string()))
@@ -62,16 +63,21 @@ class _WordEncoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         asked_at = pc.index_in(self._known["word"], words)
-        known = asked_at.drop_null().to_numpy()
+        is_used, known = asked_at.is_valid(), asked_at.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        found = [*self._known["ids"].filter(asked_at.is_valid()).chunks, self._ask(words.take(new))]
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
-
-        is_short = pc.less_equal(pc.binary_length(words), _KNOWN_WORD_BYTES)
-        latest = pa.table({"word": words, "ids": ids}).filter(is_short)
-        by_recency = pa.concat_tables([latest, self._known.filter(asked_at.is_null())])
-        self._known = by_recency[:_KNOWN_WORDS].combine_chunks()
-        return ids
+        learnt = pa.table({"word": words.take(new), "ids": self._ask(words.take(new))})
+        found = pa.concat_arrays(self._known["ids"].filter(is_used).chunks + learnt["ids"].chunks)
+        self._remember(learnt, is_used.to_numpy())
+        return found.take(np.argsort(np.concatenate([known, new])))
+
+    def _remember(self, learnt: pa.Table, is_used: np.ndarray) -> None:
+        self._known = pa.concat_tables([self._known, learnt])
+        self._idle = np.pad(np.where(is_used, 0, self._idle + 1), (0, len(learnt)))
+        if self._known.nbytes > _KNOWN_BYTES:
+            is_recent = self._idle < np.median(self._idle)
+            self._known, self._idle = self._known.filter(is_recent), self._idle[is_recent]
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
 
     def _ask(self, words: pa.Array) -> pa.Array:
         listed = words.to_numpy(zero_copy_only=False)

@@ -97,7 +97,7 @@ def test_pieces_hold_the_tokenizers_own_ids_of_every_odd_row(spark, name, by_wor
 
 
 def test_ids_stay_right_while_words_are_remembered_and_forgotten(monkeypatch):
-    monkeypatch.setattr(token_ids, "_KNOWN_WORDS", 300)
+    monkeypatch.setattr(token_ids, "_KNOWN_BYTES", 6000)
     definition = Path(tokenizer_path("word_bpe_49k.json")).read_bytes()
     by_word, whole = (token_ids.encoder(definition, each) for each in (True, False))
     for seed in range(12):
