@@ -21,7 +21,6 @@ from lakeloom.errors import InvalidInput
 from lakeloom.music import kpis, rankings
 from lakeloom.music.schemas import PLAY_SCHEMA, SONGS
 from lakeloom.operators.merges import upsert_columns
-from lakeloom.operators.projections import union_by_name
 from lakeloom.operators.validation import first_null
 from lakeloom.plans.concurrency import run_together
 from lakeloom.plans.lineage import cached
@@ -92,7 +91,7 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
 
     Returns whether it ran: that takes a non-empty file in each input, and a new play file. Report
     rows are never deleted, so a track that late plays push out of the chart keeps its last values.
-    Plays without a time have no day to count for, and are counted in ``rejected_track_reports``.
+    Plays without a time are charted as a day of their own, whose reports are set aside.
     """
     configure(spark)
     state = f"{output}/state/track_report_job"
@@ -104,7 +103,6 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
             return False
 
     inputs = _read_inputs(spark, {name: files[name] for name in ("plays", "songs")})
-    undated = inputs["plays"].rows.where(F.isnull("listen_time"))
     track_days = KeyedTable(
         spark,
         f"{state}/track_days",
@@ -116,8 +114,7 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
         track_days.overwrite_partitions(rankings.track_daily_kpis(plays))
         with cached(rankings.song_kpis(track_days.read(), inputs["songs"].rows)) as chart:
             write_csv(chart, f"{output}/song_kpis")
-            reports = union_by_name([chart, rankings.track_daily_kpis(undated)])
-            store_track_reports(reports, output, delivery.batch_id)
+            store_track_reports(chart, output, delivery.batch_id)
     return True
 
 
@@ -176,7 +173,10 @@ def _taking(
     )
     if found.get["records"]:
         log.warning("Set %d record(s) aside in %s", found.get["records"], set_aside.path)
-    days = _BY_LISTEN_DAY.labels_below(history.folder(delivery.batch_id)) - {NULL_PARTITION}
+    days = _BY_LISTEN_DAY.labels_below(history.folder(delivery.batch_id))
+    if NULL_PARTITION in days:
+        undated = history.read_batch(delivery.batch_id).where(F.isnull("listen_time")).count()
+        log.info("%d new play(s) have no time", undated)
     yield history.read(partitions=days)
     inbox.retire(delivery)
     log.info("Retired %d play file(s) that touched %d day(s)", delivery.files.count, len(days))

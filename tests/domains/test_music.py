@@ -157,8 +157,9 @@ def test_a_track_pushed_out_of_the_chart_keeps_its_report(spark, landing, tmp_pa
     reports = jobs.track_report_table(spark, output).read()
     assert rows_of(reports, "track_id", "total_listens") == [("a", 1), ("b", 3), ("c", 3), ("d", 3)]
     exported = load_csv(spark, f"{output}/song_kpis", rankings.SONG_KPIS_SCHEMA)
-    assert values_of(exported, "track_id") == ["b", "c", "d"]
-    rejected = spark.read.parquet(f"{output}/rejected_track_reports")
+    dated = [(MONDAY, track) for track in "bcd"]
+    assert rows_of(exported, "report_date", "track_id") == [(None, "a"), *dated]
+    rejected = spark.read.parquet(f"{output}/rejected_track_reports/batch_id=1")
     assert rows_of(rejected, "track_id", "total_listens", "reason") == [("a", 1, "no report_date")]
 
 
