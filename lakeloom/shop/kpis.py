@@ -106,6 +106,9 @@ def daily_order_summary(sales: DataFrame) -> DataFrame:
     """Orders, revenue, items, the share of returned orders and customers per day."""
     return (
         _dated(sales)
+        # Each distinct count copies its input, so an order's categories are summed first.
+        .groupBy(*DAY_KEY, "order_id", "user_id", "returned")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold"))
         .groupBy(*DAY_KEY)
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
