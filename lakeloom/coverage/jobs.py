@@ -13,22 +13,16 @@ from lakeloom.coverage.measures import OUTPUTS, WindowedOutput
 from lakeloom.coverage.readings import READING_SCHEMA, RECORDS, group_label, parse_readings
 from lakeloom.errors import InvalidInput
 from lakeloom.operators.projections import union_by_name
-from lakeloom.sources.catalog import (
-    declare_table,
-    declare_view,
-    discover_partitions,
-    files_table,
-    qualified,
-)
+from lakeloom.sources.catalog import declare_folder, discover_partitions, files_table, qualified
 from lakeloom.sources.datasets import parse_schema
 from lakeloom.sources.filesystem import Location
-from lakeloom.sources.partitions import original_values_sql, with_folder_names
+from lakeloom.sources.partitions import with_folder_names
 from lakeloom.streaming.records import StreamSource, open_lines, open_stream
 from lakeloom.streaming.runs import await_all, run_append, start_append
 
 TRIGGER_INTERVAL = "20 seconds"
 
-ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}"
+ARCHIVE_SCHEMA = f"arrived_at timestamp, {READING_SCHEMA}, full_postal_code string"
 ARCHIVE_PARTITIONS = ("partition_hour", "postal_code")
 
 
@@ -78,9 +72,8 @@ def declare_windows(
     name, folder = qualified(database, which.name), f"{output}/{which.name}"
     if not Location(spark, folder).exists():
         raise InvalidInput(f"The coverage monitor has not written to {folder}")
-    # A stream's own log lists its files and partitions, so the catalog need not track them.
-    _declare(spark, name, folder, which.schema, which.keys[0])
-    spark.catalog.refreshTable(files_table(name))
+    stored = f"{which.schema}, full_{which.keys[0]} string"
+    declare_folder(spark, name, folder, stored, which.partition_by)
     return name
 
 
@@ -129,8 +122,7 @@ def archive_readings(records: DataFrame, folder: str, event_date: date | None =
 
 def register_archive(spark: SparkSession, name: str, folder: str) -> None:
     """Make an archive folder queryable as the table ``name``."""
-    _declare(spark, name, folder, ARCHIVE_SCHEMA, "postal_code", ARCHIVE_PARTITIONS)
-    discover_partitions(spark, files_table(name))
+    declare_folder(spark, name, folder, ARCHIVE_SCHEMA, ARCHIVE_PARTITIONS)
 
 
 def archive_inventory(spark: SparkSession, name: str) -> DataFrame:
@@ -145,17 +137,3 @@ def archive_inventory(spark: SparkSession, name: str) -> DataFrame:
             F.max("arrived_at").alias("last_arrival"),
         )
     )
-
-
-def _declare(
-    spark: SparkSession,
-    name: str,
-    folder: str,
-    schema: str,
-    key: str,
-    partition_by: Sequence[str] = (),
-) -> None:
-    """Declare a view of just the schema's columns, whatever the folders of ``key`` are called."""
-    files = files_table(name)
-    declare_table(spark, files, folder, f"{schema}, full_{key} string", partition_by)
-    declare_view(spark, name, original_values_sql(files, parse_schema(schema).names, key))

@@ -10,8 +10,9 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom.operators.projections import quoted_name
-from lakeloom.sources.datasets import empty_table
-from lakeloom.sources.filesystem import STREAM_LOG, Location, escape_glob
+from lakeloom.sources.datasets import empty_table, parse_schema
+from lakeloom.sources.filesystem import STREAM_LOG, Location
+from lakeloom.sources.partitions import original_values_sql
 
 
 def qualified(database: str | None, table: str) -> str:
@@ -66,21 +67,30 @@ def discover_partitions(spark: SparkSession, name: str) -> None:
 
 
 def declare_folder(
-    spark: SparkSession, name: str, path: str, partition_by: Sequence[str] = ()
+    spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str] = ()
 ) -> None:
-    """Declare a Parquet folder as it is now, with the columns and types that its files have."""
-    schema = _schema_text(spark.read.parquet(escape_glob(path)))
-    declare_table(spark, name, path, schema, partition_by)
-    if partition_by:
-        discover_partitions(spark, name)
-    spark.catalog.refreshTable(name)
+    """Let ``name`` show all that a folder holds by now.
+
+    Where ``with_folder_names`` has prepared a partition column, the name is a view that undoes it.
+    """
+    columns = parse_schema(schema).names
+    key = next((key for key in partition_by if f"full_{key}" in columns), None)
+    table = files_table(name) if key else name
+    # A stream's own log lists its files and partitions, so the catalog need not track them.
+    tracked = () if Location(spark, f"{path}/{STREAM_LOG}").exists() else partition_by
+    declare_table(spark, table, path, schema, tracked)
+    if tracked:
+        discover_partitions(spark, table)
+    spark.catalog.refreshTable(table)
+    if key:
+        shown = [column for column in columns if column != f"full_{key}"]
+        declare_view(spark, name, original_values_sql(table, shown, key))
 
 
 def publish(rows: DataFrame, name: str, path: str) -> None:
     """Overwrite a Parquet folder with ``rows`` and make it queryable as the table ``name``."""
     rows.write.parquet(path, "overwrite")
-    declare_table(rows.sparkSession, name, path, _schema_text(rows))
-    rows.sparkSession.catalog.refreshTable(name)
+    declare_folder(rows.sparkSession, name, path, schema_text(rows))
 
 
 def files_table(name: str) -> str:
@@ -96,7 +106,7 @@ def view_comment(spark: SparkSession, name: str) -> str | None:
     return spark.catalog.getTable(name).description if spark.catalog.tableExists(name) else None
 
 
-def _schema_text(rows: DataFrame) -> str:
+def schema_text(rows: DataFrame) -> str:
     return ", ".join(f"{quoted_name(column)} {data_type}" for column, data_type in rows.dtypes)
 
 

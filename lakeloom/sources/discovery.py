@@ -8,29 +8,38 @@ from pyspark.sql import SparkSession
 
 from lakeloom.errors import InvalidInput
 from lakeloom.session import configure
-from lakeloom.sources.catalog import declare_folder, qualified
-from lakeloom.sources.filesystem import Location
+from lakeloom.sources.catalog import declare_folder, qualified, schema_text
+from lakeloom.sources.filesystem import Location, escape_glob
 from lakeloom.sources.tables import KeyedTable
 
 
 def declare_outputs(spark: SparkSession, output: str, database: str | None = None) -> list[str]:
     """Declare each table folder directly below ``output`` under its own name, and list those.
 
-    These are plain, batched and keyed tables, whose columns and types are found from their files.
-    No data is copied or changed, and declaring them again shows what was rewritten since.
+    Columns and types are found from the files. No data is copied or changed, and declaring the
+    tables again shows what was written since.
     """
-    root, declared = Location(configure(spark), output), []
-    for entry in sorted(filter(re.compile(r"\w+", re.ASCII).fullmatch, root.names())):
-        folder, name = root / entry, qualified(database, entry)
-        if keyed := KeyedTable.found_at(spark, folder.path, name):
-            keyed.declare()
-        elif any(folder.names("*.parquet")):
-            declare_folder(spark, name, folder.path)
-        elif any(folder.names("batch_id=*/*.parquet")):
-            declare_folder(spark, name, folder.path, ["batch_id"])
-        else:
-            continue
-        declared.append(name)
+    root = Location(configure(spark), output)
+    entries = sorted(entry for entry in root.names() if re.fullmatch(r"\w+", entry, re.ASCII))
+    names = {qualified(database, entry): root / entry for entry in entries}
+    declared = [name for name, folder in names.items() if _declare(name, folder)]
     if not declared:
         raise InvalidInput(f"There is no table in {output}")
     return declared
+
+
+def _declare(name: str, folder: Location) -> bool:
+    """Declare a folder, if it holds a table."""
+    if keyed := KeyedTable.found_at(folder.spark, folder.path, name):
+        keyed.declare()
+        return True
+    leaf, keys = folder, []
+    while partition := next(leaf.names("*=*"), None):
+        leaf, keys = leaf / partition, [*keys, partition.partition("=")[0]]
+    if not (file := next(leaf.names("part-*.parquet"), None)):
+        return False
+    # Partition values stay text, so that codes such as 07 keep their zeros.
+    types = (f"{key} {'bigint' if key == 'batch_id' else 'string'}" for key in keys)
+    stored = schema_text(folder.spark.read.parquet(escape_glob((leaf / file).path)))
+    declare_folder(folder.spark, name, folder.path, ", ".join([stored, *types]), keys)
+    return True

@@ -8,6 +8,7 @@ header, and only the files with another one are read again.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from lakeloom.functions.encodings import split_csv
 from lakeloom.operators.inference import with_inferred_types
 from lakeloom.operators.joins import lookup_join, measured_lookup
 from lakeloom.operators.projections import union_by_name, with_costly_columns
+from lakeloom.operators.validation import missing_columns
 from lakeloom.plans.lineage import stored
 from lakeloom.sources.csv_files import READ_OPTIONS
 from lakeloom.sources.datasets import empty_table, parse_schema
@@ -26,8 +28,6 @@ from lakeloom.sources.landed_files import LandedFiles
 
 REJECTED_SCHEMA = "file_path string, record string, reason string"
 
-Header = tuple[str, ...]
-
 
 class CsvRows(NamedTuple):
     """The typed rows, and in :data:`REJECTED_SCHEMA` the records that could not be read."""
@@ -52,31 +52,21 @@ def read_csv_by_name(
     if not files.count:
         raise InvalidInput(f"There is no CSV file in {files.folder.path}")
     fields = parse_schema(schema).fields if schema else _all_columns(files)
-    required = {field.name for field in fields} if schema else set()
     usual = _first_header(files)
     parsed = _parse(files, usual, fields, multiline) if usual else None
     headers = _headers(files, parsed)
-
-    unusual = ~F.col("header").eqNullSafe(F.lit(list(usual)).cast("array<string>"))
-    exceptions = headers.where(unusual if refuse_empty else unusual & F.isnotnull("header"))
-    by_header: dict[Header, list] = {}
-    for file in (exceptions if required <= set(usual) or not usual else headers).collect():
-        by_header.setdefault(tuple(file.header or ()), []).append(file)
-    lacking = {
-        file.file_path: sorted(required.difference(header))
-        for header, group in by_header.items()
-        for file in group
-        if not required.issubset(header)
-    }
-    if lacking:
-        raise MissingColumns(files.folder.path, lacking)
+    if schema:
+        judged = headers if refuse_empty else headers.where(F.isnotnull("header"))
+        _require_columns(files.folder.path, judged, [field.name for field in fields])
     if parsed is None:
         spark = files.folder.spark
         return CsvRows(empty_table(spark, schema), empty_table(spark, REJECTED_SCHEMA))
 
-    parts = [_below_headers(parsed, headers.where(~unusual))]
-    for header, group in by_header.items():
-        again = _parse(files, header, fields, multiline, [file.file.uri for file in group])
+    is_usual = F.col("header") == F.lit(usual)
+    parts = [_below_headers(parsed, headers.where(is_usual))]
+    exceptions = sorted(headers.where(~is_usual).select("header", "file.uri").collect())
+    for header, group in groupby(exceptions, key=lambda file: file.header):
+        again = _parse(files, header, fields, multiline, [file.uri for file in group])
         parts.append(_below_headers(again, _headers(files, again)))
     records = union_by_name(parts)
     rows = records.where(F.isnull("reason")).select("values.*").toDF(*(f.name for f in fields))
@@ -92,12 +82,18 @@ def all_rejected(inputs: Mapping[str, CsvRows]) -> DataFrame:
     )
 
 
-def _first_header(files: LandedFiles) -> Header:
+def _require_columns(folder: str, headers: DataFrame, names: list[str]) -> None:
+    lacks = missing_columns(F.col("header"), F.lit(names))
+    if lacking := headers.where(F.size(lacks) > 0).select("file_path", lacks).collect():
+        raise MissingColumns(folder, dict(lacking))
+
+
+def _first_header(files: LandedFiles) -> list[str]:
     """The header of one of the files, of which only the start is read; none if all are blank."""
     if not files.has_content():
-        return ()
+        return []
     line = _first_blocks(files).select(split_csv(F.col("value"))).first()
-    return tuple(line[0]) if line else ()
+    return line[0] if line else []
 
 
 def _all_columns(files: LandedFiles) -> list[StructField]:
@@ -118,7 +114,7 @@ def _first_blocks(files: LandedFiles) -> DataFrame:
 
 def _parse(
     files: LandedFiles,
-    header: Header,
+    header: Sequence[str],
     fields: Sequence[StructField],
     multiline: bool,
     uris: Sequence[str] | None = None,

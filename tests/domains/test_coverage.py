@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakeloom.coverage import jobs, measures
 from lakeloom.coverage.measures import GPS_PRECISION, SIGNAL_STRENGTH, STATUS_COUNT
 from lakeloom.coverage.readings import RECORDS, parse_readings
+from lakeloom.sources.discovery import declare_outputs
 from lakeloom.streaming.records import BATCH_SIZE
 from tests.support import at, rows_of, settings, table, values_of, write_rows, write_text
 
@@ -47,6 +48,8 @@ def test_the_monitor_resumes_drops_late_readings_and_serves_sql(spark, tmp_path)
     ]
     precision = spark.table("net.gps_precision_by_provider").where("partition_hour = '07'")
     assert values_of(precision, "average_precision") == [None, 50.5]
+    assert len(declare_outputs(spark, output, "later")) == 3
+    assert rows_of(spark.table("later.status_count"), *counts.columns) == rows_of(counts)
     latest = jobs.dashboard(spark, output)[SIGNAL_STRENGTH.name]
     assert rows_of(latest, "row_no", "average_signal") == [(1, None), (2, 51.0)]
     assert (tmp_path / "out/status_count/partition_hour=07/postal_code=071003.0").is_dir()

@@ -80,7 +80,7 @@ def test_a_published_rental_has_only_text_values(spark):
 def test_a_rerun_replaces_the_tables_that_sql_sees(spark, tmp_path):
     write_text(tmp_path / "in/users/users.csv", "user_id,name", "1,Someone")
     write_text(tmp_path / "in/locations/locations.csv", "name,location_id", '"Quay, north",5')
-    write_text(tmp_path / "in/vehicles/vehicles.csv", "vehicle_id,vehicle_type", "10,Van")
+    write_text(tmp_path / "in/vehicles/vehicles.csv", "vehicle_id,vehicle_type", "10,Van", "x,Bus")
     timed = "1,10,5,2024-06-03 23:00:00,2024-06-04 00:30:00,20"
     for rentals in ([timed] * 3, [timed, '"1","10","5","","","2.5"', timed.replace("1", "9", 1)]):
         write_text(tmp_path / "in/rental_transactions/all.csv", HEADER, *rentals)
@@ -95,3 +95,12 @@ def test_a_rerun_replaces_the_tables_that_sql_sees(spark, tmp_path):
     vehicle_types = spark.table("lake.vehicle_performance_metrics")
     assert values_of(locations, "location_total_revenue") == [42.5]
     assert values_of(vehicle_types, "type_total_transactions") == [3]
+    assert rows_of(spark.table("lake.rejected_fleet_records")) == [
+        ("vehicles/vehicles.csv", "x,Bus", "vehicle_id is no bigint")
+    ]
+    assert rows_of(jobs.run_report_job(spark, f"{tmp_path}/out", "elsewhere")) == [
+        ("locations_by_volume", 1, "5", 3, 42.5, 1.0),
+        ("revenue_trend", 1, "2024-06-03", 1, 20.0, None),
+        ("top_spenders", 1, "1", 2, 22.5, 11.25),
+        ("vehicle_types_by_revenue", 1, "Van", 3, 42.5, 1.5),
+    ]

@@ -41,7 +41,8 @@ class Events:
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Events]:
     """The events of a block, which are there once it has ended."""
-    [path], events = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"), Events()
+    folder = Path(spark.sparkContext.getConf().get("spark.eventLog.dir"))
+    [path], events = folder.glob("local-*"), Events()
     with path.open("rb") as log:
         log.seek(0, os.SEEK_END)
         _catch_up(spark, log)

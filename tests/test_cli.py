@@ -54,3 +54,11 @@ def test_refused_input_gives_a_message_and_a_failing_status(tmp_path, caplog):
 def test_a_mistyped_folder_gets_no_empty_fare_report(tmp_path):
     assert main(["taxi-fare-report", "--output", f"{tmp_path}/mistyped"]) == 1
     assert not (tmp_path / "mistyped").exists()
+
+
+def test_sql_runs_on_the_tables_of_an_output_folder(spark, tmp_path, capsys):
+    table(spark, "amount int", (40,), (2,)).write.parquet(f"{tmp_path}/payments")
+    statement = "SELECT sum(amount) AS total FROM payments"
+    assert main(["sql", "--output", str(tmp_path), "--statement", statement]) == 0
+    assert "|42" in capsys.readouterr().out
+    assert main(["rental-reports", "--output", str(tmp_path)]) == 1
