@@ -83,9 +83,10 @@ def parse(records: DataFrame, details: bool = True) -> DataFrame:
     Without ``details`` only the fields that decide on validity are kept, which is cheaper.
     """
     fields = FIELD_TYPES if details else ("estimated_fare_amount", *END_AMOUNTS)
-    trip_id = F.nullif(json_field("trip_id"), F.lit(""))
+    undecodable = F.col("undecodable") if "undecodable" in records.columns else F.lit(False)
+    trip_id = F.when(~undecodable, F.nullif(json_field("trip_id"), F.lit("")))
     faults = {
-        "undecodable": F.col("undecodable") if "undecodable" in records.columns else F.lit(False),
+        "undecodable": undecodable,
         "not_an_object": ~is_json_object(),
         "trip_id": trip_id.isNull(),
         "estimated_fare_amount": is_start() & ~is_number(json_field("estimated_fare_amount")),
@@ -160,14 +161,18 @@ def set_aside(judged: DataFrame) -> DataFrame:
 
 
 def hourly_counts(judged: DataFrame) -> DataFrame:
-    """Records, their outcomes and their span of sequence numbers per stream and hour of arrival."""
+    """Records and their outcomes per stream and hour of arrival.
+
+    ``first_no`` and ``last_no`` span the records that name a trip, since only their order matters.
+    """
+    number = F.when(F.isnotnull("trip_id"), F.col("sequence_no"))
     by_outcome = (F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES)
     hour = F.date_trunc("hour", "arrived_at").alias("arrival_hour")
     return judged.groupBy("stream_name", hour).agg(
         F.count("*").alias("records"),
         *by_outcome,
-        F.min("sequence_no").alias("first_no"),
-        F.max("sequence_no").alias("last_no"),
+        F.min(number).alias("first_no"),
+        F.max(number).alias("last_no"),
     )
 
 

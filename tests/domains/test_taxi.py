@@ -174,9 +174,10 @@ def test_two_base64_streams_apply_in_their_common_order(spark, tmp_path):
     # Deliberately corrupted records, made up for this test.
     undecodable = ["{", '{"sequence_no": 4, "data": "?"}', line(5, b"\xff"), line(None, paid)]
     write_text(tmp_path / "starts/1.json", line(2, opened), "")
-    write_text(tmp_path / "ends/1.json", line(3, paid), *undecodable, line(1, paid))
-    folders = (f"{tmp_path}/{name}" for name in ("starts", "ends", "out", "state"))
-    store = jobs.run_two_stream_job(spark, *folders)
+    folders = [f"{tmp_path}/{name}" for name in ("starts", "ends", "out", "state")]
+    for name, ends in {"1": [*undecodable, line(1, paid)], "2": [line(3, paid)]}.items():
+        write_text(tmp_path / f"ends/{name}.json", *ends)
+        store = jobs.run_two_stream_job(spark, *folders)
 
     assert rows_of(store.fare_reports.latest(), "count_trips", "total_fare") == [(1, 12.0)]
     assert rows_of(store.set_aside.read(), "reason", "payload") == [
