@@ -30,8 +30,8 @@ def convert_arc(
     is the least, and ties go to the greatest record id.
 
     Payloads of any size are kept whole, and repeated records are each converted. Null or empty
-    files, or none, give no records. Returns ``path``, ``offset``, ``header`` and ``problem`` of
-    what was damaged and left out.
+    files, or none, give no records, and other columns are ignored. Returns ``path``, ``offset``,
+    ``header`` and ``problem`` of what was damaged and left out.
     """
     prefer = -F.unix_seconds("date") if prefer is None else prefer
     records = read_arc(files).withColumns(

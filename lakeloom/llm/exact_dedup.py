@@ -25,8 +25,8 @@ def find_exact_copies(
 
     Texts are equal if their bytes are, however long, and null counts as empty. Of equal texts
     exactly one row is kept, that with the largest id, even if the row is repeated. A null id is the
-    smallest. An empty table gives an empty result. ``tag`` is any small expression over ``docs``
-    that is returned under that name, which saves joining the result back.
+    smallest. Other columns are ignored, and an empty table gives an empty result. ``tag`` is any
+    small expression over ``docs`` that is returned under that name, which saves a join.
 
     The groups that survive a step reach the next as a bitmap of ``bitmap_words`` 64-bit words,
     which bounds the broadcast. A text that hits another group's bit only goes on needlessly.

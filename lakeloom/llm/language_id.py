@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties go to the language that sorts first. Repeated rows and null ids are
-    passed on, and an empty table gives an empty result.
+    passed on, other columns are ignored, and an empty table gives an empty result.
     """
     return docs.select("doc_id", _prediction(docs, model).alias("p")).select("doc_id", "p.*")
 

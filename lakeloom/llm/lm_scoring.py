@@ -142,9 +142,9 @@ def score_documents(
 
     ``score`` is the text's log10 probability from the filter's counts. ``base_score`` is that from
     exact word counts alone, and ``n_known`` counts the tokens that training saw. A null or empty
-    text is its end token. Repeated rows and null ids are passed on, and an empty table gives an
-    empty result. A model of no texts gives every token probability 1. The model is broadcast if it
-    has at most ``broadcast_limit`` bytes.
+    text is its end token. Repeated rows and null ids are passed on, other columns are ignored, and
+    an empty table gives an empty result. A model of no texts gives every token probability 1. The
+    model is broadcast if it has at most ``broadcast_limit`` bytes.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), readable_text().alias("text"))
     if model.size_bytes > broadcast_limit:

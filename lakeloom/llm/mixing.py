@@ -69,7 +69,7 @@ def plan_mix(
     off goes to the others by weight. A source misses its target by at most half of the document at
     its threshold. Null is a source like any other, and one without a positive weight is left out.
     Rows with the same id, null included, and the same text tie on their draw and are taken or left
-    together. An empty table gives an empty mix.
+    together. Other columns are ignored, and an empty table gives an empty mix.
     """
     if share < 0 or max_repeats < 1:
         raise ValueError("The share must not be negative, and at least one pass must be allowed.")

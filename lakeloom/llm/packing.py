@@ -30,7 +30,7 @@ from lakeloom.llm.tasks import (
 )
 from lakeloom.llm.token_ids import ID_TYPE, Tokenization, encoder
 from lakeloom.operators.joins import lookup_join, measured_lookup
-from lakeloom.plans.lineage import materialize
+from lakeloom.plans.lineage import stored
 from lakeloom.sources.datasets import small_table
 
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -65,7 +65,7 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
 
     ``start`` counts the document's ids before the piece, and ``ids`` holds little-endian unsigned
     32-bit numbers. A null or empty text is just the end id. Every repeated row gets its own pieces,
-    a null id is passed on, and an empty table gives no pieces.
+    a null id is passed on, other columns are ignored, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenization.path).read_bytes())
 
@@ -100,7 +100,7 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
     their own, in no particular order. Other columns are carried along through one shuffle.
     """
     row = F.struct(*(pieces[i] for i, _ in enumerate(pieces.columns))).alias("row")
-    rows = materialize(pieces.select(row, "length", F.monotonically_increasing_id().alias("n")))
+    rows = stored(pieces.select(row, "length", F.monotonically_increasing_id().alias("n")))
     counts = rows.groupBy("length").count()
     histogram = dict(counts.limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):

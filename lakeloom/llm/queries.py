@@ -82,7 +82,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing_layout(DOCUMENTS.read(spark, data_dir))
+    pieces = token_pieces(DOCUMENTS.read(spark, data_dir))
+    return packing.assign_slots(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,16 +129,15 @@ def weighted_mix(docs: DataFrame) -> mixing.Mix:
     return mixing.plan_mix(docs, weights, share=1.0, max_repeats=MAX_REPEATS)
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, with a checksum in place of their ids.
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces that are to be packed, each with its token ids and their checksum.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     tokenization = packing.Tokenization(path, end_id=0, by_word=True)
     pieces = packing.cut_pieces(docs, tokenization, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.assign_slots(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def _held_out(folds: int, fold: int) -> Column:

@@ -92,7 +92,8 @@ def scan_secrets(
 
     A rule's span is its whole match; matches are leftmost and don't overlap within a kind. Spans
     are ordered by start, and ties as the rules and then the classes are listed. A null or empty
-    text has no spans, a null id is passed on, and an empty table gives an empty result.
+    text has no spans, a null id is passed on, other columns are ignored, and an empty table gives
+    an empty result.
     """
 
     def scan(texts: pa.Array) -> Columns:

@@ -110,8 +110,8 @@ def find_near_copies(
     Fingerprints of whole texts link if at most ``max_distance`` bits differ. The component's id is
     the smallest id that links reach, and exactly one row with that id is kept, even if it is
     repeated. A null id counts as the largest. Null and empty texts have fingerprint 0 and link like
-    any other. An empty table gives an empty result. ``tag`` is any small expression over ``docs``
-    that is returned under that name.
+    any other. Other columns are ignored, and an empty table gives an empty result. ``tag`` is any
+    small expression over ``docs`` that is returned under that name.
     """
 
     def fingerprints(texts: pa.Array) -> Columns:

@@ -62,7 +62,8 @@ def quantize(vectors: DataFrame, column: str, scale: float) -> DataFrame:
 def build_index(vectors: DataFrame, block_size: int = 64) -> DataFrame:
     """Index every row of ``vec_id`` and ``weights`` in a table of blocks, which can be stored.
 
-    Rows with a null id, vector or weight are left out, and repeated rows are each indexed.
+    Rows with a null id, vector or weight are left out, repeated rows are each indexed, and other
+    columns are ignored.
     """
 
     def blocks(batches: Batches):

@@ -50,7 +50,7 @@ def flag_toxic(
     ``labels`` has ``doc_id`` and ``toxic``. A score depends on the whole text alone, and a row is
     flagged if it reaches or ties its language's threshold. Null and empty texts get the score of a
     text without words, and a null language the threshold of all languages together. Repeated rows
-    and null ids are passed on, and an empty table gives an empty result.
+    and null ids are passed on, other columns are ignored, and an empty table gives an empty result.
     """
     model = train_classifier(docs, labels, bounds)
     scores = materialize(score_documents(docs, model))
