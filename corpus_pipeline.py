@@ -1,10 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the one before it kept. All but the last return rows of
-documents, unchanged; the mix repeats those of the sources that it has to take more than once.
-Null and empty texts leave at the first stage and repeated rows at the second, other columns are
-passed on whatever their names, and an empty table stays empty. Run on its own, a stage treats such
-rows as its operator describes.
+Each stage takes the documents that the one before it kept, and reads their whole texts. All but the
+last return rows of documents unchanged, with any other columns whatever their names. An empty table
+stays empty.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -16,38 +14,54 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeloom import build_session, configure
-from lakeloom.llm import exact_dedup, language_id, queries, simhash
+from lakeloom.llm import exact_dedup, language_id, packing, queries, simhash
 from lakeloom.plans.lineage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages, and drop the documents that are not clearly in one of them."""
+    """Learn the corpus's languages, and drop the documents that are not clearly in one of them.
+
+    Null and empty texts go, and so do ties between languages. Repeated rows fare alike, and a null
+    ``lang`` only keeps a row from being learnt from.
+    """
     configure(spark)
     return language_id.keep_identified(docs, language_id.train_identifier(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one row with the largest id."""
+    """Of identical texts, keep the one row with the largest id.
+
+    Null counts as the empty text, a null id as the smallest, and of repeated rows one stays.
+    """
     configure(spark)
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that their fingerprints link, keep the one row with the smallest id."""
+    """Of texts that their fingerprints link, keep the one row with the smallest id.
+
+    Null and empty texts form one group, a null id is the largest, and of repeated rows one stays.
+    """
     configure(spark)
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its weight's share of the words."""
+    """Thin out or repeat each source's documents until it has its weight's share of the words.
+
+    Null is a source of its own, null and empty texts have no words, and repeated rows fare alike.
+    """
     configure(spark)
     return queries.weighted_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeated ones too, its place in a training sequence."""
+    """Turn every row into pieces of token ids, and give each its place in a training sequence.
+
+    A null or empty text is one end token. Repeated rows and equal lengths each get their own place.
+    """
     configure(spark)
-    return queries.packing_layout(docs)
+    return packing.assign_slots(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
