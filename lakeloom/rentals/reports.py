@@ -61,44 +61,35 @@ def all_reports(
     days: DataFrame, users: DataFrame, locations: DataFrame, vehicle_types: DataFrame
 ) -> DataFrame:
     """The four reports on the :data:`METRIC_TABLES`, stacked under common column names."""
-
-    def stacked(name: str, rows: DataFrame, *columns: str) -> DataFrame:
-        label, transactions, revenue, measure = columns
-        return rows.selectExpr(
-            f"'{name}' AS report",
-            "bigint(row_no) AS row_no",
-            f"string({label}) AS label",
-            f"{transactions} AS transactions",
-            f"{revenue} AS revenue",
-            f"double({measure}) AS measure",
-        )
-
+    reports = {
+        "revenue_trend": revenue_trend(days).selectExpr(
+            "row_no", "string(to_date(date))", "total_transactions", "total_revenue", "NULL"
+        ),
+        "vehicle_types_by_revenue": vehicle_types_by_revenue(vehicle_types).selectExpr(
+            "row_no",
+            "vehicle_type",
+            "type_total_transactions",
+            "type_total_revenue",
+            "avg_rental_duration_by_type",
+        ),
+        "locations_by_volume": locations_by_volume(locations).selectExpr(
+            "row_no",
+            "string(location_id)",
+            "location_total_transactions",
+            "location_total_revenue",
+            "unique_vehicles_used_at_location",
+        ),
+        "top_spenders": top_spenders(users).selectExpr(
+            "row_no",
+            "string(user_id)",
+            "total_user_transactions",
+            "user_total_revenue",
+            "average_user_spending",
+        ),
+    }
+    common = "report", "row_no", "label", "transactions", "revenue", "measure"
     return union_by_name(
-        [
-            stacked(
-                "revenue_trend",
-                revenue_trend(days),
-                *("to_date(date)", "total_transactions", "total_revenue", "NULL"),
-            ),
-            stacked(
-                "vehicle_types_by_revenue",
-                vehicle_types_by_revenue(vehicle_types),
-                *("vehicle_type", "type_total_transactions", "type_total_revenue"),
-                "avg_rental_duration_by_type",
-            ),
-            stacked(
-                "locations_by_volume",
-                locations_by_volume(locations),
-                *("location_id", "location_total_transactions", "location_total_revenue"),
-                "unique_vehicles_used_at_location",
-            ),
-            stacked(
-                "top_spenders",
-                top_spenders(users),
-                *("user_id", "total_user_transactions", "user_total_revenue"),
-                "average_user_spending",
-            ),
-        ]
+        rows.select(F.lit(name), "*").toDF(*common) for name, rows in reports.items()
     )
 
 

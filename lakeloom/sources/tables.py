@@ -160,8 +160,10 @@ class KeyedTable:
 
     def _state(self) -> dict[str, Any]:
         layout = list(astuple(self.partitioning))
-        blank = {"version": 0, "schema": self.schema, "layout": layout}
-        state = self._marker().read() or blank | {"slots": {}, "greatest": None}
+        if not (state := self._marker().read()):
+            if any(Location(self.spark, self.path).names(f"{self.partitioning.folder()}/part-*")):
+                raise InvalidInput(f"{self.path} holds a table that was not written with slots")
+            return dict(version=0, schema=self.schema, layout=layout, slots={}, greatest=None)
         if state["layout"] != layout:
             raise InvalidInput(f"{self.path} is partitioned by {state['layout'][-1]}")
         return state

@@ -66,10 +66,15 @@ def test_files_with_different_headers_are_aligned_by_name(spark, tmp_path):
 
 
 def test_a_large_file_is_read_once_and_by_many_tasks(spark, tmp_path):
-    write_text(tmp_path / "large.csv", "name,id", *(f'"a,{"b" * 4000}",{n}' for n in range(3000)))
+    lines = ["name,id", *(f'"a,{"b" * 4000}",{n}' for n in range(3000))]
+    write_text(tmp_path / "retired.csv", *lines)
+    os.utime(tmp_path / "retired.csv", (1000, 1000))
+    retired = LandedFiles.below(spark, str(tmp_path)).listing
+    write_text(tmp_path / "large.csv", *lines)
+    write_text(tmp_path / "reordered.csv", "id,name", "3000,c")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3MB"}), recorded(spark) as events:
-        rows = by_name(spark, str(tmp_path), "id int", multiline=False)
-        assert values_of(rows, "id") == list(range(3000))
+        read = read_csv_by_name(LandedFiles.below(spark, str(tmp_path), done=retired), "id int")
+        assert values_of(read.rows, "id") == list(range(3001))
     size = (tmp_path / "large.csv").stat().st_size
     assert size <= sum(events.bytes_read_per_task()) < 1.15 * size
     assert max(events.bytes_read_per_task()) < size / 3

@@ -95,6 +95,12 @@ def test_a_table_is_never_merged_under_another_partitioning(spark, keyed):
         replace(keyed, partitioning=by_month("day")).merge(table(spark, SCHEMA, *STORED))
 
 
+def test_a_plain_partitioned_folder_is_not_taken_for_a_blank_table(spark, tmp_path):
+    by_day("day").writer(table(spark, SCHEMA, *STORED)).parquet(f"{tmp_path}/plain")
+    with pytest.raises(InvalidInput, match="not written with slots"):
+        KeyedTable(spark, f"{tmp_path}/plain", SCHEMA, ["id"], by_day("day")).read()
+
+
 def test_stored_tables_of_every_kind_get_their_names_back(spark, tmp_path):
     rows = table(spark, SCHEMA, *STORED)
     with pytest.raises(InvalidInput, match="no table"):
