@@ -22,8 +22,15 @@ DESCRIPTION_SCHEME = "filedesc:"
 FIELDS = {
     "1": ("ip_address", "archive_date", "content_type", "length"),
     "2": (
-        *("ip_address", "archive_date", "content_type", "result_code"),
-        *("checksum", "location", "declared_offset", "filename", "length"),
+        "ip_address",
+        "archive_date",
+        "content_type",
+        "result_code",
+        "checksum",
+        "location",
+        "declared_offset",
+        "filename",
+        "length",
     ),
 }
 

@@ -26,20 +26,21 @@ _LEVEL_COUNTS = np.concatenate([[0], 1.5 * 2.0 ** np.arange(_LEVELS) - 0.5])
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Consecutive shards of a filter, from ``first_shard`` on, out of ``shards`` in all."""
+    """Shards of a filter, one after the other."""
 
-    shards: int
-    first_shard: int
     offsets: np.ndarray  # Where each shard's bytes start in ``bits``, and where the last ends.
     bits: np.ndarray
 
     def estimate(self, keys: np.ndarray) -> np.ndarray:
-        """The approximate count of each key. Keys in ascending order are probed fastest."""
-        parts = np.array_split(keys, len(keys) // _KEYS_AT_ONCE + 1)
+        """The approximate count of each key. Keys in ascending order are probed fastest.
+
+        A filter of a single shard needs only the keys' tags.
+        """
+        parts = np.array_split(keys.astype(np.uint64, copy=False), len(keys) // _KEYS_AT_ONCE + 1)
         return _LEVEL_COUNTS[np.concatenate([self._levels(part) for part in parts])]
 
     def _levels(self, keys: np.ndarray) -> np.ndarray:
-        shard = shard_of(keys, self.shards) - self.first_shard
+        shard = shard_of(keys, len(self.offsets) - 1)
         starts, sizes = self.offsets[shard], self.offsets[shard + 1] - self.offsets[shard]
         tags, levels, probing = tag_of(keys), np.zeros(len(keys), int), np.flatnonzero(sizes)
         for level in range(1, _LEVELS + 1):

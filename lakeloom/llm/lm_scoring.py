@@ -200,7 +200,7 @@ def _load(model: LanguageModel) -> _Counts:
         bits[slice(*bit_offsets[row.shard :][:2])] = np.frombuffer(row.bits, np.uint8)
         words[its_words] = np.frombuffer(row.words, np.uint64)
         counts[its_words] = np.frombuffer(row.counts, np.int64)
-    return _Counts(CountFilter(model.shards, 0, bit_offsets, bits), words, counts)
+    return _Counts(CountFilter(bit_offsets, bits), words, counts)
 
 
 def _score(batch: pa.RecordBatch, estimator: Estimator, look_up: Callable) -> Columns:
@@ -245,7 +245,7 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
                     "shard": by_shard.numbers,
                     "slice": pa.repeat(number, len(by_shard.numbers)),
                     "words": by_shard.split(tokens.words, tokens.words),
-                    "ngrams": by_shard.split(ngrams, ngrams),
+                    "tags": by_shard.split(ngrams, tag_of(ngrams)),
                 }
 
     def score(packed: pa.Table, answers: pa.Table) -> pa.Table:
@@ -256,42 +256,43 @@ def _score_at_shards(texts: DataFrame, model: LanguageModel) -> DataFrame:
 
     packed = map_batches(texts, pack, "docs array<struct<doc_id: bigint, text: string>>")
     packed = materialize(packed.withColumn("slice", F.monotonically_increasing_id()))
-    questions = map_batches(packed, ask, "shard int, slice bigint, words binary, ngrams binary")
+    questions = map_batches(packed, ask, "shard int, slice bigint, words binary, tags binary")
     # A shard's own row has no slice, so it sorts ahead of the questions to it.
     at_shards = (
         questions.unionByName(model.table, allowMissingColumns=True)
         .repartition("shard")
         .sortWithinPartitions("shard", "slice")
     )
-    answers = map_batches(at_shards, partial(_answer, shards=shards), _ANSWERS_SCHEMA)
+    answers = map_batches(at_shards, _answer, _ANSWERS_SCHEMA)
     answered = packed.groupBy("slice").cogroup(answers.groupBy("slice"))
     return answered.applyInArrow(score, SCORES_SCHEMA)
 
 
-def _answer(batches: Batches, shards: int) -> Iterator[Columns]:
+def _answer(batches: Batches) -> Iterator[Columns]:
     """Answer a stream of questions with only the shard that they are for in memory."""
-    held = None
+    held, held_shard = None, None
     for batch in batches:
         numbers, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
-        for shard, (start, end) in zip(numbers.tolist(), pairwise([*starts, len(batch)])):
+        for shard, (start, end) in zip(numbers, pairwise([*starts, len(batch)])):
             rows = batch[start:end]
             own, asked = rows[: rows["slice"].null_count], rows[rows["slice"].null_count :]
-            if held is None or held.ngrams.first_shard != shard:
-                bits = joined_values(own["bits"], "u1")
-                ngrams = CountFilter(shards, shard, np.array([0, len(bits)]), bits)
-                held = _Counts(ngrams, *_unpack(own, words="u8", counts="i8"))
-            keys = asked["words"], asked["ngrams"]
-            found = held.look_up(*(joined_values(column, "u8") for column in keys))
-            sizes = (offsets_of(pc.binary_length(column).to_numpy() // 8) for column in keys)
-            counts, estimates = map(binary_values, found, sizes)
+            if shard != held_shard:
+                bits, *words = _unpack(own, bits="u1", words="u8", counts="i8")
+                held = _Counts(CountFilter(np.array([0, len(bits)]), bits), *words)
+                held_shard = shard
+            counts, estimates = held.look_up(*_unpack(asked, words="u8", tags="u4"))
             yield {
                 "slice": asked["slice"],
                 "shard": asked["shard"],
-                "counts": counts,
-                "estimates": estimates,
+                "counts": binary_values(counts, _item_offsets(asked["words"], 8)),
+                "estimates": binary_values(estimates, _item_offsets(asked["tags"], 4)),
             }
 
 
+def _item_offsets(packed: pa.Array, item_bytes: int) -> np.ndarray:
+    return offsets_of(pc.binary_length(packed).to_numpy() // item_bytes)
+
+
 class _ByShard:
     """Packs what belongs to sorted keys into one binary value for each shard that they touch."""
 

@@ -26,8 +26,8 @@ DOCUMENTS = Dataset(
     "doc_id bigint, text string, lang string, source string, n_chars bigint",
     spread_by="doc_id",
 )
-EMBEDDINGS = Dataset("embeddings", "vec_id bigint, embedding array<float>")
-LABELS = Dataset("labels", "doc_id bigint, toxic int")
+EMBEDDINGS = Dataset("embeddings", "vec_id bigint, embedding array<double>")
+LABELS = Dataset("labels", "doc_id bigint, toxic bigint")
 
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 3
 SEQUENCE_TOKENS = 2048

@@ -53,7 +53,7 @@ def test_the_filter_never_underestimates_and_rarely_overestimates():
     keys = scramble(np.arange(40_000, dtype=np.uint64))
     counts = np.concatenate([np.random.default_rng(0).zipf(1.7, 19_999), [2**40], [0] * 20_000])
     bits = build_shard(tag_of(keys[:20_000]), counts[:20_000])
-    found = CountFilter(1, 0, np.array([0, len(bits)]), bits).estimate(keys)
+    found = CountFilter(np.array([0, len(bits)]), bits).estimate(keys)
     expected = np.array([quantised(count) for count in counts.tolist()])
     assert (found >= expected).all() and (found > expected).mean() < 0.015
     assert len(bits) < 3 * 20_000
