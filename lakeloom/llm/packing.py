@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -28,9 +27,9 @@ from lakeloom.llm.tasks import (
     places_in_runs,
     slices,
 )
-from lakeloom.llm.token_ids import ID_TYPE, Tokenization, encoder
+from lakeloom.llm.token_ids import ID_TYPE, Encoder, Tokenization
 from lakeloom.operators.joins import lookup_join, measured_lookup
-from lakeloom.plans.lineage import stored
+from lakeloom.plans.lineage import materialize, stored
 from lakeloom.sources.datasets import small_table
 
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -67,12 +66,11 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
     32-bit numbers. A null or empty text is just the end id. Every repeated row gets its own pieces,
     a null id is passed on, other columns are ignored, and an empty table gives no pieces.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenization.path).read_bytes())
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenization))
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        encode = encoder(definition.value, tokenization.by_word)
         for batch in slices(batches, "text"):
-            encoded = encode(batch["text"])
+            encoded = encoder.value.encode(batch["text"])
             text_sizes = pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize
             ids = joined_values(encoded, ID_TYPE)
             ids = np.insert(ids, text_sizes.cumsum(), tokenization.end_id)
@@ -97,12 +95,16 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps, and they are as few
     as best-fit decreasing makes them. Pieces of equal length, repeated rows too, each get a slot of
-    their own, in no particular order. Other columns are carried along through one shuffle.
+    their own, in no particular order. Other columns are carried along. Pieces are ranked where they
+    lie, and are shuffled only if there are too many tasks to broadcast a row per task and length.
     """
     row = F.struct(*(pieces[i] for i, _ in enumerate(pieces.columns))).alias("row")
-    rows = stored(pieces.select(row, "length", F.monotonically_increasing_id().alias("n")))
-    counts = rows.groupBy("length").count()
-    histogram = dict(counts.limit(capacity + 1).collect())
+    by_length = pieces.select(row, "length").sortWithinPartitions("length")
+    places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    rows = stored(by_length.withColumns(places))
+    runs = rows.groupBy("length", "task").agg(F.count("*").alias("n"), F.max("place").alias("last"))
+    runs = materialize(runs)
+    histogram = dict(runs.groupBy("length").sum("n").limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
 
@@ -114,7 +116,7 @@ def assign_slots(pieces: DataFrame, capacity: int) -> DataFrame:
     offset = F.col("first_offset") + place % F.col("per_sequence") * F.col("length")
     placed = F.col("row").withField("sequence_id", sequence).withField("offset", offset)
     return (
-        lookup_join(_rank_within_length(rows, histogram), plan, ["length"])
+        lookup_join(_rank_within_length(rows, runs), plan, ["length"])
         .where((place >= 0) & (place < F.col("pieces")))
         .select(placed.alias("row"))
         .select("row.*")
@@ -157,17 +159,9 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> Iterator[Slots]:
                 insort(by_room, _OpenSequences(room, first + used, size - used))
 
 
-def _rank_within_length(rows: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Add a gapless ``rank`` from 0 per length. Common lengths are ranked in many lanes at once."""
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_lane = sum(histogram.values()) // (4 * tasks) + 1
-    widths = [{"length": size, "lanes": n // rows_per_lane + 1} for size, n in histogram.items()]
-    # Both broadcasts have at most one row per length, plus four per task.
-    laned = rows.join(F.broadcast(small_table(spark, widths, "length bigint, lanes int")), "length")
-    laned = laned.withColumn("lane", F.pmod(F.xxhash64("n"), F.col("lanes")))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    starts = laned.groupBy("length", "lane").count().withColumn("before", earlier)
-    in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("n"))
-    ranked = laned.join(F.broadcast(starts), ["length", "lane"])
-    return ranked.select("row", "length", (F.col("before") + in_lane - 1).alias("rank"))
+def _rank_within_length(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add a gapless ``rank`` from 0 per length, in which a task's run follows those before it."""
+    so_far = F.sum("n").over(Window.partitionBy("length").orderBy("task"))
+    shifts = runs.select("length", "task", (so_far - 1 - F.col("last")).alias("shift"))
+    ranked = lookup_join(rows, measured_lookup(shifts), ["length", "task"])
+    return ranked.select("row", "length", (F.col("place") + F.col("shift")).alias("rank"))

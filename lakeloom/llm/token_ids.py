@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +36,22 @@ class Tokenization:
     by_word: bool = False
 
 
-@lru_cache(maxsize=1)
-def encoder(definition: bytes, by_word: bool) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to the bytes of their ids, which a worker keeps from task to task."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word:
-        return _WordEncoder(tokenizer).encode
-    return lambda texts: pa.array([_ids(tokenizer, text).tobytes() for text in texts.to_pylist()])
+class Encoder:
+    """Broadcast, this sets itself up once per worker and is freed when the worker moves on."""
+
+    def __init__(self, tokenization: Tokenization):
+        self._definition = Path(tokenization.path).read_bytes()
+        self._by_word = tokenization.by_word
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.Array]:
+        """The function from texts to the bytes of their ids."""
+        tokenizer = Tokenizer.from_buffer(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if self._by_word:
+            return _WordEncoder(tokenizer).encode
+        return lambda texts: pa.array([_ids(tokenizer, t).tobytes() for t in texts.to_pylist()])
 
 
 class _WordEncoder:

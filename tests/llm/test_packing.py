@@ -1,7 +1,6 @@
 import os
 import struct
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -11,7 +10,7 @@ from tokenizers import Tokenizer
 
 from lakeloom.llm import token_ids
 from lakeloom.llm.packing import assign_slots, build_sequences, pack_documents, plan_slots
-from lakeloom.llm.token_ids import Tokenization
+from lakeloom.llm.token_ids import Encoder, Tokenization
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.support import LIKE_LARGE_TABLES, rows_of, settings, table
 
@@ -98,8 +97,8 @@ def test_pieces_hold_the_tokenizers_own_ids_of_every_odd_row(spark, name, by_wor
 
 def test_ids_stay_right_while_words_are_remembered_and_forgotten(monkeypatch):
     monkeypatch.setattr(token_ids, "_KNOWN_BYTES", 6000)
-    definition = Path(tokenizer_path("word_bpe_49k.json")).read_bytes()
-    by_word, whole = (token_ids.encoder(definition, each) for each in (True, False))
+    path = tokenizer_path("word_bpe_49k.json")
+    by_word, whole = (Encoder(Tokenization(path, by_word=each)).encode for each in (True, False))
     for seed in range(12):
         texts = pa.array([prose(seed % 5, 90 * seed), "", (TRICKY_TEXT + "x" * 40) * (seed % 2)])
         assert by_word(texts) == whole(texts)
