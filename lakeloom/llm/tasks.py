@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lakeloom.llm.session import tune_for_texts
 from lakeloom.sources.datasets import parse_schema
 
 T = TypeVar("T")
@@ -25,16 +26,12 @@ Columns = Mapping[str, Any]
 # The text that a task turns into arrays at once. Those take ten to twenty times as much memory.
 SLICE_BYTES = 2 * 2**20
 
-# Spark's own limit is eight times this, and a batch is buffered on both sides of the pipe.
-_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
-
 _shipping = threading.Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable in the executors' Python workers, and bound their batches."""
-    if spark.conf.get(_BATCH_LIMIT, None) is None:
-        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+    tune_for_texts(spark)
     package = Path(__file__).parents[1]
     # Spark serves added files from this folder of its own, and clears it when it stops.
     archive = Path(SparkFiles.getRootDirectory(), "code", f"{package.name}-code.zip")
@@ -94,10 +91,17 @@ def per_value(function: Callable[[pa.Array], Columns], schema: str, values: Colu
 
 
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``size`` bytes in each. No value is cut."""
+    """Cut and join batches so that ``column`` holds about ``size`` bytes. No value is cut."""
+    held, held_bytes = [], 0
     for batch in batches:
         for start, end in _cuts(batch[column], size):
-            yield batch[start:end]
+            held.append(batch[start:end])
+            held_bytes += held[-1][column].nbytes
+            if held_bytes >= size * 0.8:
+                yield pa.concat_batches(held)
+                held, held_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
