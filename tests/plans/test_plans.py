@@ -14,8 +14,10 @@ from lakeloom.plans.lineage import (
     materialize,
     scratch_folder,
     shared_folder,
+    stored,
 )
 from lakeloom.plans.metrics import observed
+from tests.events import recorded
 from tests.support import Crash, rows_of, settings
 
 
@@ -84,3 +86,10 @@ def test_tuning_gives_way_to_the_user_but_the_time_zone_does_not(spark):
     with settings(spark, {factor: "9", zone: "Asia/Tokyo"}):
         configure(spark)
         assert (spark.conf.get(factor), spark.conf.get(zone)) == ("9", "UTC")
+
+
+def test_a_hazard_in_an_earlier_step_shows_in_the_executed_plans(spark):
+    with recorded(spark) as events:
+        result = stored(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert result.count() == 9 and scale_hazards(result) == []
+    assert ["joins without a key"] in map(scale_hazards, events.plans())
