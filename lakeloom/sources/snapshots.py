@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeloom.clock import utc_or_now
 from lakeloom.sources.datasets import empty_table
 from lakeloom.sources.filesystem import MARK_SUCCESS, Location, escape_glob
+from lakeloom.sources.markers import Marker
 
 STAMP_FORMAT = "%Y%m%d%H%M%S"
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """Folders ``<path>/<yyyyMMddHHmmss>`` of JSON lines. Earlier snapshots are never touched."""
+    """Folders ``<path>/<yyyyMMddHHmmss>`` of JSON lines. Earlier snapshots are never touched.
+
+    A marker names the last one begun and the last one complete, so neither takes a listing of all.
+    """
 
     spark: SparkSession
     path: str
@@ -25,12 +29,14 @@ class Snapshots:
 
     def publish(self, rows: DataFrame, now: datetime | None = None) -> str:
         """Write a snapshot and return its stamp: the UTC time, or the first unused second after."""
-        moment = utc_or_now(now)
-        if latest := next(self.stamps(), None):
-            previous = datetime.strptime(latest, STAMP_FORMAT).replace(tzinfo=UTC)
+        moment, last = utc_or_now(now), self._marker().read() or {}
+        if last:
+            previous = datetime.strptime(last["begun"], STAMP_FORMAT).replace(tzinfo=UTC)
             moment = max(moment, previous + timedelta(seconds=1))
         stamp = moment.strftime(STAMP_FORMAT)
+        self._marker().write(last | {"begun": stamp})
         rows.write.options(**MARK_SUCCESS, ignoreNullFields=False).json(f"{self.path}/{stamp}")
+        self._marker().write({"begun": stamp, "complete": stamp})
         return stamp
 
     def stamps(self) -> Iterator[str]:
@@ -42,7 +48,8 @@ class Snapshots:
 
     def latest(self) -> DataFrame:
         """The rows of the last snapshot that was written completely; none if there is none."""
-        for stamp in self.stamps():
-            if Location(self.spark, f"{self.path}/{stamp}").is_complete():
-                return self.read(stamp)
-        return empty_table(self.spark, self.schema)
+        stamp = (self._marker().read() or {}).get("complete")
+        return self.read(stamp) if stamp else empty_table(self.spark, self.schema)
+
+    def _marker(self) -> Marker:
+        return Marker(Location(self.spark, self.path), "_latest")
