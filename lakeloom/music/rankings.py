@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.operators.aggregates import approx_distinct
 from lakeloom.operators.joins import count_copies, lookup_join
 from lakeloom.operators.ranking import top_ranks
 
@@ -38,7 +39,7 @@ def track_daily_kpis(plays: DataFrame) -> DataFrame:
         .groupBy("track_id", F.to_date("listen_time").alias("report_date"))
         .agg(
             F.count("*").alias("total_listens"),
-            F.approx_count_distinct("user_id").alias("unique_users"),
+            approx_distinct("user_id").alias("unique_users"),
             total.alias("total_listening_time"),
             F.avg(seconds).alias("avg_listening_time_per_user"),
         )

@@ -46,6 +46,16 @@ def most_frequent(value: Column, frequency: Column) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), F.struct(-frequency, value)))
 
 
+def approx_distinct(value: Column | str) -> Column:
+    """The estimate of ``approx_count_distinct``, for more groups than a task could hold at once.
+
+    A sketch takes over 400 bytes however few values it has seen, and a hash aggregate keeps one for
+    every group. Beside an aggregate of text, which here adds nothing to the result, Spark sorts the
+    rows instead and fills one sketch at a time. Each task still passes on one row per group.
+    """
+    return F.approx_count_distinct(value) + F.zeroifnull(F.length(F.max(F.lit(""))))
+
+
 def distinct_rate(identifier: Column, condition: Column) -> Column:
     """Distinct identifiers that meet the condition on some row, over all distinct identifiers."""
     meeting = F.count_distinct(F.when(condition, identifier))

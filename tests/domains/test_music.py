@@ -9,6 +9,7 @@ from lakeloom.music.schemas import PLAY_SCHEMA, PLAYS, SONGS
 from lakeloom.sources.csv_files import load_csv, write_csv
 from lakeloom.sources.datasets import small_table
 from lakeloom.sources.inbox import Inbox
+from tests.events import recorded
 from tests.support import (
     at,
     crashing,
@@ -89,6 +90,16 @@ def test_a_listening_time_beyond_bigint_fails_instead_of_losing_the_track(spark)
         rankings.track_daily_kpis(plays).select("total_listening_time").collect()
 
 
+def test_no_task_holds_a_listener_sketch_for_every_track_that_it_reads(spark):
+    tracks, sketch_bytes = 500_000, 416
+    plays = spark.range(0, tracks, 1, 1).selectExpr(
+        "id AS user_id", "string(id) AS track_id", "timestamp_seconds(id) AS listen_time"
+    )
+    with recorded(spark) as events:
+        assert rankings.track_daily_kpis(plays).toArrow().num_rows == tracks
+    assert 0 < max(events.peak_memory_per_task()) < tracks * sketch_bytes
+
+
 def test_the_daily_chart_is_drawn_from_the_genre_leaders_only(spark):
     songs = catalogue(spark, *((t, "rock") for t in "abcd"), *((t, None) for t in "xyz"))
     track_days = rankings.track_daily_kpis(plays_of(spark, a=9, b=8, c=7, d=6, x=3, y=2, z=1))

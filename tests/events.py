@@ -29,6 +29,9 @@ class Events:
     def bytes_read_per_task(self) -> list[int]:
         return self._numbers(rb'"Input Metrics":\{"Bytes Read":(\d+)')
 
+    def peak_memory_per_task(self) -> list[int]:
+        return self._numbers(rb'"Peak Execution Memory":(\d+)')
+
     def plans(self) -> list[str]:
         """The physical plan of all that ran, be it a write, a checkpoint or a stream's batch."""
         starts = (line for line in self.log.splitlines() if b'SQLExecutionStart"' in line[:99])

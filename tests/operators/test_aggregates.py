@@ -1,6 +1,12 @@
 from pyspark.sql import functions as F
 
-from lakeloom.operators.aggregates import Summary, distinct_rate, most_frequent, share_of_total
+from lakeloom.operators.aggregates import (
+    Summary,
+    approx_distinct,
+    distinct_rate,
+    most_frequent,
+    share_of_total,
+)
 from tests.support import rows_of, table
 
 
@@ -41,3 +47,10 @@ def test_shares_are_taken_within_the_parent_group(spark):
     rows = table(spark, "day int, plays int", (1, 1), (1, 3), (2, 0))
     shares = rows.select("day", share_of_total("plays", ["day"]))
     assert rows_of(shares) == [(1, 0.25), (1, 0.75), (2, None)]
+
+
+def test_distinct_estimates_are_those_of_the_built_in(spark):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr("int(log2(id)) key", "nullif(id % 3000, 0) user")
+    groups = rows.groupBy("key")
+    expected = rows_of(groups.agg(F.approx_count_distinct("user")))
+    assert rows_of(groups.agg(approx_distinct("user"))) == expected
