@@ -7,13 +7,14 @@ joins grow.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.labels import band
 from lakeloom.operators.aggregates import Summary, most_frequent, share_of_total
 from lakeloom.operators.joins import count_copies, lookup_join
 from lakeloom.operators.projections import all_present
+from lakeloom.plans.lineage import materialize
 
 # Age groups as (above, up to and including). The labels sort from youngest to oldest.
 AGE_GROUPS = {
@@ -84,15 +85,23 @@ def hourly_kpis(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFra
     which a user played something, and ``diversity_index`` is distinct tracks per listen.
     """
     plays = plays.where(all_present(["user_id", "track_id", "listen_time"]))
-    audience = _hourly_audience(plays, songs, users)
-    repertoire = _hourly_repertoire(plays, songs, users)
+    tracks = _numbered(songs, "track_id", "track_no")
+    artists = _numbered(songs, "artists", "artist_no").drop("listings")
+    listed = lookup_join(songs.select("track_id", "artists"), tracks, ["track_id"])
+    credited = lookup_join(listed, artists, ["artists"], "left")
+    listened = lookup_join(plays, tracks, ["track_id"])
+
+    # Both halves use the same columns of these plays, so they share the shuffles by track and user.
+    audience = _hourly_audience(listened, users)
+    repertoire = _hourly_repertoire(listened, credited, users)
+    hours = lookup_join(audience.join(repertoire, "epoch_hour"), artists, ["artist_no"], "left")
     hour_start = F.timestamp_seconds(F.col("epoch_hour") * 3600)
-    return audience.join(repertoire, "epoch_hour").select(
+    return hours.select(
         F.to_date(hour_start).alias("listen_date"),
         F.hour(hour_start).alias("listen_hour"),
         "unique_listeners",
         "listen_counts",
-        "top_artist",
+        F.col("artists").alias("top_artist"),
         (F.col("sessions") / F.col("unique_listeners")).alias("avg_sessions_per_user"),
         (F.col("tracks") / F.col("listens")).alias("diversity_index"),
         "most_engaged_age_group",
@@ -104,19 +113,30 @@ def _epoch_hour() -> Column:
     return F.floor(F.unix_seconds("listen_time") / 3600).alias("epoch_hour")
 
 
-def _hourly_audience(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    listened = lookup_join(plays, count_copies(songs, ["track_id"], "listings"), ["track_id"])
-    sessions = listened.groupBy("user_id", "listen_time").agg(F.sum("listings").alias("listens"))
-    per_user = sessions.groupBy(_epoch_hour(), "user_id").agg(
-        F.sum("listens").alias("listens"), F.count("*").alias("sessions")
-    )
+def _numbered(songs: DataFrame, column: str, number: str) -> DataFrame:
+    """Each value of a column with its ``listings``, and a number that sorts as the value does.
+
+    Plays carry these numbers through their shuffles, at a fraction of the size of ids and names.
+    """
+    values = count_copies(songs.where(F.col(column).isNotNull()), [column], "listings")
+    return materialize(values.orderBy(column).withColumn(number, F.monotonically_increasing_id()))
+
+
+def _hourly_audience(listened: DataFrame, users: DataFrame) -> DataFrame:
+    listener = ["user_id", "age_group"]
+    accounts = count_copies(users.select("user_id", age_group()), listener)
+    # The join brings a user's plays together, so only a hot user makes the window shuffle again.
+    own_hour = Window.partitionBy(*listener, "epoch_hour").orderBy("listen_time", "track_no")
+    copies, starts_session = F.col("copies"), ~F.equal_null("previous", "listen_time")
     per_age_group = (
-        lookup_join(per_user, users.select("user_id", age_group()), ["user_id"])
+        lookup_join(listened, accounts, ["user_id"])
+        .select("*", _epoch_hour())
+        .withColumn("previous", F.lag("listen_time").over(own_hour))
         .groupBy("epoch_hour", "age_group")
         .agg(
-            F.count("*").alias("listeners"),
-            F.sum("listens").alias("listens"),
-            F.sum("sessions").alias("sessions"),
+            F.sum(F.when(F.isnull("previous"), copies)).alias("listeners"),
+            F.sum(F.col("listings") * copies).alias("listens"),
+            F.sum(F.when(starts_session, copies)).alias("sessions"),
         )
     )
     return per_age_group.groupBy("epoch_hour").agg(
@@ -127,24 +147,27 @@ def _hourly_audience(plays: DataFrame, songs: DataFrame, users: DataFrame) -> Da
     )
 
 
-def _hourly_repertoire(plays: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
-    of_users = lookup_join(plays, users.select("user_id"), ["user_id"], "left_semi")
-    per_track = of_users.groupBy(_epoch_hour(), "track_id").agg(F.count("*").alias("plays"))
+def _hourly_repertoire(listened: DataFrame, songs: DataFrame, users: DataFrame) -> DataFrame:
+    # Spark would move a semi join ahead of the join to the tracks, and shuffle their ids for it.
+    of_users = lookup_join(listened, users.select("user_id").distinct(), ["user_id"])
+    per_track = of_users.groupBy(_epoch_hour(), "track_no").agg(F.sum("listings").alias("listens"))
     # Each track gets a row per artist, and one more without an artist by which it is counted.
-    grouped = songs.groupingSets([["track_id", "artists"], ["track_id"]], "track_id", "artists")
-    credits = grouped.agg(F.count("*").alias("listings"), F.grouping("artists").alias("tracks"))
+    grouped = songs.groupingSets([["track_no", "artist_no"], ["track_no"]], "track_no", "artist_no")
+    credits = grouped.agg(
+        F.count("*").alias("credits"),
+        F.max("listings").alias("listings"),
+        F.grouping("artist_no").alias("tracks"),
+    )
+    plays = F.expr("listens div listings")
     per_artist = (
-        lookup_join(per_track, credits, ["track_id"])
-        .groupBy("epoch_hour", "artists")
-        .agg(
-            F.sum(F.col("plays") * F.col("listings")).alias("listens"),
-            F.sum("tracks").alias("tracks"),
-        )
+        lookup_join(per_track, credits, ["track_no"])
+        .groupBy("epoch_hour", "artist_no")
+        .agg(F.sum(plays * F.col("credits")).alias("listens"), F.sum("tracks").alias("tracks"))
     )
-    artist, listens = F.col("artists"), F.col("listens")
+    artist, listens = F.col("artist_no"), F.col("listens")
     return per_artist.groupBy("epoch_hour").agg(
         F.sum("tracks").alias("tracks"),
-        most_frequent(artist, listens).alias("top_artist"),
+        most_frequent(artist, listens).alias("artist_no"),
         F.max(F.when(artist.isNotNull(), listens)).alias("listen_counts"),
     )
 

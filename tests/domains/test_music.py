@@ -11,10 +11,12 @@ from lakeloom.sources.datasets import small_table
 from lakeloom.sources.inbox import Inbox
 from tests.events import recorded
 from tests.support import (
+    LIKE_LARGE_TABLES,
     at,
     crashing,
     forget_last_commit,
     rows_of,
+    settings,
     table,
     values_of,
     write_rows,
@@ -67,6 +69,21 @@ def test_an_hour_reports_its_top_artist_sessions_and_leading_age_group(spark):
     ]
 
 
+def test_the_hourly_kpis_shuffle_the_track_id_of_a_play_only_once(spark):
+    count, id_bytes = 80_000, 128
+    plays = spark.range(0, count, 1, 4).selectExpr(
+        "id % 997 AS user_id",
+        "sha2(string(id % 4000), 512) AS track_id",
+        "timestamp_seconds(id div 4000 * 3600) AS listen_time",
+    )
+    songs = spark.range(4000).selectExpr("sha2(string(id), 512) track_id", "string(id + 2) artists")
+    users = spark.range(997).selectExpr("id AS user_id", "30 AS user_age")
+    with settings(spark, LIKE_LARGE_TABLES), recorded(spark) as events:
+        hours = rows_of(kpis.hourly_kpis(plays, songs, users).drop(*kpis.HOUR_KEY))
+    assert hours == [(997, 1, "10", 1.0, 1.0, "26-35")] * 20
+    assert 0 < events.shuffled_bytes() < 2 * count * id_bytes
+
+
 def test_age_groups_cover_1_to_100(spark):
     expected = {0: None, 1: "18-25", 25: "18-25", 26: "26-35", 65: "56-65", 100: "66+", 101: None}
     users = table(spark, "user_age int", *((age,) for age in expected))

@@ -23,6 +23,9 @@ class Events:
     def shuffled_rows_per_task(self) -> list[int]:
         return self._numbers(rb'"Total Records Read":(\d+)')
 
+    def shuffled_bytes(self) -> int:
+        return sum(self._numbers(rb'"Shuffle Bytes Written":(\d+)'))
+
     def rows_read(self) -> int:
         return sum(self._numbers(rb'"Input Metrics":\{"Bytes Read":\d+,"Records Read":(\d+)'))
 
