@@ -66,6 +66,7 @@ OPTIONS = {
     "multiline": {"action": "store_true", "help": "let quoted fields span lines"},
     "statement": {"help": "a SQL query (default: list the tables)"},
     "rows": {"type": int, "help": "how many rows to print"},
+    "play_files": {"help": "the pattern of the play files' names, such as *.csv.gz"},
     "jdbc_url": {"help": "the address of the source database"},
     "jdbc_properties": {"type": Path, "help": "a JSON file with the user, password and the like"},
     "table_name": {"help": "the name of the table"},

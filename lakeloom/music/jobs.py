@@ -4,6 +4,7 @@ Both read headed CSV files from the folders ``plays``, ``songs`` and ``users`` o
 They keep every play that they have taken and compute a day again from all of its plays whenever new
 ones arrive for it, so a late file corrects its own days and leaves the others alone. Records that
 cannot be read are set aside in ``rejected_records`` of the job's state, with their file and reason.
+``play_files`` is the pattern of the play files' names, such as ``*.csv.gz`` for compressed ones.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from lakeloom.sources.tables import BatchTable, KeyedTable
 log = logging.getLogger(__name__)
 
 _BY_LISTEN_DAY = by_day("listen_time")
+# Side by side, a track's plays compress to one copy of its id, in files and in shuffles by track.
+_PLAY_ORDER = ("track_id", "listen_time")
 _SCHEMAS = {"plays": PLAY_SCHEMA, "songs": SONGS.schema, "users": USERS.schema}
 
 
@@ -59,7 +62,7 @@ def track_report_table(spark: SparkSession, output: str) -> KeyedTable:
     )
 
 
-def run_kpi_job(spark: SparkSession, source: str, output: str) -> bool:
+def run_kpi_job(spark: SparkSession, source: str, output: str, play_files: str = "*.csv") -> bool:
     """Bring the tables ``genre_level_kpis`` and ``hourly_kpis`` up to date with new play files.
 
     Returns whether there were any. Raises :class:`InvalidInput`, having changed nothing, if an
@@ -67,7 +70,7 @@ def run_kpi_job(spark: SparkSession, source: str, output: str) -> bool:
     """
     configure(spark)
     state = f"{output}/state/kpi_job"
-    inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", "*.csv")
+    inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", play_files)
     delivery, files = _list_inputs(inbox, source)
     if not delivery.files.count:
         if delivery.batch_id == 0:
@@ -86,7 +89,9 @@ def run_kpi_job(spark: SparkSession, source: str, output: str) -> bool:
     return True
 
 
-def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
+def run_track_report_job(
+    spark: SparkSession, source: str, output: str, play_files: str = "*.csv"
+) -> bool:
     """Rank each day's tracks, export them to ``song_kpis`` and upsert ``track_level_reports``.
 
     Returns whether it ran: that takes a non-empty file in each input, and a new play file. Report
@@ -95,7 +100,7 @@ def run_track_report_job(spark: SparkSession, source: str, output: str) -> bool:
     """
     configure(spark)
     state = f"{output}/state/track_report_job"
-    inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", "*.csv")
+    inbox = Inbox(spark, f"{source}/plays", f"{state}/retired_files", play_files)
     delivery, files = _list_inputs(inbox, source)
     for name, landed in files.items():
         if not landed.has_content():
@@ -163,7 +168,7 @@ def _taking(
     inbox: Inbox, delivery: Delivery, inputs: Mapping[str, CsvRows], state: str
 ) -> Iterator[DataFrame]:
     """Store a delivery and give all plays of its days; retire it if the block succeeds."""
-    history = BatchTable(inbox.spark, f"{state}/plays", PLAY_SCHEMA, _BY_LISTEN_DAY)
+    history = BatchTable(inbox.spark, f"{state}/plays", PLAY_SCHEMA, _BY_LISTEN_DAY, _PLAY_ORDER)
     set_aside = BatchTable(inbox.spark, f"{state}/rejected_records", REJECTED_SCHEMA)
     rejected, found = observed(all_rejected(inputs), records=F.count("*"))
     run_together(

@@ -49,14 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to a scratch folder as Parquet and read them back.
 
     Unlike :func:`materialize`, this also tells the planner their true size. Loops need that, since
     an estimate would be multiplied by every join of every pass.
     """
     folder = f"{scratch_folder(rows.sparkSession, 'rows')}/table"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

@@ -31,12 +31,15 @@ READ_OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, quote_all: bool = False) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, quote_all: bool = False, compression: str | None = None
+) -> None:
     """Overwrite ``folder`` with headed CSV files, written by all tasks at once.
 
     Null is an empty field and empty text is ``""``. With ``quote_all`` both are ``""``.
     """
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS, quoteAll=quote_all).csv(folder)
+    writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS, quoteAll=quote_all)
+    writer.csv(folder, compression=compression)
 
 
 def load_csv(spark: SparkSession, folder: str, schema: str, line_end: str = "\n") -> DataFrame:

@@ -153,7 +153,8 @@ def _parse(
             "values",
             "reason",
             F.when(is_notable, text).alias("record"),
-        )
+        ),
+        compression="zstd",
     )
 
 

@@ -56,6 +56,12 @@ class Partitioning:
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return self.arrange(rows).write.partitionBy(self.name)
 
+    def sorted_writer(self, rows: DataFrame, order: Sequence[str]) -> DataFrameWriter:
+        """Write without a shuffle: a task sorts its rows into one file for each partition."""
+        labelled = rows.withColumn(self.name, self._value())
+        writer = labelled.sortWithinPartitions(self.name, *order).write
+        return writer.partitionBy(self.name).option("compression", "zstd")
+
     def _value(self) -> Column:
         return F.expr(self.expression).cast(self.data_type)
 

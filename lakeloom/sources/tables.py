@@ -177,16 +177,22 @@ class BatchTable:
     """A table that grows by numbered batches, each in a folder of its own.
 
     Writing a batch again replaces it, so a replayed or retried batch never adds its rows twice.
+    A partitioned table with an ``order`` is written without a shuffle, as files in that order. This
+    suits batches that are large and fall in few partitions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partitioning: Partitioning | None = None
+    order: Sequence[str] = ()
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         rows = rows.to(parse_schema(self.schema))
-        writer = self.partitioning.writer(rows) if self.partitioning else rows.write
+        if self.partitioning and self.order:
+            writer = self.partitioning.sorted_writer(rows, self.order)
+        else:
+            writer = self.partitioning.writer(rows) if self.partitioning else rows.write
         writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="static")
         writer.parquet(self.folder(batch_id).path, "overwrite")
 
